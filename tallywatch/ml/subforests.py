@@ -1,0 +1,109 @@
+"""Scoring with the smaller forests that a fitted forest contains.
+
+The trees of a random forest are independent and grow level by level. So its first trees, cut off at
+some depth, are themselves a random forest with those settings, and one fit can stand in for every
+candidate that differs from it only by having fewer or shallower trees.
+"""
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tallywatch.ml.model import FraudModel
+from tallywatch.settings import ForestSettings
+from tallywatch.sources.scratch import intermediate_path
+
+
+@dataclass(frozen=True)
+class _Nodes:
+    """All nodes of a forest as parallel arrays. A leaf is both of its own children."""
+
+    levels: list[np.ndarray]
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    fraud_share: np.ndarray
+
+    def leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in each tree."""
+        at = np.tile(self.levels[0], (len(vectors), 1))
+        for _ in self.levels[1:]:
+            goes_left = np.take_along_axis(vectors, self.feature[at], 1) <= self.threshold[at]
+            at = np.where(goes_left, self.left[at], self.right[at])
+        return at
+
+    def shares_at(self, depth: int) -> np.ndarray:
+        """For each node, the fraud share of the leaf that covers it in a forest of that depth.
+
+        As in a fitted tree, sibling leaves that predict the same class count as one leaf.
+        """
+        is_leaf = self.left == self.right
+        is_fraud = self.fraud_share > 0.5
+        for level in self.levels[depth:]:
+            is_leaf[level] = True
+        for level in reversed(self.levels[:depth]):
+            left, right = self.left[level], self.right[level]
+            is_leaf[level] = is_leaf[left] & is_leaf[right] & (is_fraud[left] == is_fraud[right])
+        shares = self.fraud_share.copy()
+        for level in self.levels:
+            covering = level[is_leaf[level]]
+            shares[self.left[covering]] = shares[self.right[covering]] = shares[covering]
+        return shares
+
+
+def subforest_scores(
+    rows: DataFrame, model: FraudModel, candidates: Mapping[int, ForestSettings]
+) -> DataFrame:
+    """One row of ``candidate``, ``fraud_class`` and ``score`` per usable payment and candidate."""
+    nodes = _read_nodes(rows.sparkSession, model)
+    depths = {settings.depth for settings in candidates.values()}
+    shares = {depth: nodes.shares_at(depth) for depth in depths}
+    shapes = [(number, settings.trees, settings.depth) for number, settings in candidates.items()]
+    width = len(model.features)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = nodes.leaves(batch["vector"].flatten().to_numpy().reshape(-1, width))
+            votes = {depth: share[leaves].cumsum(axis=1) for depth, share in shares.items()}
+            for number, trees, depth in shapes:
+                yield pa.record_batch(
+                    {
+                        "candidate": np.full(len(batch), number, np.int32),
+                        "fraud_class": batch["fraud_class"],
+                        "score": votes[depth][:, trees - 1] / trees,
+                    }
+                )
+
+    examples = rows.select(model.scaling.vector(model.features).alias("vector"), "fraud_class")
+    return examples.mapInArrow(score, "candidate int, fraud_class int, score double")
+
+
+def _read_nodes(spark: SparkSession, model: FraudModel) -> _Nodes:
+    """Read the nodes from the saved form of the model; their number is set by its shape."""
+    path = intermediate_path(spark)
+    model.forest.save(path)
+    table = (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .selectExpr(
+            "treeID",
+            "id",
+            "IF(leftChild < 0, 0, leftChild - id) AS to_left",
+            "IF(rightChild < 0, 0, rightChild - id) AS to_right",
+            "greatest(split.featureIndex, 0) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D)",
+        )
+        .toArrow()
+        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+    )
+    _, ids, to_left, to_right, *splits = (column.to_numpy() for column in table.columns)
+    left, right = np.arange(len(ids)) + to_left, np.arange(len(ids)) + to_right
+    levels = [np.flatnonzero(ids == 0)]
+    while len(inner := levels[-1][to_left[levels[-1]] > 0]):
+        levels.append(np.concatenate([left[inner], right[inner]]))
+    return _Nodes(levels, left, right, *splits)
