@@ -31,8 +31,8 @@ def whole_seconds(time: Column) -> Column:
 
 def micros_between(earlier: Column, later: Column) -> Column:
     """The exact number of microseconds from one timestamp to another."""
-    seconds = (later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    gap = later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")
+    return F.call_function("div", gap, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def whole_seconds_between(earlier: Column, later: Column) -> Column:

@@ -11,6 +11,23 @@ from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Marks, Table
 
 
+def insert_transactions(live: Table, transactions: DataFrame) -> None:
+    """Add bank or crypto rows to a live table, as pending unless they say otherwise.
+
+    Raises:
+        ValueError: if an id is null, repeated or already there. Nothing is added then.
+    """
+    ids = transactions.groupBy("transaction_id").count()
+    violations = ids.where(~present("transaction_id") | (F.col("count") > 1)).unionByName(
+        ids.join(live.read(), "transaction_id", "left_semi")
+    )
+    if row := violations.first():
+        raise ValueError(f"transaction id {row.transaction_id!r} violates the primary key")
+    if "processed" not in transactions.columns:
+        transactions = transactions.withColumn("processed", F.lit(False))
+    live.append(transactions)
+
+
 def set_processed(live: Table, ids: DataFrame) -> None:
     """Store ``processed`` as true for the transactions that ``ids`` names."""
     listed = ids.select("transaction_id").distinct()

@@ -4,3 +4,7 @@ They run the operators, jobs and streams with default settings and never change
 a job stores goes to a new workspace in the session's shared checkpoint folder. Beside each module
 lies one that states the same results in plain DuckDB SQL, against which they are tested.
 """
+
+from tallywatch.plans import bank, crypto, feeds, fraud, reports, scores
+
+QUERY_MODULES = (bank, crypto, feeds, fraud, reports, scores)

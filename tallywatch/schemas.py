@@ -4,6 +4,8 @@ Timestamps carry no zone, so a day is the calendar date as written. Money is wid
 largest transfers, which a narrower type would turn into nulls and so hide from the rules.
 """
 
+from collections.abc import Sequence
+
 BANK_TRANSACTIONS = (
     "transaction_id bigint, account_id bigint, amount decimal(18,2), "
     "transaction_date timestamp_ntz, country string, transaction_type string, payee_id bigint, "
@@ -57,7 +59,7 @@ SCORE_OUTCOMES = (
 )
 
 
-def card_schema(features: tuple[str, ...] = CARD_FEATURES) -> str:
+def card_schema(features: Sequence[str] = CARD_FEATURES) -> str:
     """The schema of labelled card payments that have the given features."""
     columns = ", ".join(f"`{name}` double" for name in features)
     return f"row_id bigint, {columns}, fraud_class int"

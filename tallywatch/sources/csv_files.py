@@ -47,8 +47,8 @@ def read_csv(
     hold line breaks is read by one task; pass ``multiLine="false"`` to split large files that
     have none.
     """
-    reader = spark.read.options(**(READ_OPTIONS | options))
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    options = READ_OPTIONS | {"inferSchema": schema is None} | options
+    return spark.read.options(**options).csv(path, schema=schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

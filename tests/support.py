@@ -92,8 +92,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Require the same columns, types and rows; doubles may differ by rounding."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Require the same columns, types and rows, up to rounding of doubles. Returns the count."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     ours, theirs = Counter(_tuples(actual)), Counter(_tuples(expected))
@@ -102,6 +102,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert len(extra) == len(missing), f"extra {extra[:3]}, missing {missing[:3]}"
     for found, wanted in zip(extra, missing):
         assert _is_close(found, wanted), f"{found} instead of {wanted}"
+    return len(actual)
 
 
 def _columns(table: pa.Table) -> list[tuple]:
