@@ -1,7 +1,6 @@
 """The command line: one subcommand per job."""
 
 import argparse
-import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
@@ -12,11 +11,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch import plans, schemas
+from tallywatch import schemas
 from tallywatch.jobs import compliance, fraud, maintenance, reports
 from tallywatch.jobs.monitoring import BankTables, CryptoTables, run_bank_cycle, run_crypto_cycle
 from tallywatch.jobs.retention import apply_retention
 from tallywatch.ml.selection import DEFAULT_GRID
+from tallywatch.plans import named_queries
 from tallywatch.session import build_session
 from tallywatch.settings import (
     HIGH_RISK_ADDRESSES,
@@ -48,17 +48,8 @@ def _settings_file(path: str) -> dict:
     return settings
 
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        name: function
-        for module in plans.QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 _OPTIONS = {
-    "name": {"choices": sorted(_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "monitor": {"choices": sorted(_MONITORS), "help": "whose tables these are"},
     "target_table": {"help": "table to replace"},
     "--tables": {"required": True, "help": "folder of a monitor's tables, created if missing"},
@@ -102,7 +93,7 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 @_command("query", "name", "--data", "--save")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = _queries()[args.name](spark, args.data)
+    result = named_queries()[args.name](spark, args.data)
     if args.save:
         result.write.parquet(args.save)
     else:

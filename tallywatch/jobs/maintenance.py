@@ -8,7 +8,7 @@ from tallywatch.operators.alert_log import BANK_ALERT_KEY, first_entries, mark_p
 from tallywatch.operators.clusters import changed_labels, regroup
 from tallywatch.operators.feeds import feed_changes, parse_crypto_lines, rejected_feed
 from tallywatch.sources.scratch import materialize
-from tallywatch.sources.tables import Marks, Table
+from tallywatch.sources.tables import Marks, Table, conform
 
 
 def insert_transactions(live: Table, transactions: DataFrame) -> None:
@@ -17,14 +17,14 @@ def insert_transactions(live: Table, transactions: DataFrame) -> None:
     Raises:
         ValueError: if an id is null, repeated or already there. Nothing is added then.
     """
-    ids = transactions.groupBy("transaction_id").count()
+    if "processed" not in transactions.columns:
+        transactions = transactions.withColumn("processed", F.lit(False))
+    ids = conform(transactions, live.schema).groupBy("transaction_id").count()
     violations = ids.where(~present("transaction_id") | (F.col("count") > 1)).unionByName(
         ids.join(live.read(), "transaction_id", "left_semi")
     )
     if row := violations.first():
         raise ValueError(f"transaction id {row.transaction_id!r} violates the primary key")
-    if "processed" not in transactions.columns:
-        transactions = transactions.withColumn("processed", F.lit(False))
     live.append(transactions)
 
 

@@ -75,7 +75,8 @@ def double_counting(reportable: DataFrame) -> DataFrame:
 
 
 def _has_type() -> Column:
-    return F.col("transaction_type") != ""
+    # A comparison with '' would be pushed to a database, and those disagree on empty text.
+    return F.length("transaction_type") > 0
 
 
 def _merge_sources(feed: DataFrame, transactions: DataFrame) -> DataFrame:

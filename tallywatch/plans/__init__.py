@@ -5,6 +5,19 @@ a job stores goes to a new workspace in the session's shared checkpoint folder.
 lies one that states the same results in plain DuckDB SQL, against which they are tested.
 """
 
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
 from tallywatch.plans import bank, crypto, feeds, fraud, reports, scores
 
-QUERY_MODULES = (bank, crypto, feeds, fraud, reports, scores)
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by its name."""
+    return {
+        name: function
+        for module in (bank, crypto, feeds, fraud, reports, scores)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -30,6 +30,8 @@ def _rule_alerts(rows: str, scope: str = "") -> str:
 
 RULE_ALERTS = _rule_alerts("bank_transactions")
 
+UNLOGGED_ALERTS = f"FROM ({RULE_ALERTS}) ANTI JOIN bank_alerts USING (transaction_id, alert_type)"
+
 MONITOR_REPLAY = f"""
 WITH cycles AS (SELECT DISTINCT transaction_date::DATE AS cycle_day FROM bank_transactions),
 seen AS (

@@ -69,6 +69,11 @@ CURRENT_ALERTS = f"""{_screened("true")}
 SELECT transaction_id, risk_score, alert_type FROM screened WHERE alert_type IS NOT NULL
 """
 
+UNLOGGED_ALERTS = f"""{_screened("NOT processed")}
+SELECT transaction_id, alert_type, risk_score
+FROM screened ANTI JOIN crypto_alerts USING (transaction_id) WHERE alert_type IS NOT NULL
+"""
+
 DETECTION_COUNTS = f"""{_screened("NOT processed")}
 SELECT blockchain, count(*) AS transfers, count(*) FILTER (is_large) AS large,
        count(*) FILTER (is_listed) AS listed, count(*) FILTER (is_rapid) AS rapid,

@@ -1,5 +1,7 @@
 """The shared Spark session and data folders."""
 
+from uuid import uuid4
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
@@ -39,6 +41,14 @@ def empty_dir(spark, tmp_path_factory):
     return _write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLE_SCHEMAS, []))
 
 
+@pytest.fixture(scope="session")
+def database(spark, tmp_path_factory):
+    """Make addresses of new in-memory databases of the Derby that Spark embeds."""
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log))
+    return lambda: f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
