@@ -250,9 +250,8 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 def _score_stream(spark: SparkSession, args: Arguments) -> None:
     """Answer JSON scoring requests as their files arrive."""
     requests = arriving(spark, args.input, schemas.SCORE_REQUESTS, args.format)
-    output = fraud.ScoringOutput.open(spark, args.output)
     schedule = Schedule(args.interval, args.catch_up)
-    wait_for(start_scoring(requests, args.model, output, f"{args.output}/checkpoint", schedule))
+    wait_for(start_scoring(requests, args.model, args.output, schedule))
 
 
 @_command("export", "--table", "--output")

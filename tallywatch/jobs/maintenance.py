@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.conditions import holds, present
 from tallywatch.operators.alert_log import BANK_ALERT_KEY, first_entries, mark_processed
-from tallywatch.operators.clusters import changed_labels, regroup
+from tallywatch.operators.clusters import changed_labels, merge_groups
 from tallywatch.operators.feeds import feed_changes, parse_crypto_lines, rejected_feed
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Marks, Table, conform
@@ -28,14 +28,20 @@ def insert_transactions(live: Table, transactions: DataFrame) -> None:
     live.append(transactions)
 
 
-def set_processed(live: Table, ids: DataFrame) -> None:
-    """Store ``processed`` as true for the transactions that ``ids`` names."""
+def set_processed(live: Table, ids: DataFrame) -> DataFrame:
+    """Store ``processed`` as true for the transactions that ``ids`` names.
+
+    Returns:
+        The ids of the transactions whose flag this changed.
+    """
+    unprocessed = live.read().where(~holds(F.col("processed"))).select("transaction_id")
     listed = ids.select("transaction_id").distinct()
-    is_open = ~holds(F.col("processed"))
+    changed = materialize(unprocessed.join(listed, "transaction_id", "left_semi"))
     live.rewrite(
-        affected=lambda rows: rows.where(is_open).join(listed, "transaction_id", "left_semi"),
-        change=lambda rows: mark_processed(rows, listed),
+        affected=lambda rows: rows.join(changed, "transaction_id", "left_semi"),
+        change=lambda rows: mark_processed(rows, changed),
     )
+    return changed
 
 
 def merge_feed(live: Table, feed: DataFrame, quarantine: Table) -> DataFrame:
@@ -97,6 +103,7 @@ def update_address_groups(labels: Table, transfers: DataFrame) -> DataFrame:
     Returns:
         The addresses whose label is new or changed, with the old one and their group's size.
     """
-    changes = materialize(changed_labels(regroup(labels.read(), transfers)))
+    known = labels.read()
+    changes = materialize(changed_labels(merge_groups(known, transfers), known))
     labels.upsert(changes)
     return changes

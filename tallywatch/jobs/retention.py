@@ -22,9 +22,9 @@ def apply_retention(live: Table, archive: Table, as_of: datetime, days: int = RE
     lost or archived twice, whatever the cut-off has become since.
     """
     finish_interrupted_move(live, archive)
-    cut_off = timestamp_literal(as_of - timedelta(days=days))
-    is_expired = F.col("transaction_date") < cut_off
-    expired = live.read().where(is_expired)
+    cut_off = as_of - timedelta(days=days)
+    is_expired = F.col("transaction_date") < timestamp_literal(cut_off)
+    expired = live.read(last_day=cut_off.date()).where(is_expired)
     if expired.isEmpty():
         return
     move = {_MOVE: archive.version + 1}
@@ -33,6 +33,7 @@ def apply_retention(live: Table, archive: Table, as_of: datetime, days: int = RE
         affected=lambda rows: rows.where(is_expired),
         change=lambda rows: rows.where(~holds(is_expired)),
         marks=move,
+        last_day=cut_off.date(),
     )
 
 

@@ -4,7 +4,7 @@ A transfer with both addresses links them, whatever its value and direction. A g
 its least address, and is a cluster if it has more addresses than the limit.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.conditions import present
@@ -112,8 +112,8 @@ def clusters_without_hubs(
     )
 
 
-def regroup(labels: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Merge new transfers into known groups, without the transfers that formed those.
+def merge_groups(labels: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Work out how new transfers join known groups, without the transfers that formed those.
 
     Each known group enters the graph as a single node, so the iterative part of the work depends
     on the new transfers alone.
@@ -122,28 +122,27 @@ def regroup(labels: DataFrame, transfers: DataFrame) -> DataFrame:
         labels: each known ``address`` with its ``component_id``.
 
     Returns:
-        Every address of a group that the transfers touch: its ``old_component_id`` and
-        ``old_size``, null for a new address, and its ``component_id`` and ``component_size``.
+        One row per ``node`` that the transfers touch, with its ``component_id`` and
+        ``component_size`` from now on. A node is the label of a known group, with its
+        ``old_size``, or a new address.
     """
-
-    def known_as(end: str) -> Column:
-        return F.coalesce(f"{end}_label", end)
-
     links = transfers.where(present(*ENDS)).select(*ENDS)
     for end in ENDS:
-        links = lookup(
-            links, labels.withColumnRenamed("component_id", f"{end}_label"), {end: "address"}
-        )
-    nodes = component_roots(links.select(*map(known_as, ENDS)))
+        links = lookup(links, labels, {end: "address"})
+        links = links.withColumn(end, F.coalesce("component_id", end)).drop("component_id")
     old_sizes = labels.groupBy(F.col("component_id").alias("node")).agg(
         F.count("*").alias("old_size")
     )
-    nodes = materialize(nodes.join(old_sizes, "node", "left"))
+    nodes = component_roots(links).join(old_sizes, "node", "left")
     groups = nodes.groupBy("root").agg(
         F.min("node").alias("component_id"),
         F.sum(F.coalesce("old_size", F.lit(1))).alias("component_size"),
     )
-    nodes = lookup(nodes, groups, ["root"], "inner").drop("root")
+    return materialize(lookup(nodes, groups, ["root"], "inner").drop("root"))
+
+
+def members_of(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The addresses behind rows of ``merge_groups``, with their old and their new group."""
     known = lookup(
         labels.withColumnRenamed("component_id", "old_component_id"),
         nodes,
@@ -151,13 +150,13 @@ def regroup(labels: DataFrame, transfers: DataFrame) -> DataFrame:
         "inner",
     )
     newcomers = nodes.where(~present("old_size")).withColumnRenamed("node", "address")
-    return known.unionByName(newcomers, allowMissingColumns=True)
+    return known.unionByName(newcomers, allowMissingColumns=True).drop("old_size")
 
 
-def changed_labels(regrouped: DataFrame) -> DataFrame:
-    """Of the result of ``regroup``, the addresses whose label is new or different."""
-    is_same = F.col("component_id").eqNullSafe(F.col("old_component_id"))
-    return regrouped.where(~is_same).drop("old_size")
+def changed_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The addresses whose label ``merge_groups`` has made new or different."""
+    is_changed = ~present("old_size") | (F.col("node") != F.col("component_id"))
+    return members_of(nodes.where(is_changed), labels)
 
 
 def _members_with_transfers(transfers: DataFrame) -> DataFrame:

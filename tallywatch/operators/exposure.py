@@ -37,7 +37,7 @@ def watchlist_hops(transfers: DataFrame, watchlist: DataFrame, max_hops: int = 6
         if ring.isEmpty():
             break
         rings.append(ring)
-    linked_seeds = lookup(links.select("address"), seeds, ["address"], "inner").distinct()
+    linked_seeds = seeds.join(links.select("address").distinct(), "address", "left_semi")
     return _union([linked_seeds, *rings[1:]])
 
 

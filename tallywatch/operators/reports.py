@@ -177,10 +177,9 @@ def activity_context(
         .where(present("account_id", "transaction_date"))
         .join(alerted.withColumn("is_alerted", F.lit(True)), "transaction_id", "left")
     )
-    history = materialize(history.drop("found_in"))
-    accounts = materialize(history.where("is_alerted").select("account_id").distinct())
+    accounts = transaction_history(live, archive, alerted).select("account_id").distinct()
     return trailing_totals(
-        lookup(history, accounts, ["account_id"], "left_semi"),
+        materialize(lookup(history.drop("found_in"), accounts, ["account_id"], "left_semi")),
         key="account_id",
         length=period,
         wanted=F.col("is_alerted"),

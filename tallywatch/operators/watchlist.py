@@ -8,6 +8,9 @@ from tallywatch.functions.numbers import total
 from tallywatch.functions.times import day_of
 from tallywatch.operators.joins import lookup
 
+_MAX_BROADCAST_ADDRESSES = 500_000
+_SALTS = 64
+
 
 def listed_addresses(watchlist: DataFrame) -> DataFrame:
     """Each listed ``address`` once."""
@@ -42,10 +45,22 @@ def flow_totals() -> list[Column]:
     ]
 
 
-def listed_daily_totals(transfers: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """What each listed address sent and received per day. ``transfers`` may be a stream."""
+def listed_daily_totals(
+    transfers: DataFrame, watchlist: DataFrame, max_broadcast: int = _MAX_BROADCAST_ADDRESSES
+) -> DataFrame:
+    """What each listed address sent and received per day. ``transfers`` may be a stream.
+
+    Stateful streams run without adaptive execution. So a list that is too long to broadcast is
+    joined with a salt, which spreads a busy address over many tasks.
+    """
+    sides, listed = transfer_sides(transfers), listed_addresses(watchlist)
+    if watchlist.count() <= max_broadcast:
+        listed = F.broadcast(listed)
+    else:
+        sides = sides.withColumn("salt", F.pmod(F.hash("transaction_id"), _SALTS))
+        listed = listed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return (
-        lookup(transfer_sides(transfers), listed_addresses(watchlist), ["address"], "left_semi")
+        sides.join(listed, listed.columns, "left_semi")
         .groupBy("address", day_of("transaction_date"))
         .agg(*flow_totals())
     )

@@ -125,14 +125,8 @@ def bank_retention(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIM
 def bank_mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every logged transaction processed and return the table, showing what changed."""
     tables = bank_tables(spark, data_dir)
-    before = tables.live.read().select("transaction_id", F.col("processed").alias("before"))
-    set_processed(tables.live, tables.alerts.read())
-    return (
-        tables.live.read()
-        .join(before, "transaction_id")
-        .withColumn("changed", ~F.col("processed").eqNullSafe(F.col("before")))
-        .drop("before")
-    )
+    changed = set_processed(tables.live, tables.alerts.read()).withColumn("changed", F.lit(True))
+    return tables.live.read().join(changed, "transaction_id", "left").fillna({"changed": False})
 
 
 def alert_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:

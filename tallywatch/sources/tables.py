@@ -12,7 +12,9 @@ A table has one writer at a time. A handle sees the table as it was when opened,
 changes, and fails instead of overwriting a change that it has not seen.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ from tallywatch.sources.records import VersionedRecord
 Marks = Mapping[str, str | int]
 Transform = Callable[[DataFrame], DataFrame]
 
-_PART_OF_FILE = r"/(data/[0-9a-f]{32}(?:/day=[^/]+)?)/[^/]+$"
+_PART_OF_FILE = r"/(data/[a-z]+-[0-9a-f]{32}(?:/day=[^/]+)?)/[^/]+$"
+_MAX_PARTS = 32
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -114,12 +117,15 @@ class Table:
         """A new handle, which sees what other jobs have written since this one was opened."""
         return Table(self.spark, self.location.path)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in all its columns.
+    def read(self, matching: DataFrame | None = None, last_day: date | None = None) -> DataFrame:
+        """The current rows.
 
-        In a keyed table ``matching`` must hold key columns only.
+        Args:
+            matching: keep only rows that agree with one of these in all its columns. In a keyed
+                table those must be key columns.
+            last_day: skip the parts that are known to hold no row of this day or an earlier one.
         """
-        rows = self._scan(self.parts)
+        rows = self._scan(self._parts_until(last_day))
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         if not self.key:
@@ -142,29 +148,32 @@ class Table:
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. In a keyed table they must have distinct keys."""
         if not self.has(marks):
-            self._publish(self.parts + self._write(rows), marks)
+            self._publish(self.parts + self._write(rows, "appended"), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make the rows the table's whole content. They may be derived from the table."""
         if not self.has(marks):
             self._publish(self._write(rows), marks)
 
-    def rewrite(self, affected: Transform, change: Transform, marks: Marks | None = None) -> None:
+    def rewrite(
+        self,
+        affected: Transform,
+        change: Transform,
+        marks: Marks | None = None,
+        last_day: date | None = None,
+    ) -> None:
         """Apply ``change`` to the rows of just those parts in which ``affected`` finds a row."""
         if self.key:
             raise ValueError("change a keyed table with upsert")
-        if self.has(marks):
-            return
-        touched = self._parts_holding(affected)
-        written = self._write(change(self._scan(sorted(touched))))
-        self._publish([part for part in self.parts if part not in touched] + written, marks)
+        if not self.has(marks):
+            self._swap(self._parts_holding(affected, self._parts_until(last_day)), change, marks)
 
     def upsert(
         self,
         rows: DataFrame,
         removed: DataFrame | None = None,
         marks: Marks | None = None,
-        max_parts: int = 32,
+        max_parts: int = _MAX_PARTS,
     ) -> None:
         """Insert or supersede rows of a keyed table, and drop the keys in ``removed``.
 
@@ -180,6 +189,14 @@ class Table:
         if len(self.parts) > max_parts:
             self.compact()
 
+    def merge_appends(self, max_parts: int = _MAX_PARTS) -> None:
+        """Merge the appended parts of each day that has too many. No row is merged twice."""
+        appended = [part for part in self.parts if part.startswith("data/appended")]
+        per_day = Counter(map(_day_of, appended))
+        crowded = {part for part in appended if per_day[_day_of(part)] > max_parts}
+        if crowded and not self.key:
+            self._swap(crowded, lambda rows: rows, None)
+
     def compact(self) -> None:
         """Rewrite the table as few, large files."""
         self.replace(self.read())
@@ -200,17 +217,24 @@ class Table:
         paths = [(self.location / part).path if _is_own(part) else part for part in parts]
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _parts_holding(self, affected: Transform) -> set[str]:
-        if not self.parts:
+    def _parts_until(self, last_day: date | None) -> list[str]:
+        return [part for part in self.parts if not last_day or _day_of(part) <= str(last_day)]
+
+    def _parts_holding(self, affected: Transform, parts: Sequence[str]) -> set[str]:
+        if not parts:
             return set()
-        part = F.regexp_extract("_metadata.file_path", _PART_OF_FILE, 1)
-        hits = affected(self._scan(self.parts).withColumn("_part", part)).select("_part")
-        found = {row["_part"] for row in hits.distinct().collect()}
-        own = found & set(self.parts)
-        return own if own == found else own | {part for part in self.parts if not _is_own(part)}
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"data/{uuid4().hex}"
+        hits = affected(self._scan(parts).withColumn("_file", F.col("_metadata.file_path")))
+        files = hits.select("_file").distinct()
+        found = set(files.agg(F.collect_set(F.regexp_extract("_file", _PART_OF_FILE, 1))).first()[0])
+        own = found & set(parts)
+        return own if own == found else own | {part for part in parts if not _is_own(part)}
+
+    def _swap(self, old: Collection[str], change: Transform, marks: Marks | None) -> None:
+        new = self._write(change(self._scan(sorted(old))))
+        self._publish([part for part in self.parts if part not in old] + new, marks)
+
+    def _write(self, rows: DataFrame, origin: str = "rewritten") -> list[str]:
+        name = f"data/{origin}-{uuid4().hex}"
         folder = self.location / name
         if self.key:
             rows = rows.withColumn("_version", F.lit(self.version + 1))
@@ -231,3 +255,8 @@ class Table:
 
 def _is_own(part: str) -> bool:
     return part.startswith("data/")
+
+
+def _day_of(part: str) -> str:
+    """Empty if the part mixes days. Spark's name for the undated part sorts after every date."""
+    return part.partition("/day=")[2] if _is_own(part) else ""

@@ -39,7 +39,7 @@ def start_ingest(
         additions = parse_crypto_lines(loaded.latest().where(F.col("batch") == name))
         put_transactions(live, additions.withColumn("processed", F.lit(False)), batch.marks)
 
-    return start_batches(lines, handle, f"{root}/checkpoint", schedule)
+    return start_batches(lines, handle, f"{root}/checkpoint", schedule, [quarantine])
 
 
 def read_ingested(live: Table, root: str) -> DataFrame:

@@ -127,6 +127,8 @@ def _run(
         with writing:
             if not tables.live.has(batch.marks):
                 handle(batch)
+            for table in vars(tables).values():
+                table.merge_appends()
 
     def expire() -> None:
         with writing:

@@ -38,7 +38,7 @@ def start_reports(
         records = report_records(batch.rows, live, archive, clock())
         output.manifest.append(export_records(records, output.folder, form), batch.marks)
 
-    return start_batches(alerts, handle, checkpoint, schedule)
+    return start_batches(alerts, handle, checkpoint, schedule, [output.manifest, output.rejected])
 
 
 def alert_outcomes(output: ReportOutput) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch import schemas
 from tallywatch.functions.conditions import holds, present
 from tallywatch.functions.times import whole_seconds
-from tallywatch.operators.clusters import changed_labels, regroup
+from tallywatch.operators.clusters import changed_labels, members_of, merge_groups
 from tallywatch.operators.crypto_rules import screen_transfers
 from tallywatch.operators.joins import lookup
 from tallywatch.settings import CryptoRules, Schedule
@@ -54,23 +54,39 @@ def start_rescoring(
 
     def handle(batch: Batch) -> None:
         if not tables.labels.has(batch.marks):
-            regrouped = materialize(regroup(tables.labels.read(), batch.rows))
-            members = regrouped.where(F.col("component_size") > rules.cluster_size_limit)
-            affected = batch.rows
-            if tables.history.parts:
-                earlier = _affected_history(tables.history.read(), batch.rows, members, rules)
-                affected = affected.unionByName(materialize(earlier), allowMissingColumns=True)
-            stored = tables.alerts.read(matching=affected.select("transaction_id"))
-            scored = screen_transfers(affected, watchlist, rules, members)
-            tables.alerts.upsert(_raised(scored, stored), marks=batch.marks)
-            tables.labels.upsert(changed_labels(regrouped), marks=batch.marks)
+            labels = tables.labels.read()
+            nodes = merge_groups(labels, batch.rows)
+            alerts = _new_alerts(batch.rows, nodes, tables, watchlist, rules)
+            tables.alerts.upsert(alerts, marks=batch.marks)
+            tables.labels.upsert(changed_labels(nodes, labels), marks=batch.marks)
         tables.history.append(batch.rows, batch.marks)
 
-    return start_batches(transfers, handle, checkpoint, schedule)
+    return start_batches(transfers, handle, checkpoint, schedule, [tables.history])
+
+
+def _new_alerts(
+    arrived: DataFrame,
+    nodes: DataFrame,
+    tables: RescoringTables,
+    watchlist: DataFrame,
+    rules: CryptoRules,
+) -> DataFrame:
+    """Screen the batch together with the earlier transfers whose results it can change."""
+    clustered = nodes.where(F.col("component_size") > rules.cluster_size_limit)
+    receivers = arrived.select(F.col("to_address").alias("address")).distinct()
+    members, affected = members_of(clustered, tables.labels.read(matching=receivers)), arrived
+    if tables.history.parts:
+        were_small = clustered.where(F.col("old_size") <= rules.cluster_size_limit)
+        promoted = materialize(members_of(were_small, tables.labels.read()))
+        earlier = materialize(_affected_history(tables.history.read(), arrived, promoted, rules))
+        members = members.unionByName(promoted).distinct()
+        affected = arrived.unionByName(earlier, allowMissingColumns=True)
+    stored = tables.alerts.read(matching=affected.select("transaction_id"))
+    return _raised(screen_transfers(affected, watchlist, rules, members), stored)
 
 
 def _affected_history(
-    history: DataFrame, arrived: DataFrame, members: DataFrame, rules: CryptoRules
+    history: DataFrame, arrived: DataFrame, promoted: DataFrame, rules: CryptoRules
 ) -> DataFrame:
     """Earlier transfers close in time to a new one, or in a group that has become a cluster."""
     period = F.floor(whole_seconds(F.col("transaction_date")) / rules.rapid_gap_seconds)
@@ -80,9 +96,7 @@ def _affected_history(
         .distinct()
         .withColumn("is_near", F.lit(True))
     )
-    promoted = members.where(F.col("old_size") <= rules.cluster_size_limit).select(
-        "address", F.lit(True).alias("is_promoted")
-    )
+    promoted = promoted.select("address", F.lit(True).alias("is_promoted"))
     return (
         lookup(history.withColumn("period", period), nearby, ["from_address", "period"])
         .transform(lookup, promoted, {"to_address": "address"})

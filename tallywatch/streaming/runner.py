@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.settings import Schedule
 from tallywatch.sources.csv_files import READ_OPTIONS
@@ -44,12 +44,19 @@ def arriving(
 
 
 def start_batches(
-    arrivals: DataFrame, handle: Callable[[Batch], None], checkpoint: str, schedule: Schedule
+    arrivals: DataFrame,
+    handle: Callable[[Batch], None],
+    checkpoint: str,
+    schedule: Schedule,
+    growing: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Call ``handle`` for every micro-batch, and clear its intermediate results afterwards.
 
     The batch is stored first. It can then be read many times, by column, under the settings of the
     caller's session, and with a size that the planner knows.
+
+    Args:
+        growing: tables that ``handle`` appends to, whose small parts are merged between batches.
     """
     spark = arrivals.sparkSession
     # Batch numbers restart with a new checkpoint, so marks are tied to this one.
@@ -63,8 +70,10 @@ def start_batches(
             path = intermediate_path(spark)
             rows.write.parquet(path)
             handle(Batch(spark.read.schema(rows.schema).parquet(path), number, stream))
+        for table in growing:
+            table.merge_appends()
 
-    return _start(arrivals, run, checkpoint, schedule, "append")
+    return start_writer(arrivals.writeStream.foreachBatch(run), checkpoint, schedule)
 
 
 def start_totals(
@@ -75,7 +84,17 @@ def start_totals(
     Only the totals that a batch changed are written. A replayed batch writes the same again.
     """
     table = Table(totals.sparkSession, path, totals.schema.toDDL(), key=key)
-    return _start(totals, lambda rows, _: table.upsert(rows), checkpoint, schedule, "update")
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    return start_writer(writer, checkpoint, schedule)
+
+
+def start_writer(writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> StreamingQuery:
+    """Start a stream on the schedule, from where its checkpoint left off."""
+    if schedule.until_caught_up:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds")
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -86,18 +105,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _start(
-    rows: DataFrame,
-    sink: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    schedule: Schedule,
-    output_mode: str,
-) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(sink).outputMode(output_mode)
-    if schedule.until_caught_up:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds")
-    return writer.option("checkpointLocation", checkpoint).start()

@@ -1,27 +1,38 @@
 """Scoring JSON requests as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.jobs.fraud import ScoringOutput
 from tallywatch.ml.model import FraudModel
 from tallywatch.ml.requests import answer_requests
+from tallywatch.schemas import SCORE_RESPONSES
 from tallywatch.settings import Schedule
-from tallywatch.streaming.runner import Batch, start_batches
+from tallywatch.streaming.runner import start_writer
 
 
 def start_scoring(
     requests: DataFrame,
     model_path: str,
-    output: ScoringOutput,
-    checkpoint: str,
+    root: str,
     schedule: Schedule = Schedule(interval_seconds=1),
 ) -> StreamingQuery:
-    """Append a response, or a reject with its reason, for every delivered request."""
+    """Append the outcome of every delivered request to ``<root>/answers``, exactly once.
+
+    The folder is partitioned by status: ``status=ok`` holds the JSON responses, and the other
+    partitions hold the rejected requests with their payload.
+    """
     answers = answer_requests(requests, FraudModel.load(requests.sparkSession, model_path))
+    writer = (
+        answers.withColumn("payload", F.when(F.col("status") != "ok", F.col("payload")))
+        .writeStream.format("parquet")
+        .partitionBy("status")
+        .option("path", f"{root}/answers")
+    )
+    return start_writer(writer, f"{root}/checkpoint", schedule)
 
-    def handle(batch: Batch) -> None:
-        output.responses.append(batch.rows.where("status = 'ok'"), batch.marks)
-        output.rejects.append(batch.rows.where("status != 'ok'"), batch.marks)
 
-    return start_batches(answers, handle, checkpoint, schedule)
+def read_answers(spark: SparkSession, root: str) -> DataFrame:
+    """The responses and rejects of all completed batches."""
+    schema = f"{SCORE_RESPONSES}, payload string, status string"
+    return spark.read.schema(schema).parquet(f"{root}/answers")

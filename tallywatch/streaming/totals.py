@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch import schemas
 from tallywatch.functions.times import day_of
 from tallywatch.operators.bank_activity import daily_totals
 from tallywatch.operators.compliance import is_reportable, summarise
@@ -13,7 +12,7 @@ from tallywatch.operators.metrics import daily_quality
 from tallywatch.operators.watchlist import listed_daily_totals
 from tallywatch.settings import REPORTING_FLOOR, BankRules, Schedule
 from tallywatch.sources.tables import Table
-from tallywatch.streaming.runner import start_batches, start_totals
+from tallywatch.streaming.runner import start_totals, start_writer
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -50,17 +49,16 @@ def start_score_quality(
 def start_compliance_summary(
     feed: DataFrame, root: str, floor: int = REPORTING_FLOOR, schedule: Schedule = Schedule()
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep the compliance summary per day and type, and unreadable rows in ``<root>/quarantine``."""
-    quarantine = Table(feed.sparkSession, f"{root}/quarantine", schemas.FEED_QUARANTINE)
+    """Keep the compliance summary per day and type.
+
+    A second query appends the rows with unreadable dates as Parquet to ``<root>/quarantine``.
+    """
     summary = summarise(readable_feed(feed).where(is_reportable(floor)), day_of("transaction_date"))
+    quarantine = rejected_feed(feed).writeStream.format("parquet")
+    quarantine = quarantine.option("path", f"{root}/quarantine")
     return (
         _keep(summary, ["activity_day", "transaction_type"], root, schedule),
-        start_batches(
-            rejected_feed(feed),
-            lambda batch: quarantine.append(batch.rows, batch.marks),
-            f"{root}/quarantine_checkpoint",
-            schedule,
-        ),
+        start_writer(quarantine, f"{root}/quarantine_checkpoint", schedule),
     )
 
 

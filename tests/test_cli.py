@@ -10,6 +10,7 @@ from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.databases import DatabaseTable
 from tallywatch.sources.datasets import read_table
 from tallywatch.sources.tables import Table
+from tallywatch.streaming.scoring import read_answers
 from tests.support import at, deliver, payment, sample_data, transfer, values
 
 
@@ -82,7 +83,8 @@ def test_fraud_jobs(spark, tmp_path, run, stored):
     run(f"score {requests} --output @batch")
     run(f"score-stream {requests} --output @stream --catch-up")
     assert read_csv(spark, str(tmp_path / "quality/summary"), None).count() == 1
-    assert set(stored("stream/responses")) == set(stored("batch/responses")) != set()
+    streamed = read_answers(spark, str(tmp_path / "stream")).where("status = 'ok'")
+    assert set(values(streamed.drop("payload", "status"))) == set(stored("batch/responses")) != set()
 
 
 def test_ready_made_queries(spark, tmp_path, run, awkward_dir):

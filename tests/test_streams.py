@@ -260,10 +260,10 @@ def test_compliance_summary(spark, awkward_dir, root, feed_roughly):
     def run(arrivals):
         wait_for(*totals.start_compliance_summary(arrivals, root, schedule=CATCH_UP))
 
-    feed_roughly("branch_feed", run, ["quarantine"])
+    feed_roughly("branch_feed", run, ["totals"])
     assert_matches_sql(totals.read_totals(spark, root), feeds_sql.DAILY_SUMMARY, awkward_dir)
     unreadable = f"SELECT line_id FROM ({feeds_sql.CONFORMED_FEED}) WHERE date_status = 'unreadable'"
-    quarantined = Table(spark, f"{root}/quarantine").read().select("line_id")
+    quarantined = spark.read.parquet(f"{root}/quarantine").select("line_id")
     assert_matches_sql(quarantined, unreadable, awkward_dir)
 
 
