@@ -15,6 +15,7 @@ from tallywatch import schemas
 from tallywatch.jobs import compliance, fraud, maintenance, reports
 from tallywatch.jobs.monitoring import BankTables, CryptoTables, run_bank_cycle, run_crypto_cycle
 from tallywatch.jobs.retention import apply_retention
+from tallywatch.ml.features import feature_columns
 from tallywatch.ml.selection import DEFAULT_GRID
 from tallywatch.plans import named_queries
 from tallywatch.session import build_session
@@ -73,7 +74,6 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on an unreadable date"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--scaling": {"required": True, "help": "folder to save the scaling in"},
-    "--features": {"nargs": "+", "default": schemas.CARD_FEATURES, "help": "feature columns"},
     "--candidates": {"type": int, "default": 50, "help": "forest settings to try"},
     "--template": {"type": Path, "help": "file with {{ field }} placeholders"},
     "--pdf": {"action": "store_true", "help": "write PDF rather than HTML"},
@@ -211,31 +211,37 @@ def _reports(spark: SparkSession, args: Arguments) -> None:
     manifest.groupBy(reports.document_status()).count().show()
 
 
-@_command("preprocess", "--input", "--output", "--scaling", "--features")
+@_command("import-payments", "--input", "--output")
+def _import_payments(spark: SparkSession, args: Arguments) -> None:
+    """Convert CSV files of labelled card payments to Parquet with row ids."""
+    fraud.import_payments(spark, args.input, args.output)
+
+
+@_command("preprocess", "--input", "--output", "--scaling")
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Standardise the amount and time of card payments in CSV files."""
-    fraud.preprocess(spark, args.input, args.output, args.scaling, args.features)
+    fraud.preprocess(spark, args.input, args.output, args.scaling)
 
 
-@_command("train", "--input", "--format", "--model", "--features", "--candidates", "--settings")
+@_command("train", "--input", "--model", "--candidates", "--settings")
 def _train(spark: SparkSession, args: Arguments) -> None:
-    """Tune, fit and save the fraud model."""
+    """Tune, fit and save the fraud model, with all other columns as features."""
+    payments = spark.read.parquet(args.input)
     results = fraud.tune_and_train(
-        _read(spark, args, schemas.card_schema(args.features)),
+        payments,
         args.model,
         args.settings.get("grid", DEFAULT_GRID),
         args.candidates,
         SplitSettings(**args.settings.get("split", {})),
-        args.features,
+        feature_columns(payments),
     )
     results.orderBy(F.desc("mean_auc"), "candidate").show(truncate=False)
 
 
-@_command("evaluate", "--input", "--format", "--model", "--features", "--output")
+@_command("evaluate", "--input", "--model", "--output")
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Measure a saved fraud model on its held-out rows."""
-    payments = _read(spark, args, schemas.card_schema(args.features))
-    fraud.evaluate(payments, args.model, args.output).show(vertical=True)
+    fraud.evaluate(spark.read.parquet(args.input), args.model, args.output).show(vertical=True)
 
 
 @_command("score", "--input", "--format", "--model", "--output")

@@ -59,7 +59,7 @@ def merge_feed(live: Table, feed: DataFrame, quarantine: Table) -> DataFrame:
 
 
 def sort_crypto_lines(lines: DataFrame, transfers: Table, quarantine: Table) -> DataFrame:
-    """Replace ``transfers`` with the good lines, typed and pending, and ``quarantine`` with the bad.
+    """Replace ``transfers`` with the good lines, typed and pending; quarantine the bad ones.
 
     Returns:
         Every line with its status and typed fields.

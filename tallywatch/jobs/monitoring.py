@@ -86,7 +86,9 @@ class CryptoTables:
         )
 
 
-def run_bank_cycle(tables: BankTables, as_of: datetime, rules: BankRules = BankRules()) -> DataFrame:
+def run_bank_cycle(
+    tables: BankTables, as_of: datetime, rules: BankRules = BankRules()
+) -> DataFrame:
     """Validate the pending rows, log new alerts and mark the rows processed.
 
     The rules see the whole live table, so a new row can raise an alert on an old one. Nothing
@@ -143,7 +145,8 @@ def screen_batch(
     findings = tables.findings.latest().where(F.col("batch_id") == batch_id)
     counts = findings.agg(*(F.count_if(flag).alias(flag) for flag in FLAGS)).first()
     logger.info("Transfers found by each test in batch %d: %s", batch_id, counts.asDict())
-    return findings.where(present("alert_type")).select("transaction_id", "alert_type", "risk_score")
+    flagged = findings.where(present("alert_type"))
+    return flagged.select("transaction_id", "alert_type", "risk_score")
 
 
 def log_alerts(

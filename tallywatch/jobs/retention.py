@@ -15,7 +15,9 @@ from tallywatch.sources.tables import Table
 _MOVE = "retention"
 
 
-def apply_retention(live: Table, archive: Table, as_of: datetime, days: int = RETENTION_DAYS) -> None:
+def apply_retention(
+    live: Table, archive: Table, as_of: datetime, days: int = RETENTION_DAYS
+) -> None:
     """Archive, then purge, the rows dated strictly before the cut-off; undated rows stay.
 
     If an earlier run stopped between the two steps, its purge is completed first, so no row is

@@ -50,7 +50,7 @@ def feature_vectors(
 
 
 def answer_requests(requests: DataFrame, model: FraudModel) -> DataFrame:
-    """Add each request's ``status`` and, if it is 'ok', the ``prediction`` and JSON ``response``."""
+    """Add the ``status`` and, if it is 'ok', the ``prediction`` and the JSON ``response``."""
     response = F.when(_is_ok(), F.to_json(F.struct("prediction")))
     return model.score(parse_requests(requests, model.features)).select(
         *requests.columns, "status", "prediction", response.alias("response")

@@ -19,7 +19,7 @@ from tallywatch.sources.scratch import materialize
 
 
 def country_exposure(transactions: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
-    """Daily business per high-risk country, counting rows that case or padding hide from the rule."""
+    """Daily business per high-risk country, with the rows that case or padding would hide."""
 
     def folded(name: Column) -> Column:
         return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.conditions import any_of, holds, present
 from tallywatch.functions.numbers import is_multiple, total
-from tallywatch.functions.times import whole_seconds_between
+from tallywatch.functions.times import SECONDS_PER_DAY, whole_seconds_between
 from tallywatch.operators.joins import lookup
 from tallywatch.operators.ordered import with_previous
-from tallywatch.operators.pace import activity_slots, with_pace
+from tallywatch.operators.pace import with_pace
 from tallywatch.settings import RETENTION_DAYS, BankRules
 
 HIGH_RISK_COUNTRY = "High-Risk Country"
@@ -151,32 +151,33 @@ def top_accounts(
     return leaders.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
 
 
-def threshold_sweep(
-    transactions: DataFrame,
-    large_amounts: Sequence[int] = (5000, 10_000, 20_000, 50_000),
-    multiples: Sequence[int] = (100, 500, 1000, 5000),
-    gaps: Sequence[int] = (10, 30, 60, 300),
-    daily_limits: Sequence[int] = (5, 10, 20, 50),
-) -> DataFrame:
-    """How many transactions and accounts each rule would flag at each of several settings.
+def audit_log(transactions: DataFrame, log: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
+    """Reconcile the alert log with what the rules find today, counting transactions per type.
 
-    All settings are answered together, from one scan for the amounts and one for the timing.
+    An entry is ``confirmed`` by the rules, ``unsupported`` by them, or cannot be checked since its
+    transaction is ``not_live``. What the rules find but the log lacks is ``unlogged``.
     """
-    amount, events = F.col("amount"), F.col("events")
-    by_amount = {(LARGE_AMOUNT, limit): amount > limit for limit in large_amounts}
-    by_amount |= {(ROUND_AMOUNT, multiple): is_multiple(amount, multiple) for multiple in multiples}
-
-    slots = activity_slots(transactions, "account_id", width=min(gaps), look_back=max(gaps))
-    slots = slots.withColumn("gap", whole_seconds_between(F.col("previous_at"), F.col("first_at")))
-    followers = F.when(present("slot"), events - 1)
-    by_timing = {
-        (RAPID_SUCCESSION, gap): followers + holds(F.col("gap") < gap).cast("int") for gap in gaps
-    }
-    by_timing |= {
-        (HIGH_FREQUENCY, limit): F.when(F.col("day_events") > limit, events)
-        for limit in daily_limits
-    }
-    return _tally(transactions, by_amount).unionByName(_tally(slots, by_timing))
+    key = ["transaction_id", "alert_type"]
+    live_ids = transactions.select("transaction_id", F.lit(True).alias("is_live"))
+    logged = (
+        log.where(present(*key))
+        .select(*key)
+        .distinct()
+        .join(live_ids, "transaction_id", "left")
+        .fillna({"is_live": False})
+    )
+    found = rule_alerts(transactions, rules).withColumn("found", F.lit(True))
+    is_live, is_found = F.col("is_live"), present("found")
+    return (
+        logged.join(found, key, "full")
+        .groupBy("alert_type")
+        .agg(
+            F.count_if(is_live & is_found).alias("confirmed"),
+            F.count_if(is_live & ~is_found).alias("unsupported"),
+            F.count_if(~is_live).alias("not_live"),
+            F.count_if(is_live.isNull()).alias("unlogged"),
+        )
+    )
 
 
 def replay_daily(
@@ -189,7 +190,7 @@ def replay_daily(
     transaction's own day, and New Payee fires in the first cycle after the pair's previous payment
     has expired, unless its next payment has arrived by then.
     """
-    if rules.rapid_gap_seconds > retention_days * 86_400:
+    if rules.rapid_gap_seconds > retention_days * SECONDS_PER_DAY:
         raise ValueError("the retention period must cover the rapid-succession gap")
     day = F.col("day")
     dated = transactions.where(present("transaction_date")).withColumn(
@@ -259,21 +260,3 @@ def _conditions(rules: BankRules) -> dict[str, Column]:
 
 def _flags(matched: DataFrame) -> dict[str, Column]:
     return {label: F.col("matches")[label] for label in matched.schema["matches"].dataType.names}
-
-
-def _tally(rows: DataFrame, hits: dict[tuple[str, int], Column]) -> DataFrame:
-    """Per alert type and setting, the sum of the rows' hits and the accounts that have any."""
-    names = [f"hits_{index}" for index in range(len(hits))]
-    per_account = rows.groupBy("account_id").agg(
-        *(F.sum(count.cast("bigint")).alias(name) for name, count in zip(names, hits.values()))
-    )
-    outcomes = [
-        F.struct(
-            F.lit(alert_type).alias("alert_type"),
-            F.lit(setting).alias("setting"),
-            total(name).alias("flagged"),
-            F.count(F.when(F.col(name) > 0, F.col("account_id"))).alias("accounts"),
-        )
-        for name, (alert_type, setting) in zip(names, hits)
-    ]
-    return per_account.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -41,6 +41,12 @@ def address_components(transfers: DataFrame, rules: CryptoRules = CryptoRules())
     )
 
 
+def cluster_transfers(transfers: DataFrame, rules: CryptoRules = CryptoRules()) -> DataFrame:
+    """The transfers inside clusters, each with its ``component_id`` and ``component_size``."""
+    members = address_components(transfers, rules).where("is_large").drop("is_large")
+    return lookup(transfers.where(present(*ENDS)), members, {"from_address": "address"}, "inner")
+
+
 def cluster_summary(
     transfers: DataFrame, watchlist: DataFrame, rules: CryptoRules = CryptoRules()
 ) -> DataFrame:

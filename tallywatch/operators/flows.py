@@ -70,9 +70,8 @@ def pass_through(
     ).where(~F.col("is_receipt"))
     value, received = F.col("value_usd"), F.col("receipt.value_usd")
     gap = micros_between(F.col("receipt.transaction_date"), F.col("transaction_date"))
-    return sends.where(
-        (gap < within // timedelta(microseconds=1)) & value.between(received * least_share, received)
-    ).select(
+    is_prompt = gap < within // timedelta(microseconds=1)
+    return sends.where(is_prompt & value.between(received * least_share, received)).select(
         "transaction_id",
         "address",
         F.col("receipt.transaction_id").alias("receipt_id"),
@@ -82,7 +81,7 @@ def pass_through(
 
 
 def round_trips(transfers: DataFrame) -> DataFrame:
-    """Directed cycles of two or three addresses, from their least address, with the weakest link."""
+    """Directed cycles of two or three addresses, from the least one, with their weakest link."""
     is_ascending, value = F.col("from_address") < F.col("to_address"), F.col("value_usd")
     pairs = materialize(
         transfers.where(_moves_value())
@@ -155,7 +154,7 @@ def _triangles(pairs: DataFrame) -> DataFrame:
 
 
 def _cycle(addresses: list[str], weights: list[str]) -> Column:
-    """The cycle turned to start at its least address; its weakest link is null if one is missing."""
+    """The cycle from its least address; its weakest link is null if a link is missing."""
     names = ("address_a", "address_b", "address_c")
     turns = [addresses[start:] + addresses[:start] for start in range(3)]
     paths = [F.struct(*(F.col(at).alias(name) for at, name in zip(turn, names))) for turn in turns]

@@ -10,7 +10,7 @@ from tallywatch.functions.conditions import is_pending
 from tallywatch.jobs.maintenance import compact_alert_log, set_processed
 from tallywatch.jobs.monitoring import BankTables, run_bank_cycle
 from tallywatch.jobs.retention import apply_retention, stored_rows
-from tallywatch.operators import bank_activity, bank_rules
+from tallywatch.operators import bank_activity, bank_rules, sweeps
 from tallywatch.operators.validation import bank_issues
 from tallywatch.plans.inputs import CATCH_UP, RUN_TIME, bank_tables, stream_table
 from tallywatch.sources.datasets import read_table
@@ -64,7 +64,13 @@ def bank_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert volume of four rules at four settings each."""
-    return bank_rules.threshold_sweep(_transactions(spark, data_dir))
+    return sweeps.bank_sweep(_transactions(spark, data_dir))
+
+
+def bank_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the alert log and today's rules agree and disagree, per alert type."""
+    log = read_table(spark, data_dir, "bank_alerts")
+    return bank_rules.audit_log(_transactions(spark, data_dir), log)
 
 
 def bank_monitor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +142,9 @@ def alert_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return survivors.drop("subject_name", "account_number")
 
 
-def bank_monitor_stream(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+def bank_monitor_stream(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Stream all transactions through the monitor and return the alerts that still stand."""
     root = new_workspace(spark, "bank-monitor")
     tables = BankTables.open(spark, root)

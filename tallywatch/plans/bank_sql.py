@@ -32,6 +32,22 @@ RULE_ALERTS = _rule_alerts("bank_transactions")
 
 UNLOGGED_ALERTS = f"FROM ({RULE_ALERTS}) ANTI JOIN bank_alerts USING (transaction_id, alert_type)"
 
+LOG_AUDIT = f"""
+WITH found AS ({RULE_ALERTS}),
+logged AS (
+    SELECT DISTINCT transaction_id, alert_type FROM bank_alerts
+    WHERE transaction_id IS NOT NULL AND alert_type IS NOT NULL),
+checkable AS (FROM logged SEMI JOIN bank_transactions USING (transaction_id))
+SELECT alert_type, count(*) FILTER (outcome = 1) AS confirmed,
+       count(*) FILTER (outcome = 2) AS unsupported, count(*) FILTER (outcome = 3) AS not_live,
+       count(*) FILTER (outcome = 4) AS unlogged
+FROM (SELECT *, 1 AS outcome FROM (FROM logged INTERSECT FROM found)
+      UNION ALL SELECT *, 2 FROM (FROM checkable EXCEPT FROM found)
+      UNION ALL SELECT *, 3 FROM (FROM logged EXCEPT FROM checkable)
+      UNION ALL SELECT *, 4 FROM (FROM found EXCEPT FROM logged))
+GROUP BY alert_type
+"""
+
 MONITOR_REPLAY = f"""
 WITH cycles AS (SELECT DISTINCT transaction_date::DATE AS cycle_day FROM bank_transactions),
 seen AS (
@@ -197,7 +213,8 @@ UNION ALL SELECT 'archive', * FROM bank_archive
 """
 
 MARKED_TRANSACTIONS = """
-SELECT * EXCLUDE (is_listed) REPLACE (CASE WHEN is_listed THEN true ELSE processed END AS processed),
+SELECT * EXCLUDE (is_listed)
+         REPLACE (CASE WHEN is_listed THEN true ELSE processed END AS processed),
        is_listed AND processed IS NOT TRUE AS changed
 FROM (SELECT *, EXISTS (FROM bank_alerts a WHERE a.transaction_id = t.transaction_id) AS is_listed
       FROM bank_transactions t)

@@ -10,7 +10,7 @@ from tallywatch.functions.conditions import holds, is_pending
 from tallywatch.jobs.maintenance import update_address_groups
 from tallywatch.jobs.monitoring import CryptoTables, run_crypto_cycle
 from tallywatch.jobs.retention import apply_retention, stored_rows
-from tallywatch.operators import clusters, crypto_rules, exposure, flows
+from tallywatch.operators import clusters, crypto_rules, exposure, flows, sweeps
 from tallywatch.operators.validation import crypto_issues
 from tallywatch.operators.watchlist import unalerted_hits
 from tallywatch.plans.inputs import CATCH_UP, RUN_TIME, crypto_tables, stream_table
@@ -46,6 +46,11 @@ def crypto_rapid_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return crypto_rules.rapid_transfers(_transfers(spark, data_dir))
 
 
+def crypto_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume of the large, rapid and cluster tests at four settings each."""
+    return sweeps.crypto_sweep(_transfers(spark, data_dir))
+
+
 def crypto_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that send at least a thousandth of all transfers."""
     return crypto_rules.heavy_senders(_transfers(spark, data_dir))
@@ -67,6 +72,12 @@ def crypto_address_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.address_components(_transfers(spark, data_dir))
 
 
+def crypto_cluster_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind the cluster test: each pending transfer it flags, with its cluster."""
+    pending = _transfers(spark, data_dir).where(is_pending())
+    return clusters.cluster_transfers(pending.select("transaction_id", *clusters.ENDS, "value_usd"))
+
+
 def crypto_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, listed members, value and time span of each cluster."""
     return clusters.cluster_summary(*_with_watchlist(spark, data_dir))

@@ -130,6 +130,29 @@ WITH RECURSIVE {_components("components", "crypto_transactions")}
 SELECT address, component_id, component_size, component_size > 5 AS is_large FROM components
 """
 
+CLUSTER_TRANSFERS = f"""
+WITH RECURSIVE batch AS (FROM crypto_transactions WHERE NOT processed AND {_LINKED}),
+{_components("components", "batch")}
+SELECT transaction_id, from_address, to_address, value_usd, component_id, component_size
+FROM batch JOIN components ON address = to_address WHERE component_size > 5
+"""
+
+THRESHOLD_SWEEP = f"""
+WITH RECURSIVE {_components("components", "crypto_transactions")},
+settings AS (
+    SELECT 'large' AS test, unnest([5000, 10000, 20000, 50000]) AS setting
+    UNION ALL SELECT 'rapid', unnest([60, 300, 600, 1800])
+    UNION ALL SELECT 'clustered', unnest([3, 5, 20, 100])),
+measured AS (
+    SELECT *, {_GAP} AS gap FROM crypto_transactions LEFT JOIN components ON address = to_address)
+SELECT test, setting, count(transaction_id) AS flagged, count(DISTINCT from_address) AS senders
+FROM settings LEFT JOIN measured ON CASE test
+    WHEN 'large' THEN value_usd > setting
+    WHEN 'rapid' THEN from_address IS NOT NULL AND gap < setting::BIGINT * 1000000
+    ELSE from_address IS NOT NULL AND component_size > setting END
+GROUP BY ALL
+"""
+
 CLUSTER_SUMMARY = f"""
 WITH RECURSIVE {_LISTED}, {_components("components", "crypto_transactions")},
 members AS (
@@ -155,7 +178,8 @@ CLUSTERS_WITHOUT_HUBS = f"""
 WITH RECURSIVE edges AS ({_edges("crypto_transactions")}),
 hubs AS (SELECT a FROM edges WHERE a <> b GROUP BY a HAVING count(*) > 20),
 remaining AS (
-    FROM crypto_transactions WHERE from_address NOT IN (FROM hubs) AND to_address NOT IN (FROM hubs)),
+    FROM crypto_transactions
+    WHERE from_address NOT IN (FROM hubs) AND to_address NOT IN (FROM hubs)),
 {_components("components", "remaining")}
 SELECT address, component_id, component_size,
        (SELECT count(*) FROM edges WHERE edges.a = address AND b IN (FROM hubs)) AS hub_links
@@ -241,7 +265,8 @@ risk_{step} AS MATERIALIZED (
 SPREAD_RISK = f"""
 WITH {_LISTED}, {_VALUE_LINKS},
 risk_0 AS MATERIALIZED (
-    SELECT address, address IN (FROM listed) AS is_listed, (address IN (FROM listed))::DOUBLE AS risk
+    SELECT address, address IN (FROM listed) AS is_listed,
+           (address IN (FROM listed))::DOUBLE AS risk
     FROM (SELECT a AS address FROM links UNION SELECT b FROM links)),
 {_RISK_STEPS}
 FROM risk_10

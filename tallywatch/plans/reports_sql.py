@@ -71,8 +71,9 @@ context AS (
            coalesce(sum(amount) OVER before, 0)::DECIMAL(28,2) AS prior_sum,
            max(amount) OVER before AS prior_largest
     FROM history WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL
-    WINDOW before AS (PARTITION BY account_id ORDER BY transaction_date
-                      RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+    WINDOW before AS (
+        PARTITION BY account_id ORDER BY transaction_date
+        RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
 FROM context WHERE transaction_id IN (SELECT transaction_id FROM bank_alerts WHERE {_VALID})
 """
 

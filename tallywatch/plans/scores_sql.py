@@ -53,9 +53,11 @@ WITH ranked AS (
               + (count(*) OVER (PARTITION BY model_name, score) - 1) / 2 AS middle_rank
     FROM score_outcomes WHERE {_USABLE})
 SELECT model_name, tp + fn AS positives, tn + fp AS negatives,
-       (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc_scores,
+       (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
+           AS auc_scores,
        (tp / nullif(positives, 0) + tn / nullif(negatives, 0)) / 2 AS auc_labels
-FROM (SELECT model_name, {_CELLS}, sum(middle_rank * fraud_class) AS rank_sum FROM ranked GROUP BY 1)
+FROM (SELECT model_name, {_CELLS}, sum(middle_rank * fraud_class) AS rank_sum
+      FROM ranked GROUP BY 1)
 """
 
 PRECISION_RECALL_CURVE = f"""

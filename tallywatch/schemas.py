@@ -51,6 +51,9 @@ ADDRESS_LABELS = "address string, component_id string"
 
 CARD_FEATURES = ("time_sec", *(f"v{number}" for number in range(1, 11)), "amount")
 SCALED_FEATURES = ("time_sec", "amount")
+# Column names that are usual in card payment files, with the names used here.
+CARD_COLUMN_NAMES = {"Time": "time_sec", "Amount": "amount", "Class": "fraud_class"}
+
 SCORE_REQUESTS = "request_id bigint, received_at timestamp_ntz, payload string"
 SCORE_RESPONSES = "request_id bigint, received_at timestamp_ntz, prediction int, response string"
 SCORE_REJECTS = f"{SCORE_REQUESTS}, status string"

@@ -224,8 +224,8 @@ class Table:
         if not parts:
             return set()
         hits = affected(self._scan(parts).withColumn("_file", F.col("_metadata.file_path")))
-        files = hits.select("_file").distinct()
-        found = set(files.agg(F.collect_set(F.regexp_extract("_file", _PART_OF_FILE, 1))).first()[0])
+        part_names = F.collect_set(F.regexp_extract("_file", _PART_OF_FILE, 1))
+        found = set(hits.select("_file").distinct().agg(part_names).first()[0])
         own = found & set(parts)
         return own if own == found else own | {part for part in parts if not _is_own(part)}
 

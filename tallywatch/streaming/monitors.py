@@ -41,7 +41,8 @@ def run_bank_monitor(
     def handle(batch: Batch) -> None:
         tables.issues.append(bank_issues(batch.rows), batch.marks)
         seen = tables.live.marks.get(_ARCHIVE_SEEN, tables.archive.version)
-        alerts = alerts_after(tables.live.read(), batch.rows, tables.archive.added_since(seen), rules)
+        expired = tables.archive.added_since(seen)
+        alerts = alerts_after(tables.live.read(), batch.rows, expired, rules)
         log_alerts(tables.alerts, alerts, BANK_ALERT_KEY, clock(), few=True)
         tables.live.append(
             _as_processed(batch.rows), {**batch.marks, _ARCHIVE_SEEN: tables.archive.version}

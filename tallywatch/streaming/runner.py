@@ -84,8 +84,8 @@ def start_totals(
     Only the totals that a batch changed are written. A replayed batch writes the same again.
     """
     table = Table(totals.sparkSession, path, totals.schema.toDDL(), key=key)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return start_writer(writer, checkpoint, schedule)
+    writer = totals.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
+    return start_writer(writer.outputMode("update"), checkpoint, schedule)
 
 
 def start_writer(writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> StreamingQuery:

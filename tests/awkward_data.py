@@ -22,6 +22,8 @@ ANCHORS = [
 OFFSETS = [-600, -60, -59.5, -0.000001, 0, 0, 0.9, 10, 59.999999, 60.1, 299, 599.999, 600, 40_000]
 AMOUNTS = ["0", "0.50", "-0.50", "-2000", "999.99", "1000", "1000.75", "1500", "9999.99", "10000"]
 AMOUNTS += ["10000.01", "250000000.00", None]
+FEED_AMOUNTS = [1000.004, 1000.006, 1000.125, 1.015, 2500.5, -3.0, NAN, INFINITY, 1e17, None]
+VALUES = ["100", "90", "89.99999999", "100.00000001", "10000", "10000.00000001", "0", "-1", None]
 COUNTRIES = ["Iran", "Iran", "iran", " Iran ", "İran", "South Sudan", "Libya", "Canada", "", None]
 TYPES = ["wire", "wire", "Wire", "wire ", "card", "", None]
 FLAGS = [True, False, False, None]
@@ -58,17 +60,23 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return pick([None, 5, draw.randrange(-20, 800), draw.randrange(560, 700)])
 
     def feed_row(line):
-        amount = pick([1000.004, 1000.006, 1000.125, 1.015, 2500.5, -3.0, NAN, INFINITY, 1e17, None])
+        amount = pick(FEED_AMOUNTS)
         details = pick(COUNTRIES), pick(TYPES), pick([None, 1]), pick(TEXTS)
         return line, bank_id(), account(), amount, pick([*DATES[:7] * 4, *DATES, None]), *details
 
     def crypto_line():
-        numbers = ["1", "-0.12345678", "9" * 20, ""] * 6 + ["1e3", " 1", ".5", "1.123456789", "9" * 21]
+        numbers = ["1", "-0.12345678", "9" * 20, ""] * 6
+        numbers += ["1e3", " 1", ".5", "1.123456789", "9" * 21]
         name = pick(["", "transaction_id", "t1", "again", *[f"new{draw.randrange(40)}"] * 4])
         fields = [name, pick(["a", "", " b"]), "c", pick(numbers), pick(numbers)]
         fields += [pick(DATES[:7] * 6 + DATES), pick(["Testnet", ""])]
         return pick([",".join(fields)] * 9 + ["", ";".join(fields), ",".join([*fields, "x"])])
 
+    def crypto_alert(number):
+        name = pick([None, "t1", f"t{draw.randrange(900)}"])
+        tier = pick(["High Risk", "High Risk", "high risk", "Moderate Risk", None])
+        return number, name, tier, time(), money(["70", "-1", "100", None])
+
     def card_row(number):
         features = [pick([draw.gauss(0, 3)] * 80 + [None, NAN, -INFINITY]) for _ in CARD_FEATURES]
         return number, *features, pick([0] * 8 + [1, 1, 2, None])
@@ -91,11 +99,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     resent = [(300 + row[0], *row[:2], 1500.0, None, *row[4:7], None) for row in live[10:]]
     resent = [line for line, row in zip(resent, live[10:]) if row[2:4] == (1500, None)]
     links = _links(draw)
-    values = ["100", "90", "89.99999999", "100.00000001", "10000", "10000.00000001", "0", "-1", None]
     chains = ["Testnet", "testnet", None]
     requests = [(number, time(nullable=False), payload()) for number in range(120)]
     listed = ["ring3_0", "ring3_0", "chain9", "chain30", "pool1", "pool2", "HUB", "unseen", None]
-    tiers = ["High Risk", "High Risk", "high risk", "Moderate Risk", None]
     alert_types = ["Round Amount", "New Payee", "High Frequency"] * 4 + TEXTS
     return {
         "bank_transactions": live,
@@ -106,13 +112,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "branch_feed": [feed_row(line) for line in range(300)] + resent,
         "crypto_transactions": [
-            (f"t{number}", *link, money(values), money(values), time(), pick(chains), pick(FLAGS))
+            (f"t{number}", *link, money(VALUES), money(VALUES), time(), pick(chains), pick(FLAGS))
             for number, link in enumerate(links)
         ],
-        "crypto_alerts": [
-            (number, pick([None, "t1", f"t{draw.randrange(900)}"]), pick(tiers), time(), money(["70"]))
-            for number in range(150)
-        ],
+        "crypto_alerts": [crypto_alert(number) for number in range(150)],
         "crypto_feed": [(line, f"file{line // 100}.csv", crypto_line()) for line in range(300)],
         "address_watchlist": [(address, "test list", time()) for address in listed * 2],
         "card_transactions": [card_row(number) for number in range(400)],

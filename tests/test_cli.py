@@ -74,22 +74,28 @@ def test_crypto_jobs(tmp_path, run, stored):
 
 def test_fraud_jobs(spark, tmp_path, run, stored):
     data = sample_data("sf0.001")
-    write_csv(read_table(spark, data, "card_transactions"), str(tmp_path / "cards"))
-    (tmp_path / "model.toml").write_text("[grid]\ntrees = [3]\ndepth = [2, 3]\n[split]\nfolds = 2\n")
+    usual_names = {"time_sec": "Time", "amount": "Amount", "fraud_class": "Class"}
+    cards = read_table(spark, data, "card_transactions").drop("row_id")
+    write_csv(cards.withColumnsRenamed(usual_names), str(tmp_path / "cards"))
+    settings = "[grid]\ntrees = [3]\ndepth = [2, 3]\n[split]\nfolds = 2\n"
+    (tmp_path / "model.toml").write_text(settings)
     run("preprocess --input @cards --output @scaled --scaling @scaling")
-    run("train --input @cards --format csv --model @model --settings @model.toml")
-    run("evaluate --input @cards --format csv --model @model --output @quality")
+    run("import-payments --input @cards --output @payments")
+    run("train --input @payments --model @model --settings @model.toml")
+    run("evaluate --input @payments --model @model --output @quality")
     requests = f"--input {data}/score_requests.parquet --model @model"
     run(f"score {requests} --output @batch")
     run(f"score-stream {requests} --output @stream --catch-up")
     assert read_csv(spark, str(tmp_path / "quality/summary"), None).count() == 1
     streamed = read_answers(spark, str(tmp_path / "stream")).where("status = 'ok'")
-    assert set(values(streamed.drop("payload", "status"))) == set(stored("batch/responses")) != set()
+    assert set(values(streamed.drop("payload", "status"))) == set(stored("batch/responses"))
+    assert not streamed.isEmpty()
 
 
 def test_ready_made_queries(spark, tmp_path, run, awkward_dir):
     run(f"query bank_large_amount --data {awkward_dir} --save @result")
-    assert set(values(spark.read.parquet(str(tmp_path / "result")), "alert_type")) == {"Large Amount"}
+    saved = spark.read.parquet(str(tmp_path / "result"))
+    assert set(values(saved, "alert_type")) == {"Large Amount"}
 
 
 def test_a_misspelled_settings_section_is_refused(tmp_path, run, capsys):

@@ -33,7 +33,7 @@ def bank_tables(spark, root, rows=None) -> BankTables:
     ],
     ids=["bank", "crypto"],
 )
-def test_a_cycle_logs_what_the_log_lacks_with_ids_that_follow_on(spark, awkward_dir, cycle, sql, log):
+def test_a_cycle_logs_what_is_missing_with_the_next_ids(spark, awkward_dir, cycle, sql, log):
     logged = cycle(spark, awkward_dir)
     count = assert_matches_sql(logged.drop("alert_id", "alert_date"), sql, awkward_dir)
     first = values(read_table(spark, awkward_dir, log), "alert_id")[-1] + 1

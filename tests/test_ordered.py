@@ -32,7 +32,8 @@ def earlier_rows(row, rows):
         return other["transaction_date"], other["transaction_id"]
 
     same_account = [other for other in rows if other["account_id"] == row["account_id"]]
-    return sorted((other for other in same_account if position(other) < position(row)), key=position)
+    before = [other for other in same_account if position(other) < position(row)]
+    return sorted(before, key=position)
 
 
 def amounts(rows):

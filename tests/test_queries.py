@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql, sample_data
 STATED_IN_SQL = {
     bank.bank_rule_alerts: bank_sql.RULE_ALERTS,
     bank.bank_monitor_stream: bank_sql.RULE_ALERTS,
+    bank.bank_alert_audit: bank_sql.LOG_AUDIT,
     bank.bank_monitor_replay: bank_sql.MONITOR_REPLAY,
     bank.bank_rule_overlap: bank_sql.RULE_OVERLAP,
     bank.bank_top_accounts: bank_sql.TOP_ACCOUNTS,
@@ -50,6 +51,8 @@ STATED_IN_SQL = {
     crypto.crypto_watchlist_stream: crypto_sql.WATCHLIST_DAILY_TOTALS,
     crypto.crypto_address_edges: crypto_sql.ADDRESS_EDGES,
     crypto.crypto_address_components: crypto_sql.ADDRESS_COMPONENTS,
+    crypto.crypto_threshold_sweep: crypto_sql.THRESHOLD_SWEEP,
+    crypto.crypto_cluster_transfers: crypto_sql.CLUSTER_TRANSFERS,
     crypto.crypto_cluster_summary: crypto_sql.CLUSTER_SUMMARY,
     crypto.crypto_daily_clusters: crypto_sql.DAILY_CLUSTERS,
     crypto.crypto_clusters_without_hubs: crypto_sql.CLUSTERS_WITHOUT_HUBS,

@@ -42,7 +42,8 @@ def generate(spark, tmp_path):
 
 
 def files_in(output):
-    return {file.name: file.read_bytes() for file in Path(output.folder).iterdir() if file.is_file()}
+    files = filter(Path.is_file, Path(output.folder).iterdir())
+    return {file.name: file.read_bytes() for file in files}
 
 
 def test_one_filled_file_per_valid_alert_however_often_it_runs(generate):

@@ -99,7 +99,8 @@ def test_every_possible_risk_score(spark):
     rows += [transfer(f"six{n}", f"s{n}", f"s{n + 1}") for n in range(5)]
     rows += [transfer(f"r{n}", "r", None, at(s)) for n, s in enumerate([0, 599.999, 1199.999])]
     rows += [transfer("large", None, None, value=big), transfer("both ends", "x", "y")]
-    rows += [transfer("listed large", None, "s0", value=big), transfer("all", "s1", "s0", value=big)]
+    rows += [transfer("listed large", None, "s0", value=big)]
+    rows += [transfer("all", "s1", "s0", value=big)]
     found = scores(spark, rows, ["s0", "x", "y", "x", None])
     assert found["five0"] == found["r0"] == found["r2"] == (0, None)
     assert found["r1"] == (0, "Moderate Risk")

@@ -88,8 +88,8 @@ def test_appends_are_merged_per_day_and_later_days_can_be_skipped(spark, tmp_pat
 def test_upserts_supersede_and_remove_keys(spark, tmp_path, max_parts):
     table = Table(spark, str(tmp_path), PAIRS, key=["name"])
     table.upsert(frame(spark, PAIRS, [(None, 1), ("a", 1), ("b", 1), ("c", 1)]))
-    changes, removed = frame(spark, PAIRS, [(None, 2), ("a", None)]), frame(spark, PAIRS, [("b", 0)])
-    table.upsert(changes, removed, max_parts=max_parts)
+    changes = frame(spark, PAIRS, [(None, 2), ("a", None)])
+    table.upsert(changes, removed=frame(spark, PAIRS, [("b", 0)]), max_parts=max_parts)
     assert values(table.read()) == [(None, 2), ("a", None), ("c", 1)]
     assert values(table.read(matching=changes.select("name"))) == [(None, 2), ("a", None)]
     assert len(table.parts) <= max_parts

@@ -107,8 +107,8 @@ def test_bank_alerts_are_never_retracted_and_expiry_renews_a_payee(spark, tmp_pa
         deliver(tmp_path / "inbox", BANK_TRANSACTIONS, [row])
         tables = BankTables.open(spark, root)
         arrivals = arriving(spark, str(tmp_path / "inbox"), BANK_TRANSACTIONS)
-        now = row["transaction_date"]
-        run_bank_monitor(arrivals, tables, f"{root}/checkpoint", schedule=CATCH_UP, clock=lambda: now)
+        now, checkpoint = row["transaction_date"], f"{root}/checkpoint"
+        run_bank_monitor(arrivals, tables, checkpoint, schedule=CATCH_UP, clock=lambda: now)
         return values(tables.alerts.read(), "transaction_id", "alert_type")
 
     assert arrive(payment(1, at(days=0), payee_id=7)) == [(1, "New Payee")]
@@ -262,7 +262,8 @@ def test_compliance_summary(spark, awkward_dir, root, feed_roughly):
 
     feed_roughly("branch_feed", run, ["totals"])
     assert_matches_sql(totals.read_totals(spark, root), feeds_sql.DAILY_SUMMARY, awkward_dir)
-    unreadable = f"SELECT line_id FROM ({feeds_sql.CONFORMED_FEED}) WHERE date_status = 'unreadable'"
+    unreadable = f"""
+        SELECT line_id FROM ({feeds_sql.CONFORMED_FEED}) WHERE date_status = 'unreadable'"""
     quarantined = spark.read.parquet(f"{root}/quarantine").select("line_id")
     assert_matches_sql(quarantined, unreadable, awkward_dir)
 
