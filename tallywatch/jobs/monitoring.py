@@ -142,7 +142,7 @@ def screen_batch(
     if not tables.findings.has(marks):
         screened = screen_transfers(transfers, watchlist, rules)
         tables.findings.append(screened.withColumn("batch_id", F.lit(batch_id)), marks)
-    findings = tables.findings.latest().where(F.col("batch_id") == batch_id)
+    findings = tables.findings.written_with(marks)
     counts = findings.agg(*(F.count_if(flag).alias(flag) for flag in FLAGS)).first()
     logger.info("Transfers found by each test in batch %d: %s", batch_id, counts.asDict())
     flagged = findings.where(present("alert_type"))
@@ -158,12 +158,12 @@ def log_alerts(
         few: whether the alerts are few beside the log. They are then stored first, so that their
             known size lets Spark search the log for them instead of shuffling it.
     """
-    known = log.read()
+    known, version = log.read(), log.version
     if few and log.parts:
         alerts = materialize(alerts)
         known = log.read(matching=alerts.select(*key))
     log.append(new_entries(alerts, known, key, as_of, first_id=last_alert_id(log.read()) + 1))
-    return log.latest()
+    return log.added_since(version)
 
 
 def _transactions(spark: SparkSession, path: str, schema: str, initial: str | None) -> Table:

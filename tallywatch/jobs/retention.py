@@ -1,6 +1,7 @@
 """Moving expired transactions from a live table to its archive."""
 
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallywatch.operators.joins import lookup
 from tallywatch.settings import RETENTION_DAYS
 from tallywatch.sources.tables import Table
 
-# Both tables record under this name the archive version of the last move that they completed.
+# Each table records under this name the last move in which it has done its part.
 _MOVE = "retention"
 
 
@@ -29,7 +30,7 @@ def apply_retention(
     expired = live.read(last_day=cut_off.date()).where(is_expired)
     if expired.isEmpty():
         return
-    move = {_MOVE: archive.version + 1}
+    move = {_MOVE: uuid4().hex}
     archive.append(expired, move)
     live.rewrite(
         affected=lambda rows: rows.where(is_expired),
@@ -50,13 +51,13 @@ def stored_rows(live: Table, archive: Table) -> DataFrame:
 
 def finish_interrupted_move(live: Table, archive: Table) -> None:
     """Purge the rows that the last move archived, if it stopped before doing so."""
-    version = archive.marks.get(_MOVE)
-    if version is None or live.has({_MOVE: version}):
+    move = {_MOVE: archive.marks.get(_MOVE)}
+    if not archive.has(move) or live.has(move):
         return
     # A monitoring cycle may have set the flag in the meantime.
-    moved = archive.added_since(version - 1, until=version).drop("processed")
+    moved = archive.written_with(move).drop("processed")
     live.rewrite(
         affected=lambda rows: lookup(rows, moved, moved.columns, "left_semi"),
         change=lambda rows: lookup(rows, moved, moved.columns, "left_anti"),
-        marks={_MOVE: version},
+        marks=move,
     )

@@ -48,30 +48,25 @@ def trace_funds(transfers: DataFrame, watchlist: DataFrame, max_transfers: int =
     onward transfer that a later one does, so each step follows only the addresses whose earliest
     arrival has just improved, and no trail is ever spelled out.
     """
-    listed = listed_addresses(watchlist)
     moves = transfers.where(present(*ENDS, "transaction_date") & (F.col("value_usd") > 0))
-    moves = lookup(
-        moves.select(*ENDS, "transaction_date"), listed, {"to_address": "address"}, "left_anti"
-    )
-    frontier = listed.withColumn("arrival", F.lit(None).cast("timestamp_ntz"))
-    improvements = []
+    # Funds have always been at a listed address, which a null arrival stands for.
+    steps = [listed_addresses(watchlist).withColumn("arrival", F.lit(None).cast("timestamp_ntz"))]
+    is_onward = F.expr("arrival IS NULL OR transaction_date > arrival")
+    is_no_better = F.expr("address = known AND (known_arrival IS NULL OR arrival >= known_arrival)")
     for length in range(1, max_transfers + 1):
-        arrivals = (
-            lookup(moves, frontier, {"from_address": "address"}, "inner")
-            .where(~present("arrival") | (F.col("transaction_date") > F.col("arrival")))
+        known = _union([step.select("address", "arrival") for step in steps])
+        improved = materialize(
+            lookup(moves, steps[-1], {"from_address": "address"}, "inner")
+            .where(is_onward)
             .groupBy(F.col("to_address").alias("address"))
-            .agg(F.min("transaction_date").alias("arrival"))
+            .agg(F.min("transaction_date").alias("arrival"), F.lit(length).alias("length"))
+            .join(known.toDF("known", "known_arrival"), is_no_better, "left_anti")
         )
-        if improvements:
-            known = _union(improvements).selectExpr("address AS known", "arrival AS known_arrival")
-            is_no_better = F.expr("address = known AND arrival >= known_arrival")
-            arrivals = arrivals.join(known, is_no_better, "left_anti")
-        frontier = materialize(arrivals)
-        improvements.append(frontier.withColumn("length", F.lit(length)))
-        if frontier.isEmpty():
+        steps.append(improved)
+        if improved.isEmpty():
             break
     return (
-        _union(improvements)
+        _union(steps[1:])
         .groupBy("address")
         .agg(F.min("arrival").alias("earliest_arrival"), F.min("length").alias("fewest_transfers"))
     )

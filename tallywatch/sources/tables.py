@@ -80,6 +80,7 @@ class Table:
                     "key": list(key),
                     "parts": [] if initial is None else [Location(spark, initial).qualified()],
                     "marks": {},
+                    "marked_in": {},
                 }
             )
         description = self._record.required()
@@ -135,15 +136,16 @@ class Table:
             rows = rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
         return rows.where(~F.col("_removed").eqNullSafe(True)).select(*self.schema.names)
 
-    def added_since(self, version: int, until: int | None = None) -> DataFrame:
-        """The rows written after ``version``, up to and including version ``until``."""
-        known = set(self._record.at(version)["parts"])
-        parts = self.parts if until is None else self._record.at(until)["parts"]
-        return self._scan([part for part in parts if part not in known])
+    def added_since(self, version: int) -> DataFrame:
+        """The current rows that were written, or rewritten, after that version."""
+        return self._scan(self._parts_between(version, self.version))
 
-    def latest(self) -> DataFrame:
-        """The rows written by the most recent change."""
-        return self.added_since(max(self.version - 1, 1))
+    def written_with(self, marks: Marks) -> DataFrame:
+        """The rows that the change with these marks wrote, whatever has happened since."""
+        if not self.has(marks):
+            raise ValueError(f"{self.location.path} has no change marked {marks}")
+        version = max(self._record.value["marked_in"][name] for name in marks)
+        return self._scan(self._parts_between(version - 1, version))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. In a keyed table they must have distinct keys."""
@@ -217,6 +219,10 @@ class Table:
         paths = [(self.location / part).path if _is_own(part) else part for part in parts]
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
+    def _parts_between(self, earlier: int, later: int) -> list[str]:
+        known = set(self._record.at(earlier)["parts"])
+        return [part for part in self._record.at(later)["parts"] if part not in known]
+
     def _parts_until(self, last_day: date | None) -> list[str]:
         return [part for part in self.parts if not last_day or _day_of(part) <= str(last_day)]
 
@@ -248,9 +254,13 @@ class Table:
         return [f"{name}/{day}" for day in folder.names() if day.startswith("day=")]
 
     def _publish(self, parts: list[str], marks: Marks | None) -> None:
-        self._record.update(
-            self._record.value | {"parts": parts, "marks": {**self.marks, **(marks or {})}}
-        )
+        before, marks = self._record.value, dict(marks or {})
+        changes = {
+            "parts": parts,
+            "marks": before["marks"] | marks,
+            "marked_in": before["marked_in"] | dict.fromkeys(marks, self.version + 1),
+        }
+        self._record.update(before | changes)
 
 
 def _is_own(part: str) -> bool:

@@ -13,7 +13,7 @@ from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Table
 from tallywatch.streaming.runner import Batch, start_batches
 
-LOADED_LINES = f"transaction_id string, {schemas.CRYPTO_FEED}, batch string"
+LOADED_LINES = f"transaction_id string, {schemas.CRYPTO_FEED}"
 _LINE = ["line_id", "file_name", "raw_line"]
 
 
@@ -31,12 +31,11 @@ def start_ingest(
     quarantine = Table(spark, f"{root}/quarantine", schemas.CRYPTO_QUARANTINE)
 
     def handle(batch: Batch) -> None:
-        name = f"{batch.stream}/{batch.number}"
         if not loaded.has(batch.marks):
             accepted, rejected = _decide(materialize(parse_crypto_lines(batch.rows)), loaded, live)
             quarantine.append(rejected, batch.marks)
-            loaded.upsert(accepted.withColumn("batch", F.lit(name)), marks=batch.marks)
-        additions = parse_crypto_lines(loaded.latest().where(F.col("batch") == name))
+            loaded.upsert(accepted, marks=batch.marks)
+        additions = parse_crypto_lines(loaded.written_with(batch.marks))
         put_transactions(live, additions.withColumn("processed", F.lit(False)), batch.marks)
 
     return start_batches(lines, handle, f"{root}/checkpoint", schedule, [quarantine])
@@ -52,7 +51,7 @@ def _decide(parsed: DataFrame, loaded: Table, live: Table) -> tuple[DataFrame, D
     """The batch's lines to load, and the lines to quarantine, displaced earlier ones included."""
     good = parsed.where("status = 'ok'").select("transaction_id", *_LINE)
     ids = good.select("transaction_id").distinct()
-    holders = loaded.read(matching=ids).drop("batch")
+    holders = loaded.read(matching=ids)
     taken = live.read(matching=ids).join(holders, "transaction_id", "left_anti")
     contenders = good.withColumn("is_new", F.lit(True)).unionByName(
         holders.withColumn("is_new", F.lit(False))

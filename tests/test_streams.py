@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallywatch.jobs.monitoring import BankTables, CryptoTables
+from tallywatch.jobs.monitoring import BankTables, CryptoTables, run_crypto_cycle
 from tallywatch.jobs.reports import ReportOutput
 from tallywatch.jobs.retention import stored_rows
 from tallywatch.plans import bank_sql, crypto, crypto_sql, feeds_sql, reports_sql, scores_sql
@@ -167,6 +167,19 @@ def test_crypto_monitor_judges_each_batch_alone(spark, tmp_path, root, interrupt
     assert values(tables.live.read(), "processed") == [True] * 7
 
 
+def test_a_cycle_between_a_stop_and_its_replay_loses_no_alert(spark, tmp_path, root, interrupt):
+    tables, watchlist = CryptoTables.open(spark, root), frame(spark, "address string", [("a",)])
+    tables.live.append(frame(spark, CRYPTO_TRANSACTIONS, [transfer("loaded", "a", None)]))
+    deliver(tmp_path / "inbox", CRYPTO_TRANSACTIONS, [transfer("streamed", "a", None)])
+    arrivals = arriving(spark, str(tmp_path / "inbox"), CRYPTO_TRANSACTIONS)
+    interrupt("alerts")
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        run_crypto_monitor(arrivals, tables, watchlist, f"{root}/checkpoint", schedule=CATCH_UP)
+    run_crypto_cycle(tables, watchlist, RUN_TIME)
+    run_crypto_monitor(arrivals, tables, watchlist, f"{root}/checkpoint", schedule=CATCH_UP)
+    assert values(tables.alerts.read(), "transaction_id") == ["loaded", "streamed"]
+
+
 def test_a_single_file_is_screened_as_one_batch(spark, awkward_dir):
     sql = f"""
         SELECT * REPLACE (IF(alert_type IS NULL, NULL, risk_score) AS risk_score)
