@@ -17,6 +17,8 @@ from tallywatch.operators.pace import slot_start
 from tallywatch.settings import BankRules
 from tallywatch.sources.scratch import materialize
 
+_EXACT_AS_DOUBLE_BELOW = 10**13
+
 
 def country_exposure(transactions: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
     """Daily business per high-risk country, with the rows that case or padding would hide."""
@@ -24,14 +26,14 @@ def country_exposure(transactions: DataFrame, rules: BankRules = BankRules()) ->
     def folded(name: Column) -> Column:
         return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
 
-    listed = [F.lit(country) for country in rules.high_risk_countries]
-    spelling = F.map_from_arrays(F.array(*map(folded, listed)), F.array(*listed))
+    country, spelling = folded(F.col("country")), F.lit(None).cast("string")
+    listed = {name: folded(F.lit(name)) for name in rules.high_risk_countries}
+    for name, folded_name in listed.items():
+        spelling = F.when(country == folded_name, name).otherwise(spelling)
     is_exact = F.col("country") == F.col("listed_country")
     return (
-        transactions.withColumn(
-            "listed_country", F.try_element_at(spelling, folded(F.col("country")))
-        )
-        .where(present("listed_country"))
+        transactions.where(country.isin(list(listed.values())))
+        .withColumn("listed_country", spelling)
         .groupBy("listed_country", day_of("transaction_date"))
         .agg(
             F.count_if(is_exact).alias("alerted"),
@@ -140,18 +142,28 @@ def amount_quantiles(
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Percentiles of the positive amounts per type, off by at most 1 / ``accuracy`` in rank."""
-    estimates = F.percentile_approx("amount", [share / 1000 for share in per_mille], accuracy)
-    return (
-        transactions.where(F.col("amount") > 0)
+    amount, shares = F.col("amount"), [share / 1000 for share in per_mille]
+    estimates = (
+        transactions.where(amount > 0)
         .groupBy("transaction_type")
-        .agg(F.count("*").alias("payments"), estimates.alias("estimates"))
-        .select("transaction_type", "payments", F.posexplode("estimates").alias("at", "estimate"))
-        .select(
-            "transaction_type",
-            F.get(F.lit(list(per_mille)), "at").alias("per_mille"),
-            "payments",
-            "estimate",
+        .agg(
+            F.count("*").alias("payments"),
+            F.percentile_approx(amount.cast("double"), shares, accuracy).alias("values"),
         )
+        .select("transaction_type", "payments", F.posexplode("values").alias("at", "value"))
+    )
+    # The sketch holds doubles, so an amount with too many digits for one is looked up again.
+    enormous = (
+        transactions.where(amount >= _EXACT_AS_DOUBLE_BELOW)
+        .groupBy("transaction_type", amount.cast("double").alias("value"))
+        .agg(F.min(amount).alias("exact"))
+    )
+    converted = F.col("value").try_cast(transactions.schema["amount"].dataType)
+    return lookup(estimates, enormous, ["transaction_type", "value"]).select(
+        "transaction_type",
+        F.get(F.lit(list(per_mille)), "at").alias("per_mille"),
+        "payments",
+        F.coalesce("exact", converted).alias("estimate"),
     )
 
 

@@ -21,14 +21,14 @@ ANCHORS = [
 ]
 OFFSETS = [-600, -60, -59.5, -0.000001, 0, 0, 0.9, 10, 59.999999, 60.1, 299, 599.999, 600, 40_000]
 AMOUNTS = ["0", "0.50", "-0.50", "-2000", "999.99", "1000", "1000.75", "1500", "9999.99", "10000"]
-AMOUNTS += ["10000.01", "250000000.00", None]
+AMOUNTS += ["10000.01", "250000000.00", "1234567890123456.77", "9999999999999999.99", None]
 FEED_AMOUNTS = [1000.004, 1000.006, 1000.125, 1.015, 2500.5, -3.0, NAN, INFINITY, 1e17, None]
 VALUES = ["100", "90", "89.99999999", "100.00000001", "10000", "10000.00000001", "0", "-1", None]
 COUNTRIES = ["Iran", "Iran", "iran", " Iran ", "İran", "South Sudan", "Libya", "Canada", "", None]
 TYPES = ["wire", "wire", "Wire", "wire ", "card", "", None]
 FLAGS = [True, False, False, None]
 TEXTS = ["plain", "", " padded ", 'a "quote", twice', "back\\slash\\", "two\nlines", "dos\r\nline"]
-TEXTS += ["bare\rreturn", "tab\there", "#hash", "<b>&'</b>", "100% {x} {{ y }}", "送金 🙂", '"', None]
+TEXTS += ["bare\rreturn", "tab\there", "#\0", "<b>&'</b>", "100% {x} {{ y }}", "送金 🙂", '"', None]
 DATES = ["2024-01-20", " 2024-01-20 10:00:00 ", "2024-01-21T23:59:59.999999", "2024-03-10 02:30:00"]
 DATES += ["2024-01-20 10:00:00.5", "", "  ", "2024-02-30", "31/01/2024", "2024-1-5", "2024-01-20T"]
 DATES += ["2024-01-20 24:00:00", "2024-01-20 10:00:60", "2024-01-20 10:00:00.1234567", "0000-01-01"]
