@@ -30,6 +30,7 @@ from tallywatch.settings import (
 )
 from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.databases import DatabaseTable
+from tallywatch.sources.keyed_tables import open_table
 from tallywatch.sources.tables import Table
 from tallywatch.streaming.monitors import run_bank_monitor, run_crypto_monitor
 from tallywatch.streaming.runner import arriving, wait_for
@@ -263,15 +264,19 @@ def _score_stream(spark: SparkSession, args: Arguments) -> None:
 @_command("export", "--table", "--output")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a stored table as CSV."""
-    write_csv(Table(spark, args.table).read(), args.output)
+    write_csv(open_table(spark, args.table).read(), args.output)
 
 
 @_command("compact", "--table")
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a stored table as few files, and list the folders that it no longer uses."""
-    table = Table(spark, args.table)
-    table.compact()
-    print(*table.superseded_parts(), sep="\n")
+    """Rewrite a stored table as few, large files."""
+    open_table(spark, args.table).compact()
+
+
+@_command("superseded", "--table")
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that a stored table no longer uses."""
+    print(*Table(spark, args.table).superseded_parts(), sep="\n")
 
 
 def _now(args: Arguments) -> datetime:

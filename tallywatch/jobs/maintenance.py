@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.conditions import holds, present
+from tallywatch.jobs.monitoring import LAST_ALERT_ID, last_issued_id
 from tallywatch.operators.alert_log import BANK_ALERT_KEY, first_entries, mark_processed
 from tallywatch.operators.clusters import changed_labels, merge_groups
 from tallywatch.operators.feeds import feed_changes, parse_crypto_lines, rejected_feed
+from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Marks, Table, conform
 
@@ -15,8 +17,12 @@ def insert_transactions(live: Table, transactions: DataFrame) -> None:
     """Add bank or crypto rows to a live table, as pending unless they say otherwise.
 
     Raises:
-        ValueError: if an id is null, repeated or already there. Nothing is added then.
+        ValueError: if a column is unknown, or an id is null, repeated or already there. Nothing
+            is added then.
     """
+    transactions = transactions.toDF(*map(str.lower, transactions.columns))
+    if unknown := sorted(set(transactions.columns) - set(live.schema.names)):
+        raise ValueError(f"the live table has no columns {unknown}")
     if "processed" not in transactions.columns:
         transactions = transactions.withColumn("processed", F.lit(False))
     ids = conform(transactions, live.schema).groupBy("transaction_id").count()
@@ -84,7 +90,7 @@ def put_transactions(live: Table, transactions: DataFrame, marks: Marks | None =
 def compact_alert_log(log: Table, incomplete: Table) -> DataFrame:
     """Reduce the log to the first entry per transaction and alert type.
 
-    Entries that lack either field are moved to ``incomplete``.
+    Entries that lack either field are moved to ``incomplete``. No removed id is issued again.
 
     Returns:
         The surviving entries, with ``last_logged_at`` and the number of ``entries`` they replace.
@@ -93,11 +99,12 @@ def compact_alert_log(log: Table, incomplete: Table) -> DataFrame:
     set_aside = entries.where(~present(*BANK_ALERT_KEY)).exceptAll(incomplete.read())
     incomplete.append(set_aside)
     survivors = materialize(first_entries(entries))
+    log.set_marks({LAST_ALERT_ID: last_issued_id(log)})
     log.replace(survivors)
     return survivors
 
 
-def update_address_groups(labels: Table, transfers: DataFrame) -> DataFrame:
+def update_address_groups(labels: KeyedTable, transfers: DataFrame) -> DataFrame:
     """Merge transfers into a table of labels keyed by address. Repeating it changes nothing.
 
     Returns:

@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywatch import schemas
 from tallywatch.functions.conditions import is_pending, present
-from tallywatch.operators.alert_log import (
-    BANK_ALERT_KEY,
-    CRYPTO_ALERT_KEY,
-    last_alert_id,
-    new_entries,
-)
+from tallywatch.operators.alert_log import BANK_ALERT_KEY, CRYPTO_ALERT_KEY, new_entries
 from tallywatch.operators.bank_rules import rule_alerts
 from tallywatch.operators.crypto_rules import FLAGS, screen_transfers
 from tallywatch.operators.validation import bank_issues, crypto_issues
@@ -29,6 +24,9 @@ from tallywatch.sources.tables import Marks, Table
 
 logger = logging.getLogger(__name__)
 
+# A log records its largest id under this name before entries are removed from it.
+LAST_ALERT_ID = "last_alert_id"
+
 
 @dataclass(frozen=True)
 class BankTables:
@@ -162,10 +160,16 @@ def log_alerts(
     if few and log.parts:
         alerts = materialize(alerts)
         known = log.read(matching=alerts.select(*key))
-    log.append(new_entries(alerts, known, key, as_of, first_id=last_alert_id(log.read()) + 1))
+    log.append(new_entries(alerts, known, key, as_of, first_id=last_issued_id(log) + 1))
     return log.added_since(version)
 
 
+def last_issued_id(log: Table) -> int:
+    """The largest alert id that the log has ever held, 0 if it has held none."""
+    candidates = [log.read().agg(F.max("alert_id")).first()[0], log.marks.get(LAST_ALERT_ID)]
+    return max((number for number in candidates if number is not None), default=0)
+
+
 def _transactions(spark: SparkSession, path: str, schema: str, initial: str | None) -> Table:
     return Table(spark, path, schema, initial=initial, day_column="transaction_date")
 

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.jobs.monitoring import BankTables, log_alerts
+from tallywatch.jobs.monitoring import BankTables, last_issued_id, log_alerts
 from tallywatch.operators import reports
-from tallywatch.operators.alert_log import BANK_ALERT_KEY, last_alert_id
+from tallywatch.operators.alert_log import BANK_ALERT_KEY
 from tallywatch.operators.bank_rules import rule_alerts
 from tallywatch.settings import BankRules
 from tallywatch.sources.documents import write_documents
@@ -108,13 +108,12 @@ def monitor_and_report(
         The reports that this run added.
     """
     if _REPORTED_THROUGH not in stored.marks:
-        stored.set_marks({_REPORTED_THROUGH: last_alert_id(tables.alerts.read())})
+        stored.set_marks({_REPORTED_THROUGH: last_issued_id(tables.alerts)})
     live = tables.live.read()
     log_alerts(tables.alerts, rule_alerts(live, rules), BANK_ALERT_KEY, as_of)
 
-    log = tables.alerts.read()
-    unreported = log.where(F.col("alert_id") > stored.marks[_REPORTED_THROUGH])
+    unreported = tables.alerts.read().where(F.col("alert_id") > stored.marks[_REPORTED_THROUGH])
     records = reports.report_records(unreported, live, tables.archive.read(), as_of)
-    before = stored.version
-    stored.append(reports.render(records, template), {_REPORTED_THROUGH: last_alert_id(log)})
+    before, progress = stored.version, {_REPORTED_THROUGH: last_issued_id(tables.alerts)}
+    stored.append(reports.render(records, template), progress)
     return stored.added_since(before)

@@ -15,11 +15,6 @@ BANK_ALERT_KEY = ("transaction_id", "alert_type")
 CRYPTO_ALERT_KEY = ("transaction_id",)
 
 
-def last_alert_id(log: DataFrame) -> int:
-    """The log's largest id, 0 if it is empty."""
-    return log.agg(F.max("alert_id")).first()[0] or 0
-
-
 def new_entries(
     alerts: DataFrame, log: DataFrame, key: Sequence[str], as_of: datetime, first_id: int
 ) -> DataFrame:

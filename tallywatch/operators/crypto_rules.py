@@ -32,8 +32,8 @@ def screen_transfers(
     """Add the four flags, ``risk_score`` and ``alert_type``, which is null if no test is met.
 
     Args:
-        cluster_members: each ``address`` that is known to lie in a cluster, once. By default the
-            clusters are those that the given transfers form.
+        cluster_members: each receiving ``address`` that is known to lie in a cluster, once. By
+            default the clusters are those that the given transfers form.
     """
     if cluster_members is None:
         cluster_members = address_components(transfers, rules).where("is_large")

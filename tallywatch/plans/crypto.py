@@ -15,8 +15,8 @@ from tallywatch.operators.validation import crypto_issues
 from tallywatch.operators.watchlist import unalerted_hits
 from tallywatch.plans.inputs import CATCH_UP, RUN_TIME, crypto_tables, stream_table
 from tallywatch.sources.datasets import read_table
+from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import new_workspace
-from tallywatch.sources.tables import Table
 from tallywatch.streaming.monitors import run_crypto_monitor
 from tallywatch.streaming.rescoring import RescoringTables, start_rescoring
 from tallywatch.streaming.runner import wait_for
@@ -96,8 +96,8 @@ def crypto_clusters_without_hubs(spark: SparkSession, data_dir: str) -> DataFram
 def crypto_components_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the groups of the processed transfers, merge in the rest and return what changed."""
     transfers, is_processed = _transfers(spark, data_dir), holds(F.col("processed"))
-    labels = Table(spark, new_workspace(spark, "labels"), schemas.ADDRESS_LABELS, key=["address"])
-    labels.replace(clusters.address_components(transfers.where(is_processed)))
+    labels = KeyedTable(spark, new_workspace(spark, "labels"), schemas.ADDRESS_LABELS, ["address"])
+    labels.upsert(clusters.address_components(transfers.where(is_processed)))
     return update_address_groups(labels, transfers.where(~is_processed))
 
 

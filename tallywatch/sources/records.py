@@ -1,6 +1,7 @@
 """A small JSON record that is updated by writing its next numbered version."""
 
 import json
+from copy import copy
 
 from tallywatch.sources.locations import Location
 
@@ -26,6 +27,15 @@ class VersionedRecord:
         """The content of an earlier version."""
         return json.loads(self._file(version).read_text())
 
+    def reread(self) -> "VersionedRecord":
+        """The record as it is now, found without listing all earlier versions."""
+        record = copy(self)
+        while self._file(record.version + 1).exists():
+            record.version += 1
+        if record.version > self.version:
+            record.value = self.at(record.version)
+        return record
+
     def required(self) -> dict:
         """The newest content, which has to exist."""
         if self.value is None:

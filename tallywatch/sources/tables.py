@@ -14,6 +14,7 @@ changes, and fails instead of overwriting a change that it has not seen.
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from copy import copy
 from datetime import date
 from uuid import uuid4
 
@@ -28,20 +29,21 @@ from tallywatch.sources.records import VersionedRecord
 Marks = Mapping[str, str | int]
 Transform = Callable[[DataFrame], DataFrame]
 
+MAX_APPENDS = 32
+
 _PART_OF_FILE = r"/(data/[a-z]+-[0-9a-f]{32}(?:/day=[^/]+)?)/[^/]+$"
-_MAX_PARTS = 32
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the rows the schema's columns and types; absent columns become null."""
-    types = {field.name: field.dataType for field in rows.schema}
-
-    def column(name, data_type):
-        if types.get(name) == data_type:
-            return name
-        return (F.col(name) if name in types else F.lit(None)).cast(data_type).alias(name)
-
-    return rows.select(*(column(field.name, field.dataType) for field in schema))
+    given = {name.lower() for name in rows.columns}
+    sources = (f"`{name}`" if name.lower() in given else "NULL" for name in schema.names)
+    return rows.selectExpr(
+        *(
+            f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for source, field in zip(sources, schema)
+        )
+    )
 
 
 class Table:
@@ -54,7 +56,6 @@ class Table:
         initial: a Parquet file or folder that the table starts from. It is not copied or changed.
         day_column: a timestamp column. Each of its days gets parts of its own, so that updates
             and purges rewrite only the days they touch.
-        key: columns that identify a row. Appending a key again then supersedes its earlier row.
     """
 
     def __init__(
@@ -65,7 +66,6 @@ class Table:
         *,
         initial: str | None = None,
         day_column: str | None = None,
-        key: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.location = Location(spark, path)
@@ -77,7 +77,6 @@ class Table:
                 {
                     "schema": schema,
                     "day_column": day_column,
-                    "key": list(key),
                     "parts": [] if initial is None else [Location(spark, initial).qualified()],
                     "marks": {},
                     "marked_in": {},
@@ -85,11 +84,7 @@ class Table:
             )
         description = self._record.required()
         self.schema = StructType.fromDDL(description["schema"])
-        self.key = description["key"]
         self._day_column = description["day_column"]
-        self._stored_schema = StructType(list(self.schema))
-        if self.key:
-            self._stored_schema.add("_version", "long").add("_removed", "boolean")
 
     @property
     def version(self) -> int:
@@ -116,25 +111,19 @@ class Table:
 
     def reopened(self) -> "Table":
         """A new handle, which sees what other jobs have written since this one was opened."""
-        return Table(self.spark, self.location.path)
+        handle = copy(self)
+        handle._record = self._record.reread()
+        return handle
 
     def read(self, matching: DataFrame | None = None, last_day: date | None = None) -> DataFrame:
         """The current rows.
 
         Args:
-            matching: keep only rows that agree with one of these in all its columns. In a keyed
-                table those must be key columns.
+            matching: keep only rows that agree with one of these in all its columns.
             last_day: skip the parts that are known to hold no row of this day or an earlier one.
         """
         rows = self._scan(self._parts_until(last_day))
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if not self.key:
-            return rows
-        if len(self.parts) > 1:
-            newest = F.max_by(F.struct(*rows.columns), F.coalesce("_version", F.lit(0)))
-            rows = rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-        return rows.where(~F.col("_removed").eqNullSafe(True)).select(*self.schema.names)
+        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
 
     def added_since(self, version: int) -> DataFrame:
         """The current rows that were written, or rewritten, after that version."""
@@ -148,7 +137,7 @@ class Table:
         return self._scan(self._parts_between(version - 1, version))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows. In a keyed table they must have distinct keys."""
+        """Add rows."""
         if not self.has(marks):
             self._publish(self.parts + self._write(rows, "appended"), marks)
 
@@ -165,43 +154,20 @@ class Table:
         last_day: date | None = None,
     ) -> None:
         """Apply ``change`` to the rows of just those parts in which ``affected`` finds a row."""
-        if self.key:
-            raise ValueError("change a keyed table with upsert")
         if not self.has(marks):
             self._swap(self._parts_holding(affected, self._parts_until(last_day)), change, marks)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        removed: DataFrame | None = None,
-        marks: Marks | None = None,
-        max_parts: int = _MAX_PARTS,
-    ) -> None:
-        """Insert or supersede rows of a keyed table, and drop the keys in ``removed``.
-
-        Only the changes are written. Readers merge them, until there are ``max_parts`` of them
-        and the table is compacted.
-        """
-        if not self.key:
-            raise ValueError("only a keyed table can be upserted into")
-        if removed is not None:
-            tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self.append(rows, marks)
-        if len(self.parts) > max_parts:
-            self.compact()
-
-    def merge_appends(self, max_parts: int = _MAX_PARTS) -> None:
+    def merge_appends(self, max_parts: int = MAX_APPENDS) -> None:
         """Merge the appended parts of each day that has too many. No row is merged twice."""
         appended = [part for part in self.parts if part.startswith("data/appended")]
         per_day = Counter(map(_day_of, appended))
         crowded = {part for part in appended if per_day[_day_of(part)] > max_parts}
-        if crowded and not self.key:
-            self._swap(crowded, lambda rows: rows, None)
+        if crowded:
+            self._swap(crowded, _in_large_files, None)
 
     def compact(self) -> None:
         """Rewrite the table as few, large files."""
-        self.replace(self.read())
+        self.replace(_in_large_files(self.read()))
 
     def superseded_parts(self) -> list[str]:
         """Folders that the table no longer uses. Remove them once no job is running on it."""
@@ -215,9 +181,9 @@ class Table:
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
-            return conform(self.spark.range(0).select(), self._stored_schema).limit(0)
+            return conform(self.spark.range(0).select(), self.schema).limit(0)
         paths = [(self.location / part).path if _is_own(part) else part for part in parts]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _parts_between(self, earlier: int, later: int) -> list[str]:
         known = set(self._record.at(earlier)["parts"])
@@ -242,9 +208,7 @@ class Table:
     def _write(self, rows: DataFrame, origin: str = "rewritten") -> list[str]:
         name = f"data/{origin}-{uuid4().hex}"
         folder = self.location / name
-        if self.key:
-            rows = rows.withColumn("_version", F.lit(self.version + 1))
-        rows = conform(rows, self._stored_schema)
+        rows = conform(rows, self.schema)
         if self._day_column is None:
             rows.write.parquet(folder.path)
             return [name]
@@ -263,6 +227,10 @@ class Table:
         self._record.update(before | changes)
 
 
+def _in_large_files(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 def _is_own(part: str) -> bool:
     return part.startswith("data/")
 

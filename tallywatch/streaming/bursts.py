@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.operators.bank_activity import activity_spans, merge_spans
 from tallywatch.settings import BankRules, Schedule
+from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
-from tallywatch.sources.tables import Table
 from tallywatch.streaming.runner import Batch, start_batches
 
 BURSTS = (
@@ -28,7 +28,7 @@ def start_bursts(
     schedule: Schedule = Schedule(),
 ) -> StreamingQuery:
     """Merge each batch into its accounts' stored bursts, writing only those that change."""
-    table = Table(transactions.sparkSession, f"{root}/bursts", BURSTS, key=_KEY)
+    table = KeyedTable(transactions.sparkSession, f"{root}/bursts", BURSTS, _KEY)
 
     def handle(batch: Batch) -> None:
         if table.has(batch.marks):
@@ -47,4 +47,4 @@ def start_bursts(
 
 def read_bursts(spark: SparkSession, root: str) -> DataFrame:
     """The bursts of at least two transactions, as of the last completed batch."""
-    return Table(spark, f"{root}/bursts").read().where(F.col("payments") > 1)
+    return KeyedTable(spark, f"{root}/bursts").read().where(F.col("payments") > 1)

@@ -9,6 +9,7 @@ from tallywatch.jobs.maintenance import put_transactions
 from tallywatch.operators.feeds import parse_crypto_lines
 from tallywatch.operators.joins import lookup
 from tallywatch.settings import Schedule
+from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Table
 from tallywatch.streaming.runner import Batch, start_batches
@@ -27,7 +28,7 @@ def start_ingest(
     loaded goes to ``<root>/quarantine`` with a reason.
     """
     spark = lines.sparkSession
-    loaded = Table(spark, f"{root}/loaded", LOADED_LINES, key=["transaction_id"])
+    loaded = KeyedTable(spark, f"{root}/loaded", LOADED_LINES, key=["transaction_id"])
     quarantine = Table(spark, f"{root}/quarantine", schemas.CRYPTO_QUARANTINE)
 
     def handle(batch: Batch) -> None:
@@ -43,11 +44,11 @@ def start_ingest(
 
 def read_ingested(live: Table, root: str) -> DataFrame:
     """The live transfers that the stream has added, each with the ``line_id`` it came from."""
-    loaded = Table(live.spark, f"{root}/loaded").read()
+    loaded = KeyedTable(live.spark, f"{root}/loaded").read()
     return live.read().join(loaded.select("transaction_id", "line_id"), "transaction_id")
 
 
-def _decide(parsed: DataFrame, loaded: Table, live: Table) -> tuple[DataFrame, DataFrame]:
+def _decide(parsed: DataFrame, loaded: KeyedTable, live: Table) -> tuple[DataFrame, DataFrame]:
     """The batch's lines to load, and the lines to quarantine, displaced earlier ones included."""
     good = parsed.where("status = 'ok'").select("transaction_id", *_LINE)
     ids = good.select("transaction_id").distinct()

@@ -1,7 +1,7 @@
 """The bank and crypto monitors as long-running streams, with retention."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, time
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -79,8 +79,8 @@ def alerts_after(
     The timing rules are given only the account-days around the new rows, and New Payee only the
     pairs that gained or lost a row. So the shuffled work follows the batch, not the history.
     """
-    time, gap = F.col("transaction_date"), F.make_dt_interval(secs=F.lit(rules.rapid_gap_seconds))
-    nearby = F.sequence((time - gap).cast("date"), (time + gap).cast("date"))
+    moment, gap = F.col("transaction_date"), F.make_dt_interval(secs=F.lit(rules.rapid_gap_seconds))
+    nearby = F.sequence((moment - gap).cast("date"), (moment + gap).cast("date"))
     days = arrived.select("account_id", F.explode_outer(nearby).alias("activity_day")).distinct()
     same_days = lookup(
         history.select("*", day_of("transaction_date")), days, days.columns, "left_semi"
@@ -120,7 +120,8 @@ def _run(
 ) -> None:
     """Run the stream, and retention beside it, since Spark starts no batch without new rows.
 
-    A stream that only catches up applies retention once, at its end.
+    While the stream runs, rows expire a whole day at a time: cutting into a day at every interval
+    would rewrite the rest of that day hundreds of times. At its end the exact cut-off applies.
     """
     writing = Lock()
 
@@ -131,16 +132,16 @@ def _run(
             for table in vars(tables).values():
                 table.merge_appends()
 
-    def expire() -> None:
+    def expire(as_of: datetime) -> None:
         with writing:
-            apply_retention(tables.live, tables.archive, clock(), retention_days)
+            apply_retention(tables.live, tables.archive, as_of, retention_days)
 
     finish_interrupted_move(tables.live, tables.archive)
     query = start_batches(arrivals, handle_once, checkpoint, schedule)
     try:
         while not query.awaitTermination(schedule.interval_seconds):
             if not schedule.until_caught_up:
-                expire()
+                expire(datetime.combine(clock(), time.min))
     finally:
         query.stop()
-    expire()
+    expire(clock())

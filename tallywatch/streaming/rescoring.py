@@ -13,6 +13,7 @@ from tallywatch.operators.clusters import changed_labels, members_of, merge_grou
 from tallywatch.operators.crypto_rules import screen_transfers
 from tallywatch.operators.joins import lookup
 from tallywatch.settings import CryptoRules, Schedule
+from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Table
 from tallywatch.streaming.runner import Batch, start_batches
@@ -25,15 +26,15 @@ class RescoringTables:
     """All transfers so far, the group of every address, and one alert per flagged transfer."""
 
     history: Table
-    labels: Table
-    alerts: Table
+    labels: KeyedTable
+    alerts: KeyedTable
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "RescoringTables":
         return cls(
             Table(spark, f"{root}/history", schemas.CRYPTO_TRANSACTIONS),
-            Table(spark, f"{root}/labels", schemas.ADDRESS_LABELS, key=["address"]),
-            Table(spark, f"{root}/alerts", CURRENT_ALERTS, key=["transaction_id"]),
+            KeyedTable(spark, f"{root}/labels", schemas.ADDRESS_LABELS, key=["address"]),
+            KeyedTable(spark, f"{root}/alerts", CURRENT_ALERTS, key=["transaction_id"]),
         )
 
 

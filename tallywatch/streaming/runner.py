@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.settings import Schedule
 from tallywatch.sources.csv_files import READ_OPTIONS
+from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.locations import Location
 from tallywatch.sources.scratch import intermediate_path, temporary_results
 from tallywatch.sources.tables import Marks, Table
@@ -83,7 +84,7 @@ def start_totals(
 
     Only the totals that a batch changed are written. A replayed batch writes the same again.
     """
-    table = Table(totals.sparkSession, path, totals.schema.toDDL(), key=key)
+    table = KeyedTable(totals.sparkSession, path, totals.schema.toDDL(), key)
     writer = totals.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
     return start_writer(writer.outputMode("update"), checkpoint, schedule)
 

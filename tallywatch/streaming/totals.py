@@ -11,13 +11,13 @@ from tallywatch.operators.feeds import readable_feed, rejected_feed
 from tallywatch.operators.metrics import daily_quality
 from tallywatch.operators.watchlist import listed_daily_totals
 from tallywatch.settings import REPORTING_FLOOR, BankRules, Schedule
-from tallywatch.sources.tables import Table
+from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.streaming.runner import start_totals, start_writer
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """The totals of the stream at ``root`` as of its last completed batch."""
-    return Table(spark, f"{root}/totals").read()
+    return KeyedTable(spark, f"{root}/totals").read()
 
 
 def start_account_days(

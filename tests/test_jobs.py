@@ -7,11 +7,18 @@ import pytest
 from tallywatch import schemas
 from tallywatch.jobs import maintenance
 from tallywatch.jobs.compliance import run_daily_report
-from tallywatch.jobs.monitoring import BankTables, CryptoTables, run_bank_cycle, run_crypto_cycle
+from tallywatch.jobs.monitoring import (
+    BankTables,
+    CryptoTables,
+    last_issued_id,
+    run_bank_cycle,
+    run_crypto_cycle,
+)
 from tallywatch.jobs.retention import apply_retention
 from tallywatch.plans import bank, bank_sql, crypto, crypto_sql
 from tallywatch.schemas import BANK_ALERTS, BANK_TRANSACTIONS, CRYPTO_TRANSACTIONS
 from tallywatch.sources.datasets import read_table
+from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.tables import Table
 from tests.support import RUN_TIME, assert_matches_sql, at, frame, payment, transfer, values
 
@@ -104,12 +111,14 @@ def test_retention_survives_a_stop_and_changes_in_between(spark, tmp_path, inter
 
 def test_inserted_rows_get_the_table_s_types_and_default(spark, tmp_path):
     live = bank_tables(spark, tmp_path).live
-    text = frame(spark, "transaction_id string, amount string", [("1", "250000000.00")])
+    text = frame(spark, "transaction_id string, Amount string", [("1", "250000000.00")])
     maintenance.insert_transactions(live, text)
     assert values(live.read(), "transaction_id", "amount", "processed") == [(1, 250_000_000, False)]
     for ids in (["01"], ["2", "02"], [None]):
         with pytest.raises(ValueError, match="primary key"):
             maintenance.insert_transactions(live, frame(spark, "transaction_id string", zip(ids)))
+    with pytest.raises(ValueError, match="amuont"):
+        maintenance.insert_transactions(live, text.toDF("transaction_id", "amuont"))
     assert live.read().count() == 1
 
 
@@ -144,6 +153,7 @@ def test_compacting_the_log_keeps_whole_entries_and_sets_the_rest_aside(spark, t
         maintenance.compact_alert_log(log, incomplete)
     assert values(log.read()) == [entries[1]]
     assert values(incomplete.read(), "alert_id") == [7, 8]
+    assert last_issued_id(log) == 8
 
 
 def test_raw_lines_are_sorted_into_transfers_and_quarantine(spark, tmp_path):
@@ -161,8 +171,8 @@ def test_raw_lines_are_sorted_into_transfers_and_quarantine(spark, tmp_path):
 
 
 def test_merging_transfers_into_groups_twice_changes_nothing(spark, tmp_path):
-    labels = Table(spark, str(tmp_path), schemas.ADDRESS_LABELS, key=["address"])
-    labels.replace(frame(spark, schemas.ADDRESS_LABELS, ["aa", "ba", "cc", "dc", "zz"]))
+    labels = KeyedTable(spark, str(tmp_path), schemas.ADDRESS_LABELS, key=["address"])
+    labels.upsert(frame(spark, schemas.ADDRESS_LABELS, ["aa", "ba", "cc", "dc", "zz"]))
     added = frame(spark, CRYPTO_TRANSACTIONS, [transfer("t1", "d", "e"), transfer("t2", "e", "b")])
     assert values(maintenance.update_address_groups(labels, added)) == [
         ("c", "c", "a", 5),

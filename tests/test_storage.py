@@ -13,6 +13,7 @@ from tallywatch.jobs.compliance import copy_pending
 from tallywatch.schemas import BANK_TRANSACTIONS
 from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.databases import DatabaseTable
+from tallywatch.sources.keyed_tables import KeyedTable, open_table
 from tallywatch.sources.scratch import materialize, shared_folder, temporary_results
 from tallywatch.sources.tables import Table
 from tests.support import at, deliver, frame, payment, values
@@ -84,15 +85,17 @@ def test_appends_are_merged_per_day_and_later_days_can_be_skipped(spark, tmp_pat
     assert values(table.read(last_day=at().date()), "transaction_id") == [1, 3]
 
 
-@pytest.mark.parametrize("max_parts", [1, 32])
-def test_upserts_supersede_and_remove_keys(spark, tmp_path, max_parts):
-    table = Table(spark, str(tmp_path), PAIRS, key=["name"])
-    table.upsert(frame(spark, PAIRS, [(None, 1), ("a", 1), ("b", 1), ("c", 1)]))
+@pytest.mark.parametrize("max_layers", [1, 2, 32])
+def test_upserts_supersede_and_remove_keys(spark, tmp_path, max_layers):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, key=["name"])
+    table.upsert(frame(spark, PAIRS, [(None, 1), ("a", 1), ("b", 1), ("c", 1), ("d", 1)]))
     changes = frame(spark, PAIRS, [(None, 2), ("a", None)])
-    table.upsert(changes, removed=frame(spark, PAIRS, [("b", 0)]), max_parts=max_parts)
-    assert values(table.read()) == [(None, 2), ("a", None), ("c", 1)]
+    table.upsert(changes, removed=frame(spark, PAIRS, ["b", "d"]), max_layers=max_layers)
+    table.upsert(frame(spark, PAIRS, [("d", 3)]), max_layers=max_layers)
+    current = open_table(spark, str(tmp_path)).read()
+    assert values(current) == [(None, 2), ("a", None), ("c", 1), ("d", 3)]
     assert values(table.read(matching=changes.select("name"))) == [(None, 2), ("a", None)]
-    assert len(table.parts) <= max_parts
+    assert table.layers <= max_layers
 
 
 def test_any_text_survives_csv(spark, tmp_path):
