@@ -32,7 +32,12 @@ from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.databases import DatabaseTable
 from tallywatch.sources.keyed_tables import open_table
 from tallywatch.sources.tables import Table
+from tallywatch.streaming import totals
+from tallywatch.streaming.bursts import start_bursts
+from tallywatch.streaming.ingest import start_ingest
 from tallywatch.streaming.monitors import run_bank_monitor, run_crypto_monitor
+from tallywatch.streaming.reports import start_reports
+from tallywatch.streaming.rescoring import RescoringTables, start_rescoring
 from tallywatch.streaming.runner import arriving, wait_for
 from tallywatch.streaming.scoring import start_scoring
 
@@ -41,6 +46,14 @@ Command = Callable[[SparkSession, Arguments], None]
 
 _SETTINGS_SECTIONS = {"bank", "crypto", "split", "grid"}
 _MONITORS = {"bank": BankTables, "crypto": CryptoTables}
+_TRACKED_SCHEMAS = {
+    "account-days": schemas.BANK_TRANSACTIONS,
+    "bursts": schemas.BANK_TRANSACTIONS,
+    "compliance": schemas.BRANCH_FEED,
+    "crypto-risk": schemas.CRYPTO_TRANSACTIONS,
+    "score-quality": schemas.SCORE_OUTCOMES,
+    "watchlist": schemas.CRYPTO_TRANSACTIONS,
+}
 
 
 def _settings_file(path: str) -> dict:
@@ -53,6 +66,7 @@ def _settings_file(path: str) -> dict:
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "monitor": {"choices": sorted(_MONITORS), "help": "whose tables these are"},
+    "subject": {"choices": sorted(_TRACKED_SCHEMAS), "help": "what to keep current"},
     "target_table": {"help": "table to replace"},
     "--tables": {"required": True, "help": "folder of a monitor's tables, created if missing"},
     "--table": {"required": True, "help": "folder of one table"},
@@ -123,17 +137,15 @@ def _merge_feed(spark: SparkSession, args: Arguments) -> None:
 @_command("bank-cycle", "--tables", "--settings", "--as-of")
 def _bank_cycle(spark: SparkSession, args: Arguments) -> None:
     """Screen the pending bank transactions once."""
-    rules = BankRules(**args.settings.get("bank", {}))
-    logged = run_bank_cycle(BankTables.open(spark, args.tables), _now(args), rules)
+    logged = run_bank_cycle(BankTables.open(spark, args.tables), _now(args), _bank_rules(args))
     logged.groupBy("alert_type").count().show()
 
 
 @_command("crypto-cycle", "--tables", "--watchlist", "--settings", "--as-of")
 def _crypto_cycle(spark: SparkSession, args: Arguments) -> None:
     """Screen the pending crypto transfers once."""
-    rules = CryptoRules(**args.settings.get("crypto", {}))
     tables = CryptoTables.open(spark, args.tables)
-    logged = run_crypto_cycle(tables, _watchlist(spark, args), _now(args), rules)
+    logged = run_crypto_cycle(tables, _watchlist(spark, args), _now(args), _crypto_rules(args))
     logged.groupBy("alert_type").count().show()
 
 
@@ -144,8 +156,8 @@ def _bank_monitor(spark: SparkSession, args: Arguments) -> None:
         arriving(spark, args.input, schemas.BANK_TRANSACTIONS, args.format),
         BankTables.open(spark, args.tables),
         f"{args.tables}/checkpoint",
-        BankRules(**args.settings.get("bank", {})),
-        Schedule(args.interval, args.catch_up),
+        _bank_rules(args),
+        _schedule(args),
         args.days,
         lambda: _now(args),
     )
@@ -161,13 +173,50 @@ def _crypto_monitor(spark: SparkSession, args: Arguments) -> None:
         CryptoTables.open(spark, args.tables),
         _watchlist(spark, args),
         f"{args.tables}/checkpoint",
-        CryptoRules(**args.settings.get("crypto", {})),
-        Schedule(args.interval, args.catch_up),
+        _crypto_rules(args),
+        _schedule(args),
         args.days,
         lambda: _now(args),
     )
 
 
+@_command("track", "subject", *_STREAM_OPTIONS, "--output", "--watchlist", "--floor", "--settings")
+def _track(spark: SparkSession, args: Arguments) -> None:
+    """Keep running totals, bursts or crypto risk scores current as files arrive."""
+    rows = arriving(spark, args.input, _TRACKED_SCHEMAS[args.subject], args.format)
+    root, schedule = args.output, _schedule(args)
+    match args.subject:
+        case "account-days":
+            wait_for(totals.start_account_days(rows, root, _bank_rules(args), schedule))
+        case "bursts":
+            wait_for(start_bursts(rows, root, _bank_rules(args), schedule))
+        case "compliance":
+            wait_for(*totals.start_compliance_summary(rows, root, args.floor, schedule))
+        case "score-quality":
+            wait_for(totals.start_score_quality(rows, root, schedule))
+        case "watchlist":
+            wait_for(totals.start_watchlist_totals(rows, _watchlist(spark, args), root, schedule))
+        case "crypto-risk":
+            tables, watchlist = RescoringTables.open(spark, root), _watchlist(spark, args)
+            checkpoint, rules = f"{root}/checkpoint", _crypto_rules(args)
+            wait_for(start_rescoring(rows, tables, watchlist, checkpoint, rules, schedule))
+
+
+@_command("crypto-ingest", "--tables", *_STREAM_OPTIONS)
+def _crypto_ingest(spark: SparkSession, args: Arguments) -> None:
+    """Load raw crypto lines into the live table as their files arrive."""
+    lines = arriving(spark, args.input, schemas.CRYPTO_FEED, args.format)
+    live = CryptoTables.open(spark, args.tables).live
+    wait_for(start_ingest(lines, live, f"{args.tables}/ingest", _schedule(args)))
+
+
+@_command("compact-alerts", "--tables")
+def _compact_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Reduce the bank alert log to one entry per transaction and alert type."""
+    incomplete = Table(spark, f"{args.tables}/incomplete_alerts", schemas.BANK_ALERTS)
+    maintenance.compact_alert_log(Table(spark, f"{args.tables}/alerts"), incomplete)
+
+
 @_command("retention", "monitor", "--tables", "--days", "--as-of")
 def _retention(spark: SparkSession, args: Arguments) -> None:
     """Move expired transactions to the archive."""
@@ -202,16 +251,27 @@ def _copy_pending(spark: SparkSession, args: Arguments) -> None:
 @_command("reports", "--tables", "--output", "--template", "--pdf", "--as-of")
 def _reports(spark: SparkSession, args: Arguments) -> None:
     """Write a Suspicious Activity Report for each valid bank alert."""
-    form = reports.PDF if args.pdf else reports.HTML
-    if args.template:
-        form = replace(form, template=args.template.read_text(encoding="utf-8"))
     names = ("alerts", "live", "archive")
     inputs = [Table(spark, f"{args.tables}/{name}").read() for name in names]
     output = reports.ReportOutput.open(spark, args.output)
-    manifest = reports.generate_reports(*inputs, output, _now(args), form)
+    manifest = reports.generate_reports(*inputs, output, _now(args), _document_format(args))
     manifest.groupBy(reports.document_status()).count().show()
 
 
+@_command("reports-stream", "--tables", *_STREAM_OPTIONS, "--output", "--template", "--pdf")
+def _reports_stream(spark: SparkSession, args: Arguments) -> None:
+    """Write a Suspicious Activity Report for each bank alert as its file arrives."""
+    query = start_reports(
+        arriving(spark, args.input, schemas.BANK_ALERTS, args.format),
+        BankTables.open(spark, args.tables),
+        reports.ReportOutput.open(spark, args.output),
+        f"{args.output}/checkpoint",
+        _document_format(args),
+        _schedule(args),
+    )
+    wait_for(query)
+
+
 @_command("import-payments", "--input", "--output")
 def _import_payments(spark: SparkSession, args: Arguments) -> None:
     """Convert CSV files of labelled card payments to Parquet with row ids."""
@@ -257,8 +317,7 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 def _score_stream(spark: SparkSession, args: Arguments) -> None:
     """Answer JSON scoring requests as their files arrive."""
     requests = arriving(spark, args.input, schemas.SCORE_REQUESTS, args.format)
-    schedule = Schedule(args.interval, args.catch_up)
-    wait_for(start_scoring(requests, args.model, args.output, schedule))
+    wait_for(start_scoring(requests, args.model, args.output, _schedule(args)))
 
 
 @_command("export", "--table", "--output")
@@ -283,6 +342,25 @@ def _now(args: Arguments) -> datetime:
     return args.as_of or datetime.now()
 
 
+def _schedule(args: Arguments) -> Schedule:
+    return Schedule(args.interval, args.catch_up)
+
+
+def _bank_rules(args: Arguments) -> BankRules:
+    return BankRules(**args.settings.get("bank", {}))
+
+
+def _crypto_rules(args: Arguments) -> CryptoRules:
+    return CryptoRules(**args.settings.get("crypto", {}))
+
+
+def _document_format(args: Arguments) -> reports.DocumentFormat:
+    form = reports.PDF if args.pdf else reports.HTML
+    if args.template:
+        return replace(form, template=args.template.read_text(encoding="utf-8"))
+    return form
+
+
 def _read(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
     if args.format == "csv":
         return read_csv(spark, args.input, schema)

@@ -9,6 +9,7 @@ from tallywatch.settings import HIGH_RISK_ADDRESSES
 from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.databases import DatabaseTable
 from tallywatch.sources.datasets import read_table
+from tallywatch.sources.keyed_tables import open_table
 from tallywatch.sources.tables import Table
 from tallywatch.streaming.scoring import read_answers
 from tests.support import at, deliver, payment, sample_data, transfer, values
@@ -57,6 +58,7 @@ def test_bank_jobs(spark, tmp_path, run, stored, database):
 
     deliver(tmp_path / "inbox", BANK_TRANSACTIONS, [payment(3, amount="3000")])
     run("bank-monitor --tables @bank --input @inbox --catch-up --as-of 2024-02-10")
+    run("compact-alerts --tables @bank")
     run("compact --table @bank/alerts")
     run("export --table @bank/alerts --output @log")
     assert values(read_csv(spark, str(tmp_path / "log"), None), "alert_id") == [1, 2, 3]
@@ -92,6 +94,25 @@ def test_fraud_jobs(spark, tmp_path, run, stored):
     assert not streamed.isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("command", "source", "result"),
+    [
+        ("track account-days --output @out", "bank_transactions", "out/totals"),
+        ("track bursts --output @out", "bank_transactions", "out/bursts"),
+        ("track compliance --output @out", "branch_feed", "out/totals"),
+        ("track crypto-risk --output @out", "crypto_transactions", "out/alerts"),
+        ("track score-quality --output @out", "score_outcomes", "out/totals"),
+        ("track watchlist --output @out --watchlist @list", "crypto_transactions", "out/totals"),
+        ("crypto-ingest --tables @crypto", "crypto_feed", "crypto/live"),
+        ("reports-stream --tables @bank --output @out --pdf", "bank_alerts", "out/manifest"),
+    ],
+)
+def test_further_streams(spark, tmp_path, run, awkward_dir, command, source, result):
+    deliver(tmp_path / "list", "address string", [("hub",)])
+    run(f"{command} --input {awkward_dir}/{source}.parquet --catch-up")
+    assert not open_table(spark, str(tmp_path / result)).read().isEmpty()
+
+
 def test_ready_made_queries(spark, tmp_path, run, awkward_dir):
     run(f"query bank_large_amount --data {awkward_dir} --save @result")
     saved = spark.read.parquet(str(tmp_path / "result"))
