@@ -1,14 +1,12 @@
 """How close each address is to the listed ones, and how far an investigation would reach."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.conditions import present
 from tallywatch.operators.clusters import ENDS, partners
 from tallywatch.operators.flows import value_links
-from tallywatch.operators.joins import lookup
+from tallywatch.operators.joins import lookup, union_all
 from tallywatch.operators.watchlist import listed_addresses, with_listed
 from tallywatch.sources.scratch import materialize
 
@@ -27,7 +25,7 @@ def watchlist_hops(transfers: DataFrame, watchlist: DataFrame, max_hops: int = 6
     rings = [seeds]
     for hops in range(1, max_hops + 1):
         # In an undirected graph a step leads back at most to the ring before.
-        visited = _union(rings[-2:])
+        visited = union_all(rings[-2:])
         ring = materialize(
             lookup(links, rings[-1], ["address"], "inner")
             .groupBy(F.col("partner").alias("address"))
@@ -38,7 +36,7 @@ def watchlist_hops(transfers: DataFrame, watchlist: DataFrame, max_hops: int = 6
             break
         rings.append(ring)
     linked_seeds = seeds.join(links.select("address").distinct(), "address", "left_semi")
-    return _union([linked_seeds, *rings[1:]])
+    return union_all([linked_seeds, *rings[1:]])
 
 
 def trace_funds(transfers: DataFrame, watchlist: DataFrame, max_transfers: int = 6) -> DataFrame:
@@ -54,7 +52,7 @@ def trace_funds(transfers: DataFrame, watchlist: DataFrame, max_transfers: int =
     is_onward = F.expr("arrival IS NULL OR transaction_date > arrival")
     is_no_better = F.expr("address = known AND (known_arrival IS NULL OR arrival >= known_arrival)")
     for length in range(1, max_transfers + 1):
-        known = _union([step.select("address", "arrival") for step in steps])
+        known = union_all([step.select("address", "arrival") for step in steps])
         improved = materialize(
             lookup(moves, steps[-1], {"from_address": "address"}, "inner")
             .where(is_onward)
@@ -66,7 +64,7 @@ def trace_funds(transfers: DataFrame, watchlist: DataFrame, max_transfers: int =
         if improved.isEmpty():
             break
     return (
-        _union(steps[1:])
+        union_all(steps[1:])
         .groupBy("address")
         .agg(F.min("arrival").alias("earliest_arrival"), F.min("length").alias("fewest_transfers"))
     )
@@ -140,7 +138,3 @@ def two_hop_reach(transfers: DataFrame, sketch_bits: int = 11) -> DataFrame:
         )
     )
     return leaves.unionByName(others)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

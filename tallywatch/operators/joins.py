@@ -1,6 +1,7 @@
-"""Attaching per-key facts to rows whose keys may be very unevenly spread."""
+"""Combining DataFrames whose keys may be very unevenly spread."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +26,8 @@ def lookup(
     same_key = " AND ".join(f"`{ours}` <=> `{hidden[theirs]}`" for ours, theirs in pairs)
     joined = rows.join(facts.withColumnsRenamed(hidden), F.expr(same_key), how)
     return joined.drop(*hidden.values())
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)

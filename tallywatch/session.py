@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -9,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Running totals accept rows however late, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,9 +21,16 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str = "tallywatch", extra: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. What the cluster or ``extra`` sets wins over the recommendations."""
-    spark = SparkSession.builder.appName(name).config(map=dict(extra or {})).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """A session in which ``extra``, then the cluster's settings, win over the recommended ones.
+
+    A session that is already running is given only ``extra``.
+    """
+    builder, extra = SparkSession.builder, dict(extra or {})
+    if SparkSession.getActiveSession() is None:
+        # The cluster's settings can be read only once the JVM is up.
+        SparkContext._ensure_initialized(conf=SparkConf().setAll(list(extra.items())))
+        settings = SparkConf().setAppName(name)
+        for key, value in RECOMMENDED_SETTINGS.items():
+            settings.setIfMissing(key, value)
+        builder = builder.config(conf=settings)
+    return builder.config(map=extra).getOrCreate()

@@ -1,4 +1,8 @@
-"""The bank and crypto monitors as long-running streams, with retention."""
+"""The bank and crypto monitors as long-running streams, with retention.
+
+Each transaction id is expected to arrive once. Feeds that resend rows go through ``merge_feed`` or
+``start_ingest`` instead, and are then screened by a monitoring cycle.
+"""
 
 from collections.abc import Callable
 from datetime import datetime, time

@@ -4,7 +4,6 @@ import pytest
 
 from tallywatch.cli import main
 from tallywatch.schemas import BANK_TRANSACTIONS, CRYPTO_TRANSACTIONS
-from tallywatch.session import RECOMMENDED_SETTINGS
 from tallywatch.settings import HIGH_RISK_ADDRESSES
 from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.databases import DatabaseTable
@@ -18,10 +17,7 @@ from tests.support import at, deliver, payment, sample_data, transfer, values
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``@`` stands for the test's folder."""
-    unset = [key for key in RECOMMENDED_SETTINGS if spark.conf.get(key, None) is None]
-    yield lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
-    for key in unset:
-        spark.conf.unset(key)
+    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
 @pytest.fixture

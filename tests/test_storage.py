@@ -158,6 +158,21 @@ def test_pending_rows_are_copied_between_databases(spark, database):
     assert source.read().count() == 4
 
 
+def test_a_load_that_a_retried_task_doubled_is_repeated(spark, database, monkeypatch):
+    overwrite, loads = DatabaseTable._overwrite, []
+
+    def double_the_first(table, rows):
+        overwrite(table, rows if loads else rows.union(rows))
+        loads.append(table)
+
+    monkeypatch.setattr(DatabaseTable, "_overwrite", double_the_first)
+    table = DatabaseTable(spark, database(), "pairs")
+    table.replace(frame(spark, PAIRS, [("a", 1), ("b", 2)]))
+    query = DatabaseTable(spark, table.url, '(SELECT * FROM pairs WHERE "size" > 1) larger')
+    assert values(query.read()) == [("b", 2)]
+    assert len(loads) == 2
+
+
 def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):
     with temporary_results(spark):
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
