@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.conditions import holds, present
 from tallywatch.jobs.monitoring import LAST_ALERT_ID, last_issued_id
 from tallywatch.operators.alert_log import BANK_ALERT_KEY, first_entries, mark_processed
-from tallywatch.operators.clusters import changed_labels, merge_groups
+from tallywatch.operators.clusters import group_sizes, members_of, merge_groups, relabelled
 from tallywatch.operators.feeds import feed_changes, parse_crypto_lines, rejected_feed
 from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
@@ -111,6 +111,7 @@ def update_address_groups(labels: KeyedTable, transfers: DataFrame) -> DataFrame
         The addresses whose label is new or changed, with the old one and their group's size.
     """
     known = labels.read()
-    changes = materialize(changed_labels(merge_groups(known, transfers), known))
+    nodes = merge_groups(known, group_sizes(known), transfers)
+    changes = materialize(members_of(relabelled(nodes), known))
     labels.upsert(changes)
     return changes

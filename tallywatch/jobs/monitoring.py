@@ -153,8 +153,8 @@ def log_alerts(
     """Append the alerts that the log lacks, with ids and a time, and return those entries.
 
     Args:
-        few: whether the alerts are few beside the log. They are then stored first, so that their
-            known size lets Spark search the log for them instead of shuffling it.
+        few: whether the alerts are few beside the log. They are then stored first, and the log is
+            searched for them instead of being shuffled.
     """
     known, version = log.read(), log.version
     if few and log.parts:

@@ -27,7 +27,11 @@ def apply_retention(
     finish_interrupted_move(live, archive)
     cut_off = as_of - timedelta(days=days)
     is_expired = F.col("transaction_date") < timestamp_literal(cut_off)
-    expired = live.read(last_day=cut_off.date()).where(is_expired)
+
+    def may_have_expired(day: str | None) -> bool:
+        return day is not None and day <= cut_off.date().isoformat()
+
+    expired = live.read(days=may_have_expired).where(is_expired)
     if expired.isEmpty():
         return
     move = {_MOVE: uuid4().hex}
@@ -36,7 +40,7 @@ def apply_retention(
         affected=lambda rows: rows.where(is_expired),
         change=lambda rows: rows.where(~holds(is_expired)),
         marks=move,
-        last_day=cut_off.date(),
+        days=may_have_expired,
     )
 
 

@@ -118,14 +118,20 @@ def clusters_without_hubs(
     )
 
 
-def merge_groups(labels: DataFrame, transfers: DataFrame) -> DataFrame:
+def group_sizes(labels: DataFrame) -> DataFrame:
+    """The ``component_size`` of each ``component_id``."""
+    return labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
+
+
+def merge_groups(labels: DataFrame, sizes: DataFrame, transfers: DataFrame) -> DataFrame:
     """Work out how new transfers join known groups, without the transfers that formed those.
 
     Each known group enters the graph as a single node, so the iterative part of the work depends
     on the new transfers alone.
 
     Args:
-        labels: each known ``address`` with its ``component_id``.
+        labels: the ``component_id`` of each known ``address``, at least for those in the transfers.
+        sizes: the ``group_sizes`` of the known groups.
 
     Returns:
         One row per ``node`` that the transfers touch, with its ``component_id`` and
@@ -136,10 +142,7 @@ def merge_groups(labels: DataFrame, transfers: DataFrame) -> DataFrame:
     for end in ENDS:
         links = lookup(links, labels, {end: "address"})
         links = links.withColumn(end, F.coalesce("component_id", end)).drop("component_id")
-    old_sizes = labels.groupBy(F.col("component_id").alias("node")).agg(
-        F.count("*").alias("old_size")
-    )
-    nodes = component_roots(links).join(old_sizes, "node", "left")
+    nodes = component_roots(links).join(sizes.toDF("node", "old_size"), "node", "left")
     groups = nodes.groupBy("root").agg(
         F.min("node").alias("component_id"),
         F.sum(F.coalesce("old_size", F.lit(1))).alias("component_size"),
@@ -159,10 +162,9 @@ def members_of(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return known.unionByName(newcomers, allowMissingColumns=True).drop("old_size")
 
 
-def changed_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """The addresses whose label ``merge_groups`` has made new or different."""
-    is_changed = ~present("old_size") | (F.col("node") != F.col("component_id"))
-    return members_of(nodes.where(is_changed), labels)
+def relabelled(nodes: DataFrame) -> DataFrame:
+    """The rows of ``merge_groups`` whose addresses get a new or a different label."""
+    return nodes.where(~present("old_size") | (F.col("node") != F.col("component_id")))
 
 
 def _members_with_transfers(transfers: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
@@ -28,6 +30,24 @@ def lookup(
     return joined.drop(*hidden.values())
 
 
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with one of comparatively few keys in all its columns.
+
+    Keys that are too many to broadcast would have the whole table shuffled. So a Bloom filter of
+    them, which has a fixed number of 64-bit words at most, first discards nearly all other rows
+    during the scan. The exact join then sees only the rest.
+    """
+    names = keys.columns
+    keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in names))
+    draw = f"xxhash64(`{'`, `'.join(names)}`)"
+    word = F.expr(f"pmod({draw}, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, INT({draw} >> {at} & 63))" for at in (40, 46, 52)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    candidates = rows.join(F.broadcast(bloom), may_match, "left_semi")
+    return lookup(candidates, keys.distinct(), names, "left_semi")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

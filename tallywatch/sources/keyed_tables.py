@@ -48,6 +48,10 @@ class KeyedTable:
             rows = rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
         return _visible(rows)
 
+    def unmerged(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows together with some superseded ones, which takes no shuffle."""
+        return _visible(self._changes.read(matching))
+
     def written_with(self, marks: Marks) -> DataFrame:
         """The rows of the upsert with these marks."""
         return _visible(self._changes.written_with(marks))

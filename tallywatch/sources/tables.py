@@ -15,22 +15,24 @@ changes, and fails instead of overwriting a change that it has not seen.
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch.operators.joins import lookup
+from tallywatch.operators.joins import rows_matching
 from tallywatch.sources.locations import Location
 from tallywatch.sources.records import VersionedRecord
 
 Marks = Mapping[str, str | int]
 Transform = Callable[[DataFrame], DataFrame]
+# Whether a day is wanted. It is given as yyyy-MM-dd, or as None for the undated rows.
+DayFilter = Callable[[str | None], bool]
 
 MAX_APPENDS = 32
 
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _PART_OF_FILE = r"/(data/[a-z]+-[0-9a-f]{32}(?:/day=[^/]+)?)/[^/]+$"
 
 
@@ -115,15 +117,15 @@ class Table:
         handle._record = self._record.reread()
         return handle
 
-    def read(self, matching: DataFrame | None = None, last_day: date | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, days: DayFilter | None = None) -> DataFrame:
         """The current rows.
 
         Args:
             matching: keep only rows that agree with one of these in all its columns.
-            last_day: skip the parts that are known to hold no row of this day or an earlier one.
+            days: skip the parts of unwanted days. Parts that mix days are read whole.
         """
-        rows = self._scan(self._parts_until(last_day))
-        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
+        rows = self._scan(self._parts_of(days))
+        return rows if matching is None or not self.parts else rows_matching(rows, matching)
 
     def added_since(self, version: int) -> DataFrame:
         """The current rows that were written, or rewritten, after that version."""
@@ -151,11 +153,11 @@ class Table:
         affected: Transform,
         change: Transform,
         marks: Marks | None = None,
-        last_day: date | None = None,
+        days: DayFilter | None = None,
     ) -> None:
         """Apply ``change`` to the rows of just those parts in which ``affected`` finds a row."""
         if not self.has(marks):
-            self._swap(self._parts_holding(affected, self._parts_until(last_day)), change, marks)
+            self._swap(self._parts_holding(affected, self._parts_of(days)), change, marks)
 
     def merge_appends(self, max_parts: int = MAX_APPENDS) -> None:
         """Merge the appended parts of each day that has too many. No row is merged twice."""
@@ -189,8 +191,11 @@ class Table:
         known = set(self._record.at(earlier)["parts"])
         return [part for part in self._record.at(later)["parts"] if part not in known]
 
-    def _parts_until(self, last_day: date | None) -> list[str]:
-        return [part for part in self.parts if not last_day or _day_of(part) <= str(last_day)]
+    def _parts_of(self, days: DayFilter | None) -> list[str]:
+        def is_wanted(day: str) -> bool:
+            return not days or not day or days(None if day == _UNDATED else day)
+
+        return [part for part in self.parts if is_wanted(_day_of(part))]
 
     def _parts_holding(self, affected: Transform, parts: Sequence[str]) -> set[str]:
         if not parts:
@@ -236,5 +241,5 @@ def _is_own(part: str) -> bool:
 
 
 def _day_of(part: str) -> str:
-    """Empty if the part mixes days. Spark's name for the undated part sorts after every date."""
+    """The day in a part's name; empty if the part mixes days."""
     return part.partition("/day=")[2] if _is_own(part) else ""

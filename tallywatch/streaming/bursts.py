@@ -33,7 +33,7 @@ def start_bursts(
     def handle(batch: Batch) -> None:
         if table.has(batch.marks):
             return
-        stored = table.read(matching=batch.rows.select("account_id").distinct())
+        stored = table.read(matching=batch.rows.select("account_id"))
         spans = activity_spans(batch.rows, rules).unionByName(stored)
         merged = materialize(merge_spans(spans, rules))
         table.upsert(

@@ -51,7 +51,7 @@ def read_ingested(live: Table, root: str) -> DataFrame:
 def _decide(parsed: DataFrame, loaded: KeyedTable, live: Table) -> tuple[DataFrame, DataFrame]:
     """The batch's lines to load, and the lines to quarantine, displaced earlier ones included."""
     good = parsed.where("status = 'ok'").select("transaction_id", *_LINE)
-    ids = good.select("transaction_id").distinct()
+    ids = good.select("transaction_id")
     holders = loaded.read(matching=ids)
     taken = live.read(matching=ids).join(holders, "transaction_id", "left_anti")
     contenders = good.withColumn("is_new", F.lit(True)).unionByName(

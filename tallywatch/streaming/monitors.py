@@ -11,14 +11,22 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.conditions import present
 from tallywatch.functions.times import day_of
 from tallywatch.jobs.monitoring import BankTables, CryptoTables, log_alerts, screen_batch
 from tallywatch.jobs.retention import apply_retention, finish_interrupted_move
 from tallywatch.operators.alert_log import BANK_ALERT_KEY, CRYPTO_ALERT_KEY
-from tallywatch.operators.bank_rules import NEW_PAYEE, activity_alerts, new_payee_alerts
-from tallywatch.operators.joins import lookup
+from tallywatch.operators.bank_rules import (
+    NEW_PAYEE,
+    activity_alerts,
+    new_payee_alerts,
+    rule_alerts,
+)
+from tallywatch.operators.joins import rows_matching
 from tallywatch.operators.validation import bank_issues
 from tallywatch.settings import RETENTION_DAYS, BankRules, CryptoRules, Schedule
+from tallywatch.sources.scratch import materialize
+from tallywatch.sources.tables import Table
 from tallywatch.streaming.runner import Batch, start_batches
 
 Clock = Callable[[], datetime]
@@ -46,7 +54,7 @@ def run_bank_monitor(
         tables.issues.append(bank_issues(batch.rows), batch.marks)
         seen = tables.live.marks.get(_ARCHIVE_SEEN, tables.archive.version)
         expired = tables.archive.added_since(seen)
-        alerts = alerts_after(tables.live.read(), batch.rows, expired, rules)
+        alerts = _alerts_after(tables.live, batch.rows, expired, rules)
         log_alerts(tables.alerts, alerts, BANK_ALERT_KEY, clock(), few=True)
         tables.live.append(
             _as_processed(batch.rows), {**batch.marks, _ARCHIVE_SEEN: tables.archive.version}
@@ -75,40 +83,44 @@ def run_crypto_monitor(
     _run(arrivals, handle, tables, checkpoint, schedule, retention_days, clock)
 
 
-def alerts_after(
-    history: DataFrame, arrived: DataFrame, expired: DataFrame, rules: BankRules
+def standing_alerts(tables: BankTables) -> DataFrame:
+    """The logged alerts, without New Payee entries whose pair has had another payment."""
+    log = tables.alerts.read()
+    singles = new_payee_alerts(tables.live.read().unionByName(tables.archive.read()))
+    confirmed = log.join(singles, list(BANK_ALERT_KEY), "left_semi")
+    return log.where(F.col("alert_type") != NEW_PAYEE).unionByName(confirmed)
+
+
+def _alerts_after(
+    live: Table, arrived: DataFrame, expired: DataFrame, rules: BankRules
 ) -> DataFrame:
     """The alerts that hold once rows have arrived and others have expired; at least all new ones.
 
     The timing rules are given only the account-days around the new rows, and New Payee only the
     pairs that gained or lost a row. So the shuffled work follows the batch, not the history.
     """
+    if not live.parts:
+        return rule_alerts(arrived, rules)
     moment, gap = F.col("transaction_date"), F.make_dt_interval(secs=F.lit(rules.rapid_gap_seconds))
     nearby = F.sequence((moment - gap).cast("date"), (moment + gap).cast("date"))
-    days = arrived.select("account_id", F.explode_outer(nearby).alias("activity_day")).distinct()
-    same_days = lookup(
-        history.select("*", day_of("transaction_date")), days, days.columns, "left_semi"
-    )
+    account_days = arrived.select("account_id", F.explode_outer(nearby).alias("activity_day"))
+    calendar = account_days.select(F.col("activity_day").cast("string")).distinct()
+    days = {row.activity_day for row in calendar.collect()}
+    history = live.read(days=lambda day: day in days).select("*", day_of("transaction_date"))
+    same_days = rows_matching(history, account_days)
+
     pair = ["account_id", "payee_id"]
-    pairs = arrived.select(*pair).union(expired.select(*pair)).distinct()
-    same_pairs = lookup(history, pairs, pair, "left_semi")
+    pairs = arrived.select(*pair).union(expired.select(*pair)).where(present(*pair))
+    same_pairs = live.read(matching=pairs)
 
     def with_arrived(earlier: DataFrame) -> DataFrame:
         return arrived.unionByName(earlier, allowMissingColumns=True)
 
-    return activity_alerts(with_arrived(same_days), rules).unionByName(
+    return activity_alerts(with_arrived(materialize(same_days)), rules).unionByName(
         new_payee_alerts(with_arrived(same_pairs))
     )
 
 
-def standing_alerts(tables: BankTables) -> DataFrame:
-    """The logged alerts, without New Payee entries whose pair has had another payment."""
-    log = tables.alerts.read()
-    singles = new_payee_alerts(tables.live.read().unionByName(tables.archive.read()))
-    confirmed = log.join(singles, list(BANK_ALERT_KEY), "left_semi")
-    return log.where(F.col("alert_type") != NEW_PAYEE).unionByName(confirmed)
-
-
 def _as_processed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("processed", F.lit(True))
 

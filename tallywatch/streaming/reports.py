@@ -34,7 +34,8 @@ def start_reports(
     def handle(batch: Batch) -> None:
         output.rejected.append(rejected_alerts(batch.rows), batch.marks)
         # Rows reach the archive before they leave the live table, so this order misses none.
-        live, archive = tables.live.reopened().read(), tables.archive.reopened().read()
+        sources = tables.live.reopened(), tables.archive.reopened()
+        live, archive = (table.read(batch.rows.select("transaction_id")) for table in sources)
         records = report_records(batch.rows, live, archive, clock())
         output.manifest.append(export_records(records, output.folder, form), batch.marks)
 

@@ -1,4 +1,8 @@
-"""Crypto alerts that stay current as later transfers complete clusters and close gaps."""
+"""Crypto alerts that stay current as later transfers complete clusters and close gaps.
+
+Groups only ever join, so a label that has been replaced is never used again. The stored rows that
+carry a current label are therefore all current, and can be found without merging the table.
+"""
 
 from dataclasses import dataclass
 
@@ -9,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch import schemas
 from tallywatch.functions.conditions import holds, present
 from tallywatch.functions.times import whole_seconds
-from tallywatch.operators.clusters import changed_labels, members_of, merge_groups
+from tallywatch.operators.clusters import ENDS, group_sizes, members_of, merge_groups, relabelled
 from tallywatch.operators.crypto_rules import screen_transfers
-from tallywatch.operators.joins import lookup
+from tallywatch.operators.joins import rows_matching
 from tallywatch.settings import CryptoRules, Schedule
 from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
@@ -55,11 +59,12 @@ def start_rescoring(
 
     def handle(batch: Batch) -> None:
         if not tables.labels.has(batch.marks):
-            labels = tables.labels.read()
-            nodes = merge_groups(labels, batch.rows)
-            alerts = _new_alerts(batch.rows, nodes, tables, watchlist, rules)
+            addresses = batch.rows.select(F.explode(F.array(*ENDS)).alias("address"))
+            known = tables.labels.read(matching=addresses)
+            nodes = merge_groups(known, group_sizes(tables.labels.unmerged()), batch.rows)
+            alerts = _new_alerts(batch.rows, nodes, known, tables, watchlist, rules)
             tables.alerts.upsert(alerts, marks=batch.marks)
-            tables.labels.upsert(changed_labels(nodes, labels), marks=batch.marks)
+            tables.labels.upsert(_all_members(relabelled(nodes), tables.labels), marks=batch.marks)
         tables.history.append(batch.rows, batch.marks)
 
     return start_batches(transfers, handle, checkpoint, schedule, [tables.history])
@@ -68,17 +73,17 @@ def start_rescoring(
 def _new_alerts(
     arrived: DataFrame,
     nodes: DataFrame,
+    known: DataFrame,
     tables: RescoringTables,
     watchlist: DataFrame,
     rules: CryptoRules,
 ) -> DataFrame:
     """Screen the batch together with the earlier transfers whose results it can change."""
     clustered = nodes.where(F.col("component_size") > rules.cluster_size_limit)
-    receivers = arrived.select(F.col("to_address").alias("address")).distinct()
-    members, affected = members_of(clustered, tables.labels.read(matching=receivers)), arrived
+    members, affected = members_of(clustered, known), arrived
     if tables.history.parts:
         were_small = clustered.where(F.col("old_size") <= rules.cluster_size_limit)
-        promoted = materialize(members_of(were_small, tables.labels.read()))
+        promoted = materialize(_all_members(were_small, tables.labels))
         earlier = materialize(_affected_history(tables.history.read(), arrived, promoted, rules))
         members = members.unionByName(promoted).distinct()
         affected = arrived.unionByName(earlier, allowMissingColumns=True)
@@ -86,24 +91,21 @@ def _new_alerts(
     return _raised(screen_transfers(affected, watchlist, rules, members), stored)
 
 
+def _all_members(nodes: DataFrame, labels: KeyedTable) -> DataFrame:
+    return members_of(nodes, labels.unmerged(nodes.select(F.col("node").alias("component_id"))))
+
+
 def _affected_history(
     history: DataFrame, arrived: DataFrame, promoted: DataFrame, rules: CryptoRules
 ) -> DataFrame:
     """Earlier transfers close in time to a new one, or in a group that has become a cluster."""
     period = F.floor(whole_seconds(F.col("transaction_date")) / rules.rapid_gap_seconds)
-    nearby = (
-        arrived.where(present("from_address", "transaction_date"))
-        .select("from_address", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        .distinct()
-        .withColumn("is_near", F.lit(True))
-    )
-    promoted = promoted.select("address", F.lit(True).alias("is_promoted"))
-    return (
-        lookup(history.withColumn("period", period), nearby, ["from_address", "period"])
-        .transform(lookup, promoted, {"to_address": "address"})
-        .where(F.col("is_near") | F.col("is_promoted"))
-        .select(*history.columns)
+    nearby = arrived.where(present("from_address", "transaction_date")).select(
+        "from_address", F.explode(F.sequence(period - 1, period + 1)).alias("period")
     )
+    near = rows_matching(history.withColumn("period", period), nearby).drop("period")
+    clustered = rows_matching(history, promoted.select(F.col("address").alias("to_address")))
+    return near.unionByName(clustered).distinct()
 
 
 def _raised(scored: DataFrame, stored: DataFrame) -> DataFrame:

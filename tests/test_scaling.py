@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.operators.joins import lookup
+from tallywatch.operators.joins import lookup, rows_matching
 from tallywatch.operators.ordered import with_previous
 from tallywatch.operators.pace import activity_slots, with_pace
 from tallywatch.operators.watchlist import listed_daily_totals
 from tallywatch.plans import bank, crypto, crypto_sql, feeds, fraud, reports, scores
 from tallywatch.sources.datasets import read_table
-from tests.support import assert_matches_sql, values
+from tests.support import assert_matches_sql, frame, values
 
 ROWS = 120_000
 
@@ -54,6 +54,14 @@ def test_a_lookup_of_an_aggregate_splits_the_hot_key(as_if_large, lopsided):
     assert largest_task_share(joined) < 0.1
 
 
+def test_matching_rows_are_sifted_before_the_shuffle(spark, as_if_large):
+    rows = spark.range(-5000, 5000).selectExpr("nullif(id, 7) AS number", "string(id % 2) AS odd")
+    keys = frame(spark, "number int, odd string", [(-3, "-1"), (4, "0"), (4, "0"), (None, "1")])
+    matching = rows_matching(rows, keys.union(frame(spark, "n int, odd string", [(5, "0")])))
+    assert values(matching) == [(None, "1"), (-3, "-1"), (4, "0")]
+    assert re.search(r"Exchange hash.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(matching))
+
+
 def test_pace_flags_spread_a_hot_account(as_if_large, lopsided):
     assert activity_slots(lopsided, "account_id", 60, 60).where("account_id = 0").count() == 1
     rapid = with_pace(lopsided, "account_id", 60, count_fractions=False).where("is_rapid")

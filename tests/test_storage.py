@@ -75,14 +75,15 @@ def test_a_rewrite_touches_only_the_affected_day(spark, tmp_path):
     assert dropped.endswith("day=2024-01-22")
 
 
-def test_appends_are_merged_per_day_and_later_days_can_be_skipped(spark, tmp_path):
+def test_appends_are_merged_per_day_and_days_can_be_skipped(spark, tmp_path):
     table = Table(spark, str(tmp_path), BANK_TRANSACTIONS, day_column="transaction_date")
     for rows in ([payment(1), payment(2, None)], [payment(3), payment(4, at(days=1))]):
         table.append(frame(spark, BANK_TRANSACTIONS, rows), {"batch": rows[0]["transaction_id"]})
     table.merge_appends(max_parts=1)
     assert len(table.parts) == 3 and table.has({"batch": 3})
     assert values(table.read(), "transaction_id") == [1, 2, 3, 4]
-    assert values(table.read(last_day=at().date()), "transaction_id") == [1, 3]
+    chosen = table.read(days=lambda day: day in ("2024-01-21", None))
+    assert values(chosen, "transaction_id") == [2, 4]
 
 
 @pytest.mark.parametrize("max_layers", [1, 2, 32])
