@@ -148,6 +148,7 @@ def top_accounts(
         .orderBy(*ranking)
         .limit(places)
     )
+    # The window has no partitions, but sees only the few leaders.
     return leaders.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
 
 

@@ -104,6 +104,7 @@ def _alerts_after(
     moment, gap = F.col("transaction_date"), F.make_dt_interval(secs=F.lit(rules.rapid_gap_seconds))
     nearby = F.sequence((moment - gap).cast("date"), (moment + gap).cast("date"))
     account_days = arrived.select("account_id", F.explode_outer(nearby).alias("activity_day"))
+    # One value per calendar day is collected, however large the batch.
     calendar = account_days.select(F.col("activity_day").cast("string")).distinct()
     days = {row.activity_day for row in calendar.collect()}
     history = live.read(days=lambda day: day in days).select("*", day_of("transaction_date"))
