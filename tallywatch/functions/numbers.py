@@ -19,7 +19,11 @@ def finite_or_null(value: Column) -> Column:
 
 def round_to_cents(amount: Column) -> Column:
     """A double as exact money: times 100, half to even. Null if not finite or too large."""
-    cents = F.rint(amount * 100).try_cast("bigint")
+    return from_cents(F.rint(amount * 100).try_cast("bigint"))
+
+
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as money; null if it is too large."""
     return (cents.cast("decimal(20,0)") / 100).try_cast(AMOUNT)
 
 

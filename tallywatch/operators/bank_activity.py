@@ -1,7 +1,6 @@
-"""Analyses of bank activity that catch what the plain rules miss, or help to set them."""
+"""Analyses of bank activity that catch what the plain rules miss."""
 
 import string
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +16,6 @@ from tallywatch.operators.pace import slot_start
 from tallywatch.settings import BankRules
 from tallywatch.sources.scratch import materialize
 
-_EXACT_AS_DOUBLE_BELOW = 10**13
-
 
 def country_exposure(transactions: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
     """Daily business per high-risk country, with the rows that case or padding would hide."""
@@ -136,58 +133,6 @@ def split_amounts(transactions: DataFrame, rules: BankRules = BankRules()) -> Da
     )
 
 
-def amount_quantiles(
-    transactions: DataFrame,
-    per_mille: Sequence[int] = (500, 900, 990, 999),
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Percentiles of the positive amounts per type, off by at most 1 / ``accuracy`` in rank."""
-    amount, shares = F.col("amount"), [share / 1000 for share in per_mille]
-    estimates = (
-        transactions.where(amount > 0)
-        .groupBy("transaction_type")
-        .agg(
-            F.count("*").alias("payments"),
-            F.percentile_approx(amount.cast("double"), shares, accuracy).alias("values"),
-        )
-        .select("transaction_type", "payments", F.posexplode("values").alias("at", "value"))
-    )
-    # The sketch holds doubles, so an amount with too many digits for one is looked up again.
-    enormous = (
-        transactions.where(amount >= _EXACT_AS_DOUBLE_BELOW)
-        .groupBy("transaction_type", amount.cast("double").alias("value"))
-        .agg(F.min(amount).alias("exact"))
-    )
-    converted = F.col("value").try_cast(transactions.schema["amount"].dataType)
-    return lookup(estimates, enormous, ["transaction_type", "value"]).select(
-        "transaction_type",
-        F.get(F.lit(list(per_mille)), "at").alias("per_mille"),
-        "payments",
-        F.coalesce("exact", converted).alias("estimate"),
-    )
-
-
-def distinct_parties(transactions: DataFrame, sketch_bits: int = 14) -> DataFrame:
-    """Estimate distinct accounts and payees per country, by month and for the period 'all'.
-
-    The monthly HyperLogLog sketches are merged for 'all', so the rows are read once. The default
-    size has a standard error of 0.8%.
-    """
-    parties = {"accounts": "account_id", "payees": "payee_id"}
-    month = F.trunc(F.col("transaction_date").cast("date"), "month")
-    monthly = (
-        transactions.where(present("transaction_date"))
-        .groupBy("country", month.alias("month"))
-        .agg(*(F.hll_sketch_agg(party, sketch_bits).alias(name) for name, party in parties.items()))
-    )
-    periods = F.array(F.substring_index(F.col("month").cast("string"), "-", 2), F.lit("all"))
-    return (
-        monthly.withColumn("period", F.explode(periods))
-        .groupBy("country", "period")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in parties))
-    )
-
-
 def shared_payee_groups(transactions: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
     """Groups of accounts that are tied, over any number of steps, by high-risk payees they share.
 

@@ -10,7 +10,7 @@ from tallywatch.functions.conditions import is_pending
 from tallywatch.jobs.maintenance import compact_alert_log, set_processed
 from tallywatch.jobs.monitoring import BankTables, run_bank_cycle
 from tallywatch.jobs.retention import apply_retention, stored_rows
-from tallywatch.operators import bank_activity, bank_rules, sweeps
+from tallywatch.operators import bank_activity, bank_estimates, bank_rules, sweeps
 from tallywatch.operators.validation import bank_issues
 from tallywatch.plans.inputs import CATCH_UP, RUN_TIME, bank_tables, stream_table
 from tallywatch.sources.datasets import read_table
@@ -101,13 +101,13 @@ def bank_split_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated amount percentiles per transaction type, for placing thresholds."""
-    return bank_activity.amount_quantiles(_transactions(spark, data_dir))
+    return bank_estimates.amount_quantiles(_transactions(spark, data_dir))
 
 
 def bank_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts and payees per country, over live and archived rows."""
     archive = read_table(spark, data_dir, "bank_archive")
-    return bank_activity.distinct_parties(_transactions(spark, data_dir).unionByName(archive))
+    return bank_estimates.distinct_parties(_transactions(spark, data_dir).unionByName(archive))
 
 
 def bank_shared_payee_groups(spark: SparkSession, data_dir: str) -> DataFrame:

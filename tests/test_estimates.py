@@ -6,6 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from tallywatch.operators.bank_estimates import amount_quantiles, distinct_parties
 from tallywatch.plans import bank, crypto
 from tallywatch.sources.datasets import table_path
 from tests.support import sample_data
@@ -48,6 +49,23 @@ def test_distinct_parties_are_within_five_percent(spark, data_dir):
             assert abs(estimate - exact) <= 0.05 * exact
 
 
+def test_sketches_stay_accurate_when_they_are_full_and_merged(spark):
+    size = 1_000_000
+    rows = spark.range(1, size + 1, 1, 12).selectExpr(
+        "id AS account_id",
+        "id % 50000 AS payee_id",
+        "CAST(id AS decimal(18,2)) AS amount",
+        "TIMESTAMP_NTZ '2024-01-20' AS transaction_date",
+        "'wire' AS transaction_type",
+        "'Canada' AS country",
+    )
+    quantiles = {row.per_mille: int(row.estimate) for row in amount_quantiles(rows).collect()}
+    exact = {per_mille: per_mille * size / 1000 for per_mille in (500, 900, 990, 999)}
+    assert quantiles == pytest.approx(exact, abs=size / 1000)
+    [overall] = distinct_parties(rows).where("period = 'all'").collect()
+    assert (overall.accounts, overall.payees) == pytest.approx((size, 50_000), rel=0.05)
+
+
 def test_two_hop_reach_is_within_ten_percent(spark, data_dir):
     around = defaultdict(set)
     for row in rows_of(data_dir, "crypto_transactions"):
