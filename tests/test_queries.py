@@ -1,5 +1,7 @@
 """The ready-made queries against the same results stated in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallywatch.plans import (
@@ -102,21 +104,37 @@ HEADLINE_QUERIES = [
 ]
 
 
-def each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+@pytest.fixture(scope="module")
+def compared(request, spark, awkward_dir, empty_dir):
+    """The selected comparisons, run side by side because one small query leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "empty": empty_dir, "sample": sample_data("sf0.01")}
+
+    def compare(query, tables):
+        data_dir = folders[tables]
+        return assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def each(queries, tables):
+    cases = [pytest.param(query, tables, id=query.__name__) for query in queries]
+    return pytest.mark.parametrize(("query", "tables"), cases)
 
 
-@each(STATED_IN_SQL)
-def test_awkward_tables(spark, awkward_dir, query):
-    assert assert_matches_sql(query(spark, awkward_dir), STATED_IN_SQL[query], awkward_dir) > 0
+@each(STATED_IN_SQL, "awkward")
+def test_awkward_tables(compared, query, tables):
+    assert compared[query, tables].result() > 0
 
 
-@each(STATED_IN_SQL)
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATED_IN_SQL[query], empty_dir)
+@each(STATED_IN_SQL, "empty")
+def test_empty_tables(compared, query, tables):
+    compared[query, tables].result()
 
 
-@each(HEADLINE_QUERIES)
-def test_sample_tables(spark, query):
-    data_dir = sample_data("sf0.01")
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+@each(HEADLINE_QUERIES, "sample")
+def test_sample_tables(compared, query, tables):
+    assert compared[query, tables].result() > 0
