@@ -39,12 +39,18 @@ def rule_alerts(transactions: DataFrame, rules: BankRules = BankRules()) -> Data
 def activity_alerts(
     transactions: DataFrame, rules: BankRules = BankRules(), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The alerts of all rules but New Payee: those that further transactions cannot undo."""
-    labels = [F.when(matches, label) for label, matches in _conditions(rules).items()]
-    return (
-        _with_pace(transactions, rules)
-        .select("transaction_id", F.explode(F.array(*labels)).alias("alert_type"), *keep)
-        .where(present("alert_type"))
+    """The alerts of all rules but New Payee: those that further transactions cannot undo.
+
+    Rules on a row's own values are settled in the scan, so those values are never shuffled.
+    """
+
+    def alerts(rows: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+        labels = F.array(*(F.when(matches, label) for label, matches in conditions.items()))
+        labelled = rows.select("transaction_id", F.explode(labels).alias("alert_type"), *keep)
+        return labelled.where(present("alert_type"))
+
+    return alerts(transactions, _value_rules(rules)).unionByName(
+        alerts(_with_pace(transactions, rules), _timing_rules())
     )
 
 
@@ -111,7 +117,7 @@ def rapid_succession(transactions: DataFrame, rules: BankRules = BankRules()) ->
 def with_matches(transactions: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
     """Add ``matches``: a struct with one flag per rule, named and sorted by alert type."""
     singles = new_payee_alerts(transactions).select("transaction_id", F.lit(True).alias("_single"))
-    conditions = _conditions(rules) | {NEW_PAYEE: F.col("_single")}
+    conditions = _value_rules(rules) | _timing_rules() | {NEW_PAYEE: F.col("_single")}
     matches = F.struct(*(holds(conditions[label]).alias(label) for label in sorted(conditions)))
     return (
         _with_pace(transactions, rules)
@@ -243,18 +249,21 @@ def _is_large(rules: BankRules) -> Column:
     return F.col("amount") > rules.large_amount
 
 
-def _conditions(rules: BankRules) -> dict[str, Column]:
+def _timing_rules() -> dict[str, Column]:
     """Alert type to condition, over the columns of ``_with_pace``."""
+    return {RAPID_SUCCESSION: F.col("is_rapid"), HIGH_FREQUENCY: F.col("is_busy_day")}
+
+
+def _value_rules(rules: BankRules) -> dict[str, Column]:
+    """Alert type to condition, over one transaction."""
     conditions = {
         HIGH_RISK_COUNTRY: F.col("country").isin(list(rules.high_risk_countries)),
         ROUND_AMOUNT: is_multiple(F.col("amount"), rules.round_multiple, rules.round_counts_cents),
-        RAPID_SUCCESSION: F.col("is_rapid"),
-        HIGH_FREQUENCY: F.col("is_busy_day"),
     }
     if rules.alert_large_amounts:
         conditions[LARGE_AMOUNT] = _is_large(rules)
-    taken = sorted(set(rules.custom_rules) & {NEW_PAYEE, *conditions})
-    if taken:
+    built_in = {NEW_PAYEE, RAPID_SUCCESSION, HIGH_FREQUENCY, *conditions}
+    if taken := sorted(built_in & set(rules.custom_rules)):
         raise ValueError(f"custom rules cannot reuse the alert types {taken}")
     return conditions | {label: F.expr(sql) for label, sql in rules.custom_rules.items()}
 

@@ -35,9 +35,11 @@ def activity_slots(rows: DataFrame, key: str, width: int, look_back: int) -> Dat
         the time of the row before the slot, which may be null if that is over ``look_back``
         seconds earlier.
     """
+    first = F.min(F.struct("transaction_date", "transaction_id"))
     slots = rows.groupBy(key, slot_start(width)).agg(
         F.count("*").alias("events"),
-        F.min(F.struct("transaction_date", "transaction_id")).alias("first"),
+        first["transaction_id"].alias("first_id"),
+        first["transaction_date"].alias("first_at"),
         F.max("transaction_date").alias("last_at"),
     )
     # A slot shortly before midnight also visits the next day, as a possible predecessor.
@@ -53,8 +55,8 @@ def activity_slots(rows: DataFrame, key: str, width: int, look_back: int) -> Dat
             "slot",
             "day",
             "events",
-            F.col("first.transaction_id").alias("first_id"),
-            F.col("first.transaction_date").alias("first_at"),
+            "first_id",
+            "first_at",
             F.lag("last_at").over(day).alias("previous_at"),
             F.sum(F.when(is_own_day, F.col("events"))).over(whole_day).alias("day_events"),
         )
