@@ -35,5 +35,4 @@ def json_members(text: Column, names: Sequence[str]) -> Column:
 
 def json_number(member: Column) -> Column:
     """A variant as a double if it is a finite JSON number; quoted numbers and booleans are not."""
-    is_convertible = F.schema_of_variant(member).isin("STRING", "BOOLEAN")
-    return F.when(~is_convertible, finite_or_null(F.try_variant_get(member, "$", "double")))
+    return finite_or_null(F.to_json(member).try_cast("double"))
