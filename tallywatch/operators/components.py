@@ -100,12 +100,12 @@ def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     nodes = ends.group_by(["node", "draw"], use_threads=False).aggregate([])
     nodes = nodes.sort_by([("draw", "ascending"), ("node", "ascending")])
     left, right = np.split(pc.index_in(ends["node"], nodes["node"]).to_numpy(), 2)
-    roots = nodes.take(_least_reachable(left, right, len(nodes)))
+    roots = nodes.take(least_reachable(left, right, len(nodes)))
     merged = pa.table({"node": nodes["node"], "draw": roots["draw"], "root": roots["node"]})
     yield from merged.to_batches(max_chunksize=65_536)
 
 
-def _least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each number below ``size``, the least number that the pairs connect it to."""
     parent = np.arange(size, dtype=left.dtype)
     while len(left):
