@@ -50,10 +50,14 @@ def feature_vectors(
 
 
 def answer_requests(requests: DataFrame, model: FraudModel) -> DataFrame:
-    """Add the ``status`` and, if it is 'ok', the ``prediction`` and the JSON ``response``."""
-    response = F.when(_is_ok(), F.to_json(F.struct("prediction")))
+    """Add the ``status`` and, if it is 'ok', the ``prediction`` and the JSON ``response``.
+
+    ``inputs`` holds each feature as the forest receives it, after scaling.
+    """
+    response = F.when(_is_ok(), F.to_json(F.struct("prediction"))).alias("response")
+    inputs = F.struct(*(model.scaling.column(name).alias(name) for name in model.features))
     return model.score(parse_requests(requests, model.features)).select(
-        *requests.columns, "status", "prediction", response.alias("response")
+        *requests.columns, "status", "prediction", response, inputs.alias("inputs")
     )
 
 

@@ -25,6 +25,7 @@ def start_scoring(
     answers = answer_requests(requests, FraudModel.load(requests.sparkSession, model_path))
     writer = (
         answers.withColumn("payload", F.when(F.col("status") != "ok", F.col("payload")))
+        .drop("inputs")
         .writeStream.format("parquet")
         .partitionBy("status")
         .option("path", f"{root}/answers")
