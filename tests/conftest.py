@@ -73,10 +73,10 @@ def interrupt(monkeypatch):
     """Make the next change to the table in the named folder fail just before it is published."""
     publish, armed = Table._publish, []
 
-    def fail_once(table, parts, marks):
+    def fail_once(table, *change):
         if armed and table.location.path.endswith(f"/{armed[0]}"):
             raise OSError(f"stopped before writing {armed.pop()}")
-        publish(table, parts, marks)
+        publish(table, *change)
 
     monkeypatch.setattr(Table, "_publish", fail_once)
     return armed.append

@@ -10,17 +10,19 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywatch.sources.datasets import TABLE_SCHEMAS, table_path
-
 NOON = datetime(2024, 1, 20, 12)
 RUN_TIME = datetime(2024, 2, 10)
 
 
 def sample_data(scale: str) -> str:
+    """The folder of the sample tables at a scale. A test that needs them is skipped without."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -70,9 +72,10 @@ def deliver(folder: Path, schema: str, rows) -> None:
     """Add a Parquet file that is newer than the others in the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    file = folder / f"{number:04d}.parquet"
+    file = folder / ".arriving"
     pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(schema, rows), file)
     os.utime(file, (1_700_000_000 + number,) * 2)
+    file.rename(folder / f"{number:04d}.parquet")
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -84,11 +87,9 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
