@@ -29,7 +29,7 @@ def apply_retention(
     is_expired = F.col("transaction_date") < timestamp_literal(cut_off)
 
     def may_have_expired(day: str | None) -> bool:
-        return day is not None and day <= cut_off.date().isoformat()
+        return day is not None and day <= (cut_off - timedelta.resolution).date().isoformat()
 
     expired = live.read(days=may_have_expired).where(is_expired)
     if expired.isEmpty():

@@ -57,7 +57,7 @@ def component_roots(
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` with ``component_id``, its group's least node, and ``component_size``."""
-    roots = component_roots(links)
+    roots = materialize(component_roots(links))
     groups = roots.groupBy("root").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )

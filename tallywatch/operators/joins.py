@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FILTER_WORDS = 1 << 20
+MAX_BROADCAST_KEYS = 16_000_000
 
 
 def lookup(
@@ -30,22 +30,33 @@ def lookup(
     return joined.drop(*hidden.values())
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_matching(
+    rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
     """The rows of a large table that agree with one of comparatively few keys in all its columns.
 
-    Keys that are too many to broadcast would have the whole table shuffled. So a Bloom filter of
-    them, which has a fixed number of 64-bit words at most, first discards nearly all other rows
-    during the scan. The exact join then sees only the rest.
+    The range of each key column goes to the scan, which skips the row groups outside it. If the
+    keys are counted at no more than ``max_broadcast``, their 64-bit hashes then discard the other
+    rows before any shuffle. The keys are read several times; materialise them if they are costly.
     """
     names = keys.columns
     keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in names))
-    draw = f"xxhash64(`{'`, `'.join(names)}`)"
-    word = F.expr(f"pmod({draw}, {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, INT({draw} >> {at} & 63))" for at in (40, 46, 52)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    candidates = rows.join(F.broadcast(bloom), may_match, "left_semi")
-    return lookup(candidates, keys.distinct(), names, "left_semi")
+    # Bounds travel as text, which no time zone can shift.
+    extents = (
+        F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.count(name))
+        for name in names
+    )
+    count, *extents = keys.agg(F.count("*"), *extents).first()
+    if count == 0:
+        return rows.limit(0)
+    for name, (lowest, highest, filled) in zip(names, extents):
+        bounds = (F.lit(bound).cast(rows.schema[name].dataType) for bound in (lowest, highest))
+        in_range = F.col(name).between(*bounds)
+        rows = rows.where(in_range if filled == count else in_range | F.col(name).isNull())
+    if count <= max_broadcast:
+        hashes = F.broadcast(keys.select(F.xxhash64(*names).alias("_key_hash")))
+        rows = rows.join(hashes, F.xxhash64(*names) == F.col("_key_hash"), "left_semi")
+    return lookup(rows, keys.distinct(), names, "left_semi")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

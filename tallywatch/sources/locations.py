@@ -1,10 +1,14 @@
 """Small-file access on whatever file system Spark itself is configured for."""
 
 from dataclasses import dataclass
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A local file system renames over an existing file, so two threads must not try at once.
+_publishing = Lock()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -69,12 +73,14 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not file_system.rename(draft, self._path):
-            raise FileExistsError(f"{self.path} was created by another writer")
+        with _publishing:
+            if self.exists() or not file_system.rename(draft, self._path):
+                file_system.delete(draft, False)
+                raise FileExistsError(f"{self.path} was created by another writer")
 
 
 class OwnedFolder:
-    """A uniquely named new folder: the only kind of location that this package ever removes."""
+    """A uniquely named new folder: the only kind of folder that this package ever removes."""
 
     def __init__(self, parent: Location) -> None:
         self.location = parent / f"intermediate-{uuid4().hex}"

@@ -36,6 +36,12 @@ class VersionedRecord:
             record.value = self.at(record.version)
         return record
 
+    def rewound(self, version: int) -> "VersionedRecord":
+        """The record as it was at an earlier version."""
+        record = copy(self)
+        record.version, record.value = version, self.at(version)
+        return record
+
     def required(self) -> dict:
         """The newest content, which has to exist."""
         if self.value is None:

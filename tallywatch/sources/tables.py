@@ -2,24 +2,27 @@
 
 Plain Parquet has no update or delete, and overwriting a folder that the same plan reads destroys
 it. So every change is written to a new folder, a *part*, and then published by recording which
-parts now make up the table. A stopped run leaves either the old table or the new one. Nothing is
-ever deleted; ``superseded_parts`` says what can be.
+parts now make up the table. When only some files of a folder are rewritten, the others become parts
+of their own. A stopped run leaves either the old table or the new one. Nothing is ever deleted;
+``superseded_parts`` says what can be.
 
 A change can carry *marks*, named values that are recorded with it. A change whose marks are all
 recorded already is skipped, which makes a repeated job or a replayed stream batch harmless.
 
-A table has one writer at a time. A handle sees the table as it was when opened, plus its own
-changes, and fails instead of overwriting a change that it has not seen.
+A handle sees the table as it was when opened, plus its own changes, and fails instead of writing
+after a change that it has not seen. A ``shared`` handle fails only if both rewrote the same files.
 """
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
+from posixpath import dirname
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallywatch.operators.joins import rows_matching
 from tallywatch.sources.locations import Location
@@ -33,7 +36,6 @@ DayFilter = Callable[[str | None], bool]
 MAX_APPENDS = 32
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_PART_OF_FILE = r"/(data/[a-z]+-[0-9a-f]{32}(?:/day=[^/]+)?)/[^/]+$"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -57,7 +59,7 @@ class Table:
         schema: the columns, as DDL. Without it the table has to exist.
         initial: a Parquet file or folder that the table starts from. It is not copied or changed.
         day_column: a timestamp column. Each of its days gets parts of its own, so that updates
-            and purges rewrite only the days they touch.
+            and purges read only the days they touch.
     """
 
     def __init__(
@@ -87,6 +89,7 @@ class Table:
         description = self._record.required()
         self.schema = StructType.fromDDL(description["schema"])
         self._day_column = description["day_column"]
+        self._is_shared = False
 
     @property
     def version(self) -> int:
@@ -95,7 +98,7 @@ class Table:
 
     @property
     def parts(self) -> list[str]:
-        """The folders that hold the current rows."""
+        """The folders and single files that hold the current rows."""
         return self._record.value["parts"]
 
     @property
@@ -107,14 +110,26 @@ class Table:
         """Whether a change with these marks has been made."""
         return bool(marks) and marks.items() <= self.marks.items()
 
+    def marked_in(self, name: str) -> int:
+        """The version that last set a mark; 0 if none has."""
+        return self._record.value["marked_in"].get(name, 0)
+
     def set_marks(self, marks: Marks) -> None:
         """Record marks without changing any row."""
-        self._publish(self.parts, marks)
+        self._publish([], [], marks)
 
     def reopened(self) -> "Table":
         """A new handle, which sees what other jobs have written since this one was opened."""
-        handle = copy(self)
-        handle._record = self._record.reread()
+        return self._viewing(self._record.reread())
+
+    def refresh(self) -> None:
+        """Let this handle see what other jobs have written."""
+        vars(self).update(vars(self.reopened()))
+
+    def shared(self, version: int | None = None) -> "Table":
+        """A handle on the latest or the given version that can write beside other jobs."""
+        handle = self._viewing(self._record.rewound(version)) if version else self.reopened()
+        handle._is_shared = True
         return handle
 
     def read(self, matching: DataFrame | None = None, days: DayFilter | None = None) -> DataFrame:
@@ -131,22 +146,34 @@ class Table:
         """The current rows that were written, or rewritten, after that version."""
         return self._scan(self._parts_between(version, self.version))
 
+    def removed_since(self, version: int) -> DataFrame | None:
+        """The rows that were rewritten or purged after that version; None if their files are gone."""
+        parts = self._parts_between(self.version, version)
+        return self._scan(parts) if all(self._locate(part).exists() for part in parts) else None
+
     def written_with(self, marks: Marks) -> DataFrame:
         """The rows that the change with these marks wrote, whatever has happened since."""
         if not self.has(marks):
             raise ValueError(f"{self.location.path} has no change marked {marks}")
-        version = max(self._record.value["marked_in"][name] for name in marks)
+        version = max(map(self.marked_in, marks))
         return self._scan(self._parts_between(version - 1, version))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows."""
         if not self.has(marks):
-            self._publish(self.parts + self._write(rows, "appended"), marks)
+            self._publish([], self._write(self._by_day(rows), "appended"), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make the rows the table's whole content. They may be derived from the table."""
         if not self.has(marks):
-            self._publish(self._write(rows), marks)
+            self._publish(self.parts, self._write(self._by_day(rows)), marks)
+
+    def recreate(self, rows: DataFrame) -> None:
+        """Replace the table's content and its columns with those of the rows, in one change."""
+        handle = copy(self)
+        handle.schema = StructType([StructField(one.name, one.dataType) for one in rows.schema])
+        handle.replace(rows)
+        self.refresh()
 
     def rewrite(
         self,
@@ -155,41 +182,60 @@ class Table:
         marks: Marks | None = None,
         days: DayFilter | None = None,
     ) -> None:
-        """Apply ``change`` to the rows of just those parts in which ``affected`` finds a row."""
+        """Apply ``change`` to just the files in which ``affected`` finds a row, with no shuffle."""
         if not self.has(marks):
-            self._swap(self._parts_holding(affected, self._parts_of(days)), change, marks)
+            parts, files, spared = self._files_holding(affected, self._parts_of(days))
+            self._publish(parts, spared + self._write(change(self._scan(files))), marks)
 
     def merge_appends(self, max_parts: int = MAX_APPENDS) -> None:
         """Merge the appended parts of each day that has too many. No row is merged twice."""
         appended = [part for part in self.parts if part.startswith("data/appended")]
         per_day = Counter(map(_day_of, appended))
-        crowded = {part for part in appended if per_day[_day_of(part)] > max_parts}
-        if crowded:
-            self._swap(crowded, _in_large_files, None)
+        if crowded := [part for part in appended if per_day[_day_of(part)] > max_parts]:
+            self._merge(crowded)
 
     def compact(self) -> None:
         """Rewrite the table as few, large files."""
-        self.replace(_in_large_files(self.read()))
+        self._merge(self.parts)
 
     def superseded_parts(self) -> list[str]:
-        """Folders that the table no longer uses. Remove them once no job is running on it."""
-        used = {"/".join(part.split("/")[:2]) for part in self.parts} | set(self.parts)
-        unused = []
-        for write in (f"data/{name}" for name in (self.location / "data").names()):
-            days = [name for name in (self.location / write).names() if name.startswith("day=")]
-            candidates = [f"{write}/{day}" for day in days] if write in used else [write]
-            unused += [(self.location / part).path for part in candidates if part not in used]
-        return unused
+        """What the table no longer uses. Remove it once no job is running on the table."""
+        used, holding, unused = set(self.parts), set(), []
+        for part in filter(_is_own, used):
+            while part := dirname(part):
+                holding.add(part)
+        for folder in sorted(holding | {"data"}):
+            unused += [part for part in self._entries(folder) if part not in used | holding]
+        return [self._locate(part).path for part in unused]
+
+    def _viewing(self, record: VersionedRecord) -> "Table":
+        handle = copy(self)
+        handle._record, handle.schema = record, StructType.fromDDL(record.value["schema"])
+        return handle
+
+    def _locate(self, part: str) -> Location:
+        return self.location / part if _is_own(part) else Location(self.spark, part)
+
+    def _entries(self, part: str) -> list[str]:
+        """What a folder holds, less hidden files. A file stands for itself."""
+        location = self._locate(part)
+        if location.is_file():
+            return [part]
+        return [f"{part}/{name}" for name in location.names() if name[0] not in "._"]
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return conform(self.spark.range(0).select(), self.schema).limit(0)
-        paths = [(self.location / part).path if _is_own(part) else part for part in parts]
+        paths = [self._locate(part).path for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _parts_between(self, earlier: int, later: int) -> list[str]:
-        known = set(self._record.at(earlier)["parts"])
-        return [part for part in self._record.at(later)["parts"] if part not in known]
+    def _parts_between(self, origin: int, target: int) -> list[str]:
+        """What the target version holds and the origin does not."""
+        known, held = (self._record.at(at)["parts"] if at else [] for at in (origin, target))
+        known, divided = set(known), set(map(dirname, known))
+        others = [part for part in held if part not in known and dirname(part) not in known]
+        pieces = (self._entries(part) if part in divided else [part] for part in others)
+        return [part for piece in pieces for part in piece if part not in known]
 
     def _parts_of(self, days: DayFilter | None) -> list[str]:
         def is_wanted(day: str) -> bool:
@@ -197,18 +243,33 @@ class Table:
 
         return [part for part in self.parts if is_wanted(_day_of(part))]
 
-    def _parts_holding(self, affected: Transform, parts: Sequence[str]) -> set[str]:
+    def _files_holding(self, affected: Transform, parts: Sequence[str]) -> tuple[list, list, list]:
+        """The parts with an affected row, their files that have one, and their other files."""
         if not parts:
-            return set()
+            return [], [], []
         hits = affected(self._scan(parts).withColumn("_file", F.col("_metadata.file_path")))
-        part_names = F.collect_set(F.regexp_extract("_file", _PART_OF_FILE, 1))
-        found = set(hits.select("_file").distinct().agg(part_names).first()[0])
-        own = found & set(parts)
-        return own if own == found else own | {part for part in parts if not _is_own(part)}
-
-    def _swap(self, old: Collection[str], change: Transform, marks: Marks | None) -> None:
-        new = self._write(change(self._scan(sorted(old))))
-        self._publish([part for part in self.parts if part not in old] + new, marks)
+        root = _path_of(self.location.uri())
+        part_at = {_path_of(self._locate(part).uri()): part for part in parts if not _is_own(part)}
+        part_at |= {f"{root}/{part}": part for part in parts if _is_own(part)}
+        touched, files = set(), set()
+        for (uri,) in hits.select("_file").distinct().collect():
+            file = holder = _path_of(uri)
+            while holder not in part_at and holder != dirname(holder):
+                holder = dirname(holder)
+            touched.add(part := part_at[holder])
+            # A starting folder with partition folders of its own can only be read whole.
+            files.add(part + file.removeprefix(holder) if holder == dirname(file) else part)
+        others = (file for part in sorted(touched - files) for file in self._entries(part))
+        return sorted(touched), sorted(files), [file for file in others if file not in files]
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        return rows if self._day_column is None else gather_days(rows, self._day_column)
+
+    def _merge(self, parts: Sequence[str]) -> None:
+        """Merged files follow each other in time, so that a purge rewrites few of them."""
+        rows, time = self._scan(parts), self._day_column
+        merged = rows.repartitionByRange(time, rows.columns[0]) if time else rows.hint("rebalance")
+        self._publish(parts, self._write(merged), None)
 
     def _write(self, rows: DataFrame, origin: str = "rewritten") -> list[str]:
         name = f"data/{origin}-{uuid4().hex}"
@@ -217,29 +278,55 @@ class Table:
         if self._day_column is None:
             rows.write.parquet(folder.path)
             return [name]
-        # Unlike a plain repartition, a rebalance spreads a very busy day over several tasks.
         by_day = rows.withColumn("day", F.col(self._day_column).cast("date"))
-        by_day.hint("rebalance", "day").write.partitionBy("day").parquet(folder.path)
-        return [f"{name}/{day}" for day in folder.names() if day.startswith("day=")]
-
-    def _publish(self, parts: list[str], marks: Marks | None) -> None:
-        before, marks = self._record.value, dict(marks or {})
-        changes = {
-            "parts": parts,
-            "marks": before["marks"] | marks,
-            "marked_in": before["marked_in"] | dict.fromkeys(marks, self.version + 1),
-        }
-        self._record.update(before | changes)
-
-
-def _in_large_files(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance")
+        by_day.write.partitionBy("day").parquet(folder.path)
+        return self._entries(name)
+
+    def _publish(self, old: Collection[str], new: list[str], marks: Marks | None) -> None:
+        old, marks = set(old), dict(marks or {})
+        while True:
+            before = self._record.value
+            changes = {
+                "schema": self.schema.toDDL(),
+                "parts": [part for part in before["parts"] if part not in old] + new,
+                "marks": before["marks"] | marks,
+                "marked_in": before["marked_in"] | dict.fromkeys(marks, self.version + 1),
+            }
+            try:
+                return self._record.update(before | changes)
+            except FileExistsError:
+                latest = self.reopened()
+                is_apart = old <= set(latest.parts) and not latest.has(marks)
+                if not (self._is_shared and is_apart and latest.version > self.version):
+                    raise
+                self._record = latest._record
+
+
+def gather_days(rows: DataFrame, time: str) -> DataFrame:
+    """Bring each day's rows together, so that they fill few files; a busy day fills several."""
+    day = F.col(time).cast("timestamp_ntz") if time in rows.columns else F.lit(None)
+    return rows.withColumn("_day", day.cast("date")).hint("rebalance", "_day").drop("_day")
+
+
+def retry_conflicts(table: Table, change: Callable[[Table], None], attempts: int = 10) -> None:
+    """Make a change beside other writers, afresh whenever one has rewritten the same files."""
+    for remaining in reversed(range(attempts)):
+        try:
+            change(table.shared())
+            return table.refresh()
+        except FileExistsError:
+            if not remaining:
+                raise
+
+
+def _path_of(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
 
 
 def _is_own(part: str) -> bool:
-    return part.startswith("data/")
+    return part.partition("/")[0] == "data"
 
 
 def _day_of(part: str) -> str:
     """The day in a part's name; empty if the part mixes days."""
-    return part.partition("/day=")[2] if _is_own(part) else ""
+    return part.partition("/day=")[2].partition("/")[0] if _is_own(part) else ""

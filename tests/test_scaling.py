@@ -62,6 +62,11 @@ def test_matching_rows_are_sifted_before_the_shuffle(spark, as_if_large):
     assert re.search(r"Exchange hash.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(matching))
 
 
+def test_too_many_keys_are_not_broadcast(spark, as_if_large):
+    matching = rows_matching(spark.range(100), spark.range(10, 40, 10), max_broadcast=2)
+    assert values(matching, "id") == [10, 20, 30] and "Broadcast" not in plan_of(matching)
+
+
 def test_pace_flags_spread_a_hot_account(as_if_large, lopsided):
     assert activity_slots(lopsided, "account_id", 60, 60).where("account_id = 0").count() == 1
     rapid = with_pace(lopsided, "account_id", 60, count_fractions=False).where("is_rapid")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.jobs.compliance import copy_pending
+from tallywatch.jobs.maintenance import set_processed
 from tallywatch.schemas import BANK_TRANSACTIONS
 from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.databases import DatabaseTable
@@ -60,6 +61,37 @@ def test_a_change_that_was_not_seen_is_not_overwritten(spark, tmp_path):
     assert values(stale.reopened().read()) == [("first", 1)]
 
 
+def test_shared_handles_write_side_by_side_unless_they_rewrite_the_same_file(spark, tmp_path):
+    def set_size(table, size):
+        table.rewrite(lambda rows: rows, lambda rows: rows.withColumn("size", F.lit(size)))
+
+    table = Table(spark, str(tmp_path), PAIRS)
+    table.append(frame(spark, PAIRS, [("old", 1)]))
+    loader, marker, rival = table.shared(), table.shared(), table.shared()
+    loader.append(frame(spark, PAIRS, [("new", 1)]))
+    set_size(marker, 2)
+    loader.append(frame(spark, PAIRS, [("newer", 1)]))
+    with pytest.raises(FileExistsError):
+        set_size(rival, 3)
+    assert values(table.reopened().read()) == [("new", 1), ("newer", 1), ("old", 2)]
+
+
+def test_marking_one_row_rewrites_one_file(spark, tmp_path):
+    for number in range(6):
+        deliver(tmp_path / "a start", BANK_TRANSACTIONS, [payment(number), payment(number + 10)])
+    path, start = str(tmp_path / "table"), str(tmp_path / "a start")
+    table = Table(spark, path, BANK_TRANSACTIONS, initial=start, day_column="transaction_date")
+    for number in (2, 4, 12):
+        files, version = set(table.read().inputFiles()), table.version
+        set_processed(table, frame(spark, "transaction_id bigint", [(number,)]))
+        assert len(files ^ set(table.read().inputFiles())) == 2
+        same_file = [number % 10, number % 10 + 10]
+        assert values(table.added_since(version), "transaction_id") == same_file
+        assert values(table.removed_since(version), "transaction_id") == same_file
+    assert values(table.read().where("processed"), "transaction_id") == [2, 4, 12]
+    assert table.read().count() == 12 and len(table.superseded_parts()) == 1
+
+
 def test_a_rewrite_touches_only_the_affected_day(spark, tmp_path):
     deliver(tmp_path / "start", BANK_TRANSACTIONS, [payment(0)])
     path, start = str(tmp_path / "a table"), str(tmp_path / "start")
