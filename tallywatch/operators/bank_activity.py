@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.conditions import present
+from tallywatch.functions.conditions import holds, present
 from tallywatch.functions.numbers import AMOUNT_SUM, total
 from tallywatch.functions.times import day_of, whole_seconds_between
 from tallywatch.operators.components import component_roots
@@ -176,18 +176,31 @@ def activity_spans(transactions: DataFrame, rules: BankRules = BankRules()) -> D
 def merge_spans(spans: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
     """Join an account's spans wherever they overlap or follow each other in rapid succession.
 
-    The number of spans of an account is bounded by the calendar, not by its transactions.
+    Spans are joined day by day, and one that reaches into later days is seen there too. Only each
+    day's first and last burst then meet per account, so no task sorts an account's whole history.
     """
-    timeline = Window.partitionBy("account_id").orderBy("started_at")
+    gap, own_day = rules.rapid_gap_seconds, F.col("started_at").cast("date")
+    last_day = (F.col("ended_at") + F.make_dt_interval(secs=F.lit(gap))).cast("date")
+    day = Window.partitionBy("account_id", "day")
+    timeline = day.orderBy("started_at")
     reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    continues = whole_seconds_between(reached, F.col("started_at")) < rules.rapid_gap_seconds
-    return (
-        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("started_at")))
-        .withColumn("started_at", F.max("opening").over(timeline))
-        .groupBy("account_id", "started_at")
-        .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("payments").alias("payments"),
-            F.sum("amount_sum").cast(AMOUNT_SUM).alias("amount_sum"),
-        )
-    )
+    continues = holds(whole_seconds_between(reached, F.col("started_at")) < gap)
+    opens = (F.col("day") == own_day) & ~continues
+    totals = [
+        F.max("ended_at").alias("ended_at"),
+        F.sum("payments").alias("payments"),
+        F.sum("amount_sum").cast(AMOUNT_SUM).alias("amount_sum"),
+    ]
+    # The opening of a burst that began on an earlier day is null for now.
+    pieces = (
+        spans.withColumn("day", F.explode(F.sequence(own_day, last_day)))
+        .withColumn("opening", F.when(opens, F.col("started_at")))
+        .withColumn("opening", F.max("opening").over(timeline))
+        .withColumn("closed", F.when(F.col("opening") < F.max("opening").over(day), F.col("opening")))
+        .where(F.col("day") == own_day)
+        .groupBy("account_id", "day", "opening", "closed")
+        .agg(*totals)
+    )
+    across_days = Window.partitionBy("account_id", "closed").orderBy("day", "opening")
+    bursts = pieces.withColumn("started_at", F.max("opening").over(across_days))
+    return bursts.groupBy("account_id", "started_at").agg(*totals)

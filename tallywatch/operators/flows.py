@@ -1,4 +1,4 @@
-"""Where value goes: address profiles, layering and rings."""
+"""Where value goes: address profiles, layering, scattering and rings."""
 
 from datetime import timedelta
 from decimal import Decimal
@@ -6,14 +6,18 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.conditions import all_of, present
+from tallywatch.functions.conditions import present
 from tallywatch.functions.times import micros_between
 from tallywatch.operators.clusters import ENDS
-from tallywatch.operators.joins import lookup
+from tallywatch.operators.joins import lookup, union_all
 from tallywatch.operators.ordered import with_preceding_totals
 from tallywatch.operators.watchlist import flow_totals, transfer_sides, with_listed
 from tallywatch.sources.scratch import materialize
 
+LEAST_FORWARDED_SHARE = Decimal("0.9")
+# Every doubling halves the way left to a chain's start, so these suffice for any chain.
+MAX_DOUBLINGS = 64
+
 
 def value_links(transfers: DataFrame) -> DataFrame:
     """The ``weight``, the sum of positive values, sent from each address to each other one."""
@@ -46,18 +50,18 @@ def address_profiles(transfers: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def pass_through(
-    transfers: DataFrame,
-    within: timedelta = timedelta(minutes=10),
-    least_share: Decimal = Decimal("0.9"),
+def forwarded_receipts(
+    transfers: DataFrame, least_share: Decimal = LEAST_FORWARDED_SHARE
 ) -> DataFrame:
-    """Transfers that forward nearly all of what their sender last received, shortly before.
+    """Each dated transfer of value, from ``address`` to ``partner``, with its ``receipt``.
 
-    Sends and receipts are merged into one timeline per address, along which the latest receipt is
-    carried, so no send is compared with more than one receipt.
+    The receipt is the latest strictly earlier transfer to the sender, provided that between
+    ``least_share`` and all of it is passed on; otherwise it is null. Sends and receipts are merged
+    into one timeline per address, along which the latest receipt is carried, so no send is compared
+    with more than one receipt.
     """
     moves = transfers.where(_moves_value() & present("transaction_date"))
-    details = ["transaction_date", "transaction_id", "value_usd"]
+    details = ["transaction_date", "transaction_id", "value_usd", "partner"]
     timeline = transfer_sides(moves).select(
         "address", (~F.col("is_sender")).alias("is_receipt"), *details
     )
@@ -68,40 +72,116 @@ def pass_through(
         order=["transaction_date", "is_receipt", "transaction_id"],
         maxima={"receipt": F.when(F.col("is_receipt"), F.struct(*details))},
     ).where(~F.col("is_receipt"))
-    value, received = F.col("value_usd"), F.col("receipt.value_usd")
+    received = F.col("receipt.value_usd")
+    forwards = F.col("value_usd").between(received * least_share, received)
+    return sends.select("address", *details, F.when(forwards, F.col("receipt")).alias("receipt"))
+
+
+def pass_through(
+    transfers: DataFrame,
+    within: timedelta = timedelta(minutes=10),
+    least_share: Decimal = LEAST_FORWARDED_SHARE,
+) -> DataFrame:
+    """Transfers that forward nearly all of what their sender last received, shortly before."""
     gap = micros_between(F.col("receipt.transaction_date"), F.col("transaction_date"))
-    is_prompt = gap < within // timedelta(microseconds=1)
-    return sends.where(is_prompt & value.between(received * least_share, received)).select(
+    kept = F.col("receipt.value_usd") - F.col("value_usd")
+    sends = forwarded_receipts(transfers, least_share)
+    return sends.where(gap < within // timedelta(microseconds=1)).select(
         "transaction_id",
         "address",
         F.col("receipt.transaction_id").alias("receipt_id"),
         gap.alias("gap_micros"),
-        (received - value).cast(transfers.schema["value_usd"].dataType).alias("kept_usd"),
+        kept.cast(transfers.schema["value_usd"].dataType).alias("kept_usd"),
+    )
+
+
+def scatter_gather(
+    transfers: DataFrame, min_go_betweens: int = 3, least_share: Decimal = LEAST_FORWARDED_SHARE
+) -> DataFrame:
+    """Pairs of addresses between which several go-betweens forward funds."""
+    ends = F.col("receipt.partner").alias("source_address"), F.col("partner").alias("target_address")
+    return (
+        forwarded_receipts(transfers, least_share)
+        .where(F.col("receipt.partner") != F.col("partner"))
+        .groupBy(*ends)
+        .agg(
+            F.count_distinct("address").alias("go_betweens"),
+            F.count("*").alias("transfers"),
+            F.sum("value_usd").alias("gathered_usd"),
+            F.min("transaction_date").alias("first_at"),
+            F.max("transaction_date").alias("last_at"),
+        )
+        .where(F.col("go_betweens") >= min_go_betweens)
+    )
+
+
+def layering_chains(
+    transfers: DataFrame,
+    min_hops: int = 3,
+    least_share: Decimal = LEAST_FORWARDED_SHARE,
+    max_doublings: int = MAX_DOUBLINGS,
+) -> DataFrame:
+    """Whole chains of forwarded receipts, each with its starting and its deepest transfer.
+
+    A transfer that forwards nothing starts a chain, and chains may branch. Every transfer points at
+    an earlier one of its chain and takes over that one's pointer in each pass, so a chain of n hops
+    takes about log2(n) passes.
+
+    Raises:
+        RuntimeError: if a chain is still unfinished after ``max_doublings``.
+    """
+    sends = materialize(forwarded_receipts(transfers, least_share))
+    places = _chain_places(sends.where(present("receipt")), max_doublings)
+    end = F.struct("depth", "transaction_id", "partner", "value_usd", "transaction_date")
+    chains = (
+        places.join(sends, "transaction_id")
+        .groupBy("chain_id")
+        .agg(F.max(end).alias("end"), (F.count("*") + 1).alias("transfers"))
+    )
+    starts = sends.where(~present("receipt")).withColumn("depth", F.lit(1).cast("bigint"))
+    whole = starts.join(chains, F.col("transaction_id") == F.col("chain_id"), "left")
+    return (
+        whole.withColumn("end", F.coalesce("end", end))
+        .where(F.col("end.depth") >= min_hops)
+        .selectExpr(
+            "transaction_id AS chain_id",
+            "address AS origin_address",
+            "value_usd AS origin_usd",
+            "transaction_date AS started_at",
+            "end.depth AS hops",
+            "coalesce(transfers, 1) AS transfers",
+            "end.partner AS end_address",
+            "end.value_usd AS end_usd",
+            "end.transaction_date AS ended_at",
+        )
     )
 
 
 def round_trips(transfers: DataFrame) -> DataFrame:
     """Directed cycles of two or three addresses, from the least one, with their weakest link."""
-    is_ascending, value = F.col("from_address") < F.col("to_address"), F.col("value_usd")
-    pairs = materialize(
-        transfers.where(_moves_value())
-        .groupBy(F.least(*ENDS).alias("near"), F.greatest(*ENDS).alias("far"))
-        .agg(
-            F.sum(F.when(is_ascending, value)).alias("out"),
-            F.sum(F.when(~is_ascending, value)).alias("back"),
+    links = materialize(value_links(transfers))
+    of_two = (
+        links.where(F.col("from_address") < F.col("to_address"))
+        .toDF("address_a", "address_b", "out")
+        .join(links.toDF("address_b", "address_a", "back"), ["address_a", "address_b"])
+        .select(
+            "address_a",
+            "address_b",
+            F.lit(None).cast("string").alias("address_c"),
+            F.least("out", "back").alias("weakest_usd"),
         )
     )
-    of_two = pairs.where(present("out", "back")).select(
-        F.col("near").alias("address_a"),
-        F.col("far").alias("address_b"),
-        F.lit(None).cast("string").alias("address_c"),
-        F.least("out", "back").alias("weakest_usd"),
+    onward = links.toDF("y", "z", "yz").withColumn("z_hash", F.xxhash64("z"))
+    turns = (
+        F.struct(*(F.col(at).alias(name) for at, name in zip(turn, of_two.columns)))
+        for turn in ("xyz", "yzx", "zxy")
     )
-    both_ways = F.array(
-        _cycle(["x", "y", "z"], ["xy.out", "yz.out", "xz.back"]),
-        _cycle(["x", "z", "y"], ["xz.out", "yz.back", "xy.back"]),
+    of_three = (
+        _closing_hashes(links)
+        .transform(lookup, onward, ["y", "z_hash"], "inner")
+        .transform(lookup, links.toDF("z", "x", "zx"), ["z", "x"], "inner")
+        .select(F.least(*turns).alias("path"), F.least("xy", "yz", "zx").alias("weakest_usd"))
     )
-    of_three = _triangles(pairs).select(F.inline(both_ways)).where(present("weakest_usd"))
     return of_two.unionByName(of_three.select("path.*", "weakest_usd"))
 
 
@@ -109,56 +189,57 @@ def _moves_value() -> Column:
     return (F.col("from_address") != F.col("to_address")) & (F.col("value_usd") > 0)
 
 
-def _triangles(pairs: DataFrame) -> DataFrame:
-    """Each triangle ``x``, ``y``, ``z`` once, with the weights ``out`` and ``back`` of its sides.
+def _chain_places(forwarding: DataFrame, max_doublings: int) -> DataFrame:
+    """Each forwarding ``transaction_id`` with its ``chain_id`` and its ``depth`` in that chain."""
+    pointers = forwarding.selectExpr(
+        "transaction_id", "receipt.transaction_id AS above", "1L AS steps", "false AS at_start"
+    )
+    finished = []
+    for _ in range(max_doublings):
+        targets = union_all([pointers, *finished]).select(
+            "transaction_id", F.struct("above", "steps", "at_start").alias("next")
+        )
+        jumped = materialize(
+            lookup(pointers, targets, {"above": "transaction_id"}).selectExpr(
+                "transaction_id",
+                "coalesce(next.above, above) AS above",
+                "steps + coalesce(next.steps, 0) AS steps",
+                "coalesce(next.at_start, true) AS at_start",
+            )
+        )
+        finished.append(jumped.where("at_start"))
+        pointers = jumped.where("NOT at_start")
+        if pointers.isEmpty():
+            places = "transaction_id", "above AS chain_id", "steps + 1 AS depth"
+            return union_all(finished).selectExpr(*places)
+    raise RuntimeError(f"layering chains are unfinished after {max_doublings} doublings")
+
+
+def _closing_hashes(links: DataFrame) -> DataFrame:
+    """Once per cycle of three: a link ``x`` to ``y`` of weight ``xy``, and the third's ``z_hash``.
 
-    A pair is kept only by the end that has fewer partners. A hub then keeps next to nothing, no
-    address keeps more than the square root of twice the number of pairs, and a triangle shows as
-    a partner kept by both ends of a pair (Suri and Vassilvitskii, "Counting triangles and the
-    curse of the last reducer", WWW 2011).
+    A link is kept only by the end that has fewer links. A hub then keeps next to nothing, and no
+    address keeps more than about the square root of the number of links (Suri and Vassilvitskii,
+    "Counting triangles and the curse of the last reducer", WWW 2011). Outgoing and incoming
+    partners are held apart, so only an address that really closes a cycle is ever spelled out.
     """
+    ends = F.posexplode(F.array(*ENDS)).alias("side", "address")
     degrees = (
-        pairs.select(F.explode(F.array("near", "far")).alias("address"))
+        links.select(ends)
         .groupBy("address")
-        .count()
-        .where(F.col("count") > 1)
+        .agg(F.count("*").alias("degree"), F.sum("side").alias("incoming"))
+        .where("incoming BETWEEN 1 AND degree - 1")
     )
-    for end in ("near", "far"):
-        degree = degrees.withColumnRenamed("count", f"{end}_degree")
-        pairs = lookup(pairs, degree, {end: "address"}, "inner")
-
-    def kept_by(owner: str, other: str, out: str, back: str) -> Column:
-        weights = F.struct(F.col(out).alias("out"), F.col(back).alias("back"))
-        entry = F.struct(F.col(other).alias("other"), weights.alias("weights"))
-        return F.struct(F.col(owner).alias("owner"), entry.alias("entry"))
-
-    oriented = F.when(
-        F.col("near_degree") <= F.col("far_degree"), kept_by("near", "far", "out", "back")
-    ).otherwise(kept_by("far", "near", "back", "out"))
-    kept = materialize(
-        pairs.select(oriented.alias("pair"))
-        .groupBy("pair.owner")
-        .agg(F.map_from_entries(F.collect_list("pair.entry")).alias("kept"))
-    )
-    sides = kept.where(F.size("kept") > 1).select(
-        F.col("owner").alias("x"),
-        F.col("kept").alias("kept_by_x"),
-        F.explode("kept").alias("y", "xy"),
-    )
-    shared = F.array_intersect(F.map_keys("kept_by_x"), F.map_keys("kept"))
+    oriented = links.toDF("x", "y", "xy")
+    for end in "xy":
+        degree = degrees.select("address", F.col("degree").alias(f"{end}_degree"))
+        oriented = lookup(oriented, degree, {end: "address"}, "inner")
+    by_sender = F.expr("x_degree < y_degree OR x_degree = y_degree AND x < y")
+    oriented = materialize(oriented.select("x", "y", "xy", by_sender.alias("by_sender")))
+    outgoing = oriented.where("by_sender").groupBy("x").agg(F.collect_list(F.xxhash64("y")))
+    incoming = oriented.where("NOT by_sender").groupBy("y").agg(F.collect_list(F.xxhash64("x")))
     return (
-        lookup(sides, kept, {"y": "owner"}, "inner")
-        .withColumn("z", F.explode(shared))
-        .selectExpr("x", "y", "z", "xy", "kept[z] AS yz", "kept_by_x[z] AS xz")
-    )
-
-
-def _cycle(addresses: list[str], weights: list[str]) -> Column:
-    """The cycle from its least address; its weakest link is null if a link is missing."""
-    names = ("address_a", "address_b", "address_c")
-    turns = [addresses[start:] + addresses[:start] for start in range(3)]
-    paths = [F.struct(*(F.col(at).alias(name) for at, name in zip(turn, names))) for turn in turns]
-    is_closed = all_of(F.col(weight).isNotNull() for weight in weights)
-    return F.struct(
-        F.least(*paths).alias("path"), F.when(is_closed, F.least(*weights)).alias("weakest_usd")
+        lookup(oriented, outgoing.toDF("y", "paid_by_y"), ["y"], "inner")
+        .transform(lookup, incoming.toDF("x", "payers_of_x"), ["x"], "inner")
+        .selectExpr("x", "y", "xy", "explode(array_intersect(paid_by_y, payers_of_x)) AS z_hash")
     )

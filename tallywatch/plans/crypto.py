@@ -111,6 +111,16 @@ def crypto_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.pass_through(_transfers(spark, data_dir))
 
 
+def crypto_layering_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of three or more transfers that each pass on nearly all of the one before."""
+    return flows.layering_chains(_transfers(spark, data_dir))
+
+
+def crypto_scatter_gather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds that one address splits among go-betweens and that meet again at another."""
+    return flows.scatter_gather(_transfers(spark, data_dir))
+
+
 def crypto_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of two or three addresses through which value returns."""
     return flows.round_trips(_transfers(spark, data_dir))

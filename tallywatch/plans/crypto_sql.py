@@ -219,6 +219,43 @@ ON s.from_address = r.to_address AND s.transaction_date > r.transaction_date
 WHERE gap_micros < 600000000 AND s.value_usd <= r.value_usd AND 10 * s.value_usd >= 9 * r.value_usd
 """
 
+_FORWARDS = """
+moves AS (
+    FROM crypto_transactions
+    WHERE from_address <> to_address AND transaction_date IS NOT NULL AND value_usd > 0),
+receipts AS (
+    FROM moves QUALIFY row_number() OVER (
+        PARTITION BY to_address, transaction_date ORDER BY transaction_id DESC) = 1),
+forwards AS MATERIALIZED (
+    SELECT s.*, r.transaction_id AS receipt_id, r.from_address AS source_address
+    FROM moves s ASOF JOIN receipts r
+    ON s.from_address = r.to_address AND s.transaction_date > r.transaction_date
+    WHERE s.value_usd <= r.value_usd AND 10 * s.value_usd >= 9 * r.value_usd)"""
+
+LAYERING_CHAINS = f"""
+WITH RECURSIVE {_FORWARDS},
+places(transaction_id, chain_id, hops) AS (
+    SELECT transaction_id, transaction_id, 1::BIGINT
+    FROM moves ANTI JOIN forwards USING (transaction_id)
+    UNION ALL
+    SELECT f.transaction_id, chain_id, hops + 1
+    FROM places JOIN forwards f ON f.receipt_id = places.transaction_id)
+SELECT chain_id, o.from_address AS origin_address, o.value_usd AS origin_usd,
+       o.transaction_date AS started_at, hops, count(*) OVER (PARTITION BY chain_id) AS transfers,
+       e.to_address AS end_address, e.value_usd AS end_usd, e.transaction_date AS ended_at
+FROM places JOIN moves e USING (transaction_id) JOIN moves o ON o.transaction_id = chain_id
+QUALIFY hops >= 3
+    AND row_number() OVER (PARTITION BY chain_id ORDER BY hops DESC, e.transaction_id DESC) = 1
+"""
+
+SCATTER_GATHER = f"""
+WITH {_FORWARDS}
+SELECT source_address, to_address AS target_address, count(DISTINCT from_address) AS go_betweens,
+       count(*) AS transfers, sum(value_usd) AS gathered_usd,
+       min(transaction_date) AS first_at, max(transaction_date) AS last_at
+FROM forwards WHERE source_address <> to_address GROUP BY ALL HAVING go_betweens >= 3
+"""
+
 ROUND_TRIPS = f"""
 WITH {_VALUE_LINKS}
 SELECT x.a AS address_a, x.b AS address_b, NULL::VARCHAR AS address_c,
