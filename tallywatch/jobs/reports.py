@@ -1,6 +1,6 @@
 """Producing Suspicious Activity Report documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,8 +12,8 @@ from tallywatch.operators import reports
 from tallywatch.operators.alert_log import BANK_ALERT_KEY
 from tallywatch.operators.bank_rules import rule_alerts
 from tallywatch.settings import BankRules
-from tallywatch.sources.documents import write_documents
-from tallywatch.sources.pdf import text_to_pdf
+from tallywatch.sources.documents import Connector, default_file_system, write_documents
+from tallywatch.sources.pdf import BEYOND_FONT, text_to_pdf
 from tallywatch.sources.tables import Table
 
 _RECORD = (
@@ -21,7 +21,7 @@ _RECORD = (
     "transaction_id bigint, transaction_date timestamp_ntz, account_id bigint, "
     "amount decimal(18,2), activity_description string, comments string, file_name string"
 )
-MANIFEST = f"{_RECORD}, file_bytes bigint, error string"
+MANIFEST = f"{_RECORD}, has_escapes boolean, file_bytes bigint, error string"
 STORED_REPORTS = f"{_RECORD}, document string"
 REJECTED_ALERTS = "alert_id bigint, missing_fields string"
 
@@ -30,16 +30,22 @@ _REPORTED_THROUGH = "reported_through"
 
 @dataclass(frozen=True)
 class DocumentFormat:
-    """How a record becomes a file: the template, whether markup is escaped, and the encoding."""
+    """How a record becomes a file.
+
+    Attributes:
+        escape: whether markup in the values is escaped.
+        unshowable: a pattern of the characters that ``encode`` can only write as escapes.
+    """
 
     template: str = reports.HTML_TEMPLATE
     extension: str = "html"
     escape: bool = True
     encode: Callable[[str], bytes] = str.encode
+    unshowable: str | None = None
 
 
 HTML = DocumentFormat()
-PDF = DocumentFormat(reports.TEXT_TEMPLATE, "pdf", escape=False, encode=text_to_pdf)
+PDF = DocumentFormat(reports.TEXT_TEMPLATE, "pdf", False, text_to_pdf, unshowable=BEYOND_FONT)
 
 
 @dataclass(frozen=True)
@@ -49,13 +55,17 @@ class ReportOutput:
     folder: str
     manifest: Table
     rejected: Table
+    connect: Connector = default_file_system
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "ReportOutput":
+    def open(
+        cls, spark: SparkSession, root: str, connect: Connector = default_file_system
+    ) -> "ReportOutput":
         return cls(
             f"{root}/documents",
             Table(spark, f"{root}/manifest", MANIFEST),
             Table(spark, f"{root}/rejected", REJECTED_ALERTS),
+            connect,
         )
 
 
@@ -74,22 +84,52 @@ def generate_reports(
     """
     output.rejected.replace(reports.rejected_alerts(alerts))
     records = reports.report_records(alerts, live, archive, as_of)
-    output.manifest.replace(export_records(records, output.folder, form))
+    output.manifest.replace(export_records(records, output, form))
     return output.manifest.read()
 
 
-def export_records(records: DataFrame, folder: str, form: DocumentFormat = HTML) -> DataFrame:
+def report_outside_alerts(
+    alerts: DataFrame,
+    output: ReportOutput,
+    as_of: datetime,
+    defaults: Mapping[str, str | None] | None = None,
+    form: DocumentFormat = HTML,
+) -> DataFrame:
+    """Write one document per valid alert of another system, which comes without transactions.
+
+    Args:
+        defaults: values for report columns that the alerts lack, such as ``subject_name``.
+
+    Returns:
+        One row per alert: its manifest entry, or its ``missing_fields``.
+    """
+    output.rejected.replace(reports.rejected_alerts(alerts))
+    records = reports.alert_records(alerts, as_of, defaults)
+    output.manifest.replace(export_records(records, output, form))
+    rejected = reports.rejected_alerts(alerts, keep=["transaction_id", "alert_type"])
+    renamed = {"alert_id": "report_id", "alert_type": "activity_description"}
+    return output.manifest.read().unionByName(
+        rejected.withColumnsRenamed(renamed), allowMissingColumns=True
+    )
+
+
+def export_records(
+    records: DataFrame, output: ReportOutput, form: DocumentFormat = HTML
+) -> DataFrame:
     """The manifest rows of the records, whose files are written as those rows are computed."""
     # Writing a file costs far more than its row weighs, so size-based partitioning is too coarse.
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = records.repartition(tasks, "report_id")
     documents = reports.render(spread, form.template, form.extension, form.escape)
-    return write_documents(documents, folder, form.encode)
+    has_escapes = F.col("document").rlike(form.unshowable) if form.unshowable else F.lit(False)
+    documents = documents.withColumn("has_escapes", has_escapes)
+    return write_documents(documents, output.folder, form.encode, output.connect)
 
 
 def document_status() -> Column:
-    """A manifest row's ``status``: 'written' or 'failed'."""
-    return F.when(F.col("error").isNull(), "written").otherwise("failed").alias("status")
+    """A manifest row's ``status``: 'written', 'written_with_escapes' or 'failed'."""
+    written = F.when(F.col("has_escapes"), "written_with_escapes").otherwise("written")
+    return F.when(F.col("error").isNull(), written).otherwise("failed").alias("status")
 
 
 def monitor_and_report(

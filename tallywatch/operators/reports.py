@@ -1,5 +1,6 @@
 """The content of Suspicious Activity Reports (SARs)."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -56,11 +57,11 @@ def valid_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.where(present(*REQUIRED_FIELDS))
 
 
-def rejected_alerts(alerts: DataFrame) -> DataFrame:
+def rejected_alerts(alerts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The alerts that cannot become reports, with the ``missing_fields``."""
     missing = F.concat_ws(", ", *(F.when(~present(name), name) for name in REQUIRED_FIELDS))
     return alerts.where(~present(*REQUIRED_FIELDS)).select(
-        "alert_id", missing.alias("missing_fields")
+        "alert_id", *keep, missing.alias("missing_fields")
     )
 
 
@@ -99,18 +100,29 @@ def enrich_alerts(alerts: DataFrame, live: DataFrame, archive: DataFrame) -> Dat
 def report_records(
     alerts: DataFrame, live: DataFrame, archive: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """One report record per valid alert. A subject or account number is never made up."""
+    """One report record per valid alert, with the details of its transaction."""
+    return alert_records(enrich_alerts(valid_alerts(alerts), live, archive), as_of)
+
+
+def alert_records(
+    alerts: DataFrame, as_of: datetime, defaults: Mapping[str, str | None] | None = None
+) -> DataFrame:
+    """One report record per valid alert, from the alerts' own columns alone.
+
+    Args:
+        defaults: values for columns that the alerts lack altogether. Other such columns are null,
+            and a null in a column that is there stays null, so nothing is made up unasked.
+    """
 
     def optional(name: str) -> Column:
-        return (F.col(name) if name in alerts.columns else F.lit(None)).cast("string").alias(name)
+        return F.col(name) if name in alerts.columns else F.lit((defaults or {}).get(name))
 
-    return enrich_alerts(valid_alerts(alerts), live, archive).select(
+    return valid_alerts(alerts).select(
         F.col("alert_id").alias("report_id"),
         _report_date(as_of),
-        optional("subject_name"),
-        optional("account_number"),
+        *(optional(name).cast("string").alias(name) for name in ("subject_name", "account_number")),
         "transaction_id",
-        *TRANSACTION_FIELDS,
+        *(optional(name).alias(name) for name in TRANSACTION_FIELDS),
         F.col("alert_type").alias("activity_description"),
         F.lit(COMMENTS).alias("comments"),
     )

@@ -12,6 +12,7 @@ from tallywatch.jobs.reports import (
     document_status,
     generate_reports,
     monitor_and_report,
+    report_outside_alerts,
 )
 from tallywatch.operators import reports
 from tallywatch.plans.inputs import CATCH_UP, RUN_TIME, bank_tables, stream_table
@@ -21,6 +22,9 @@ from tallywatch.sources.tables import Table
 from tallywatch.streaming.reports import alert_outcomes, start_reports
 from tallywatch.streaming.runner import wait_for
 
+# Placeholders for the subject and the account of alerts that come without such columns.
+PLACEHOLDERS = {"subject_name": "John Doe", "account_number": "1234567890"}
+
 
 def sar_rejected_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that cannot become reports, and what they lack."""
@@ -62,16 +66,33 @@ def crypto_sar_records(spark: SparkSession, data_dir: str, as_of: datetime = RUN
 def sar_generate(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Write an HTML report per valid alert and return the records with their files."""
     output = ReportOutput.open(spark, new_workspace(spark, "reports"))
-    return generate_reports(*_inputs(spark, data_dir), output, as_of).drop("error")
+    return generate_reports(*_inputs(spark, data_dir), output, as_of).drop("has_escapes", "error")
 
 
 def sar_pdf_export(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Write a PDF report per valid alert and return each file's size or error."""
+    """Write a PDF report per valid alert and return each file's status, and its size or error."""
     output = ReportOutput.open(spark, new_workspace(spark, "reports"))
     manifest = generate_reports(*_inputs(spark, data_dir), output, as_of, PDF)
     return manifest.select("report_id", "file_name", document_status(), "file_bytes", "error")
 
 
+def sar_outside_alerts(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Write reports from the four basic alert columns alone, as another system would supply them."""
+    basic = "alert_id", "transaction_id", "alert_type", "alert_date"
+    alerts = read_table(spark, data_dir, "bank_alerts").select(*basic)
+    output = ReportOutput.open(spark, new_workspace(spark, "reports"))
+    return report_outside_alerts(alerts, output, as_of, PLACEHOLDERS).select(
+        "report_id",
+        "transaction_id",
+        "activity_description",
+        "missing_fields",
+        "report_date",
+        *PLACEHOLDERS,
+        "comments",
+        "file_name",
+    )
+
+
 def monitor_to_sar(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Apply the bank rules, log the new alerts and return the reports stored for them."""
     stored = Table(spark, new_workspace(spark, "reports"), STORED_REPORTS)

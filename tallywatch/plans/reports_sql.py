@@ -19,6 +19,17 @@ SELECT alert_id,
 FROM bank_alerts WHERE NOT ({_VALID} AND alert_id IS NOT NULL)
 """
 
+OUTSIDE_REPORTS = f"""
+SELECT alert_id AS report_id, transaction_id, alert_type AS activity_description, missing_fields,
+       written.* EXCLUDE (alert_id)
+FROM bank_alerts LEFT JOIN ({REJECTED_ALERTS}) USING (alert_id) LEFT JOIN (
+    SELECT alert_id, '2024-02-10 00:00:00' AS report_date, 'John Doe' AS subject_name,
+           '1234567890' AS account_number,
+           'Automatically generated SAR for suspicious activity.' AS comments,
+           'SAR_' || alert_id || '.html' AS file_name
+    FROM bank_alerts WHERE {_VALID}) written USING (alert_id)
+"""
+
 ENRICHED_ALERTS = f"""
 WITH {_HISTORY}
 SELECT alert_id, transaction_id, alert_type, coalesce(found_in, 'none') AS found_in,

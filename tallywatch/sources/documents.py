@@ -1,6 +1,8 @@
 """Writing one file per row, from the executors, to shared storage."""
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -9,14 +11,26 @@ from pyspark.sql.types import StructType
 
 from tallywatch.sources.locations import Location
 
+# Gives a task the file system of a URI, with its credentials, and the path within it.
+Connector = Callable[[str], tuple[FileSystem, str]]
+
+
+def default_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system that the URI names, with the credentials of the executor's environment."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
 
 def write_documents(
-    documents: DataFrame, folder: str, encode: Callable[[str], bytes] = str.encode
+    documents: DataFrame,
+    folder: str,
+    encode: Callable[[str], bytes] = str.encode,
+    connect: Connector = default_file_system,
 ) -> DataFrame:
     """Write each row's ``document`` to its ``file_name`` in the folder, created if absent.
 
-    The files are written when the result is computed, so store it rather than read it twice.
-    Names are fixed, so a retried task or a second run writes the same files again and adds none.
+    The files are written when the result is computed, so store it rather than read it twice. Each
+    is written under a hidden name and then moved, so it is whole or absent. Names are fixed, so a
+    retried task or a second run writes the same files again and adds none.
 
     Returns:
         The other columns with ``file_bytes``, or with the ``error`` that kept a file from being
@@ -24,21 +38,16 @@ def write_documents(
     """
     location = Location(documents.sparkSession, folder)
     location.make_folder()
-    uri = location.uri().replace("s3a://", "s3://", 1)
+    uri = location.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = connect(uri)
 
         def outcome(name: str, text: str) -> tuple[int | None, str | None]:
             try:
-                if "/" in name:
-                    raise ValueError("the file name leads out of the folder")
-                content = encode(text)
-                with file_system.open_output_stream(f"{root}/{name}", compression=None) as file:
-                    file.write(content)
+                return _write_whole(file_system, root, name, encode(text)), None
             except Exception as error:
                 return None, f"{type(error).__name__}: {error}"
-            return len(content), None
 
         for batch in batches:
             names, texts = batch["file_name"].to_pylist(), batch["document"].to_pylist()
@@ -51,3 +60,18 @@ def write_documents(
 
     schema = StructType([field for field in documents.schema if field.name != "document"])
     return documents.mapInArrow(write, schema.add("file_bytes", "long").add("error", "string"))
+
+
+def _write_whole(file_system: FileSystem, root: str, name: str, content: bytes) -> int:
+    if "/" in name:
+        raise ValueError("the file name leads out of the folder")
+    draft = f"{root}/.{uuid4().hex}.draft"
+    try:
+        with file_system.open_output_stream(draft, compression=None) as file:
+            file.write(content)
+        file_system.move(draft, f"{root}/{name}")
+    except OSError:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
+    return len(content)

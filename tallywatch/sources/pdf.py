@@ -9,6 +9,10 @@ _FONT = b"<< /Type /Font /Subtype /Type1 /BaseFont /Courier /Encoding /WinAnsiEn
 _LINE_LENGTH = 80
 _PAGE_LINES = 52
 
+_FONT_CHARACTERS = bytes(range(256)).decode("cp1252", "ignore")
+# Matches any character that the font lacks.
+BEYOND_FONT = "[^" + "".join(rf"\u{ord(character):04x}" for character in _FONT_CHARACTERS) + "]"
+
 
 def text_to_pdf(text: str) -> bytes:
     """Lay the text out on as many pages as it needs.

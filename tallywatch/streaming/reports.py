@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywatch.functions.conditions import present
 from tallywatch.jobs.monitoring import BankTables
 from tallywatch.jobs.reports import (
     HTML,
@@ -15,8 +16,15 @@ from tallywatch.jobs.reports import (
     document_status,
     export_records,
 )
-from tallywatch.operators.reports import TRANSACTION_FIELDS, rejected_alerts, report_records
+from tallywatch.operators.joins import lookup
+from tallywatch.operators.reports import (
+    TRANSACTION_FIELDS,
+    rejected_alerts,
+    report_records,
+    valid_alerts,
+)
 from tallywatch.settings import Schedule
+from tallywatch.sources.scratch import materialize
 from tallywatch.streaming.runner import Batch, start_batches
 
 
@@ -29,21 +37,32 @@ def start_reports(
     schedule: Schedule = Schedule(),
     clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
-    """Write one document per valid alert, from the transaction tables as they are at that time."""
+    """Write one document per valid alert, from the transaction tables as they are at that time.
+
+    A batch with a document that could not be written fails before it is recorded, so a restart
+    writes that batch again and no report is lost.
+    """
 
     def handle(batch: Batch) -> None:
         output.rejected.append(rejected_alerts(batch.rows), batch.marks)
+        if output.manifest.has(batch.marks):
+            return
         # Rows reach the archive before they leave the live table, so this order misses none.
-        sources = tables.live.reopened(), tables.archive.reopened()
-        live, archive = (table.read(batch.rows.select("transaction_id")) for table in sources)
-        records = report_records(batch.rows, live, archive, clock())
-        output.manifest.append(export_records(records, output.folder, form), batch.marks)
+        ids = valid_alerts(batch.rows).select("transaction_id")
+        live = materialize(tables.live.reopened().read(matching=ids))
+        others = lookup(ids, live.select("transaction_id"), ["transaction_id"], "left_anti")
+        archived = tables.archive.reopened().read(matching=others)
+        records = report_records(batch.rows, live, archived, clock())
+        written = materialize(export_records(records, output, form))
+        if failure := written.where(present("error")).first():
+            raise OSError(f"cannot write {failure.file_name}: {failure.error}")
+        output.manifest.append(written, batch.marks)
 
     return start_batches(alerts, handle, checkpoint, schedule, [output.manifest, output.rejected])
 
 
 def alert_outcomes(output: ReportOutput) -> DataFrame:
-    """What became of each alert: 'written' or 'failed' with its file, or 'rejected'."""
+    """What became of each alert: 'written' with its file, or 'rejected'."""
     documents = output.manifest.read().select(
         F.col("report_id").alias("alert_id"),
         document_status(),

@@ -11,6 +11,7 @@ from tallywatch.jobs.reports import (
     STORED_REPORTS,
     DocumentFormat,
     ReportOutput,
+    document_status,
     generate_reports,
     monitor_and_report,
 )
@@ -80,6 +81,12 @@ def test_pdf_reports_show_plain_text(generate):
     assert b"(Alert Type: <b>Odd</b>) Tj" in files["SAR_1.pdf"]
 
 
+def test_a_pdf_that_cannot_show_its_text_says_so(generate):
+    output = generate(PDF, alerts=[(1, 10, "Prüfung – 5 €"), (2, 10, "Prüfung 要確認")])
+    outcomes = output.manifest.read().select("report_id", document_status())
+    assert values(outcomes) == [(1, "written"), (2, "written_with_escapes")]
+
+
 def test_a_long_pdf_is_well_formed_and_complete():
     document = text_to_pdf("(é) \\ 七\n" + "word " * 2000 + "end")
     assert document.startswith(b"%PDF-") and document.endswith(b"%%EOF\n")
