@@ -4,16 +4,20 @@ A row's ``origin`` is 'feed' or 'table', and its ``origin_id`` is its key there.
 is resent, or is in both sources, counts each time; ``double_counting`` measures the effect.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.conditions import is_pending, present
-from tallywatch.functions.numbers import AMOUNT_SUM
-from tallywatch.functions.times import format_micros
-from tallywatch.operators.feeds import readable_feed
+from tallywatch.functions.conditions import holds, is_pending, present
+from tallywatch.functions.numbers import AMOUNT, AMOUNT_SUM, round_to_cents, total
+from tallywatch.functions.times import format_micros, parse_timestamp
+from tallywatch.operators.feeds import has_unreadable_date
 from tallywatch.settings import REPORTING_FLOOR
 from tallywatch.sources.csv_files import blanks_to_null
 
+_NEEDED_COLUMNS = ("transaction_date", "amount", "transaction_type")
+
 
 def extract(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     """Both sources as one uncleaned data set in the feed's types: double amounts, dates as text."""
@@ -23,14 +27,70 @@ def extract(feed: DataFrame, transactions: DataFrame) -> DataFrame:
             "transaction_date": format_micros(F.col("transaction_date")),
         }
     )
-    return _merge_sources(feed, as_fed)
+    return _merge_sources(feed, as_fed.where(is_pending())).drop("line_id")
 
 
 def reportable_transactions(
     feed: DataFrame, transactions: DataFrame, floor: int = REPORTING_FLOOR
 ) -> DataFrame:
-    """The rows of both sources whose amount, rounded to cents, is above the reporting floor."""
-    return _merge_sources(readable_feed(feed), transactions).where(is_reportable(floor))
+    """The rows of both sources whose amount, rounded to cents, is above the reporting floor.
+
+    All columns of either source pass through, aligned by name and null where a source lacks them.
+
+    Raises:
+        ValueError: if neither source has a date, an amount or a type.
+    """
+    feed, transactions = _with_needed_columns(feed, transactions)
+    typed = feed.where(~has_unreadable_date()).withColumns(
+        {
+            "amount": round_to_cents(F.col("amount")),
+            "transaction_date": parse_timestamp(F.col("transaction_date")),
+        }
+    )
+    return _merge_sources(typed, transactions.where(is_pending())).where(is_reportable(floor))
+
+
+def source_fates(
+    feed: DataFrame, transactions: DataFrame, floor: int = REPORTING_FLOOR
+) -> DataFrame:
+    """Count and sum all source rows per ``origin`` and ``fate``: 'reported', or why not."""
+    feed, transactions = _with_needed_columns(feed, transactions)
+
+    def fates(rows: DataFrame, origin: str, set_aside: Column, amount: Column) -> DataFrame:
+        fate = (
+            set_aside.when(amount.isNull(), "no_amount")
+            .when(F.col("amount") <= 0, "not_positive")
+            .when(amount <= max(floor, 0), "under_floor")
+            .when(_has_type(), "reported")
+            .otherwise("untyped")
+        )
+        return rows.select(F.lit(origin).alias("origin"), fate.alias("fate"), amount.alias("cents"))
+
+    bad_date = F.when(has_unreadable_date(), "bad_date")
+    not_pending = F.when(~holds(is_pending()), "not_pending")
+    return (
+        fates(feed, "feed", bad_date, round_to_cents(F.col("amount")))
+        .unionByName(fates(transactions, "table", not_pending, F.col("amount")))
+        .groupBy("origin", "fate")
+        .agg(F.count("*").alias("source_rows"), total("cents").cast(AMOUNT_SUM).alias("amount_sum"))
+    )
+
+
+def column_profile(stored: DataFrame, feed: Sequence[str], table: Sequence[str]) -> DataFrame:
+    """For each column of either source: where it was ``found_in``, and what was stored of it."""
+
+    def profile(name: str) -> Column:
+        found_in = "feed" if name not in table else "both" if name in feed else "table"
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(found_in).alias("found_in"),
+            F.count(name).alias("filled"),
+            (F.count("*") - F.count(name)).alias("missing"),
+            F.count_distinct(name).alias("distinct_values"),
+        )
+
+    profiles = F.array(*map(profile, dict.fromkeys([*feed, *table])))
+    return stored.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def is_reportable(floor: int = REPORTING_FLOOR) -> Column:
@@ -79,10 +139,22 @@ def _has_type() -> Column:
     return F.length("transaction_type") > 0
 
 
+def _with_needed_columns(feed: DataFrame, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def filled(rows: DataFrame, date_type: str, amount_type: str) -> DataFrame:
+        types = zip(_NEEDED_COLUMNS, (date_type, amount_type, "string"))
+        absent = {name: F.lit(None).cast(kind) for name, kind in types if name not in rows.columns}
+        return rows.withColumns(absent)
+
+    if missing := [name for name in _NEEDED_COLUMNS if name not in feed.columns + transactions.columns]:
+        raise ValueError(f"neither source has the columns {missing}")
+    return filled(feed, "string", "double"), filled(transactions, "timestamp_ntz", AMOUNT)
+
+
 def _merge_sources(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     def tagged(rows: DataFrame, origin: str, key: str) -> DataFrame:
-        return rows.select(F.lit(origin).alias("origin"), F.col(key).alias("origin_id"), "*")
+        origin_id = F.col(key) if key in rows.columns else F.lit(None).cast("bigint")
+        return rows.select(F.lit(origin).alias("origin"), origin_id.alias("origin_id"), "*")
 
-    from_table = tagged(transactions.where(is_pending()), "table", "transaction_id")
-    from_feed = tagged(feed, "feed", "line_id").drop("line_id")
+    from_table = tagged(transactions, "table", "transaction_id")
+    from_feed = tagged(feed, "feed", "line_id")
     return blanks_to_null(from_table.unionByName(from_feed, allowMissingColumns=True))

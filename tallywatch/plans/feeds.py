@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch import schemas
-from tallywatch.jobs.compliance import REPORTING_TABLE, load_reportable
+from tallywatch.jobs.compliance import REPORTING_TABLE, load_reportable, reconcile
 from tallywatch.jobs.maintenance import merge_feed, sort_crypto_lines
 from tallywatch.operators import compliance, feeds
 from tallywatch.plans.inputs import CATCH_UP, bank_tables, crypto_tables, stream_table
@@ -66,11 +66,14 @@ def compliance_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compliance_reportable_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transactions above the reporting floor and return the reporting table."""
-    root = new_workspace(spark, "compliance")
-    reporting = Table(spark, f"{root}/{REPORTING_TABLE}", schemas.COMPLIANCE_TRANSACTIONS)
-    quarantine = Table(spark, f"{root}/quarantine", schemas.FEED_QUARANTINE)
-    load_reportable(*_sources(spark, data_dir), reporting, quarantine)
-    return reporting.read().drop("processed")
+    return _loaded_report(spark, data_dir).read().drop("processed", "line_id")
+
+
+def compliance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source row and amount by its fate, checked against the stored report and summary."""
+    reporting = _loaded_report(spark, data_dir)
+    summary = write_csv(compliance.summarise(reporting.read()), new_workspace(spark, "summary"))
+    return reconcile(*_sources(spark, data_dir), reporting, summary)
 
 
 def compliance_double_counting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,11 @@ def compliance_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feed = read_table(spark, data_dir, "branch_feed")
     return feed, read_table(spark, data_dir, "bank_transactions")
+
+
+def _loaded_report(spark: SparkSession, data_dir: str) -> Table:
+    root = new_workspace(spark, "compliance")
+    reporting = Table(spark, f"{root}/{REPORTING_TABLE}", schemas.COMPLIANCE_TRANSACTIONS)
+    quarantine = Table(spark, f"{root}/quarantine", schemas.FEED_QUARANTINE)
+    load_reportable(*_sources(spark, data_dir), reporting, quarantine)
+    return reporting

@@ -77,6 +77,21 @@ FROM (SELECT 'feed' AS origin, line_id AS origin_id, * FROM readable
 WHERE amount > 1000
 """
 
+SOURCE_FATES = f"""
+SELECT origin,
+       CASE WHEN processed IS NOT false THEN 'not_pending'
+            WHEN date_status = 'unreadable' THEN 'bad_date'
+            WHEN amount IS NULL THEN 'no_amount' WHEN NOT is_positive THEN 'not_positive'
+            WHEN amount <= 1000 THEN 'under_floor'
+            WHEN transaction_type <> '' THEN 'reported' ELSE 'untyped' END AS fate,
+       count(*) AS source_rows, coalesce(sum(amount), 0)::DECIMAL(28,2) AS amount_sum
+FROM (SELECT 'feed' AS origin, c.*, f.amount > 0 AS is_positive
+      FROM ({CONFORMED_FEED}) c JOIN branch_feed f USING (line_id)
+      UNION ALL BY NAME
+      SELECT 'table' AS origin, *, amount > 0 AS is_positive FROM bank_transactions)
+GROUP BY ALL
+"""
+
 DAILY_SUMMARY = f"""
 SELECT transaction_date::DATE AS activity_day, transaction_type,
        sum(amount)::DECIMAL(28,2) AS amount_sum, count(*) AS amount_count
