@@ -8,9 +8,13 @@ from tallywatch.jobs.monitoring import LAST_ALERT_ID, last_issued_id
 from tallywatch.operators.alert_log import BANK_ALERT_KEY, first_entries, mark_processed
 from tallywatch.operators.clusters import group_sizes, members_of, merge_groups, relabelled
 from tallywatch.operators.feeds import feed_changes, parse_crypto_lines, rejected_feed
+from tallywatch.operators.joins import lookup
+from tallywatch.operators.loads import key_offences, with_generated_ids
 from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
-from tallywatch.sources.tables import Marks, Table, conform
+from tallywatch.sources.tables import Marks, Table, conform, gather_days
+
+_LAST_LOAD = "last_load_id"
 
 
 def insert_transactions(live: Table, transactions: DataFrame) -> None:
@@ -34,6 +38,27 @@ def insert_transactions(live: Table, transactions: DataFrame) -> None:
     live.append(transactions)
 
 
+def insert_loads(loads: DataFrame, live: Table, rejections: Table) -> None:
+    """Insert loads in the order of ``load_id``, each whole or not at all, as pending rows.
+
+    A load that would break the primary key goes to ``rejections`` with its offending ids, and the
+    others go on. All accepted loads are stored in one change, with the last ``load_id`` dealt with,
+    so a repeated run skips them.
+    """
+    if _LAST_LOAD in live.marks:
+        loads = loads.where(F.col("load_id") > live.marks[_LAST_LOAD])
+    last_load, largest_given = loads.agg(F.max("load_id"), F.max("transaction_id")).first()
+    if last_load is None:
+        return
+    largest_live = live.read().agg(F.max("transaction_id")).first()[0]
+    first_id = max({largest_given, largest_live} - {None}, default=0) + 1
+    offences, marks = materialize(key_offences(loads, live.read())), {_LAST_LOAD: last_load}
+    reported = rejections.marks.get(_LAST_LOAD)
+    rejections.append(offences.where(~holds(F.col("load_id") <= F.lit(reported))), marks)
+    accepted = lookup(loads, offences.select("load_id").distinct(), ["load_id"], "left_anti")
+    live.append(with_generated_ids(accepted, first_id).withColumn("processed", F.lit(False)), marks)
+
+
 def set_processed(live: Table, ids: DataFrame) -> DataFrame:
     """Store ``processed`` as true for the transactions that ``ids`` names.
 
@@ -79,7 +104,8 @@ def sort_crypto_lines(lines: DataFrame, transfers: Table, quarantine: Table) ->
 
 def put_transactions(live: Table, transactions: DataFrame, marks: Marks | None = None) -> None:
     """Store transactions with distinct ids, in place of any live rows that have those ids."""
-    ids, new = transactions.select("transaction_id"), transactions.select(*live.schema.names)
+    ids = transactions.select("transaction_id")
+    new = gather_days(transactions.select(*live.schema.names), "transaction_date")
     live.rewrite(
         affected=lambda rows: rows.join(ids, "transaction_id", "left_semi"),
         change=lambda rows: rows.join(ids, "transaction_id", "left_anti").unionByName(new),

@@ -1,11 +1,12 @@
 """One cycle of the bank monitor or the crypto monitor.
 
 A cycle logs its alerts before it marks anything processed, and logs only what the log lacks. So a
-run that stops at any point can be repeated without losing or doubling an alert.
+run that stops at any point can be repeated without losing or doubling an alert. A loader may add
+rows to the live table meanwhile; they stay pending for the next cycle.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,18 +15,21 @@ from pyspark.sql import functions as F
 
 from tallywatch import schemas
 from tallywatch.functions.conditions import is_pending, present
-from tallywatch.operators.alert_log import BANK_ALERT_KEY, CRYPTO_ALERT_KEY, new_entries
+from tallywatch.operators.alert_log import BANK_ALERT_KEY, CRYPTO_ALERT_KEY, as_entries, unlogged
 from tallywatch.operators.bank_rules import rule_alerts
 from tallywatch.operators.crypto_rules import FLAGS, screen_transfers
+from tallywatch.operators.joins import lookup
 from tallywatch.operators.validation import bank_issues, crypto_issues
 from tallywatch.settings import BankRules, CryptoRules
 from tallywatch.sources.scratch import materialize
-from tallywatch.sources.tables import Marks, Table
+from tallywatch.sources.tables import Marks, Table, retry_conflicts
 
 logger = logging.getLogger(__name__)
 
-# A log records its largest id under this name before entries are removed from it.
+# With every change, a log records under this name the largest id that it had issued before.
 LAST_ALERT_ID = "last_alert_id"
+# A cycle marks its writes under this name with the version of the live table that it screens.
+_CYCLE = "cycle"
 
 
 @dataclass(frozen=True)
@@ -95,15 +99,12 @@ def run_bank_cycle(
     Returns:
         The entries that were added to the log.
     """
-    transactions = tables.live.read()
-    pending = transactions.where(is_pending())
-    if pending.isEmpty():
-        logger.info("No bank transactions are pending")
-        return tables.alerts.read().limit(0)
-    tables.issues.append(bank_issues(pending), {"cycle": tables.live.version})
-    logged = log_alerts(tables.alerts, rule_alerts(transactions, rules), BANK_ALERT_KEY, as_of)
-    _finish_pending(tables.live)
-    return logged
+
+    def screen(transactions: DataFrame, cycle: int) -> None:
+        tables.issues.append(bank_issues(transactions.where(is_pending())), {_CYCLE: cycle})
+        log_alerts(tables.alerts, rule_alerts(transactions, rules), BANK_ALERT_KEY, as_of)
+
+    return _run_cycle(tables, screen)
 
 
 def run_crypto_cycle(
@@ -116,15 +117,13 @@ def run_crypto_cycle(
     Returns:
         The entries that were added to the log.
     """
-    pending = tables.live.read().where(is_pending())
-    if pending.isEmpty():
-        logger.info("No crypto transfers are pending")
-        return tables.alerts.read().limit(0)
-    cycle = tables.live.version
-    alerts = screen_batch(tables, pending, watchlist, rules, cycle, {"cycle": cycle})
-    logged = log_alerts(tables.alerts, alerts, CRYPTO_ALERT_KEY, as_of)
-    _finish_pending(tables.live)
-    return logged
+
+    def screen(transfers: DataFrame, cycle: int) -> None:
+        pending = transfers.where(is_pending())
+        alerts = screen_batch(tables, pending, watchlist, rules, cycle, {_CYCLE: cycle})
+        log_alerts(tables.alerts, alerts, CRYPTO_ALERT_KEY, as_of)
+
+    return _run_cycle(tables, screen)
 
 
 def screen_batch(
@@ -149,24 +148,36 @@ def screen_batch(
 
 def log_alerts(
     log: Table, alerts: DataFrame, key: Sequence[str], as_of: datetime, few: bool = False
-) -> DataFrame:
-    """Append the alerts that the log lacks, with ids and a time, and return those entries.
+) -> None:
+    """Append the alerts that the log lacks, with ids and a time.
 
     Args:
         few: whether the alerts are few beside the log. They are then stored first, and the log is
-            searched for them instead of being shuffled.
+            searched for them, within the range of their ids, instead of being shuffled.
     """
-    known, version = log.read(), log.version
+    known = log.read()
     if few and log.parts:
         alerts = materialize(alerts)
         known = log.read(matching=alerts.select(*key))
-    log.append(new_entries(alerts, known, key, as_of, first_id=last_issued_id(log) + 1))
-    return log.added_since(version)
+    append_alerts(log, unlogged(alerts, known, key), as_of)
+
+
+def append_alerts(log: Table, alerts: DataFrame, as_of: datetime, marks: Marks | None = None) -> None:
+    """Append alerts that are known to be new, once for the given marks, with ids and a time."""
+    if not log.has(marks):
+        last_id = last_issued_id(log)
+        # The version keeps an append from passing for a repeat of an earlier, empty one.
+        progress = {**(marks or {}), LAST_ALERT_ID: last_id, "appended_to": log.version}
+        log.append(as_entries(alerts, as_of, first_id=last_id + 1), progress)
 
 
 def last_issued_id(log: Table) -> int:
-    """The largest alert id that the log has ever held, 0 if it has held none."""
-    candidates = [log.read().agg(F.max("alert_id")).first()[0], log.marks.get(LAST_ALERT_ID)]
+    """The largest alert id that the log has ever held, 0 if it has held none.
+
+    Only the entries that were written since the log last recorded that id are read.
+    """
+    recent = log.added_since(max(log.marked_in(LAST_ALERT_ID) - 1, 0))
+    candidates = [recent.agg(F.max("alert_id")).first()[0], log.marks.get(LAST_ALERT_ID)]
     return max((number for number in candidates if number is not None), default=0)
 
 
@@ -174,8 +185,40 @@ def _transactions(spark: SparkSession, path: str, schema: str, initial: str | No
     return Table(spark, path, schema, initial=initial, day_column="transaction_date")
 
 
-def _finish_pending(live: Table) -> None:
-    live.rewrite(
-        affected=lambda rows: rows.where(is_pending()),
-        change=lambda rows: rows.withColumn("processed", F.when(present("processed"), True)),
-    )
+def _run_cycle(
+    tables: BankTables | CryptoTables, screen: Callable[[DataFrame, int], None]
+) -> DataFrame:
+    """Finish a cycle that was stopped, on the rows that it saw; then screen what is pending now."""
+
+    def run(live: Table) -> None:
+        if live.read().where(is_pending()).isEmpty():
+            logger.info("Nothing is pending in %s", live.location.path)
+        else:
+            screen(live.read(), live.version)
+            _mark_screened(live)
+
+    logged_before, begun = tables.alerts.version, tables.issues.marks.get(_CYCLE)
+    if begun and not tables.live.reopened().has({_CYCLE: begun}):
+        run(tables.live.shared(begun))
+    run(tables.live.shared())
+    tables.live.refresh()
+    return tables.alerts.added_since(logged_before)
+
+
+def _mark_screened(live: Table) -> None:
+    """Set the flag of exactly the rows that are pending in this handle's version."""
+    screened, marks = live.read().where(is_pending()), {_CYCLE: live.version}
+
+    def set_flag(rows: DataFrame) -> DataFrame:
+        found = lookup(rows, screened.withColumn("_seen", F.lit(True)), screened.columns)
+        return found.withColumn("processed", F.coalesce("_seen", "processed"))
+
+    def pending(rows: DataFrame) -> DataFrame:
+        return rows.where(is_pending())
+
+    try:
+        flag = F.when(present("processed"), True)
+        live.rewrite(pending, lambda rows: rows.withColumn("processed", flag), marks)
+    except FileExistsError:
+        # Another job has rewritten some of these files, so the rows are found by their values.
+        retry_conflicts(live, lambda latest: latest.rewrite(pending, set_flag, marks))

@@ -15,12 +15,14 @@ BANK_ALERT_KEY = ("transaction_id", "alert_type")
 CRYPTO_ALERT_KEY = ("transaction_id",)
 
 
-def new_entries(
-    alerts: DataFrame, log: DataFrame, key: Sequence[str], as_of: datetime, first_id: int
-) -> DataFrame:
-    """The alerts that the log lacks, dated ``as_of`` and numbered without gaps."""
-    unseen = alerts.join(log.select(*key).distinct(), list(key), "left_anti")
-    numbered = with_serial_numbers(unseen, "alert_id", first_id)
+def unlogged(alerts: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The alerts that the log lacks."""
+    return alerts.join(log.select(*key).distinct(), list(key), "left_anti")
+
+
+def as_entries(alerts: DataFrame, as_of: datetime, first_id: int) -> DataFrame:
+    """The alerts dated ``as_of`` and numbered without gaps."""
+    numbered = with_serial_numbers(alerts, "alert_id", first_id)
     return numbered.withColumn("alert_date", timestamp_literal(as_of))
 
 

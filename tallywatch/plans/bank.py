@@ -1,23 +1,23 @@
 """Queries on bank transactions and their alert log."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import schemas
 from tallywatch.functions.conditions import is_pending
-from tallywatch.jobs.maintenance import compact_alert_log, set_processed
+from tallywatch.jobs.maintenance import compact_alert_log, insert_loads, set_processed
 from tallywatch.jobs.monitoring import BankTables, run_bank_cycle
 from tallywatch.jobs.retention import apply_retention, stored_rows
 from tallywatch.operators import bank_activity, bank_estimates, bank_rules, sweeps
 from tallywatch.operators.validation import bank_issues
 from tallywatch.plans.inputs import CATCH_UP, RUN_TIME, bank_tables, stream_table
-from tallywatch.sources.datasets import read_table
+from tallywatch.sources.datasets import read_table, table_path
 from tallywatch.sources.scratch import new_workspace
 from tallywatch.sources.tables import Table
 from tallywatch.streaming.bursts import read_bursts, start_bursts
-from tallywatch.streaming.monitors import run_bank_monitor, standing_alerts
+from tallywatch.streaming.monitors import replay_bank_monitor, run_bank_monitor, standing_alerts
 from tallywatch.streaming.runner import wait_for
 from tallywatch.streaming.totals import read_totals, start_account_days
 
@@ -135,6 +135,16 @@ def bank_mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.live.read().join(changed, "transaction_id", "left").fillna({"changed": False})
 
 
+def bank_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert every load that the primary key admits, and return the live table."""
+    root, start = new_workspace(spark, "bank-loads"), table_path(data_dir, "bank_transactions")
+    columns = schemas.LOADED_TRANSACTIONS
+    live = Table(spark, f"{root}/live", columns, initial=start, day_column="transaction_date")
+    rejections = Table(spark, f"{root}/rejected_loads", schemas.LOAD_REJECTIONS)
+    insert_loads(read_table(spark, data_dir, "bank_loads"), live, rejections)
+    return live.read()
+
+
 def alert_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeats in the alert log and return the entries that remain."""
     incomplete = Table(spark, new_workspace(spark, "incomplete-alerts"), schemas.BANK_ALERTS)
@@ -153,6 +163,18 @@ def bank_monitor_stream(
     return standing_alerts(tables).select("transaction_id", "alert_type")
 
 
+def bank_monitor_expiry_stream(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """Replay the arrivals through ten cycles, four days apart and with retention; return the log."""
+    root = new_workspace(spark, "bank-monitor")
+    tables, arrivals = BankTables.open(spark, root), read_table(spark, data_dir, "bank_arrivals")
+    times = [as_of - timedelta(days=4 * back) for back in range(10)]
+    transactions = _transactions(spark, data_dir)
+    replay_bank_monitor(transactions, arrivals, times, tables, f"{root}/checkpoint")
+    return tables.alerts.read().select("transaction_id", "alert_type", "alert_date")
+
+
 def bank_high_frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all transactions and return the account-days that went over the limit."""
     root = new_workspace(spark, "account-days")

@@ -57,6 +57,43 @@ SELECT transaction_id, alert_type, min(cycle_day) AS logged_on
 FROM ({_rule_alerts("seen", "cycle_day,")}) GROUP BY ALL
 """
 
+ALERTS_WITH_EXPIRY = f"""
+WITH cycles AS (SELECT TIMESTAMP '2024-01-05' + to_days(4 * range::INT) AS run_at FROM range(10)),
+entered AS (
+    SELECT *, coalesce((SELECT min(run_at) FROM cycles WHERE run_at > arrived_at),
+                       TIMESTAMP '2024-02-10') AS entered_at
+    FROM bank_transactions LEFT JOIN bank_arrivals USING (transaction_id)),
+seen AS (
+    FROM (SELECT DISTINCT entered_at AS run_at FROM entered) JOIN entered
+    ON entered_at = run_at
+       OR entered_at < run_at AND coalesce(transaction_date >= run_at - INTERVAL 34 DAY, true))
+SELECT transaction_id, alert_type, min(run_at) AS alert_date
+FROM ({_rule_alerts("seen", "run_at,")}) GROUP BY ALL
+"""
+
+TABLE_AFTER_LOADS = """
+WITH RECURSIVE sound AS (
+    SELECT row_number() OVER (ORDER BY load_id) AS turn, load_id,
+           coalesce(list(transaction_id) FILTER (transaction_id IS NOT NULL), []) AS ids
+    FROM bank_loads LEFT JOIN bank_transactions t USING (transaction_id) GROUP BY load_id
+    HAVING count(transaction_id) = count(DISTINCT transaction_id) AND count(t.transaction_id) = 0),
+turns(turn, accepted, taken) AS (
+    SELECT 0::BIGINT, NULL::BIGINT, []::BIGINT[]
+    UNION ALL
+    SELECT sound.turn, IF(list_has_any(taken, ids), NULL, load_id),
+           IF(list_has_any(taken, ids), taken, taken || ids)
+    FROM turns JOIN sound ON sound.turn = turns.turn + 1),
+largest AS (
+    SELECT coalesce(max(transaction_id), 0)
+    FROM (SELECT transaction_id FROM bank_loads UNION SELECT transaction_id FROM bank_transactions))
+SELECT *, NULL::BIGINT AS load_id FROM bank_transactions
+UNION ALL
+SELECT coalesce(transaction_id, (FROM largest) + row_number() OVER (
+           PARTITION BY transaction_id ORDER BY load_id, line_id)),
+       * EXCLUDE (line_id, load_id, transaction_id), false, load_id
+FROM bank_loads WHERE load_id IN (SELECT accepted FROM turns)
+"""
+
 RULE_OVERLAP = f"""
 SELECT coalesce(names, 'none') AS alert_types, count(*) AS transaction_count,
        coalesce(sum(amount), 0)::DECIMAL(28,2) AS amount_sum

@@ -14,15 +14,10 @@ from tallywatch.streaming.runner import arriving
 RUN_TIME = datetime(2024, 2, 10)
 CATCH_UP = Schedule(until_caught_up=True)
 
-_BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
-
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its own files, in batches that suit the cluster's size."""
-    batch_bytes = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH
-    return arriving(
-        spark, table_path(data_dir, name), TABLE_SCHEMAS[name], maxBytesPerTrigger=str(batch_bytes)
-    )
+    """An input table as a stream of its own files, in batches of the default size."""
+    return arriving(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def bank_tables(spark: SparkSession, data_dir: str) -> BankTables:

@@ -16,6 +16,10 @@ BANK_ALERTS = (
     "subject_name string, account_number string"
 )
 BANK_ISSUES = "transaction_id bigint, issue string, amount decimal(18,2)"
+BANK_ARRIVALS = "transaction_id bigint, arrived_at timestamp_ntz"
+BANK_LOADS = "line_id bigint, load_id bigint, " + BANK_TRANSACTIONS.rpartition(",")[0]
+LOADED_TRANSACTIONS = f"{BANK_TRANSACTIONS}, load_id bigint"
+LOAD_REJECTIONS = "load_id bigint, transaction_id bigint, reason string"
 
 BRANCH_FEED = (
     "line_id bigint, transaction_id bigint, account_id bigint, amount double, "

@@ -26,6 +26,8 @@ HIGH_RISK_ADDRESSES = (
 
 RETENTION_DAYS = 30
 REPORTING_FLOOR = 1000
+# A stream takes files up to this size as one batch. It decides what the crypto tests see together.
+BATCH_MEGABYTES = 16_384
 
 
 def _require_positive(settings: object, *names: str) -> None:

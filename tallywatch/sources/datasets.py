@@ -8,6 +8,8 @@ TABLE_SCHEMAS = {
     "address_watchlist": schemas.ADDRESS_WATCHLIST,
     "bank_alerts": schemas.BANK_ALERTS,
     "bank_archive": schemas.BANK_TRANSACTIONS,
+    "bank_arrivals": schemas.BANK_ARRIVALS,
+    "bank_loads": schemas.BANK_LOADS,
     "bank_transactions": schemas.BANK_TRANSACTIONS,
     "branch_feed": schemas.BRANCH_FEED,
     "card_transactions": schemas.card_schema(),

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.operators.bank_activity import activity_spans, merge_spans
+from tallywatch.operators.joins import rows_matching
 from tallywatch.settings import BankRules, Schedule
 from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
+from tallywatch.streaming.history import nearby_periods, period_of
 from tallywatch.streaming.runner import Batch, start_batches
 
 BURSTS = (
     "account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, payments bigint, "
     "amount_sum decimal(28,2)"
 )
+# Parquet scans skip row groups by a date, which they do not by a zone-less timestamp.
+_STORED = f"{BURSTS}, ended_on date"
 _KEY = ["account_id", "started_at"]
 
 
@@ -27,15 +31,16 @@ def start_bursts(
     rules: BankRules = BankRules(),
     schedule: Schedule = Schedule(),
 ) -> StreamingQuery:
-    """Merge each batch into its accounts' stored bursts, writing only those that change."""
-    table = KeyedTable(transactions.sparkSession, f"{root}/bursts", BURSTS, _KEY)
+    """Merge each batch into the stored bursts that it touches, writing only those that change."""
+    table = KeyedTable(transactions.sparkSession, f"{root}/bursts", _STORED, _KEY)
 
     def handle(batch: Batch) -> None:
         if table.has(batch.marks):
             return
-        stored = table.read(matching=batch.rows.select("account_id"))
-        spans = activity_spans(batch.rows, rules).unionByName(stored)
-        merged = materialize(merge_spans(spans, rules))
+        stored = _bursts_near(table, batch.rows, rules.rapid_gap_seconds)
+        spans = activity_spans(batch.rows, rules).unionByName(stored.drop("ended_on"))
+        ended_on = F.col("ended_at").cast("date")
+        merged = materialize(merge_spans(spans, rules).withColumn("ended_on", ended_on))
         table.upsert(
             merged.join(stored, [*_KEY, "payments"], "left_anti"),
             removed=stored.join(merged, _KEY, "left_anti"),
@@ -47,4 +52,17 @@ def start_bursts(
 
 def read_bursts(spark: SparkSession, root: str) -> DataFrame:
     """The bursts of at least two transactions, as of the last completed batch."""
-    return KeyedTable(spark, f"{root}/bursts").read().where(F.col("payments") > 1)
+    return KeyedTable(spark, f"{root}/bursts").read().where("payments > 1").drop("ended_on")
+
+
+def _bursts_near(table: KeyedTable, arrived: DataFrame, gap: int) -> DataFrame:
+    """The current bursts that reach into a period within the gap of an arrived row."""
+    if table.layers == 0:
+        return table.read()
+    earliest = arrived.agg(F.min("transaction_date").cast("string")).first()[0]
+    reach = F.lit(earliest).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(gap + 1))
+    periods = F.explode(F.sequence(period_of("started_at", gap), period_of("ended_at", gap)))
+    recent = table.unmerged().where(F.col("ended_on") >= reach.cast("date"))
+    covered = recent.withColumn("period", periods)
+    touched = rows_matching(covered, nearby_periods(arrived, "account_id", gap)).select(*_KEY)
+    return materialize(table.read(matching=materialize(touched.distinct())))

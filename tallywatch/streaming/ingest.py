@@ -11,10 +11,10 @@ from tallywatch.operators.joins import lookup
 from tallywatch.settings import Schedule
 from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
-from tallywatch.sources.tables import Table
+from tallywatch.sources.tables import Table, retry_conflicts
 from tallywatch.streaming.runner import Batch, start_batches
 
-LOADED_LINES = f"transaction_id string, {schemas.CRYPTO_FEED}"
+LOADED_LINES = f"transaction_id string, {schemas.CRYPTO_FEED}, displaces boolean"
 _LINE = ["line_id", "file_name", "raw_line"]
 
 
@@ -25,7 +25,8 @@ def start_ingest(
 
     If that line arrives late it displaces the one loaded before. Transfers that reached the live
     table by other means are never changed. Headers are skipped, and every other line that is not
-    loaded goes to ``<root>/quarantine`` with a reason.
+    loaded goes to ``<root>/quarantine`` with a reason. Monitoring cycles may run on the live table
+    at the same time.
     """
     spark = lines.sparkSession
     loaded = KeyedTable(spark, f"{root}/loaded", LOADED_LINES, key=["transaction_id"])
@@ -33,11 +34,14 @@ def start_ingest(
 
     def handle(batch: Batch) -> None:
         if not loaded.has(batch.marks):
-            accepted, rejected = _decide(materialize(parse_crypto_lines(batch.rows)), loaded, live)
+            parsed = materialize(parse_crypto_lines(batch.rows))
+            accepted, rejected = _decide(parsed, loaded, live.reopened())
             quarantine.append(rejected, batch.marks)
             loaded.upsert(accepted, marks=batch.marks)
         additions = parse_crypto_lines(loaded.written_with(batch.marks))
-        put_transactions(live, additions.withColumn("processed", F.lit(False)), batch.marks)
+        additions = additions.withColumn("processed", F.lit(False))
+        store = Table.append if additions.where("displaces").isEmpty() else put_transactions
+        retry_conflicts(live, lambda latest: store(latest, additions, batch.marks))
 
     return start_batches(lines, handle, f"{root}/checkpoint", schedule, [quarantine])
 
@@ -45,23 +49,27 @@ def start_ingest(
 def read_ingested(live: Table, root: str) -> DataFrame:
     """The live transfers that the stream has added, each with the ``line_id`` it came from."""
     loaded = KeyedTable(live.spark, f"{root}/loaded").read()
-    return live.read().join(loaded.select("transaction_id", "line_id"), "transaction_id")
+    lines = loaded.select("transaction_id", "line_id")
+    return live.reopened().read().join(lines, "transaction_id")
 
 
 def _decide(parsed: DataFrame, loaded: KeyedTable, live: Table) -> tuple[DataFrame, DataFrame]:
     """The batch's lines to load, and the lines to quarantine, displaced earlier ones included."""
     good = parsed.where("status = 'ok'").select("transaction_id", *_LINE)
     ids = good.select("transaction_id")
-    holders = loaded.read(matching=ids)
+    holders = materialize(loaded.read(matching=ids).drop("displaces"))
     taken = live.read(matching=ids).join(holders, "transaction_id", "left_anti")
     contenders = good.withColumn("is_new", F.lit(True)).unionByName(
         holders.withColumn("is_new", F.lit(False))
     )
     winners = materialize(
         contenders.groupBy("transaction_id")
-        .agg(F.min(F.struct(*_LINE, "is_new")).alias("line"))
+        .agg(
+            F.min(F.struct(*_LINE, "is_new")).alias("line"),
+            F.bool_or(~F.col("is_new")).alias("displaces"),
+        )
         .join(taken, "transaction_id", "left_anti")
-        .select("transaction_id", "line.*")
+        .select("transaction_id", "line.*", "displaces")
     )
     repeated = lookup(contenders, winners, ["transaction_id", "line_id", "is_new"], "left_anti")
     unreadable = parsed.where(~F.col("status").isin("ok", "header"))

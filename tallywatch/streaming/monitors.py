@@ -4,18 +4,25 @@ Each transaction id is expected to arrive once. Feeds that resend rows go throug
 ``start_ingest`` instead, and are then screened by a monitoring cycle.
 """
 
-from collections.abc import Callable
-from datetime import datetime, time
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.conditions import present
-from tallywatch.functions.times import day_of
-from tallywatch.jobs.monitoring import BankTables, CryptoTables, log_alerts, screen_batch
+from tallywatch.functions.times import day_of, timestamp_literal
+from tallywatch.jobs.monitoring import (
+    BankTables,
+    CryptoTables,
+    append_alerts,
+    log_alerts,
+    screen_batch,
+)
 from tallywatch.jobs.retention import apply_retention, finish_interrupted_move
-from tallywatch.operators.alert_log import BANK_ALERT_KEY, CRYPTO_ALERT_KEY
+from tallywatch.operators.alert_log import BANK_ALERT_KEY
 from tallywatch.operators.bank_rules import (
     NEW_PAYEE,
     activity_alerts,
@@ -24,10 +31,14 @@ from tallywatch.operators.bank_rules import (
 )
 from tallywatch.operators.joins import rows_matching
 from tallywatch.operators.validation import bank_issues
+from tallywatch.schemas import BANK_TRANSACTIONS
 from tallywatch.settings import RETENTION_DAYS, BankRules, CryptoRules, Schedule
+from tallywatch.sources.locations import Location
+from tallywatch.sources.records import VersionedRecord
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Table
-from tallywatch.streaming.runner import Batch, start_batches
+from tallywatch.streaming.history import PAIR, PairCounts, nearby_days, read_nearby_days
+from tallywatch.streaming.runner import Batch, arriving, start_batches
 
 Clock = Callable[[], datetime]
 
@@ -63,6 +74,47 @@ def run_bank_monitor(
     _run(arrivals, handle, tables, checkpoint, schedule, retention_days, clock)
 
 
+def replay_bank_monitor(
+    transactions: DataFrame,
+    arrivals: DataFrame,
+    cycle_times: Sequence[datetime],
+    tables: BankTables,
+    checkpoint: str,
+    rules: BankRules = BankRules(),
+    retention_days: int = RETENTION_DAYS,
+) -> None:
+    """Stream past transactions through the monitor as they arrived, one batch per cycle.
+
+    A row enters the first cycle strictly after its arrival, or else the last. Every cycle ends with
+    retention, also without new rows, so a payee can become new again. A stopped replay resumes.
+
+    Args:
+        arrivals: the time ``arrived_at`` of each ``transaction_id``.
+    """
+    spark, times = transactions.sparkSession, sorted(set(cycle_times))
+    root = Location(spark, checkpoint)
+    dealt = VersionedRecord(root / "deliveries")
+    if dealt.value is None:
+        inbox = f"inbox-{uuid4().hex}"
+        passed = F.filter(F.array(*map(timestamp_literal, times)), lambda at: at <= F.col("arrived_at"))
+        cycle = F.least(F.when(present("arrived_at"), F.size(passed)), F.lit(len(times) - 1))
+        rows = transactions.join(arrivals, "transaction_id", "left").withColumn("cycle", cycle)
+        rows.write.partitionBy("cycle").parquet((root / inbox).path)
+        dealt.update({"inbox": inbox})
+    for number, moment in enumerate(times):
+        delivery = root / dealt.value["inbox"] / f"cycle={number}"
+        delivery.make_folder()
+        run_bank_monitor(
+            arriving(spark, delivery.path, BANK_TRANSACTIONS, batch_megabytes=None),
+            tables,
+            (root / f"cycle-{number}").path,
+            rules,
+            Schedule(until_caught_up=True),
+            retention_days,
+            clock=lambda now=moment: now,
+        )
+
+
 def run_crypto_monitor(
     arrivals: DataFrame,
     tables: CryptoTables,
@@ -77,7 +129,7 @@ def run_crypto_monitor(
 
     def handle(batch: Batch) -> None:
         alerts = screen_batch(tables, batch.rows, watchlist, rules, batch.number, batch.marks)
-        log_alerts(tables.alerts, alerts, CRYPTO_ALERT_KEY, clock(), few=True)
+        append_alerts(tables.alerts, alerts, clock(), batch.marks)
         tables.live.append(_as_processed(batch.rows), batch.marks)
 
     _run(arrivals, handle, tables, checkpoint, schedule, retention_days, clock)
@@ -97,29 +149,18 @@ def _alerts_after(
     """The alerts that hold once rows have arrived and others have expired; at least all new ones.
 
     The timing rules are given only the account-days around the new rows, and New Payee only the
-    pairs that gained or lost a row. So the shuffled work follows the batch, not the history.
+    counts of the pairs that gained or lost a row.
     """
     if not live.parts:
         return rule_alerts(arrived, rules)
-    moment, gap = F.col("transaction_date"), F.make_dt_interval(secs=F.lit(rules.rapid_gap_seconds))
-    nearby = F.sequence((moment - gap).cast("date"), (moment + gap).cast("date"))
-    account_days = arrived.select("account_id", F.explode_outer(nearby).alias("activity_day"))
-    # One value per calendar day is collected, however large the batch.
-    calendar = account_days.select(F.col("activity_day").cast("string")).distinct()
-    days = {row.activity_day for row in calendar.collect()}
-    history = live.read(days=lambda day: day in days).select("*", day_of("transaction_date"))
-    same_days = rows_matching(history, account_days)
-
-    pair = ["account_id", "payee_id"]
-    pairs = arrived.select(*pair).union(expired.select(*pair)).where(present(*pair))
-    same_pairs = live.read(matching=pairs)
-
-    def with_arrived(earlier: DataFrame) -> DataFrame:
-        return arrived.unionByName(earlier, allowMissingColumns=True)
+    gap = rules.rapid_gap_seconds
+    history = read_nearby_days(live, arrived, gap).select("*", day_of("transaction_date"))
+    same_days = materialize(rows_matching(history, arrived.select("account_id", nearby_days(gap))))
+    alerts = activity_alerts(arrived.unionByName(same_days, allowMissingColumns=True), rules)
 
-    return activity_alerts(with_arrived(materialize(same_days)), rules).unionByName(
-        new_payee_alerts(with_arrived(same_pairs))
-    )
+    pairs = arrived.select(*PAIR).union(expired.select(*PAIR)).where(present(*PAIR))
+    singles = PairCounts(live).only_payments(pairs, arrived)
+    return alerts.unionByName(singles.withColumn("alert_type", F.lit(NEW_PAYEE)))
 
 
 def _as_processed(rows: DataFrame) -> DataFrame:
@@ -137,8 +178,8 @@ def _run(
 ) -> None:
     """Run the stream, and retention beside it, since Spark starts no batch without new rows.
 
-    While the stream runs, rows expire a whole day at a time: cutting into a day at every interval
-    would rewrite the rest of that day hundreds of times. At its end the exact cut-off applies.
+    Rows expire at the exact cut-off after every interval. A run that only catches up is one cycle,
+    so its rows expire once, at its end.
     """
     writing = Lock()
 
@@ -149,16 +190,16 @@ def _run(
             for table in vars(tables).values():
                 table.merge_appends()
 
-    def expire(as_of: datetime) -> None:
+    def expire() -> None:
         with writing:
-            apply_retention(tables.live, tables.archive, as_of, retention_days)
+            apply_retention(tables.live, tables.archive, clock(), retention_days)
 
     finish_interrupted_move(tables.live, tables.archive)
     query = start_batches(arrivals, handle_once, checkpoint, schedule)
     try:
         while not query.awaitTermination(schedule.interval_seconds):
             if not schedule.until_caught_up:
-                expire(datetime.combine(clock(), time.min))
+                expire()
     finally:
         query.stop()
-    expire(clock())
+    expire()

@@ -12,32 +12,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch import schemas
 from tallywatch.functions.conditions import holds, present
-from tallywatch.functions.times import whole_seconds
-from tallywatch.operators.clusters import ENDS, group_sizes, members_of, merge_groups, relabelled
+from tallywatch.operators.clusters import ENDS, members_of, merge_groups, relabelled
 from tallywatch.operators.crypto_rules import screen_transfers
 from tallywatch.operators.joins import rows_matching
 from tallywatch.settings import CryptoRules, Schedule
 from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Table
+from tallywatch.streaming.history import nearby_periods, period_of, read_nearby_days
 from tallywatch.streaming.runner import Batch, start_batches
 
 CURRENT_ALERTS = "transaction_id string, risk_score decimal(5,2), alert_type string"
+GROUPS = "node string, old_size bigint, component_id string, component_size bigint"
 
 
 @dataclass(frozen=True)
 class RescoringTables:
-    """All transfers so far, the group of every address, and one alert per flagged transfer."""
+    """All transfers so far, each address's group, each group's size, and the current alerts."""
 
     history: Table
     labels: KeyedTable
+    groups: KeyedTable
     alerts: KeyedTable
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "RescoringTables":
+        transfers = schemas.CRYPTO_TRANSACTIONS
         return cls(
-            Table(spark, f"{root}/history", schemas.CRYPTO_TRANSACTIONS),
+            Table(spark, f"{root}/history", transfers, day_column="transaction_date"),
             KeyedTable(spark, f"{root}/labels", schemas.ADDRESS_LABELS, key=["address"]),
+            KeyedTable(spark, f"{root}/groups", GROUPS, key=["node"]),
             KeyedTable(spark, f"{root}/alerts", CURRENT_ALERTS, key=["transaction_id"]),
         )
 
@@ -58,13 +62,16 @@ def start_rescoring(
     """
 
     def handle(batch: Batch) -> None:
-        if not tables.labels.has(batch.marks):
+        if not tables.groups.has(batch.marks):
             addresses = batch.rows.select(F.explode(F.array(*ENDS)).alias("address"))
-            known = tables.labels.read(matching=addresses)
-            nodes = merge_groups(known, group_sizes(tables.labels.unmerged()), batch.rows)
+            known = materialize(tables.labels.read(matching=addresses))
+            sizes = tables.groups.read(matching=known.select(F.col("component_id").alias("node")))
+            nodes = merge_groups(known, sizes.select("node", "component_size"), batch.rows)
             alerts = _new_alerts(batch.rows, nodes, known, tables, watchlist, rules)
             tables.alerts.upsert(alerts, marks=batch.marks)
-            tables.labels.upsert(_all_members(relabelled(nodes), tables.labels), marks=batch.marks)
+            tables.groups.upsert(nodes, marks=batch.marks)
+        moved = relabelled(tables.groups.written_with(batch.marks))
+        tables.labels.upsert(_all_members(moved, tables.labels), marks=batch.marks)
         tables.history.append(batch.rows, batch.marks)
 
     return start_batches(transfers, handle, checkpoint, schedule, [tables.history])
@@ -84,7 +91,7 @@ def _new_alerts(
     if tables.history.parts:
         were_small = clustered.where(F.col("old_size") <= rules.cluster_size_limit)
         promoted = materialize(_all_members(were_small, tables.labels))
-        earlier = materialize(_affected_history(tables.history.read(), arrived, promoted, rules))
+        earlier = materialize(_affected_history(tables.history, arrived, promoted, rules))
         members = members.unionByName(promoted).distinct()
         affected = arrived.unionByName(earlier, allowMissingColumns=True)
     stored = tables.alerts.read(matching=affected.select("transaction_id"))
@@ -96,15 +103,14 @@ def _all_members(nodes: DataFrame, labels: KeyedTable) -> DataFrame:
 
 
 def _affected_history(
-    history: DataFrame, arrived: DataFrame, promoted: DataFrame, rules: CryptoRules
+    history: Table, arrived: DataFrame, promoted: DataFrame, rules: CryptoRules
 ) -> DataFrame:
     """Earlier transfers close in time to a new one, or in a group that has become a cluster."""
-    period = F.floor(whole_seconds(F.col("transaction_date")) / rules.rapid_gap_seconds)
-    nearby = arrived.where(present("from_address", "transaction_date")).select(
-        "from_address", F.explode(F.sequence(period - 1, period + 1)).alias("period")
-    )
-    near = rows_matching(history.withColumn("period", period), nearby).drop("period")
-    clustered = rows_matching(history, promoted.select(F.col("address").alias("to_address")))
+    gap = rules.rapid_gap_seconds
+    recent = read_nearby_days(history, arrived, gap)
+    recent = recent.withColumn("period", period_of("transaction_date", gap))
+    near = rows_matching(recent, nearby_periods(arrived, "from_address", gap)).drop("period")
+    clustered = history.read(matching=promoted.select(F.col("address").alias("to_address")))
     return near.unionByName(clustered).distinct()
 
 

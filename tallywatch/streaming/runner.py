@@ -1,5 +1,6 @@
 """Reading arriving files and handing each micro-batch to a job."""
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallywatch.settings import Schedule
+from tallywatch.settings import BATCH_MEGABYTES, Schedule
 from tallywatch.sources.csv_files import READ_OPTIONS
 from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.locations import Location
@@ -30,12 +31,22 @@ class Batch:
 
 
 def arriving(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    batch_megabytes: float | None = BATCH_MEGABYTES,
+    **options: str,
 ) -> DataFrame:
     """The files at ``path``, a folder or a single file, as a stream with a declared schema.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    Args:
+        batch_megabytes: the bound on a batch, which always holds at least one file. With None a
+            batch takes all files that are waiting.
+        options: for Spark's file source. ``maxFilesPerTrigger`` replaces the bound on size.
     """
+    if batch_megabytes is not None and "maxFilesPerTrigger" not in options:
+        options["maxBytesPerTrigger"] = str(math.ceil(batch_megabytes * 2**20))
     if file_format == "csv":
         options = READ_OPTIONS | options
     if Location(spark, path).is_file():
@@ -98,6 +109,13 @@ def start_writer(writer: DataStreamWriter, checkpoint: str, schedule: Schedule)
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Block until a running query has processed every file that is there now."""
+    # The first wait can be ended by a look at the folder that was taken before this call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, the others are stopped and it raises."""
     try:

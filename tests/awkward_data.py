@@ -95,6 +95,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         label = {"no fraud": 0, "only fraud": 1}.get(model, pick([0, 0, 0, 1, 1, 2, None]))
         return number, model, time(), score, label
 
+    def arrival(number):
+        day = datetime(2024, 1, 1) + timedelta(days=pick([0, 4, 11, 12, 13, 36, 40, 50]))
+        return number, pick([day, day, day - timedelta(seconds=1), None])
+
+    def load_row(line):
+        number = pick([None, 2_000 + line, 2_000 + line, 2_000 + line, draw.randrange(585, 640)])
+        return line, 3 * draw.randrange(90), *bank_row(number, time())[:-1]
+
     live = [bank_row(number, time()) for number in range(-10, 590)]
     resent = [(300 + row[0], *row[:2], 1500.0, None, *row[4:7], None) for row in live[10:]]
     resent = [line for line, row in zip(resent, live[10:]) if row[2:4] == (1500, None)]
@@ -114,13 +122,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "crypto_transactions": [
             (f"t{number}", *link, money(VALUES), money(VALUES), time(), pick(chains), pick(FLAGS))
             for number, link in enumerate(links)
-        ],
+        ]
+        + _laundering(),
         "crypto_alerts": [crypto_alert(number) for number in range(150)],
         "crypto_feed": [(line, f"file{line // 100}.csv", crypto_line()) for line in range(300)],
         "address_watchlist": [(address, "test list", time()) for address in listed * 2],
         "card_transactions": [card_row(number) for number in range(400)],
         "score_requests": requests + requests[::7],
         "score_outcomes": [outcome(number) for number in range(600)],
+        "bank_arrivals": [arrival(number) for number in range(0, 620)],
+        "bank_loads": [load_row(line) for line in range(360)],
     }
 
 
@@ -140,3 +151,14 @@ def _links(draw: random.Random) -> list[tuple]:
     links += [("lonely", None), (None, "unfunded")]
     draw.shuffle(links)
     return links
+
+
+def _laundering() -> list[tuple]:
+    """Funds that scatter over four go-betweens, meet again and travel on along a chain."""
+    hops = [("origin", f"mule{number}", 0) for number in range(4)]
+    hops += [(f"mule{number}", "layer0", 1) for number in range(4)]
+    hops += [(f"layer{number}", f"layer{number + 1}", 2 + number) for number in range(9)]
+    return [
+        (f"w{number}", *ends, Decimal(100 - day), None, ANCHORS[0] + timedelta(day), None, False)
+        for number, (*ends, day) in enumerate(hops)
+    ]

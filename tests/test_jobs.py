@@ -6,7 +6,7 @@ import pytest
 
 from tallywatch import schemas
 from tallywatch.jobs import maintenance
-from tallywatch.jobs.compliance import run_daily_report
+from tallywatch.jobs.compliance import load_and_profile, reconcile, run_daily_report
 from tallywatch.jobs.monitoring import (
     BankTables,
     CryptoTables,
@@ -15,11 +15,13 @@ from tallywatch.jobs.monitoring import (
     run_crypto_cycle,
 )
 from tallywatch.jobs.retention import apply_retention
+from tallywatch.operators.loads import key_offences
 from tallywatch.plans import bank, bank_sql, crypto, crypto_sql
 from tallywatch.schemas import BANK_ALERTS, BANK_TRANSACTIONS, CRYPTO_TRANSACTIONS
 from tallywatch.sources.datasets import read_table
 from tallywatch.sources.keyed_tables import KeyedTable
 from tallywatch.sources.tables import Table
+from tests.measuring import measured
 from tests.support import RUN_TIME, assert_matches_sql, at, frame, payment, transfer, values
 
 CUT_OFF = datetime(2024, 1, 11)
@@ -90,6 +92,51 @@ def test_a_crypto_cycle_sees_only_its_batch_and_can_be_repeated(spark, tmp_path,
     assert values(tables.live.read(), "processed") == [None] + [True] * 6
 
 
+def test_a_cycle_marks_only_what_it_screened_while_a_loader_writes(spark, tmp_path, interrupt):
+    def load(*rows):
+        live = CryptoTables.open(spark, str(tmp_path)).live
+        maintenance.put_transactions(live, frame(spark, CRYPTO_TRANSACTIONS, rows))
+
+    tables, watchlist = CryptoTables.open(spark, str(tmp_path)), frame(spark, "address string", "a")
+    load(transfer("seen", "a", None), transfer("corrected", "b", None))
+    interrupt("live")
+    with pytest.raises(OSError, match="live"):
+        run_crypto_cycle(tables, watchlist, RUN_TIME)
+    load(transfer("corrected", "a", None), transfer("added", "a", None))
+    run_crypto_cycle(tables, watchlist, RUN_TIME)
+    screenings = values(tables.findings.read(), "transaction_id")
+    assert screenings == ["added", "corrected", "corrected", "seen"]
+    assert values(tables.alerts.read(), "transaction_id") == ["added", "corrected", "seen"]
+    assert values(tables.live.read(), "processed") == [True] * 3
+
+
+def test_loads_go_in_whole_and_once(spark, tmp_path, interrupt):
+    ids = {2: [1, 20], 4: [21, None, 20], 5: [22, 22, None], 7: [21, 23], 9: [None, 23, 22]}
+    pairs = [(load, number) for load, numbers in ids.items() for number in numbers]
+    loads = frame(spark, schemas.BANK_LOADS, [(-line, *pair) for line, pair in enumerate(pairs)])
+    live = Table(spark, str(tmp_path / "live"), schemas.LOADED_TRANSACTIONS)
+    live.append(frame(spark, BANK_TRANSACTIONS, [payment(1, processed=None)]))
+    rejections = Table(spark, str(tmp_path / "rejections"), schemas.LOAD_REJECTIONS)
+    interrupt("live")
+    with pytest.raises(OSError, match="live"):
+        maintenance.insert_loads(loads, live, rejections)
+    for _ in range(2):
+        maintenance.insert_loads(loads, live, rejections)
+    inserted = [(20, 4, False), (21, 4, False), (22, 9, False), (23, 9, False)]
+    generated = [(24, 4, False), (25, 9, False)]
+    stored = values(live.read(), "transaction_id", "load_id", "processed")
+    assert stored == [(1, None, None), *inserted, *generated]
+    assert values(rejections.read()) == [(2, 1, "live"), (5, 22, "repeated"), (7, 21, "live")]
+
+
+@pytest.mark.parametrize("claims_per_task", [0, 6])
+def test_every_other_load_of_a_chain_is_rejected(spark, claims_per_task):
+    rows = [(2 * load + step, load, load + step) for load in range(6) for step in (0, 1)]
+    loads, live = frame(spark, schemas.BANK_LOADS, rows), frame(spark, BANK_TRANSACTIONS, [])
+    offences = key_offences(loads, live, claims_per_task)
+    assert values(offences, "load_id", "transaction_id") == [(1, 1), (3, 3), (5, 5)]
+
+
 def test_retention_survives_a_stop_and_changes_in_between(spark, tmp_path, interrupt):
     expired = payment(1, CUT_OFF - timedelta(microseconds=1))
     tables = bank_tables(spark, tmp_path, [expired, payment(2, CUT_OFF), payment(3, None)])
@@ -201,8 +248,10 @@ def test_the_daily_report_replaces_its_outputs(spark, tmp_path):
     with pytest.raises(ValueError, match="2024-02-30"):
         run_daily_report(*arguments, strict=True)
     assert reporting.read().isEmpty()
-    for _ in range(2):
+    run_daily_report(*arguments)
+    with measured(spark, tmp_path) as work:
         run_daily_report(*arguments)
+    assert work.csv_scans == 1
     [report] = (tmp_path / "report").glob("*.csv")
     assert report.read_text().splitlines() == [
         "transaction_type,amount_sum,amount_count",
@@ -212,3 +261,34 @@ def test_the_daily_report_replaces_its_outputs(spark, tmp_path):
     assert values(reporting.read(), "memo") == [None, None, None, "two\nlines"]
     assert values(quarantine.read(), "line_id") == [5]
     assert values(source.read(), "processed") == [False, True]
+
+
+def test_a_feed_s_own_columns_reach_the_reporting_table(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("amount,teller\n2000,7\n3000,7\n5,8\n")
+    source = bank_tables(spark, tmp_path, [payment(1, amount="1500")]).live
+    reporting = Table(spark, str(tmp_path / "reporting"), "earlier string")
+    quarantine = Table(spark, str(tmp_path / "quarantine"), schemas.FEED_QUARANTINE)
+    feed = str(tmp_path / "feed.csv"), "amount double, teller int"
+    profile = values(load_and_profile(*feed, source, reporting, quarantine, splittable=True))
+    assert {("teller", "feed", 2, 1, 1), ("amount", "both", 3, 0, 3)} < set(profile)
+    stored = Table(spark, str(tmp_path / "reporting")).read()
+    assert "earlier" not in stored.columns and values(stored, "teller") == [None, 7, 7]
+    untyped = Table(spark, str(tmp_path / "untyped"), "transaction_date date, processed boolean")
+    with pytest.raises(ValueError, match="transaction_type"):
+        load_and_profile(*feed, untyped, reporting, quarantine)
+
+
+def test_reconciliation_fails_if_the_report_lacks_a_row_or_a_cent(spark, tmp_path):
+    def summary(amount):
+        return spark.sql(f"SELECT {amount} AS amount_sum, 1 AS amount_count")
+
+    feed = frame(spark, schemas.BRANCH_FEED, [])
+    rows = frame(spark, BANK_TRANSACTIONS, [payment(1, amount="1500")])
+    reporting = Table(spark, str(tmp_path), schemas.COMPLIANCE_TRANSACTIONS)
+    with pytest.raises(ValueError, match="reporting table"):
+        reconcile(feed, rows, reporting, summary("1500.00"))
+    reporting.append(rows)
+    with pytest.raises(ValueError, match="summary"):
+        reconcile(feed, rows, reporting, summary("1499.99"))
+    fates = reconcile(feed, rows, reporting, summary("1500.00"))
+    assert values(fates) == [("table", "reported", 1, 1500)]

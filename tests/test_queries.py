@@ -25,6 +25,8 @@ STATED_IN_SQL = {
     bank.bank_monitor_stream: bank_sql.RULE_ALERTS,
     bank.bank_alert_audit: bank_sql.LOG_AUDIT,
     bank.bank_monitor_replay: bank_sql.MONITOR_REPLAY,
+    bank.bank_monitor_expiry_stream: bank_sql.ALERTS_WITH_EXPIRY,
+    bank.bank_table_load: bank_sql.TABLE_AFTER_LOADS,
     bank.bank_rule_overlap: bank_sql.RULE_OVERLAP,
     bank.bank_top_accounts: bank_sql.TOP_ACCOUNTS,
     bank.bank_threshold_sweep: bank_sql.THRESHOLD_SWEEP,
@@ -61,6 +63,8 @@ STATED_IN_SQL = {
     crypto.crypto_components_update: crypto_sql.CHANGED_LABELS,
     crypto.crypto_address_profile: crypto_sql.ADDRESS_PROFILES,
     crypto.crypto_pass_through: crypto_sql.PASS_THROUGH,
+    crypto.crypto_layering_chains: crypto_sql.LAYERING_CHAINS,
+    crypto.crypto_scatter_gather: crypto_sql.SCATTER_GATHER,
     crypto.crypto_round_trips: crypto_sql.ROUND_TRIPS,
     crypto.crypto_watchlist_hops: crypto_sql.WATCHLIST_HOPS,
     crypto.crypto_fund_tracing: crypto_sql.TRACED_FUNDS,
@@ -72,6 +76,7 @@ STATED_IN_SQL = {
     feeds.bank_feed_upsert: feeds_sql.MERGED_LIVE_TABLE,
     feeds.compliance_extract: feeds_sql.STAGED_SOURCES,
     feeds.compliance_reportable_load: feeds_sql.REPORTABLE_TRANSACTIONS,
+    feeds.compliance_reconciliation: feeds_sql.SOURCE_FATES,
     feeds.compliance_summary_stream: feeds_sql.DAILY_SUMMARY,
     feeds.compliance_double_counting: feeds_sql.DOUBLE_COUNTING,
     feeds.crypto_feed_parse: feeds_sql.PARSED_CRYPTO_LINES,
@@ -79,6 +84,7 @@ STATED_IN_SQL = {
     reports.sar_rejected_alerts: reports_sql.REJECTED_ALERTS,
     reports.sar_enrich_alerts: reports_sql.ENRICHED_ALERTS,
     reports.sar_render_html: reports_sql.REPORT_BODIES,
+    reports.sar_outside_alerts: reports_sql.OUTSIDE_REPORTS,
     reports.sar_stream: reports_sql.ALERT_OUTCOMES,
     reports.sar_account_cases: reports_sql.ACCOUNT_CASES,
     reports.sar_activity_context: reports_sql.ACTIVITY_CONTEXT,
@@ -107,10 +113,10 @@ HEADLINE_QUERIES = [
 @pytest.fixture(scope="module")
 def compared(request, spark, awkward_dir, empty_dir):
     """The selected comparisons, run side by side because one small query leaves most cores idle."""
-    folders = {"awkward": awkward_dir, "empty": empty_dir, "sample": sample_data("sf0.01")}
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
 
     def compare(query, tables):
-        data_dir = folders[tables]
+        data_dir = folders.get(tables) or sample_data("sf0.01")
         return assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
 
     items = [item for item in request.session.items if item.module is request.module]

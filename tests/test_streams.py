@@ -11,21 +11,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywatch.jobs.monitoring import BankTables, CryptoTables, run_crypto_cycle
-from tallywatch.jobs.reports import ReportOutput
+from tallywatch.jobs.reports import DocumentFormat, ReportOutput
 from tallywatch.jobs.retention import stored_rows
 from tallywatch.plans import bank_sql, crypto, crypto_sql, feeds_sql, reports_sql, scores_sql
 from tallywatch.plans.inputs import CATCH_UP, bank_tables, crypto_tables
-from tallywatch.schemas import BANK_TRANSACTIONS, CRYPTO_TRANSACTIONS
+from tallywatch.schemas import (
+    BANK_ALERTS,
+    BANK_ARRIVALS,
+    BANK_TRANSACTIONS,
+    CRYPTO_FEED,
+    CRYPTO_TRANSACTIONS,
+)
 from tallywatch.settings import Schedule
 from tallywatch.sources.datasets import TABLE_SCHEMAS, read_table, table_path
 from tallywatch.sources.tables import Table
 from tallywatch.streaming import totals
 from tallywatch.streaming.bursts import read_bursts, start_bursts
 from tallywatch.streaming.ingest import read_ingested, start_ingest
-from tallywatch.streaming.monitors import run_bank_monitor, run_crypto_monitor, standing_alerts
+from tallywatch.streaming.monitors import (
+    replay_bank_monitor,
+    run_bank_monitor,
+    run_crypto_monitor,
+    standing_alerts,
+)
 from tallywatch.streaming.reports import alert_outcomes, start_reports
 from tallywatch.streaming.rescoring import RescoringTables, start_rescoring
-from tallywatch.streaming.runner import arriving, start_batches, wait_for
+from tallywatch.streaming.runner import arriving, catch_up, start_batches, wait_for
 from tests.support import (
     RUN_TIME,
     assert_matches_sql,
@@ -116,24 +127,47 @@ def test_bank_alerts_are_never_retracted_and_expiry_renews_a_payee(spark, tmp_pa
     assert arrive(payment(3, at(days=32), account_id=2)) == [(1, "New Payee"), (2, "New Payee")]
 
 
-def test_retention_runs_while_nothing_arrives(spark, tmp_path, root):
-    tables = BankTables.open(spark, root)
-    tables.live.append(frame(spark, BANK_TRANSACTIONS, [payment(1, RUN_TIME - timedelta(days=31))]))
+def test_a_replay_expires_rows_between_cycles_and_resumes(spark, root, interrupt):
+    rows = [payment(1, at(days=0), payee_id=7), payment(2, at(days=5), payee_id=7)]
+    transactions = frame(spark, BANK_TRANSACTIONS, [*rows, payment(3, None, "1000")])
+    arrivals = frame(spark, BANK_ARRIVALS, [(1, at(days=0)), (2, at(days=5)), (3, at(days=31))])
+    times = [at(days=days) for days in (6, 31, 32)]
+
+    def replay():
+        tables = BankTables.open(spark, root)
+        replay_bank_monitor(transactions, arrivals, times, tables, f"{root}/checkpoint")
+        return tables
+
+    interrupt("archive")
+    with pytest.raises(OSError, match="archive"):
+        replay()
+    tables = replay()
+    logged = values(tables.alerts.read(), "transaction_id", "alert_type", "alert_date")
+    assert logged == [(2, "New Payee", times[2]), (3, "Round Amount", times[2])]
+    assert values(tables.archive.read(), "transaction_id") == [1]
+
+
+def test_an_idle_monitor_expires_rows_at_the_exact_cut_off(spark, tmp_path, root):
+    tables, now = BankTables.open(spark, root), at(0)
+    aged = payment(1, now - timedelta(days=30, hours=1), payee_id=7)
+    tables.live.append(frame(spark, BANK_TRANSACTIONS, [aged]))
     (tmp_path / "inbox").mkdir()
     arrivals = arriving(spark, str(tmp_path / "inbox"), BANK_TRANSACTIONS)
+    timing = {"schedule": Schedule(1), "clock": lambda: now}
     with ThreadPoolExecutor() as pool:
-        monitor = pool.submit(
-            run_bank_monitor, arrivals, tables, f"{root}/checkpoint", schedule=Schedule(1)
-        )
+        monitor = pool.submit(run_bank_monitor, arrivals, tables, f"{root}/checkpoint", **timing)
         deadline = time.monotonic() + 60
         while tables.live.parts and not monitor.done() and time.monotonic() < deadline:
             time.sleep(0.1)
         purged_while_running = not tables.live.parts and not monitor.done()
+        deliver(tmp_path / "inbox", BANK_TRANSACTIONS, [payment(2, now, payee_id=7)])
         for query in spark.streams.active:
+            catch_up(query)
             query.stop()
         monitor.result()
     assert purged_while_running
     assert values(tables.archive.read(), "transaction_id") == [1]
+    assert values(tables.alerts.read(), "transaction_id", "alert_type") == [(2, "New Payee")]
 
 
 def test_crypto_monitor_judges_each_batch_alone(spark, tmp_path, root, interrupt):
@@ -193,7 +227,7 @@ def test_rescoring(spark, awkward_dir, root, watchlist, feed_roughly):
         tables, checkpoint = RescoringTables.open(spark, root), f"{root}/checkpoint"
         wait_for(start_rescoring(arrivals, tables, watchlist, checkpoint, schedule=CATCH_UP))
 
-    feed_roughly("crypto_transactions", run, ["labels", "history"])
+    feed_roughly("crypto_transactions", run, ["groups", "labels", "history"])
     tables = RescoringTables.open(spark, root)
     assert_matches_sql(tables.alerts.read(), crypto_sql.CURRENT_ALERTS, awkward_dir)
     labels = f"SELECT address, component_id FROM ({crypto_sql.ADDRESS_COMPONENTS})"
@@ -231,6 +265,45 @@ def test_ingest(spark, awkward_dir, root, feed_roughly):
     )
 
 
+def test_one_running_loader_beside_cycles(spark, tmp_path, root):
+    inbox, watchlist = tmp_path / "inbox", frame(spark, "address string", [("a",)])
+    inbox.mkdir()
+    lines = arriving(spark, str(inbox), CRYPTO_FEED)
+    loader = start_ingest(lines, CryptoTables.open(spark, root).live, root, Schedule(1))
+    try:
+        for number in (1, 2):
+            deliver(inbox, CRYPTO_FEED, [(number, "f.csv", f"t{number},a,b,1,,,x")])
+            catch_up(loader)
+            run_crypto_cycle(CryptoTables.open(spark, root), watchlist, RUN_TIME)
+    finally:
+        loader.stop()
+    tables = CryptoTables.open(spark, root)
+    assert values(tables.findings.read(), "transaction_id") == ["t1", "t2"]
+    assert values(tables.alerts.read(), "alert_id", "transaction_id") == [(1, "t1"), (2, "t2")]
+    assert values(tables.live.read(), "processed") == [True, True]
+
+
+def test_a_document_that_fails_once_is_written_after_a_restart(spark, tmp_path, root):
+    def fail_second(text):
+        if text == "report 2":
+            raise OSError("the share is away")
+        return text.encode()
+
+    def run(encode):
+        alerts = arriving(spark, str(tmp_path / "inbox"), BANK_ALERTS)
+        form = DocumentFormat("report {{ report_id }}", encode=encode)
+        wait_for(start_reports(alerts, tables, output, f"{root}/checkpoint", form, CATCH_UP))
+
+    tables, output = BankTables.open(spark, root), ReportOutput.open(spark, root)
+    deliver(tmp_path / "inbox", BANK_ALERTS, [(1, 10, "Odd"), (2, 10, "Odd")])
+    with pytest.raises(StreamingQueryException, match="SAR_2.html.*the share is away"):
+        run(fail_second)
+    run(str.encode)
+    assert values(alert_outcomes(output), "alert_id", "status") == [(1, "written"), (2, "written")]
+    files = {file.name: file.read_text() for file in Path(output.folder).iterdir()}
+    assert files == {"SAR_1.html": "report 1", "SAR_2.html": "report 2"}
+
+
 def test_reports(spark, awkward_dir, root, feed_roughly):
     tables, output = bank_tables(spark, awkward_dir), ReportOutput.open(spark, root)
 
