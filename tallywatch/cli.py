@@ -20,6 +20,7 @@ from tallywatch.ml.selection import DEFAULT_GRID
 from tallywatch.plans import named_queries
 from tallywatch.session import build_session
 from tallywatch.settings import (
+    BATCH_MEGABYTES,
     HIGH_RISK_ADDRESSES,
     REPORTING_FLOOR,
     RETENTION_DAYS,
@@ -80,6 +81,7 @@ _OPTIONS = {
     "--watchlist": {"help": "Parquet with an address column; a built-in list by default"},
     "--days": {"type": int, "default": RETENTION_DAYS, "help": "days that a row stays live"},
     "--interval": {"type": int, "default": 300, "help": "seconds between batches"},
+    "--batch-megabytes": {"type": float, "default": BATCH_MEGABYTES, "help": "bound on a batch"},
     "--catch-up": {"action": "store_true", "help": "stop once all present files are processed"},
     "--source": {"required": True, "help": "JDBC address, or folder of the bank tables"},
     "--source-table": {"default": "transactions", "help": "table to read from a database"},
@@ -87,6 +89,13 @@ _OPTIONS = {
     "--target-table": {"default": compliance.REPORTING_TABLE, "help": "table to replace"},
     "--floor": {"type": int, "default": REPORTING_FLOOR, "help": "report amounts above this"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable date"},
+    "--feed-schema": {"default": schemas.BRANCH_FEED, "help": "the feed's columns, as DDL"},
+    "--splittable": {"action": "store_true", "help": "no field of the feed holds a line break"},
+    "--features-from-header": {"action": "store_true", "help": "accept any feature columns"},
+    "--scaled-by": {"help": "for preprocessed input, the folder of its saved scaling"},
+    "--preprocessed": {"action": "store_true", "help": "the input is standardised already"},
+    "--subject-name": {"help": "subject of the reports if the alerts have no such column"},
+    "--account-number": {"help": "account of the reports if the alerts have no such column"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--scaling": {"required": True, "help": "folder to save the scaling in"},
     "--candidates": {"type": int, "default": 50, "help": "forest settings to try"},
@@ -94,7 +103,7 @@ _OPTIONS = {
     "--pdf": {"action": "store_true", "help": "write PDF rather than HTML"},
 }
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
-_STREAM_OPTIONS = ("--input", "--format", "--interval", "--catch-up")
+_STREAM_OPTIONS = ("--input", "--format", "--interval", "--batch-megabytes", "--catch-up")
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
@@ -118,13 +127,19 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 @_command("load", "monitor", "--tables", "--input", "--format")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Add transactions to a monitor's live table."""
-    if args.format == "csv":
-        rows = read_csv(spark, args.input, schema=None, inferSchema="false")
-    else:
-        rows = spark.read.parquet(args.input)
+    rows = _read_as_given(spark, args)
     maintenance.insert_transactions(_MONITORS[args.monitor].open(spark, args.tables).live, rows)
 
 
+@_command("insert-loads", "--tables", "--input", "--format")
+def _insert_loads(spark: SparkSession, args: Arguments) -> None:
+    """Insert numbered loads into the live bank table, rejecting those that break its key."""
+    rejections = Table(spark, f"{args.tables}/rejected_loads", schemas.LOAD_REJECTIONS)
+    loads, before = _read(spark, args, schemas.BANK_LOADS), rejections.version
+    maintenance.insert_loads(loads, BankTables.open(spark, args.tables).live, rejections)
+    rejections.added_since(before).show()
+
+
 @_command("merge-feed", "--tables", "--input", "--format")
 def _merge_feed(spark: SparkSession, args: Arguments) -> None:
     """Merge a branch feed into the live bank table by transaction id."""
@@ -153,7 +168,7 @@ def _crypto_cycle(spark: SparkSession, args: Arguments) -> None:
 def _bank_monitor(spark: SparkSession, args: Arguments) -> None:
     """Screen bank transactions as their files arrive."""
     run_bank_monitor(
-        arriving(spark, args.input, schemas.BANK_TRANSACTIONS, args.format),
+        _arriving(spark, args, schemas.BANK_TRANSACTIONS),
         BankTables.open(spark, args.tables),
         f"{args.tables}/checkpoint",
         _bank_rules(args),
@@ -169,7 +184,7 @@ def _bank_monitor(spark: SparkSession, args: Arguments) -> None:
 def _crypto_monitor(spark: SparkSession, args: Arguments) -> None:
     """Screen crypto transfers as their files arrive."""
     run_crypto_monitor(
-        arriving(spark, args.input, schemas.CRYPTO_TRANSACTIONS, args.format),
+        _arriving(spark, args, schemas.CRYPTO_TRANSACTIONS),
         CryptoTables.open(spark, args.tables),
         _watchlist(spark, args),
         f"{args.tables}/checkpoint",
@@ -183,7 +198,7 @@ def _crypto_monitor(spark: SparkSession, args: Arguments) -> None:
 @_command("track", "subject", *_STREAM_OPTIONS, "--output", "--watchlist", "--floor", "--settings")
 def _track(spark: SparkSession, args: Arguments) -> None:
     """Keep running totals, bursts or crypto risk scores current as files arrive."""
-    rows = arriving(spark, args.input, _TRACKED_SCHEMAS[args.subject], args.format)
+    rows = _arriving(spark, args, _TRACKED_SCHEMAS[args.subject])
     root, schedule = args.output, _schedule(args)
     match args.subject:
         case "account-days":
@@ -205,7 +220,7 @@ def _track(spark: SparkSession, args: Arguments) -> None:
 @_command("crypto-ingest", "--tables", *_STREAM_OPTIONS)
 def _crypto_ingest(spark: SparkSession, args: Arguments) -> None:
     """Load raw crypto lines into the live table as their files arrive."""
-    lines = arriving(spark, args.input, schemas.CRYPTO_FEED, args.format)
+    lines = _arriving(spark, args, schemas.CRYPTO_FEED)
     live = CryptoTables.open(spark, args.tables).live
     wait_for(start_ingest(lines, live, f"{args.tables}/ingest", _schedule(args)))
 
@@ -227,7 +242,7 @@ def _retention(spark: SparkSession, args: Arguments) -> None:
 @_command(
     "compliance",
     *("--input", "--source", "--source-table", "--target", "--target-table"),
-    *("--output", "--floor", "--strict"),
+    *("--output", "--floor", "--strict", "--feed-schema", "--splittable"),
 )
 def _compliance(spark: SparkSession, args: Arguments) -> None:
     """Load the reportable rows of a CSV feed and the bank table, and summarise them."""
@@ -239,6 +254,8 @@ def _compliance(spark: SparkSession, args: Arguments) -> None:
         f"{args.output}/summary_report",
         args.floor,
         args.strict,
+        args.feed_schema,
+        args.splittable,
     ).show()
 
 
@@ -258,11 +275,32 @@ def _reports(spark: SparkSession, args: Arguments) -> None:
     manifest.groupBy(reports.document_status()).count().show()
 
 
+@_command(
+    "outside-reports",
+    *("--input", "--format", "--source-table", "--subject-name", "--account-number"),
+    *("--output", "--template", "--pdf", "--as-of"),
+)
+def _outside_reports(spark: SparkSession, args: Arguments) -> None:
+    """Write reports for another system's alerts, given as files or by a JDBC address."""
+    if args.input.startswith("jdbc:"):
+        alerts = DatabaseTable(spark, args.input, args.source_table, split_column="alert_id").read()
+    else:
+        alerts = _read_as_given(spark, args)
+    outcomes = reports.report_outside_alerts(
+        alerts.toDF(*map(str.lower, alerts.columns)),
+        reports.ReportOutput.open(spark, args.output),
+        _now(args),
+        {"subject_name": args.subject_name, "account_number": args.account_number},
+        _document_format(args),
+    )
+    outcomes.where("missing_fields IS NULL").groupBy(reports.document_status()).count().show()
+
+
 @_command("reports-stream", "--tables", *_STREAM_OPTIONS, "--output", "--template", "--pdf")
 def _reports_stream(spark: SparkSession, args: Arguments) -> None:
     """Write a Suspicious Activity Report for each bank alert as its file arrives."""
     query = start_reports(
-        arriving(spark, args.input, schemas.BANK_ALERTS, args.format),
+        _arriving(spark, args, schemas.BANK_ALERTS),
         BankTables.open(spark, args.tables),
         reports.ReportOutput.open(spark, args.output),
         f"{args.output}/checkpoint",
@@ -272,19 +310,19 @@ def _reports_stream(spark: SparkSession, args: Arguments) -> None:
     wait_for(query)
 
 
-@_command("import-payments", "--input", "--output")
+@_command("import-payments", "--input", "--output", "--features-from-header")
 def _import_payments(spark: SparkSession, args: Arguments) -> None:
     """Convert CSV files of labelled card payments to Parquet with row ids."""
-    fraud.import_payments(spark, args.input, args.output)
+    fraud.import_payments(spark, args.input, args.output, _features(args))
 
 
-@_command("preprocess", "--input", "--output", "--scaling")
+@_command("preprocess", "--input", "--output", "--scaling", "--features-from-header")
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Standardise the amount and time of card payments in CSV files."""
-    fraud.preprocess(spark, args.input, args.output, args.scaling)
+    fraud.preprocess(spark, args.input, args.output, args.scaling, _features(args))
 
 
-@_command("train", "--input", "--model", "--candidates", "--settings")
+@_command("train", "--input", "--model", "--candidates", "--settings", "--scaled-by")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Tune, fit and save the fraud model, with all other columns as features."""
     payments = spark.read.parquet(args.input)
@@ -295,14 +333,16 @@ def _train(spark: SparkSession, args: Arguments) -> None:
         args.candidates,
         SplitSettings(**args.settings.get("split", {})),
         feature_columns(payments),
+        args.scaled_by,
     )
     results.orderBy(F.desc("mean_auc"), "candidate").show(truncate=False)
 
 
-@_command("evaluate", "--input", "--model", "--output")
+@_command("evaluate", "--input", "--model", "--output", "--preprocessed")
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Measure a saved fraud model on its held-out rows."""
-    fraud.evaluate(spark.read.parquet(args.input), args.model, args.output).show(vertical=True)
+    payments = spark.read.parquet(args.input)
+    fraud.evaluate(payments, args.model, args.output, args.preprocessed).show(vertical=True)
 
 
 @_command("score", "--input", "--format", "--model", "--output")
@@ -316,7 +356,7 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 @_command("score-stream", *_STREAM_OPTIONS, "--model", "--output")
 def _score_stream(spark: SparkSession, args: Arguments) -> None:
     """Answer JSON scoring requests as their files arrive."""
-    requests = arriving(spark, args.input, schemas.SCORE_REQUESTS, args.format)
+    requests = _arriving(spark, args, schemas.SCORE_REQUESTS)
     wait_for(start_scoring(requests, args.model, args.output, _schedule(args)))
 
 
@@ -361,12 +401,26 @@ def _document_format(args: Arguments) -> reports.DocumentFormat:
     return form
 
 
+def _arriving(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
+    return arriving(spark, args.input, schema, args.format, args.batch_megabytes)
+
+
+def _features(args: Arguments) -> Sequence[str] | None:
+    return None if args.features_from_header else schemas.CARD_FEATURES
+
+
 def _read(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
     if args.format == "csv":
         return read_csv(spark, args.input, schema)
     return spark.read.schema(schema).parquet(args.input)
 
 
+def _read_as_given(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.format == "csv":
+        return read_csv(spark, args.input, schema=None, inferSchema="false")
+    return spark.read.parquet(args.input)
+
+
 def _watchlist(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.watchlist:
         return spark.read.parquet(args.watchlist)
@@ -383,7 +437,7 @@ def _source(spark: SparkSession, args: Arguments) -> compliance.AnyTable:
 
 def _target(spark: SparkSession, args: Arguments, schema: str) -> compliance.AnyTable:
     if args.target.startswith("jdbc:"):
-        return DatabaseTable(spark, args.target, args.target_table, schema, "transaction_id")
+        return DatabaseTable(spark, args.target, args.target_table, split_column="transaction_id")
     return Table(spark, f"{args.target}/{args.target_table}", schema)
 
 

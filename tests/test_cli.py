@@ -3,7 +3,7 @@
 import pytest
 
 from tallywatch.cli import main
-from tallywatch.schemas import BANK_TRANSACTIONS, CRYPTO_TRANSACTIONS
+from tallywatch.schemas import BANK_LOADS, BANK_TRANSACTIONS, CRYPTO_TRANSACTIONS
 from tallywatch.settings import HIGH_RISK_ADDRESSES
 from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.databases import DatabaseTable
@@ -70,6 +70,25 @@ def test_crypto_jobs(tmp_path, run, stored):
     assert stored("crypto/alerts", "alert_id", "risk_score") == [(1, 50), (2, 80)]
 
 
+def test_the_batch_size_is_a_setting(tmp_path, run, stored):
+    for number in range(2):
+        deliver(tmp_path / "inbox", CRYPTO_TRANSACTIONS, [transfer(f"t{number}", "a", "b", at(0))])
+    run("crypto-monitor --tables @crypto --input @inbox --catch-up --batch-megabytes 0.001")
+    assert stored("crypto/findings", "batch_id", "is_rapid") == [(0, False), (1, False)]
+
+
+def test_loads_and_outside_alerts(tmp_path, run, stored):
+    deliver(tmp_path / "loads", BANK_LOADS, [(1, 1, 5), (2, 2, 5), (3, 3, None)])
+    run("insert-loads --tables @bank --input @loads")
+    assert stored("bank/live", "transaction_id") == [5, 6]
+    assert stored("bank/rejected_loads") == [(2, 5, "live")]
+
+    (tmp_path / "alerts.csv").write_text("Alert_ID,transaction_id,alert_type\n4,5,Odd\n6,,Odd\n")
+    run("outside-reports --input @alerts.csv --format csv --output @sar --account-number ZZ01")
+    [document] = (tmp_path / "sar/documents").iterdir()
+    assert document.name == "SAR_4.html" and "<dd>ZZ01</dd>" in document.read_text()
+
+
 def test_fraud_jobs(spark, tmp_path, run, stored):
     data = sample_data("sf0.001")
     usual_names = {"time_sec": "Time", "amount": "Amount", "fraud_class": "Class"}
@@ -77,10 +96,10 @@ def test_fraud_jobs(spark, tmp_path, run, stored):
     write_csv(cards.withColumnsRenamed(usual_names), str(tmp_path / "cards"))
     settings = "[grid]\ntrees = [3]\ndepth = [2, 3]\n[split]\nfolds = 2\n"
     (tmp_path / "model.toml").write_text(settings)
-    run("preprocess --input @cards --output @scaled --scaling @scaling")
-    run("import-payments --input @cards --output @payments")
-    run("train --input @payments --model @model --settings @model.toml")
-    run("evaluate --input @payments --model @model --output @quality")
+    run("preprocess --input @cards --output @scaled --scaling @scaling --features-from-header")
+    run("import-payments --input @scaled --output @payments --features-from-header")
+    run("train --input @payments --model @model --settings @model.toml --scaled-by @scaling")
+    run("evaluate --input @payments --model @model --output @quality --preprocessed")
     requests = f"--input {data}/score_requests.parquet --model @model"
     run(f"score {requests} --output @batch")
     run(f"score-stream {requests} --output @stream --catch-up")
