@@ -81,9 +81,8 @@ def mix_sources(
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` in turn to the sources, in code point order with null last."""
-    sources = materialize(docs.select("source").distinct()).select(
-        "source", F.lit(0).alias("all"), F.col("source").isNull().alias("is_unnamed")
-    )
+    order = {"all": F.lit(0), "is_unnamed": F.col("source").isNull()}
+    sources = materialize(docs.select("source").distinct().withColumns(order))
     ranked = with_preceding_totals(sources, ["all"], ["is_unnamed", "source"], {"rank": F.lit(1)})
     weight = F.get(F.lit(list(map(float, cycle))), (F.col("rank") % len(cycle)).cast("int"))
     return ranked.select("source", weight.alias("weight"))
