@@ -4,11 +4,8 @@ import random
 import re
 from collections import Counter
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.sources.datasets import table_path
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -62,15 +59,3 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
-
-
-def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    with duckdb.connect() as database:
-        for name in ("documents", "pages"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-        expected = pa.table(database.sql(sql))
-    actual, key = result.toArrow(), result.columns[0]
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(
-        zip(expected.schema.names, expected.schema.types)
-    )
-    assert actual.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
