@@ -1,17 +1,19 @@
 """Byte-level BPE encoding and decoding with a published vocabulary.
 
-A word starts as its bytes. One list holds its parts and another, beside it, the rank of the merge
+A word starts as its bytes. One array holds its parts and another, beside it, the rank of the merge
 across each boundary. The lowest rank is found by a scan, its boundary is deleted, and the two
-neighbouring ranks are refreshed. Nothing is shuffled; only the vocabulary is broadcast.
+neighbouring ranks are refreshed. The distinct words of a shard that have equally many parts take
+that step together, as the rows of one matrix. Nothing is shuffled; only the vocabulary is broadcast.
 """
 
 import heapq
 import json
-import sys
-from array import array
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -22,8 +24,10 @@ from tallywatch.llm.expressions import whole_text
 from tallywatch.llm.shards import map_shards
 from tallywatch.sources.locations import Location
 
-# How byte-level vocabularies split a text into words before merging; L: letters, N: numbers.
-_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+# How byte-level vocabularies split a text into words before merging, given the classes
+# of letters (L), numbers (N) and white space (S).
+_WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 # Letters and numbers that are newer than Unicode 16. The tokenizers library splits them as symbols.
 _NEWER = (
@@ -41,10 +45,9 @@ _NEWER = (
 )
 
 # Scanning is quadratic in a word's length, so longer words find their minimum through a heap.
-SHORT_WORD_BYTES = 256
+SHORT_WORD_BYTES = 128
 
-_REMEMBERED_WORDS = 1 << 19
-_NO_MERGE = sys.maxsize
+_NO_MERGE = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -55,24 +58,24 @@ class Vocabulary:
     merges: list[tuple[int, int]]
     special: dict[str, int]
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        """Read a byte-level BPE file in the JSON format of the ``tokenizers`` library.
-
-        Raises:
-            ValueError: if the file asks for any other splitting, normalising or merging.
-        """
-        description = json.loads(Location(spark, path).read_text())
-        if not _is_plain_byte_level(description):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        ids, alphabet = description["model"]["vocab"], _byte_alphabet()
-        special = {token["content"]: token["id"] for token in description["added_tokens"]}
-        tokens = [b""] * (max((ids | special).values()) + 1)
-        for token, number in (ids | special).items():
-            tokens[number] = token.encode() if token in special else bytes(map(alphabet.get, token))
-        merges = description["model"]["merges"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-        return cls(tokens, [(ids[left], ids[right]) for left, right in pairs], special)
+
+def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
+    """Read a byte-level BPE file in the JSON format of the ``tokenizers`` library.
+
+    Raises:
+        ValueError: if the file asks for any other splitting, normalising or merging.
+    """
+    description = json.loads(Location(spark, path).read_text())
+    if not _is_plain_byte_level(description):
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    ids, alphabet = description["model"]["vocab"], _byte_alphabet()
+    special = {token["content"]: token["id"] for token in description["added_tokens"]}
+    tokens = [b""] * (max((ids | special).values()) + 1)
+    for token, number in (ids | special).items():
+        tokens[number] = token.encode() if token in special else bytes(map(alphabet.get, token))
+    merges = description["model"]["merges"]
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+    return Vocabulary(tokens, [(ids[left], ids[right]) for left, right in pairs], special)
 
 
 def encode_texts(
@@ -90,12 +93,7 @@ def encode_texts(
         nonlocal encoder
         if encoder is None:
             encoder = Encoder(Vocabulary(**shared.value))
-        ids, offsets = array("i"), [0]
-        for text in texts.to_pylist():
-            ids += encoder.encode(text)
-            offsets.append(len(ids))
-        flat = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids.tobytes())])
-        return [pa.ListArray.from_arrays(offsets, flat)]
+        return [encoder.encode(texts.to_pylist())]
 
     return map_shards(docs, whole_text(), encode, "token_ids array<int>", keep)
 
@@ -122,56 +120,93 @@ def decode_tokens(
     return map_shards(rows, ids, decode, "decoded string", keep)
 
 
-class Encoder(dict):
-    """Encodes texts, remembering the packed ids of a bounded number of short words."""
+class Encoder:
+    """Turns texts into lists of token ids."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__()
         tokens, merges = vocabulary.tokens, vocabulary.merges
         ids = {token: number for number, token in enumerate(tokens)}
-        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._rank = {pair: rank for rank, pair in enumerate(merges)}.get
-        self._merged = [ids[tokens[left] + tokens[right]] for left, right in merges]
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
+        self._merged = np.array([ids[tokens[a] + tokens[b]] for a, b in merges], np.int32)
+        self._rank_of = {pair: rank for rank, pair in enumerate(merges)}
+        self._pairs = pd.Index([left << 32 | right for left, right in self._rank_of])
+        self._pair_ranks = np.array([*self._rank_of.values(), _NO_MERGE], np.int32)
+
         self._special = vocabulary.special
         longest_first = sorted(self._special, key=len, reverse=True)
         choices = "|".join(map(regex.escape, longest_first)) or "(?!)"
         self._split_special = regex.compile(f"({choices})").split
-        self._may_be_newer = regex.compile(r"[^\x00-\u0557]").search
-        self._quick_words = regex.compile(_WORDS.format(L=r"\p{L}", N=r"\p{N}")).findall
         older = {kind: rf"[\p{{{kind}}}--[{_NEWER}]]" for kind in "LN"}
-        self._exact_words = regex.compile(_WORDS.format(**older), regex.VERSION1).findall
-
-    def encode(self, text: str) -> array:
-        ids = array("i")
-        split_words = self._exact_words if self._may_be_newer(text) else self._quick_words
-        for place, stretch in enumerate(self._split_special(text)):
-            if place % 2:
-                ids.append(self._special[stretch])
-            else:
-                ids.frombytes(b"".join(map(self.__getitem__, split_words(stretch))))
-        return ids
-
-    def __missing__(self, word: str) -> bytes:
-        parts = [self._byte_ids[byte] for byte in word.encode()]
-        if len(parts) > SHORT_WORD_BYTES:
-            return array("i", self._merge_by_heap(parts)).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        packed = self[word] = array("i", self._merge_by_scanning(parts)).tobytes()
-        return packed
-
-    def _merge_by_scanning(self, parts: list[int]) -> list[int]:
-        rank = self._rank
-        ranks = [rank(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            merged = parts[at] = self._merged[lowest]
-            del parts[at + 1], ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank((parts[at - 1], merged), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank((merged, parts[at + 1]), _NO_MERGE)
-        return parts
+        self._any_words = regex.compile(_WORDS.format(S=r"\s", **older), regex.VERSION1).findall
+        # With the classes spelt out, the standard engine splits the basic plane much faster.
+        plane = "".join(map(chr, range(0x10000)))
+        runs = {kind: regex.findall(f"(?V1){one}+", plane) for kind, one in older.items()}
+        runs["S"] = regex.findall(r"\s+", plane)
+        spelt = {kind: "".join(f"{run[0]}-{run[-1]}" for run in runs[kind]) for kind in runs}
+        self._basic_words = re.compile(_WORDS.format(**spelt)).findall
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        words, text_ends = [], [0]
+        for text in texts:
+            split = self._any_words if _BEYOND_BASIC_PLANE.search(text) else self._basic_words
+            for place, stretch in enumerate(self._split_special(text)):
+                words += [stretch] if place % 2 else split(stretch)
+            text_ends.append(len(words))
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        by_word = self._encode_words(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(text_ends), by_word.values)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """A word's tokens take the first places of its bytes, and the other places are dropped."""
+        lengths = pc.binary_length(words).to_numpy()
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        parts = self._byte_ids[np.frombuffer(words.buffers()[2], np.uint8, bounds[-1])]
+        tokens = np.full(len(parts), -1, np.int32)
+        is_special = pc.is_in(words, pa.array(list(self._special), pa.string()))
+        is_short = (lengths <= SHORT_WORD_BYTES) & ~is_special.to_numpy(zero_copy_only=False)
+        self._merge_by_scanning(parts, bounds[:-1][is_short], lengths[is_short], tokens)
+        for number in np.flatnonzero(~is_short):
+            start, end = bounds[number : number + 2]
+            special = self._special.get(words[number].as_py())
+            ids = self._merge_by_heap(parts[start:end].tolist()) if special is None else [special]
+            tokens[start : start + len(ids)] = ids
+        used = np.flatnonzero(tokens >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(used, bounds), tokens[used])
+
+    def _merge_by_scanning(
+        self, byte_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tokens: np.ndarray
+    ) -> None:
+        """Write each word's ids to ``tokens`` at its start. A merge moves it to the next width."""
+        widest = lengths.max(initial=1)
+        places = np.empty(0, np.int64)
+        parts, ranks = np.empty((0, widest), np.int32), np.empty((0, widest - 1), np.int32)
+        for width in range(widest, 0, -1):
+            joining, columns = starts[lengths == width], np.arange(width)
+            unmerged = byte_ids[joining[:, None] + columns]
+            places, parts = np.concatenate([places, joining]), np.vstack([parts, unmerged])
+            ranks = np.vstack([ranks, self._ranks(unmerged[:, :-1], unmerged[:, 1:])])
+            if width == 1:
+                tokens[places] = parts[:, 0]
+                return
+
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(at)), at]
+            merges = lowest != _NO_MERGE
+            tokens[places[~merges, None] + columns] = parts[~merges]
+
+            stays = merges[:, None] & (columns != at[:, None])
+            places, at = places[merges], at[merges]
+            parts = parts[stays].reshape(len(at), width - 1)
+            ranks = ranks[stays[:, :-1]].reshape(len(at), width - 2)
+            parts[np.arange(len(at)), at] = self._merged[lowest[merges]]
+            for boundary in (at - 1, at):
+                rows = np.flatnonzero((boundary >= 0) & (boundary < width - 2))
+                left = boundary[rows]
+                ranks[rows, left] = self._ranks(parts[rows, left], parts[rows, left + 1])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pair_ranks[self._pairs.get_indexer(pairs.ravel())].reshape(left.shape)
 
     def _merge_by_heap(self, word: list[int]) -> list[int]:
         """The same merges in the same order, over a linked list with None at both ends."""
@@ -179,13 +214,13 @@ class Encoder(dict):
         before, after = list(range(-1, len(parts))), list(range(1, len(parts) + 1))
 
         def rank_at(at: int) -> int:
-            return self._rank((parts[at], parts[after[at]]), _NO_MERGE)
+            return self._rank_of.get((parts[at], parts[after[at]]), _NO_MERGE)
 
         heap = sorted((rank_at(at), at) for at in range(len(word)))
         while heap[0][0] != _NO_MERGE:
             lowest, at = heapq.heappop(heap)
             if lowest == rank_at(at):
-                parts[at], parts[after[at]] = self._merged[lowest], None
+                parts[at], parts[after[at]] = int(self._merged[lowest]), None
                 after[at] = after[after[at]]
                 before[after[at]] = at
                 for neighbour in (before[at], at):

@@ -39,7 +39,7 @@ def standard_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     if not urlsplit(folder).scheme:
         folder = f"file:{os.path.abspath(folder)}"
-    return bpe.Vocabulary.load(spark, f"{folder}/{TOKENIZER_FILE}")
+    return bpe.load_vocabulary(spark, f"{folder}/{TOKENIZER_FILE}")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
