@@ -68,9 +68,9 @@ def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Per node: the leading ``root`` among its groups, and the ``others``, at most one per task."""
     node_type = links.schema["src"].dataType.simpleString()
     draws = [F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in ("src", "dst")]
+    spread = links.repartitionByRange(tasks, *links.columns) if tasks > 1 else links.repartition(1)
     return (
-        links.repartitionByRange(tasks, *links.columns)
-        .select("src", "dst", *draws)
+        spread.select("src", "dst", *draws)
         .mapInArrow(_merge_in_task, f"node {node_type}, draw bigint, root {node_type}")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set(F.struct("draw", "root")))["root"].alias("roots"))
