@@ -9,7 +9,7 @@ that step together, as the rows of one matrix. Nothing is shuffled; only the voc
 import heapq
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,18 +86,27 @@ def encode_texts(
     A null or empty text has no tokens. No special token is added, but one that is written in a
     text becomes its id. Repeated rows are repeated, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    encoder = None
+    codec = _codec_in_tasks(docs.sparkSession, vocabulary)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        nonlocal encoder
-        if encoder is None:
-            encoder = Encoder(Vocabulary(**shared.value))
-        return [encoder.encode(texts.to_pylist())]
+        return [codec().encode(texts.to_pylist())]
 
     return map_shards(docs, whole_text(), encode, "token_ids array<int>", keep)
 
 
+def encode_and_verify(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """As ``encode_texts``, with ``round_trips``: whether the ids, decoded at once, give the text."""
+    codec = _codec_in_tasks(docs.sparkSession, vocabulary)
+
+    def encode(shard: pa.Array) -> tuple[pa.Array, list[bool]]:
+        ids = codec().encode(texts := shard.to_pylist())
+        return ids, [text == decoded for text, decoded in zip(texts, codec().decode(ids))]
+
+    return map_shards(docs, whole_text(), encode, "token_ids array<int>, round_trips boolean", keep)
+
+
 def decode_tokens(
     rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -106,26 +115,30 @@ def decode_tokens(
     Special tokens are written out. Null lists, null ids and unknown ids decode to nothing, and
     bytes that are not UTF-8 to U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""]))
-    unknown = len(vocabulary.tokens)
+    codec = _codec_in_tasks(rows.sparkSession, vocabulary)
+    ids = F.coalesce(F.col("token_ids"), F.array().cast("array<int>"))
+    return map_shards(rows, ids, lambda lists: [codec().decode(lists)], "decoded string", keep)
 
-    def decode(lists: pa.Array) -> list[list[str]]:
-        ids = lists.flatten().fill_null(unknown)
-        ids = pc.if_else(pc.less(ids, 0), unknown, pc.min_element_wise(ids, unknown))
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, shared.value.take(ids)), b"")
-        return [[text.decode(errors="replace") for text in texts.to_pylist()]]
 
-    ids = F.coalesce(F.col("token_ids"), F.array().cast("array<int>"))
-    return map_shards(rows, ids, decode, "decoded string", keep)
+def _codec_in_tasks(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], "Codec"]:
+    """A function that builds the codec from the broadcast vocabulary, once in each task."""
+    shared, built = spark.sparkContext.broadcast(vars(vocabulary)), []
+
+    def codec() -> Codec:
+        if not built:
+            built.append(Codec(Vocabulary(**shared.value)))
+        return built[0]
+
+    return codec
 
 
-class Encoder:
-    """Turns texts into lists of token ids."""
+class Codec:
+    """Turns texts into lists of token ids and back."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         tokens, merges = vocabulary.tokens, vocabulary.merges
         ids = {token: number for number, token in enumerate(tokens)}
+        self._token_bytes = pa.array([*tokens, b""])
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self._merged = np.array([ids[tokens[a] + tokens[b]] for a, b in merges], np.int32)
         self._rank_of = {pair: rank for rank, pair in enumerate(merges)}
@@ -156,6 +169,14 @@ class Encoder:
         by_word = self._encode_words(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(text_ends), by_word.values)
 
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        unknown = len(self._token_bytes) - 1
+        ids = lists.flatten().fill_null(unknown)
+        ids = pc.if_else(pc.less(ids, 0), unknown, pc.min_element_wise(ids, unknown))
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, self._token_bytes.take(ids)), b"")
+        return [text.decode(errors="replace") for text in texts.to_pylist()]
+
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """A word's tokens take the first places of its bytes, and the other places are dropped."""
         lengths = pc.binary_length(words).to_numpy()

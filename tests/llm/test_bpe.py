@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallywatch.llm.bpe import Encoder, decode_tokens, encode_texts, load_vocabulary
+from tallywatch.llm.bpe import Codec, decode_tokens, encode_texts, load_vocabulary
 from tallywatch.llm.queries import TOKENIZER_FILE, standard_vocabulary
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import frame, values
@@ -20,8 +20,8 @@ def vocabulary(spark):
 
 
 @pytest.fixture(scope="module")
-def encoder(vocabulary):
-    return Encoder(vocabulary)
+def codec(vocabulary):
+    return Codec(vocabulary)
 
 
 @pytest.fixture(scope="module")
@@ -45,15 +45,15 @@ def test_odd_rows_encode_alike_and_decode_to_themselves(spark, vocabulary, libra
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(text=st.text() | st.text("ab 'st\n\t\x1c\x85\u00a0\u20281é!"), repeats=st.sampled_from([1, 90]))
-def test_any_text_encodes_alike(encoder, library, text, repeats):
-    assert encoder.encode([text * repeats]).to_pylist() == [library_ids(library, text * repeats)]
+def test_any_text_encodes_alike(codec, library, text, repeats):
+    assert codec.encode([text * repeats]).to_pylist() == [library_ids(library, text * repeats)]
 
 
-def test_letters_and_numbers_are_those_of_the_library(encoder, library):
+def test_letters_and_numbers_are_those_of_the_library(codec, library):
     basic = [*range(0xD800), *range(0xE000, 0x10000)]
     mixed = [*range(0x3400), *range(0x10000, 0x34000, 7)]
     texts = ["".join(f"{chr(one)}'s 1{chr(one)}" for one in points) for points in (basic, mixed)]
-    assert encoder.encode(texts).to_pylist() == [library_ids(library, text) for text in texts]
+    assert codec.encode(texts).to_pylist() == [library_ids(library, text) for text in texts]
 
 
 def test_broken_id_lists_decode_like_the_library(spark, vocabulary, library):
