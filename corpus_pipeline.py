@@ -42,15 +42,10 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, a null text has no tokens, and columns of those names are replaced.
     """
-    vocabulary = standard_vocabulary(spark)
     row = whole_row(docs.drop("token_ids", "n_tokens", "round_trips")).alias("row")
-    encoded = bpe.encode_texts(docs.select(row, "text"), vocabulary, ["row"])
-    return bpe.decode_tokens(encoded, vocabulary, ["row", "token_ids"]).select(
-        "row.*",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("row.text", F.lit(""))).alias("round_trips"),
-    )
+    encoded = bpe.encode_and_verify(docs.select(row, "text"), standard_vocabulary(spark), ["row"])
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("row.*", "token_ids", n_tokens, "round_trips")
 
 
 STAGES = [
