@@ -3,7 +3,8 @@
 A word starts as its bytes. One array holds its parts and another, beside it, the rank of the merge
 across each boundary. The lowest rank is found by a scan, its boundary is deleted, and the two
 neighbouring ranks are refreshed. The distinct words of a shard that have equally many parts take
-that step together, as the rows of one matrix. Nothing is shuffled; only the vocabulary is broadcast.
+that step together, as the rows of one matrix. Nothing is shuffled, and only the vocabulary is
+broadcast.
 """
 
 import heapq
@@ -97,7 +98,7 @@ def encode_texts(
 def encode_and_verify(
     docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """As ``encode_texts``, with ``round_trips``: whether the ids, decoded at once, give the text."""
+    """As ``encode_texts``, with ``round_trips``: whether the ids decode to the text again."""
     codec = _codec_in_tasks(docs.sparkSession, vocabulary)
 
     def encode(shard: pa.Array) -> tuple[pa.Array, list[bool]]:

@@ -34,7 +34,7 @@ def exact_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Group the texts that are identical once each run of ASCII white space is one space.
 
     Returns, for every input row: ``doc_id``; ``keep_id``, the group's smallest id; ``group_size``;
-    ``kept``; ``text_sha256`` of the normalised text; and ``identity``, the group's name in this run.
+    ``kept``; ``text_sha256`` of the normalised text; and ``identity``, this run's name for it.
 
     A null text is empty, and a null id comes after all others. Repeated rows all count, and
     exactly one row of each group is kept. Other columns are ignored, and no rows give no rows.
@@ -106,9 +106,8 @@ def _adjacent_pairs(named: DataFrame) -> DataFrame:
     """Join each name at an even place with the next one, if there is one, into a new value."""
     is_left = F.col("at") % 2 == 0
     left, right = (F.max(F.when(side, F.col("name"))) for side in (is_left, ~is_left))
-    return named.groupBy(
-        "key", F.shiftright(F.col("pieces") + 1, 1).alias("pieces"), F.shiftright("at", 1).alias("at")
-    ).agg(
+    pairs = F.shiftright(F.col("pieces") + 1, 1).alias("pieces")
+    return named.groupBy("key", pairs, F.shiftright("at", 1).alias("at")).agg(
         F.sum(F.when(is_left, F.col("repeats"))).alias("repeats"),
         F.max("checksum").alias("checksum"),
         F.concat_ws(",", left, right).cast("binary").alias("value"),
@@ -141,7 +140,7 @@ def _name_by_sorting(pieces: DataFrame, level: int) -> DataFrame:
 
 
 def _rank_range(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
-    """Name one sorted range. Rows lose their values; the values at its ends follow as extra rows."""
+    """Name one sorted range. Rows lose their values; those at its ends follow as extra rows."""
     name = level << _LEVEL_SHIFT | TaskContext.get().partitionId() << _RANGE_SHIFT
     previous, ends = None, None
     for batch in batches:

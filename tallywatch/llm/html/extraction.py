@@ -23,6 +23,8 @@ from tallywatch.llm.rows import seeded_sample
 from tallywatch.llm.shards import map_shards
 from tallywatch.sources.scratch import materialize
 
+_TREE = "parents array<int>, kinds array<int>, labels array<int>, features array<array<string>>"
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -82,8 +84,7 @@ def train_content_model(
     usable = materialize(labelled.dropna(subset=["html", "main_blocks"]).select(page))
     sample = seeded_sample(usable, F.col("page"), settings.max_pages, settings.seed)
     sample = sample.withColumn("order", F.xxhash64("page"))
-    fields = "parents array<int>, kinds array<int>, labels array<int>, features array<array<string>>"
-    trees = map_shards(sample, F.col("page"), describe_all, fields, ["order"])
+    trees = map_shards(sample, F.col("page"), describe_all, _TREE, ["order"])
     trees = trees.where(F.size("parents") <= settings.max_page_nodes).toArrow().sort_by("order")
     if not len(trees):
         raise ValueError("there is no labelled page to learn from")

@@ -130,8 +130,8 @@ def node_features(nodes: Sequence[Node]) -> list[list[str]]:
         chars, kind = page.chars[number], "text" if node.text else "element"
         links = 4 * page.link_chars[number] // max(chars, 1)
         core, story = page.place(number, page.core), page.place(number, page.story)
-        zone = f"{core}/{story}"
-        features = [f"{kind} zone={zone}", f"{kind} links={links} size={min(chars.bit_length(), 9)}"]
+        zone, size = f"{core}/{story}", min(chars.bit_length(), 9)
+        features = [f"{kind} zone={zone}", f"{kind} links={links} size={size}"]
         if not node.text:
             title, hint = page.place(number, page.title), page.hints[number]
             alike = chars_by_shape[shapes[number]]

@@ -25,7 +25,7 @@ COMPOSED_PAGES = 1_000
 def bootstrap_labels(
     pages: DataFrame, sampled: int = SAMPLED_PAGES, composed: int = COMPOSED_PAGES, seed: int = 42
 ) -> DataFrame:
-    """``html`` and ``main_blocks`` of at most ``sampled`` of the pages and ``composed`` new ones."""
+    """``html`` and ``main_blocks`` of at most ``sampled`` pages and ``composed`` new ones."""
 
     def read(shard: pa.Array) -> list[list]:
         return [[article_blocks(parse_page(html)) for html in shard.to_pylist()]]
@@ -36,8 +36,8 @@ def bootstrap_labels(
     identity = F.struct("page_id", "url")
     sample = seeded_sample(pages, identity, sampled, seed).select(whole_text("html").alias("html"))
     marked = map_shards(sample, F.col("html"), read, "main_blocks array<string>", ["html"])
-    seeds = pages.sparkSession.range(composed).select(F.concat_ws(":", F.lit(seed), "id").alias("seed"))
-    made = map_shards(seeds, F.col("seed"), compose, "html string, main_blocks array<string>")
+    numbers, own_seed = pages.sparkSession.range(composed), F.concat_ws(":", F.lit(seed), "id")
+    made = map_shards(numbers, own_seed, compose, "html string, main_blocks array<string>")
     return marked.where(F.size("main_blocks") > 0).unionByName(made)
 
 
@@ -51,6 +51,7 @@ def article_blocks(nodes: Sequence[Node]) -> list[str]:
     for number in range(article + 1, page.last[article] + 1):
         is_links = 2 * page.link_chars[number] > page.chars[number]
         is_headline = page.place(number, page.title) in ("around", "at")
-        if nodes[number].parent in content and (is_headline or not (page.hints[number] or is_links)):
+        is_boilerplate = (page.hints[number] or is_links) and not is_headline
+        if nodes[number].parent in content and not is_boilerplate:
             content.add(number)
     return [nodes[number].text for number in sorted(content) if nodes[number].text]

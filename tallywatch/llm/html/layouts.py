@@ -73,7 +73,8 @@ class PageComposer:
             tag = self._draws.choice(["section", "div"])
             sections = [f"<{tag}>{section}</{tag}>" for section in sections]
         body = self._some(self._insert, chance=0.3).join(sections)
-        content = self._sometimes_in("headline", headline, 0.3) + self._sometimes_in("body", body, 0.4)
+        content = self._sometimes_in("headline", headline, 0.3)
+        content += self._sometimes_in("body", body, 0.4)
         content += self._some(self._share, self._insert, chance=0.15)
         if "bare" not in self._styles:
             content += self._some(self._footer, self._comments, chance=0.1)
@@ -89,7 +90,8 @@ class PageComposer:
         return f"<{self._paragraph_tag}{name}>{text}</{self._paragraph_tag}>"
 
     def _passage(self) -> str:
-        form = self._draws.choice(["p"] * 10 + ["ul", "ol", "table", "figure", "blockquote", "pre", "h3"])
+        others = ["ul", "ol", "table", "figure", "blockquote", "pre", "h3"]
+        form = self._draws.choice(["p"] * 10 + others)
         if form == "p":
             return self._paragraph()
         if form in ("ul", "ol"):
@@ -111,7 +113,8 @@ class PageComposer:
         """Boilerplate amid the article. Without telling markup, only links give it away."""
         if "bare" in self._styles:
             return self._share()
-        return self._draws.choice([self._advert, self._side, self._form, self._notice, self._menu])()
+        parts = [self._advert, self._side, self._form, self._notice, self._menu]
+        return self._draws.choice(parts)()
 
     def _header(self) -> str:
         tag, name = self._draws.choice(["h1", "div", "div"]), self._filler(1, 3)
@@ -136,7 +139,8 @@ class PageComposer:
 
     def _side(self) -> str:
         def teaser() -> str:
-            return self._part("teaser", f"<h3>{self._link(self._filler(3, 9))}</h3>{self._text(8, 30)}")
+            headline = self._link(self._filler(3, 9))
+            return self._part("teaser", f"<h3>{headline}</h3>{self._text(8, 30)}")
 
         fillings = [self._links(8), self._text(10, 70), self._several(teaser, 1, 3)]
         return self._part("side", self._some(self._heading) + self._draws.choice(fillings))

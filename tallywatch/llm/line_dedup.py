@@ -72,7 +72,7 @@ def drop_boilerplate_lines(
     )
     is_small = (by_site.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= max_broadcast_values
     others = pages.drop(*_ADDED)
-    rows = pages.select(site.alias("site"), whole_row(others).alias("row"), whole_text().alias("text"))
+    rows = pages.select(site, whole_row(others), whole_text()).toDF("site", "row", "text")
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
     return (
         _with_site_facts(rows, by_site, F.struct(F.to_json("row"), "text"), is_small)
@@ -98,7 +98,9 @@ def _is_listed(line: Column, hashes: Column) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def _with_site_facts(rows: DataFrame, facts: DataFrame, spread: Column, is_small: bool) -> DataFrame:
+def _with_site_facts(
+    rows: DataFrame, facts: DataFrame, spread: Column, is_small: bool
+) -> DataFrame:
     if is_small:
         return lookup(rows, F.broadcast(facts), ["site"])
     return salted_lookup(rows, facts, "site", spread)

@@ -142,7 +142,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
 
 
 def _plan(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """The targets with the ``last_bucket`` that the sample reaches and the draws ``picked`` in it."""
+    """The targets with the ``last_bucket`` of the sample and the draws ``picked`` in it."""
     targets = _targets(sizes, weights, settings)
     dealt = _with_source_facts(sizes, targets, settings).withColumn("bucket", _bucket())
     buckets = dealt.where("rest > 0").groupBy("source", "rest", "bucket")

@@ -53,7 +53,7 @@ class ExtremeValueLaw:
 
     @classmethod
     def fit(cls, positions: int, segments: int, total_score: float) -> "ExtremeValueLaw":
-        """From the segments found in ordinary text, plus one of score 1 so that none may be found."""
+        """From the segments found in ordinary text, with one more of score 1 as a prior."""
         return cls((segments + 1) / (positions + 1), (segments + 1) / (total_score + 1))
 
     def surprise(self, score: float, positions: int) -> float:

@@ -109,7 +109,7 @@ def _alternation(choices: Sequence[_Known]) -> _Known:
 
 
 def _parts(operator, argument, flags: int) -> list[_Known]:
-    """One item of a parsed pattern as consecutive parts. What is not understood requires nothing."""
+    """A parsed item as consecutive parts. What is not understood requires nothing."""
     if operator is syntax.LITERAL:
         return [_characters([(operator, argument)], flags)]
     if operator is syntax.IN:

@@ -19,13 +19,13 @@ CLASHING_COLUMNS = (
 
 def prose(seed: int, length: int = 80) -> str:
     """Distinct lower-case words, eight to a line."""
-    draws = random.Random(seed)
-    words = ["".join(draws.choices("ghijklmnopqrstuvw", k=draws.randint(3, 7))) for _ in range(length)]
+    draws, letters = random.Random(seed), "ghijklmnopqrstuvw"
+    words = ["".join(draws.choices(letters, k=draws.randint(3, 7))) for _ in range(length)]
     return "\n".join(" ".join(words[at : at + 8]) for at in range(0, length, 8))
 
 
 def odd_documents() -> list[tuple]:
-    """Nulls in each column, empty and very long texts, repeated rows and ids, and odd characters."""
+    """Nulls in each column, empty and very long texts, repeated rows and ids, odd characters."""
     return [
         (1, None, "a"),
         (2, "", None),
@@ -58,4 +58,5 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|Arrow", plan))

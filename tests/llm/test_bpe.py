@@ -44,7 +44,9 @@ def test_odd_rows_encode_alike_and_decode_to_themselves(spark, vocabulary, libra
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(text=st.text() | st.text("ab 'st\n\t\x1c\x85\u00a0\u20281é!"), repeats=st.sampled_from([1, 90]))
+@given(
+    text=st.text() | st.text("ab 'st\n\t\x1c\x85\u00a0\u20281é!"), repeats=st.sampled_from([1, 90])
+)
 def test_any_text_encodes_alike(codec, library, text, repeats):
     assert codec.encode([text * repeats]).to_pylist() == [library_ids(library, text * repeats)]
 

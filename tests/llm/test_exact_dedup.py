@@ -19,7 +19,7 @@ def brute_force(rows) -> Counter:
     for text, ids in groups.items():
         ids.sort(key=lambda doc_id: (doc_id is None, doc_id))
         digest = hashlib.sha256(text.encode()).hexdigest()
-        expected.update((doc_id, ids[0], len(ids), at == 0, digest) for at, doc_id in enumerate(ids))
+        expected.update((own, ids[0], len(ids), at == 0, digest) for at, own in enumerate(ids))
     return expected
 
 
@@ -32,7 +32,7 @@ def test_texts_that_share_blocks_across_ranges_and_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draws = random.Random(1)
-    texts = ["".join(draws.choices("aé \n", [6, 1, 1, 1], k=draws.randrange(14))) for _ in range(400)]
+    texts = ["".join(draws.choices("aé \n", [6, 1, 1, 1], k=at % 14)) for at in range(400)]
     texts += ["aaaaaa"] * 200 + ["a" * length for length in range(17)]
     rows = [(number, text, None) for number, text in enumerate(texts)]
     assert bag(exact_groups(documents(spark, rows), 2), *COLUMNS) == brute_force(rows)

@@ -18,7 +18,7 @@ PAGES, LABELLED = "page_id long, url string, html string", "html string, main_bl
 
 # The article, its pages and their reader comments are made up for the test.
 TITLE = "Harbour bridge reopens"
-FIRST = "The harbour bridge opened again on Monday, after eleven months of repairs to its deck. " * 3
+FIRST = "The harbour bridge opened again on Monday, after nine months of repairs to its deck. " * 3
 SECOND = "Tolls stay as they are."
 THIRD = "Engineers replaced the cables & bearings, and widened the lane for cyclists. " * 2
 ARTICLE = [TITLE, FIRST.strip(), SECOND, THIRD.strip()]

@@ -18,7 +18,8 @@ def brute_force(rows, ratio: float, min_pages: int) -> Counter:
     pages = [(doc_id, site, text.split("\n") if text else []) for doc_id, text, site in rows]
     totals = Counter(site for _, site, _ in pages)
     counts = Counter((site, line) for _, site, lines in pages for line in set(map(content, lines)))
-    common = {key for key, n in counts.items() if key[1] and n >= min_pages and n / totals[key[0]] > ratio}
+    repeated = [(site, line) for (site, line), n in counts.items() if line and n >= min_pages]
+    common = {key for key in repeated if counts[key] / totals[key[0]] > ratio}
     expected = Counter()
     for doc_id, site, lines in pages:
         kept = [line for line in lines if (site, content(line)) not in common]
@@ -30,7 +31,8 @@ def brute_force(rows, ratio: float, min_pages: int) -> Counter:
 def test_odd_rows_with_and_without_a_broadcast(spark, max_broadcast_values):
     rows = odd_documents()
     for number in range(90):
-        shared = [f"menu {line}" + "\r" * (number % 2) for line in range(1, 30) if number % line == 0]
+        ending = "\r" * (number % 2)
+        shared = [f"menu {line}{ending}" for line in range(1, 30) if number % line == 0]
         text = "\n".join([*shared, "", prose(100 + number, 9), "own", "own", shared[0]])
         rows.append((100 + number, text, ["a", "a", "a", None, "c"][number % 5]))
     docs = documents(spark, rows)

@@ -6,7 +6,13 @@ from dataclasses import replace
 
 import pytest
 
-from tallywatch.llm.mixing import MixSettings, cycling_weights, fill_to_caps, mix_report, mix_sources
+from tallywatch.llm.mixing import (
+    MixSettings,
+    cycling_weights,
+    fill_to_caps,
+    mix_report,
+    mix_sources,
+)
 from tests.llm.corpus import bag, documents, odd_documents, runs_python, words_of
 from tests.support import frame, values
 
@@ -15,7 +21,12 @@ WEIGHTS = "source string, weight double"
 
 @pytest.mark.parametrize(
     "budget, targets",
-    [(6, [3, 2, 1, 0]), (60, [10, 100 / 3, 50 / 3, 0]), (90, [10, 45, 35, 0]), (900, [10, 45, 200, 0])],
+    [
+        (6, [3, 2, 1, 0]),
+        (60, [10, 100 / 3, 50 / 3, 0]),
+        (90, [10, 45, 35, 0]),
+        (900, [10, 45, 200, 0]),
+    ],
 )
 def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, budget, targets):
     rows = [("a", 3.0, 10.0), ("b", 2.0, 45.0), ("c", 1.0, 200.0), ("d", 0.0, 50.0)]

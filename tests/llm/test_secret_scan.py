@@ -67,14 +67,15 @@ def test_only_the_rule_without_mandatory_trigrams_reads_clean_texts():
 @pytest.mark.parametrize("flags", [re.ASCII, re.IGNORECASE])
 def test_the_query_of_any_pattern_holds_wherever_it_matches(flags):
     draws = random.Random(5)
-    atoms = ["a", "b", "k", "é", "ab", "kab", "[ab]", "[^a]", ".", "(ab|ka|)", "(?i:Bk)", "(a|bk+a)"]
+    atoms = ["a", "b", "k", "é", "ab", "kab", "[ab]", "[^a]", "."]
+    atoms += ["(ab|ka|)", "(?i:Bk)", "(a|bk+a)"]
     endings = ["", "", "", "", "?", "*", "+", "{2}", "{2,3}", "{0}", "{4}", r"\b", "(?!b)"]
     texts = ["".join(draws.choices("aaabbkkBé\u212a ", k=draws.randrange(14))) for _ in range(400)]
     for _ in range(300):
         parts = (draws.choice(atoms) + draws.choice(endings) for _ in range(draws.randint(1, 4)))
         pattern = re.compile("".join(parts), flags)
         query = trigram_query(pattern)
-        candidates = TrigramIndex([text.encode() for text in texts], query.trigrams()).candidates(query)
+        candidates = TrigramIndex(list(map(str.encode, texts)), query.trigrams()).candidates(query)
         assert {at for at, text in enumerate(texts) if pattern.search(text)} <= set(candidates)
 
 

@@ -23,7 +23,8 @@ def best_first(scores: list[int], start: int, end: int) -> list[tuple]:
     if not spans:
         return []
     a, b = max(spans, key=lambda span: (sum(scores[span[0] : span[1] + 1]), span[0] - span[1]))
-    return [*best_first(scores, start, a), (a, b, sum(scores[a : b + 1])), *best_first(scores, b + 1, end)]
+    best = a, b, sum(scores[a : b + 1])
+    return [*best_first(scores, start, a), best, *best_first(scores, b + 1, end)]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -52,7 +53,8 @@ def model(spark):
     labels = [(at, int(at % 5 == 0)) for at in range(20, 640)]
     labels += [(1, 0), (2, None), (None, 1), (8, 0), (8, 0), (6, 7)]
     docs = documents(spark, rows + odd_documents())
-    return train_toxicity(docs, frame(spark, LABELS, labels), ToxicitySettings(max_training_rows=500))
+    bounded = ToxicitySettings(max_training_rows=500)
+    return train_toxicity(docs, frame(spark, LABELS, labels), bounded)
 
 
 def test_held_out_documents_are_told_apart(spark, model):

@@ -35,8 +35,8 @@ def test_nested_rules_a_busy_host_and_odd_urls(spark, configure):
 
     rules = [(host(), path(), draws.choice(["allow", "block"])) for _ in range(300)]
     urls = [f"http://{host() if at % 3 else 'a.b'}{path()}?q=/x" for at in range(2_000)]
-    urls += [None, "", "a.b/x", "x://", "HTTP://A.B", "h://É.b#/x", "h://a.b:80/x", "h://b.?u=h://a"]
-    urls += ["h://" + "a." * 9_000 + "b/" + "x" * 50_000, "h://a\n.b/\nx"]
+    urls += [None, "", "a.b/x", "x://", "HTTP://A.B", "h://É.b#/x", "h://a.b:80/x"]
+    urls += ["h://" + "a." * 9_000 + "b/" + "x" * 50_000, "h://a\n.b/\nx", "h://b.?u=h://a"]
     rows = [*enumerate(urls), (1, urls[1]), (None, urls[2])]
     judged = judge_urls(documents(spark, rows, PAGES), frame(spark, RULES, rules))
     expected = Counter((page_id, *brute_force(url, rules)) for page_id, url in rows)
