@@ -162,7 +162,9 @@ def log_alerts(
     append_alerts(log, unlogged(alerts, known, key), as_of)
 
 
-def append_alerts(log: Table, alerts: DataFrame, as_of: datetime, marks: Marks | None = None) -> None:
+def append_alerts(
+    log: Table, alerts: DataFrame, as_of: datetime, marks: Marks | None = None
+) -> None:
     """Append alerts that are known to be new, once for the given marks, with ids and a time."""
     if not log.has(marks):
         last_id = last_issued_id(log)

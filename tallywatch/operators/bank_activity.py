@@ -186,6 +186,7 @@ def merge_spans(spans: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
     reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     continues = holds(whole_seconds_between(reached, F.col("started_at")) < gap)
     opens = (F.col("day") == own_day) & ~continues
+    is_followed = F.col("opening") < F.max("opening").over(day)
     totals = [
         F.max("ended_at").alias("ended_at"),
         F.sum("payments").alias("payments"),
@@ -196,7 +197,7 @@ def merge_spans(spans: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
         spans.withColumn("day", F.explode(F.sequence(own_day, last_day)))
         .withColumn("opening", F.when(opens, F.col("started_at")))
         .withColumn("opening", F.max("opening").over(timeline))
-        .withColumn("closed", F.when(F.col("opening") < F.max("opening").over(day), F.col("opening")))
+        .withColumn("closed", F.when(is_followed, F.col("opening")))
         .where(F.col("day") == own_day)
         .groupBy("account_id", "day", "opening", "closed")
         .agg(*totals)

@@ -145,7 +145,7 @@ def _with_needed_columns(feed: DataFrame, transactions: DataFrame) -> tuple[Data
         absent = {name: F.lit(None).cast(kind) for name, kind in types if name not in rows.columns}
         return rows.withColumns(absent)
 
-    if missing := [name for name in _NEEDED_COLUMNS if name not in feed.columns + transactions.columns]:
+    if missing := sorted(set(_NEEDED_COLUMNS) - {*feed.columns, *transactions.columns}):
         raise ValueError(f"neither source has the columns {missing}")
     return filled(feed, "string", "double"), filled(transactions, "timestamp_ntz", AMOUNT)
 

@@ -99,11 +99,11 @@ def scatter_gather(
     transfers: DataFrame, min_go_betweens: int = 3, least_share: Decimal = LEAST_FORWARDED_SHARE
 ) -> DataFrame:
     """Pairs of addresses between which several go-betweens forward funds."""
-    ends = F.col("receipt.partner").alias("source_address"), F.col("partner").alias("target_address")
+    source, target = F.col("receipt.partner"), F.col("partner")
     return (
         forwarded_receipts(transfers, least_share)
-        .where(F.col("receipt.partner") != F.col("partner"))
-        .groupBy(*ends)
+        .where(source != target)
+        .groupBy(source.alias("source_address"), target.alias("target_address"))
         .agg(
             F.count_distinct("address").alias("go_betweens"),
             F.count("*").alias("transfers"),

@@ -166,7 +166,7 @@ def bank_monitor_stream(
 def bank_monitor_expiry_stream(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Replay the arrivals through ten cycles, four days apart and with retention; return the log."""
+    """Replay the arrivals through ten cycles four days apart, with retention; return the log."""
     root = new_workspace(spark, "bank-monitor")
     tables, arrivals = BankTables.open(spark, root), read_table(spark, data_dir, "bank_arrivals")
     times = [as_of - timedelta(days=4 * back) for back in range(10)]

@@ -77,7 +77,7 @@ def sar_pdf_export(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIM
 
 
 def sar_outside_alerts(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Write reports from the four basic alert columns alone, as another system would supply them."""
+    """Write reports from the four basic alert columns alone, as another system supplies them."""
     basic = "alert_id", "transaction_id", "alert_type", "alert_date"
     alerts = read_table(spark, data_dir, "bank_alerts").select(*basic)
     output = ReportOutput.open(spark, new_workspace(spark, "reports"))

@@ -147,7 +147,7 @@ class Table:
         return self._scan(self._parts_between(version, self.version))
 
     def removed_since(self, version: int) -> DataFrame | None:
-        """The rows that were rewritten or purged after that version; None if their files are gone."""
+        """The rows rewritten or purged after that version; None if their files are gone."""
         parts = self._parts_between(self.version, version)
         return self._scan(parts) if all(self._locate(part).exists() for part in parts) else None
 
@@ -252,6 +252,7 @@ class Table:
         part_at = {_path_of(self._locate(part).uri()): part for part in parts if not _is_own(part)}
         part_at |= {f"{root}/{part}": part for part in parts if _is_own(part)}
         touched, files = set(), set()
+        # One name per affected file is collected, no more than listing the table gathers.
         for (uri,) in hits.select("_file").distinct().collect():
             file = holder = _path_of(uri)
             while holder not in part_at and holder != dirname(holder):

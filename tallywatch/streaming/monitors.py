@@ -95,8 +95,8 @@ def replay_bank_monitor(
     root = Location(spark, checkpoint)
     dealt = VersionedRecord(root / "deliveries")
     if dealt.value is None:
-        inbox = f"inbox-{uuid4().hex}"
-        passed = F.filter(F.array(*map(timestamp_literal, times)), lambda at: at <= F.col("arrived_at"))
+        inbox, runs = f"inbox-{uuid4().hex}", F.array(*map(timestamp_literal, times))
+        passed = F.filter(runs, lambda run: run <= F.col("arrived_at"))
         cycle = F.least(F.when(present("arrived_at"), F.size(passed)), F.lit(len(times) - 1))
         rows = transactions.join(arrivals, "transaction_id", "left").withColumn("cycle", cycle)
         rows.write.partitionBy("cycle").parquet((root / inbox).path)

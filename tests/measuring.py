@@ -18,7 +18,7 @@ class Work:
 
 @contextmanager
 def measured(spark: SparkSession, folder: Path):
-    """Give a ``Work`` that is filled in when the block ends. The log is written under ``folder``."""
+    """Give a ``Work`` that is filled in when the block ends. The log goes under ``folder``."""
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Work()
     logs = folder / f"events-{uuid4().hex}"
     logs.mkdir()

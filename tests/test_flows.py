@@ -12,7 +12,7 @@ from tests.support import at, frame, transfer, values
 
 @pytest.fixture
 def graph(spark):
-    """Transfers t0, t1, ... written as sender and receiver letters, value and second: ``ab:5@0``."""
+    """Transfers t0, t1, ... written as sender, receiver, value and second: ``ab:5@0``."""
 
     def build(description: str):
         rows = []
@@ -30,7 +30,8 @@ def listed(spark):
 
 
 def test_round_trips_follow_direction(graph):
-    both_ways, one_way, no_cycle = "ab:4 ab:5 bc:8 ca:7 ac:3 cb:2 ba:6", "zx:5 xy:4 yz:6", "pq qr pr"
+    both_ways = "ab:4 ab:5 bc:8 ca:7 ac:3 cb:2 ba:6"
+    one_way, no_cycle = "zx:5 xy:4 yz:6", "pq qr pr"
     assert values(flows.round_trips(graph(f"{both_ways} {one_way} {no_cycle} rp:0 pp"))) == [
         ("a", "b", None, 6),
         ("a", "b", "c", 7),
@@ -58,7 +59,8 @@ def test_pass_through_takes_the_latest_earlier_receipt(graph):
 
 def test_layering_chains_branch_and_end_at_their_deepest_transfer(graph):
     transfers = graph("ab:100@0 bc:90@1 cd:90@2 ce:81@2 ef:80@3 eg:75@3 gh:60@4 hi:60@5 wx xy yz")
-    assert values(flows.layering_chains(transfers)) == [("t0", "a", 100, at(0), 4, 6, "g", 75, at(3))]
+    chains = flows.layering_chains(transfers)
+    assert values(chains) == [("t0", "a", 100, at(0), 4, 6, "g", 75, at(3))]
     with pytest.raises(RuntimeError, match="unfinished"):
         flows.layering_chains(transfers, max_doublings=1)
 
@@ -93,7 +95,8 @@ def test_a_burst_of_several_days_takes_in_the_spans_that_it_reaches(spark):
     last = at(0, days=3)
     spans = [span(at(-900), at(-800)), span(at(0), last), span(at(5, days=1), at(9, days=1))]
     spans += [span(at(59, days=3), at(70, days=3)), span(at(130, days=3), at(131, days=3))]
-    assert values(merge_spans(frame(spark, BURSTS, spans)), "started_at", "ended_at", "payments") == [
+    bursts = merge_spans(frame(spark, BURSTS, spans))
+    assert values(bursts, "started_at", "ended_at", "payments") == [
         (at(-900), at(-800), 1),
         (at(0), at(70, days=3), 3),
         (at(130, days=3), at(131, days=3), 1),
