@@ -46,7 +46,7 @@ BASE_RULES = (
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule("many_symbols", lambda doc: 10 * doc["n_symbols"] > doc["n_words"]),
-    Rule("repeated_lines", lambda doc: 10 * doc["n_dup_lines"] > 3 * doc["n_lines"]),
+    Rule("repeated_lines", lambda doc: 2 * doc["n_dup_lines"] > doc["n_lines"]),
     Rule("shouting", lambda doc: 2 * doc["n_capitals"] > doc["word_chars"]),
     Rule("odd_words", lambda doc: ~F.try_divide(doc["word_chars"], doc["n_words"]).between(2, 15)),
 )

@@ -52,7 +52,7 @@ SELECT doc_id, len(words) AS n_words,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(covered, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-       NOT base_failed AND 10 * n_symbols <= n_words AND 10 * n_dup_lines <= 3 * len(lines)
+       NOT base_failed AND 10 * n_symbols <= n_words AND 2 * n_dup_lines <= len(lines)
            AND 2 * len(regexp_extract_all(whole, '\p{{Lu}}')) <= word_chars
            AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept
 FROM split LEFT JOIN repeats USING (doc_id)

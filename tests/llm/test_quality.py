@@ -42,7 +42,7 @@ def test_each_rule_rejects_its_kind_in_any_order(spark):
         "too_short": prose(2, 49),
         "repeated_phrases": "buy it now " * 30,
         "many_symbols": prose(3).replace(" ", " | "),
-        "repeated_lines": prose(4).replace("\n", "\nmore\n"),
+        "repeated_lines": prose(4) + "\nmore" * 13,
         "shouting": prose(5).upper(),
         "odd_words": prose(6, 800).replace(" ", ""),
     }
@@ -54,6 +54,12 @@ def test_each_rule_rejects_its_kind_in_any_order(spark):
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [0]
 
 
+def test_a_heading_that_returns_as_a_footer_is_no_fault(spark):
+    text = "\n".join(["site name", " ".join(prose(1).split()), "site name"])
+    docs = documents(spark, [(1, text, None)])
+    assert quality.drop_low_quality(docs, in_given_order(*DEFAULT_RULES)).count() == 1
+
+
 def test_rules_go_by_rejection_per_cost_among_the_rows_that_remain():
     rules = [Rule(name, None) for name in ("dear", "cheap", "redundant", "idle")]
     outcomes = [([1, 1, 1, 0], 20), ([1, 0, 0, 0], 40), ([0, 0, 0, 0], 40)]
