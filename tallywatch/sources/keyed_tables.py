@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.sources.tables import MAX_APPENDS, Marks, Table
@@ -40,9 +40,15 @@ class KeyedTable:
         """Whether an upsert with these marks has been made."""
         return self._changes.has(marks)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching`` in its key columns.
+
+        Args:
+            where: a condition for the scan. Once a key's row meets it, its later rows must too.
+        """
         rows = self._changes.read(matching)
+        if where is not None:
+            rows = rows.where(where | F.col("_removed").isNotNull())
         if self.layers > 1:
             newest = F.max_by(F.struct(*rows.columns), "_layer")
             rows = rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")

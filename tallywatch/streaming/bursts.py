@@ -62,7 +62,7 @@ def _bursts_near(table: KeyedTable, arrived: DataFrame, gap: int) -> DataFrame:
     earliest = arrived.agg(F.min("transaction_date").cast("string")).first()[0]
     reach = F.lit(earliest).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(gap + 1))
     periods = F.explode(F.sequence(period_of("started_at", gap), period_of("ended_at", gap)))
-    recent = table.unmerged().where(F.col("ended_on") >= reach.cast("date"))
-    covered = recent.withColumn("period", periods)
+    is_recent = F.col("ended_on") >= reach.cast("date")
+    covered = table.unmerged().where(is_recent).withColumn("period", periods)
     touched = rows_matching(covered, nearby_periods(arrived, "account_id", gap)).select(*_KEY)
-    return materialize(table.read(matching=materialize(touched.distinct())))
+    return materialize(table.read(matching=materialize(touched.distinct()), where=is_recent))
