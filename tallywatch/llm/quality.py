@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.expressions import WORD, bind, whole_text, word_count, words
+from tallywatch.functions.conditions import holds
+from tallywatch.llm.expressions import WORD, bind, whole_text, words
 from tallywatch.llm.rows import seeded_sample
 from tallywatch.sources.scratch import materialize
 
 SAMPLE_ROWS = 2_000
 
-# The least cost that a rule is given, as a share of the time that reading the sample takes.
+# The least cost that a rule is given, as a share of the time to read and split the sample.
 _TIMER_NOISE = 0.02
 
 
@@ -52,8 +53,8 @@ DEFAULT_RULES = (
 )
 
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """What the rules know about a text.
+def text_measures(text: Column, found: Column) -> dict[str, Column]:
+    """What the rules know about a text, given the words ``found`` in it.
 
     * ``n_words``, and ``word_chars``, the code points in them
     * ``n_symbols``: characters among ``#*$%&|<>``; ``n_capitals``: upper-case letters
@@ -66,11 +67,11 @@ def text_measures(text: Column) -> dict[str, Column]:
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measures = {
-        "n_words": word_count(text),
-        "word_chars": F.length(F.concat_ws("", words(text))),
+        "n_words": F.size(found),
+        "word_chars": F.length(F.concat_ws("", found)),
         "n_symbols": characters("#*$%&|<>"),
-        "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": bind(words(text), _words_in_repeated_windows),
+        "n_dup_lines": bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+        "n_repeat_words": _words_in_repeated_windows(found),
         "n_lines": F.size(lines),
         "n_capitals": characters(r"\p{Lu}"),
     }
@@ -86,10 +87,10 @@ def plan_cascade(
     """Order the rules by rejection per cost, as measured on at most ``sample_rows`` documents."""
     texts = docs.select("doc_id", whole_text().alias("text"))
     sample = materialize(seeded_sample(texts, F.struct("doc_id", "text"), sample_rows, seed))
-    tests = _tests(rules, _unmeasured(F.col("text")))
+    tests = [_on_text(lambda doc, rule=rule: holds(rule.rejects(doc))) for rule in rules]
     # One row per combination of verdicts. This pass also warms the rules up for their timing.
     outcomes = sample.groupBy(F.array(*tests)).count().collect()
-    reading = min(_seconds(sample, F.col("text") == "") for _ in range(2))
+    reading = min(_seconds(sample, _on_text(lambda doc: doc["n_words"])) for _ in range(2))
     costs = [max(_seconds(sample, test) - reading, _TIMER_NOISE * reading) for test in tests]
     return order_rules(rules, costs, [tuple(row) for row in outcomes])
 
@@ -121,7 +122,7 @@ def drop_low_quality(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     A null text is empty. Each row is judged alone, so repeated rows share their fate, and no rows
     give no rows.
     """
-    return docs.where(_first_rejection(cascade, _unmeasured(whole_text())).isNull())
+    return docs.where(_on_text(lambda doc: _first_rejection(cascade, doc)).isNull())
 
 
 def quality_report(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
@@ -130,18 +131,20 @@ def quality_report(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     ``kept`` is what ``drop_low_quality`` decides. If several rules reject a text, ``rejected_by``
     names the first in the cascade. Other columns are ignored.
     """
-    measures = text_measures(F.col("text"))
-    measured = docs.select("doc_id", whole_text().alias("text")).withColumns(measures)
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    measures = text_measures(F.col("text"), F.col("words"))
+    measured = texts.withColumn("words", words(F.col("text"))).withColumns(measures).drop("words")
     rejection = _first_rejection(cascade, {name: F.col(name) for name in ("text", *measures)})
     return measured.withColumns({"rejected_by": rejection, "kept": rejection.isNull()}).drop("text")
 
 
-def _unmeasured(text: Column) -> dict[str, Column]:
-    return {"text": text, **text_measures(text)}
+def _on_text(judge: Callable[[Mapping[str, Column]], Column]) -> Column:
+    """Split a row's text into words once; each measure is taken only where ``judge`` reads it."""
 
+    def with_text(text: Column) -> Column:
+        return bind(words(text), lambda found: judge({"text": text, **text_measures(text, found)}))
 
-def _tests(rules: Sequence[Rule], doc: Mapping[str, Column]) -> list[Column]:
-    return [F.coalesce(rule.rejects(doc), F.lit(False)) for rule in rules]
+    return bind(whole_text(), with_text)
 
 
 def _first_rejection(cascade: Sequence[Step], doc: Mapping[str, Column]) -> Column:
