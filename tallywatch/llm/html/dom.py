@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from html import unescape
 
+from tallywatch.llm.html.hints import markup_hint
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -24,6 +26,8 @@ _RAW_TEXT_END = {
     tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE)
     for tag in "iframe noembed noframes script style textarea title".split()
 }
+# Elements that hold page parts, where a line break or a marked inline element starts a new block.
+_CONTAINERS = frozenset("article body div main section td".split())
 # Elements that every page has, written or not. They make no node.
 _IMPLIED = frozenset(("html", "head", "body"))
 # The open elements that a start tag ends, besides a paragraph, when their end tags are left out.
@@ -106,9 +110,12 @@ class _TreeBuilder:
         if tag in _VOID or tag in _IMPLIED:
             if tag in ("br", "hr"):
                 self.add_text(" ")
+                if self._open[-1][0] in _CONTAINERS and self._unseen_from is None:
+                    self._end_block()
             return
         is_unseen = tag in _UNSEEN or _is_hidden(attributes)
-        if tag in _INLINE and not is_unseen and self._unseen_from is None:
+        is_seen_inline = tag in _INLINE and not is_unseen and self._unseen_from is None
+        if is_seen_inline and not self._stands_apart(attributes):
             if tag == "a":
                 self._in_link = "href" in attributes
             return
@@ -146,6 +153,12 @@ class _TreeBuilder:
         self._end_block()
         return self.nodes
 
+    def _stands_apart(self, attributes: dict[str, str]) -> bool:
+        """Whether an inline element is named like boilerplate and lies between blocks."""
+        in_container = self._open[-1][0] in _CONTAINERS
+        is_marked = in_container and markup_hint(*_names(attributes)) is not None
+        return is_marked and not any(map(str.strip, self._pieces))
+
     def _close_innermost(self) -> str:
         if self._unseen_from is None:
             self._end_block()

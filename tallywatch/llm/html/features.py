@@ -4,36 +4,16 @@ from collections import Counter
 from collections.abc import Sequence
 
 from tallywatch.llm.html.dom import HEADINGS, TEXT, Node
+from tallywatch.llm.html.hints import markup_hint
 
-# Tags, and words in class names, ids and roles, that commonly mark each kind of page part.
-_MARKUP_HINTS = {
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination skip "
-    "toolbar topbar topnav",
-    "header": "header masthead",
-    "footer": "colophon contentinfo copyright foot footer imprint legal",
-    "side": "aside complementary popular rail recommended related share sharing side sidebar "
-    "social tags teaser trending widget widgets",
-    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice "
-    "notification overlay paywall popup",
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts banner promo promotion "
-    "sponsor sponsored",
-    "form": "form login newsletter search signup subscribe subscription",
-    "comments": "comment commentlist comments discussion disqus feedback replies reply respond "
-    "responses",
-    "credit": "author byline meta",
-}
-_HINT_OF = {word: hint for hint, listed in _MARKUP_HINTS.items() for word in listed.split()}
 _CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 # Elements that are part of the running text around them rather than a container of their own.
 _RUNNING_TEXT = HEADINGS | {TEXT, *"blockquote dd dl dt li ol p pre ul".split()}
 # How much of its weight a text keeps for each enclosing element that looks like boilerplate.
 _SUSPECT_WEIGHT = 0.05
-
-
-def markup_hint(node: Node) -> str | None:
-    """The kind of boilerplate that an element's tag or names suggest, if any."""
-    hints = [_HINT_OF[word] for word in (node.tag, *node.names) if word in _HINT_OF]
-    return min(hints, key=lambda hint: hint == "header", default=None)
+# A story with less text than this may be a site's name and motto. Beside a longer one, other text
+# keeps only a share of its weight.
+_SHORT_STORY, _OUTSIDE_WEIGHT = 150, 0.2
 
 
 class PageLayout:
@@ -47,7 +27,7 @@ class PageLayout:
 
     def __init__(self, nodes: Sequence[Node]) -> None:
         self.nodes = nodes
-        self.hints = [None if node.text else markup_hint(node) for node in nodes]
+        self.hints = [None if node.text else markup_hint(node.tag, *node.names) for node in nodes]
         self.chars = [len(node.text) for node in nodes]
         self.link_chars = [node.link_chars for node in nodes]
         self.blocks = [int(node.tag == TEXT) for node in nodes]
@@ -63,8 +43,10 @@ class PageLayout:
         for number, node in enumerate(nodes[1:], 1):
             own = _SUSPECT_WEIGHT if self.hints[number] else 1
             self._trust[number] = self._trust[node.parent] * own
-        self.title = self._find_title()
-        self.story = self._find_story()
+        titles = [title for title in map(self._find_title, ("h1", "h2")) if title is not None]
+        stories = [(title, self._find_story(title)) for title in titles]
+        best = max(stories, key=lambda pair: self._is_long(pair[1]), default=(None, None))
+        self.title, self.story = best
         self.core = self._find_core()
 
     def place(self, number: int, landmark: int | None) -> str:
@@ -79,37 +61,41 @@ class PageLayout:
         node = self.nodes[number]
         return (len(node.text) - node.link_chars) * self._trust[number]
 
-    def _find_title(self) -> int | None:
-        """Of the top-level headings, the one whose own section has the most trusted text."""
-        for tag in ("h1", "h2"):
-            followed_by, heading = Counter(), None
-            for number, node in enumerate(self.nodes):
-                if node.text and self.nodes[node.parent].tag == tag:
-                    heading = number
-                if heading is not None:
-                    followed_by[heading] += self._weight(number)
-            if followed_by:
-                return followed_by.most_common(1)[0][0]
-        return None
-
-    def _find_story(self) -> int | None:
-        if self.title is None:
-            return None
-        later = range(self.title + 1, len(self.nodes))
+    def _is_long(self, story: int | None) -> bool:
+        inside = () if story is None else range(story, self.last[story] + 1)
+        return sum(map(self._weight, inside)) > _SHORT_STORY * max(self._text_trust(), default=1)
+
+    def _text_trust(self) -> list[float]:
+        return [trust for node, trust in zip(self.nodes, self._trust) if node.text]
+
+    def _find_title(self, tag: str) -> int | None:
+        """Of the headings of one rank, the one whose own section has the most trusted text."""
+        followed_by, heading = Counter(), None
+        for number, node in enumerate(self.nodes):
+            if node.text and self.nodes[node.parent].tag == tag:
+                heading = number
+            if heading is not None:
+                followed_by[heading] += self._weight(number)
+        return max(followed_by, key=followed_by.get, default=None)
+
+    def _find_story(self, title: int) -> int:
+        later = range(title + 1, len(self.nodes))
         enough = min(max(map(self._weight, later), default=0), 40) / 2
-        further = next((number for number in later if self._weight(number) > enough), self.title)
-        story = self.nodes[self.title].parent
+        further = next((number for number in later if self._weight(number) > enough), title)
+        story = self.nodes[title].parent
         while self.last[story] < further:
             story = self.nodes[story].parent
         return story
 
     def _find_core(self) -> int:
         containers, totals = [0] * len(self.nodes), Counter({0: 0})
+        outside_weight = _OUTSIDE_WEIGHT if self._is_long(self.story) else 1
         for number, node in enumerate(self.nodes[1:], 1):
             runs_on = node.tag in _RUNNING_TEXT or node.tag == "div" and self.blocks[number] == 1
             containers[number] = containers[node.parent] if runs_on else number
             if node.text:
-                totals[containers[number]] += self._weight(number)
+                share = 1 if self.place(number, self.story) == "in" else outside_weight
+                totals[containers[number]] += share * self._weight(number)
         return totals.most_common(1)[0][0]
 
 

@@ -36,7 +36,7 @@ class PageComposer:
         self._styles = draws.choice(
             [["tags"], ["names"], ["bare"], ["tags", "names"], ["tags", "names", "bare"]]
         )
-        self._paragraph_tag = draws.choice(["p", "p", "p", "p", "div"])
+        self._paragraph_tag = draws.choice(["p"] * 6 + ["div", "div", "br"])
         self._main_blocks: list[str] = []
 
     def page(self) -> tuple[str, list[str]]:
@@ -86,6 +86,8 @@ class PageComposer:
         if len(words) > 3 and self._chance(0.2):
             end = self._draws.randint(2, min(len(words) - 1, 7))
             text = " ".join([words[0], self._link(" ".join(words[1:end])), *words[end:]])
+        if self._paragraph_tag == "br":
+            return f"{text}<br>"
         name = f' class="{self._word()}"' if self._chance(0.05) else ""
         return f"<{self._paragraph_tag}{name}>{text}</{self._paragraph_tag}>"
 
@@ -147,7 +149,8 @@ class PageComposer:
 
     def _comments(self) -> str:
         has_authors = self._chance(0.7)
-        opening, closing = self._tags("comment")
+        is_wrapped = has_authors or self._chance(0.5)
+        opening, closing = self._tags("comment") if is_wrapped else ("<p>", "")
 
         def comment() -> str:
             author = f"<div>{self._filler(1, 4)}</div>" if has_authors else ""
@@ -156,6 +159,8 @@ class PageComposer:
         return self._part("comments", self._some(self._heading) + self._several(comment, 1, 5))
 
     def _footer(self) -> str:
+        if "bare" in self._styles and self._chance(0.2):
+            return f"<p>{self._filler(3, 15)}</p>"
         return self._part("footer", self._text(3, 40) + self._some(lambda: self._links(2)))
 
     def _heading(self) -> str:

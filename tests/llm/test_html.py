@@ -45,6 +45,10 @@ LAYOUTS = {
     "inserts": f"""<article><h1>{TITLE}</h1><p>{FIRST}<aside>Read also our guide to ferries.</aside>
         <p>{SECOND}<form><p>Get our newsletter.</p><button>Go</button></form><p>{THIRD}
         <div><a href="/s">Share</a> <a href="/p">Print</a></div>""",
+    "line breaks": f"""<div>{MENU}</div><div>Sale ends on Sunday.</div>
+        <div>{TITLE}<br>{FIRST}<br><br>{SECOND}<br><br>{THIRD}</div><div>Copyright</div>""",
+    "inline adverts": f"""<article><h1>{TITLE}</h1><span class="ad">Sale ends on Sunday.</span>
+        {BODY}<ins class="sponsored">Cheap flights to anywhere.</ins></article>""",
     "flat": f"<nav>{MENU}</nav><h1>{TITLE}</h1>{BODY}<footer>Copyright The Gazette</footer>",
 }
 
