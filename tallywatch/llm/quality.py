@@ -18,6 +18,7 @@ from tallywatch.llm.rows import seeded_sample
 from tallywatch.sources.scratch import materialize
 
 SAMPLE_ROWS = 2_000
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The least cost that a rule is given, as a share of the time to read and split the sample.
 _TIMER_NOISE = 0.02
@@ -125,17 +126,24 @@ def drop_low_quality(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     return docs.where(_on_text(lambda doc: _first_rejection(cascade, doc)).isNull())
 
 
-def quality_report(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
-    """Per input row: ``doc_id``, all ``text_measures``, ``rejected_by`` and ``kept``.
+def quality_report(
+    docs: DataFrame, cascade: Sequence[Step], reported: Sequence[str] = BASE_MEASURES
+) -> DataFrame:
+    """Per input row: ``doc_id``, the ``reported`` measures, ``rejected_by`` and ``kept``.
 
     ``kept`` is what ``drop_low_quality`` decides. If several rules reject a text, ``rejected_by``
-    names the first in the cascade. Other columns are ignored.
+    names the first in the cascade. The reported ``text_measures`` are taken for every row, the
+    others only where the cascade reaches a rule that reads them. Other columns are ignored.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    measures = text_measures(F.col("text"), F.col("words"))
-    measured = texts.withColumn("words", words(F.col("text"))).withColumns(measures).drop("words")
-    rejection = _first_rejection(cascade, {name: F.col(name) for name in ("text", *measures)})
-    return measured.withColumns({"rejected_by": rejection, "kept": rejection.isNull()}).drop("text")
+    doc = {"text": F.col("text"), **text_measures(F.col("text"), F.col("words"))}
+    rejection = _first_rejection(cascade, doc | {name: F.col(name) for name in reported})
+    return (
+        texts.withColumn("words", words(F.col("text")))
+        .withColumns({name: doc[name] for name in reported})
+        .select("doc_id", *reported, rejection.alias("rejected_by"))
+        .withColumn("kept", F.col("rejected_by").isNull())
+    )
 
 
 def _on_text(judge: Callable[[Mapping[str, Column]], Column]) -> Column:
@@ -161,20 +169,41 @@ def _seconds(sample: DataFrame, test: Column) -> float:
 
 
 def _words_in_repeated_windows(found: Column) -> Column:
-    """Sort the windows with their places, so that equal ones are neighbours."""
+    """Hashes rule out nearly all windows cheaply; the remaining ones are compared as text."""
 
-    def entry(at: Column) -> Column:
-        window = F.concat_ws(" ", F.get(found, at), F.get(found, at + 1), F.get(found, at + 2))
-        return F.struct(window.alias("window"), at.alias("at"))
+    def window(at: Column) -> list[Column]:
+        return [F.get(found, at), F.get(found, at + 1), F.get(found, at + 2)]
 
-    def covered(entries: Column) -> Column:
-        def is_repeated(own: Column, rank: Column) -> Column:
-            before, after = (F.get(entries, rank + step)["window"] for step in (-1, 1))
-            return (own["window"] == before) | (own["window"] == after)
+    def spelt(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("at"))
 
-        starts = F.filter(entries, is_repeated)["at"]
+    def covered(hashes: Column) -> Column:
+        suspects = F.transform(_places_of_like_hashes(hashes), spelt)
+        starts = _with_repeated_key(suspects, lambda entry: entry["window"])["at"]
         places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeats, F.size(F.array_distinct(places))).otherwise(0)
+
+    starts = F.sequence(F.lit(0), F.size(found) - 3)
+    hashes = F.transform(starts, lambda at: F.xxhash64(*window(at)))
+    return F.when(F.size(found) > 3, bind(hashes, covered)).otherwise(0)
+
+
+def _places_of_like_hashes(hashes: Column) -> Column:
+    """Where hashes agree in their low half. Packed with its place, each sorts as one number."""
+    packed = F.transform(hashes, lambda own, at: F.shiftleft(own, 32).bitwiseOR(at))
+    alike = _with_repeated_key(packed, lambda own: F.shiftright(own, 32))
+    return F.transform(alike, lambda own: own.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+
+def _with_repeated_key(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, the part by which they sort first, another entry has too."""
+
+    def beside_equal(ordered: Column) -> Column:
+        def is_repeated(own: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(own) == before) | (key(own) == after)
+
+        return F.filter(ordered, is_repeated)
 
-    entries = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(found) - 3), entry))
-    return F.when(F.size(found) > 3, bind(entries, covered)).otherwise(0)
+    return bind(F.sort_array(entries), beside_equal)

@@ -87,9 +87,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it fails a base rule, and whether all rules keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
     report = quality.quality_report(docs, quality.plan_cascade(docs))
-    base_failed = F.greatest(*(rule.rejects(report) for rule in quality.BASE_RULES))
-    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return report.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+    failed = F.greatest(*(rule.rejects(report) for rule in quality.BASE_RULES))
+    return report.select("doc_id", *quality.BASE_MEASURES, failed.alias("base_failed"), "kept")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

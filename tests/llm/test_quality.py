@@ -75,6 +75,25 @@ def test_a_rejected_text_never_reaches_the_next_rule(spark):
     assert values(quality.drop_low_quality(docs, cascade), "doc_id") == [2]
 
 
+def test_a_report_takes_an_unreported_measure_only_if_its_rule_is_reached(spark, monkeypatch):
+    measures = quality.text_measures
+
+    def failing_on_empty_text(text, found):
+        return measures(text, found) | {"n_capitals": 1 / F.length(text)}
+
+    monkeypatch.setattr(quality, "text_measures", failing_on_empty_text)
+    docs = documents(spark, [(1, "", None), (2, prose(2), None)])
+    report = quality.quality_report(docs, in_given_order(*DEFAULT_RULES), ["n_words"])
+    assert values(report) == [(1, 0, "too_short", False), (2, 80, None, True)]
+
+
+def test_windows_that_only_hash_alike_are_no_repeats(spark):
+    # Among 400,000 different windows, about eighteen pairs agree in 32 bits of their hashes.
+    text = " ".join(map(str, [*range(400_000), 7, 8, 9]))
+    report = quality.quality_report(documents(spark, [(1, text, None)]), [])
+    assert values(report, "n_repeat_words") == [6]
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert quality.quality_report(docs, quality.plan_cascade(docs)).count() == 0
