@@ -95,6 +95,22 @@ def encode_texts(
     return map_shards(docs, whole_text(), encode, "token_ids array<int>", keep)
 
 
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """As ``encode_texts``, with ``decoded`` as from ``decode_tokens``.
+
+    Chaining those two would hold two Python workers, each with its own codec, in every task.
+    """
+    codec = _codec_in_tasks(docs.sparkSession, vocabulary)
+
+    def convert(texts: pa.Array) -> tuple[pa.Array, list[str]]:
+        ids = codec().encode(texts.to_pylist())
+        return ids, codec().decode(ids)
+
+    return map_shards(docs, whole_text(), convert, "token_ids array<int>, decoded string", keep)
+
+
 def encode_and_verify(
     docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:

@@ -52,14 +52,14 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    vocabulary = standard_vocabulary(spark)
-    encoded = bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    summary = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
-    }
-    decoded = bpe.decode_tokens(encoded.withColumns(summary), vocabulary, ["doc_id", *summary])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.encode_and_decode(docs, standard_vocabulary(spark)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallywatch.llm.bpe import Codec, decode_tokens, encode_texts, load_vocabulary
+from tallywatch.llm.bpe import (
+    Codec,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+    load_vocabulary,
+)
 from tallywatch.llm.queries import TOKENIZER_FILE, standard_vocabulary
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import frame, values
@@ -41,6 +47,8 @@ def test_odd_rows_encode_alike_and_decode_to_themselves(spark, vocabulary, libra
     assert decoded.columns == ["doc_id", "odd.name", "token_ids", "decoded"]
     found = Counter((row.doc_id, tuple(row.token_ids), row.decoded) for row in decoded.collect())
     assert found == Counter((n, tuple(library_ids(library, t)), t or "") for n, t, _ in rows)
+    at_once = encode_and_decode(documents(spark, rows), vocabulary).collect()
+    assert Counter((row.doc_id, tuple(row.token_ids), row.decoded) for row in at_once) == found
 
 
 @settings(max_examples=400, deadline=None, database=None)
