@@ -28,6 +28,8 @@ BLOCK_BYTES = 1024
 
 # From the top, a name holds its level, its sorted range and its rank within that range.
 _LEVEL_SHIFT, _RANGE_SHIFT = 58, 36
+# Rows that agree in id and text travel as a count, and are restored in runs of at most this many.
+_REPEATS_PER_RUN = 1 << 16
 
 
 def exact_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -40,7 +42,8 @@ def exact_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     exactly one row of each group is kept. Other columns are ignored, and no rows give no rows.
     """
     groups = _groups(docs, block_bytes)
-    repeat = F.explode(F.sequence(F.lit(1), "repeats")).alias("repeat")
+    run_end = F.least("repeats", F.col("run_start") + _REPEATS_PER_RUN - 1)
+    repeat = F.explode(F.sequence("run_start", run_end)).alias("repeat")
     return groups.select("*", repeat).select(
         "key.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
@@ -58,11 +61,14 @@ def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
 
 def _groups(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Each run of a document's repeats, with its group's ``keeper`` and ``group_size``."""
     identities = _identities(docs, block_bytes)
     groups = identities.groupBy("name").agg(
         F.min("key").alias("keeper"), F.sum("repeats").alias("group_size")
     )
-    return salted_lookup(identities, groups, "name", F.col("key"))
+    starts = F.sequence(F.lit(1), "repeats", F.lit(_REPEATS_PER_RUN))
+    runs = identities.withColumn("run_start", F.explode(starts))
+    return salted_lookup(runs, groups, "name", F.struct("key", "run_start"))
 
 
 def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:

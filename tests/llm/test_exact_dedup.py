@@ -50,3 +50,13 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert exact_groups(documents(spark, [])).count() == 0
+
+
+def test_a_row_that_repeats_over_several_runs_is_restored_whole(spark):
+    docs = spark.range(140_000).selectExpr("IF(id = 0, 2, 1) AS doc_id", "'same' AS text")
+    counted = exact_groups(docs).groupBy("doc_id", "keep_id", "group_size", "kept").count()
+    assert sorted(counted.collect()) == [
+        (1, 1, 140_000, False, 139_998),
+        (1, 1, 140_000, True, 1),
+        (2, 1, 140_000, False, 1),
+    ]
