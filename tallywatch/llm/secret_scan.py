@@ -41,10 +41,13 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+# A private key reaches to its closing line; if that is missing, the opening line is reported.
+_KEY_LINE = r"-----%s [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+_PRIVATE_KEY = rf"{_KEY_LINE % 'BEGIN'}(?:(?:[^-]++|-(?!----))*+{_KEY_LINE % 'END'})?"
 # The base rules and the published formats of widespread credentials.
 DEFAULT_RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}|\bgithub_pat_\w{22,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),

@@ -81,3 +81,12 @@ def test_the_query_of_any_pattern_holds_wherever_it_matches(flags):
 
 def test_no_documents(spark):
     assert spans_of(spark, []) == Counter()
+
+
+def test_a_private_key_is_covered_up_to_its_closing_line(spark):
+    # This key is made up for the test.
+    opening = "-----BEGIN RSA PRIVATE KEY-----"
+    key = f"{opening}\nProc-Type: 4,ENCRYPTED\n\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
+    text = f"cut off: {opening} and whole: {key} and the rest"
+    (row,) = find_secrets(documents(spark, [(1, text, None)])).collect()
+    assert [text[span.start : span.end] for span in row.spans] == [opening, key]
