@@ -47,6 +47,7 @@ def trace_funds(transfers: DataFrame, watchlist: DataFrame, max_transfers: int =
     arrival has just improved, and no trail is ever spelled out.
     """
     moves = transfers.where(present(*ENDS, "transaction_date") & (F.col("value_usd") > 0))
+    moves = materialize(moves.select(*ENDS, "transaction_date"))
     # Funds have always been at a listed address, which a null arrival stands for.
     steps = [listed_addresses(watchlist).withColumn("arrival", F.lit(None).cast("timestamp_ntz"))]
     is_onward = F.expr("arrival IS NULL OR transaction_date > arrival")
