@@ -100,6 +100,8 @@ class _TreeBuilder:
         self.nodes = [Node("body", -1)]
         self._open: list[tuple[str, tuple[str, ...]]] = [("body", ())]
         self._open_counts: Counter[str] = Counter()
+        # Elements that make no node, inside an open one of their tag. Their ends must not close it.
+        self._nested_counts: Counter[str] = Counter()
         # The numbers of the outermost open elements. The others become nodes once they hold text.
         self._numbers = [0]
         self._unseen_from: int | None = None
@@ -115,7 +117,11 @@ class _TreeBuilder:
             return
         is_unseen = tag in _UNSEEN or _is_hidden(attributes)
         is_seen_inline = tag in _INLINE and not is_unseen and self._unseen_from is None
-        if is_seen_inline and not self._stands_apart(attributes):
+        # A table is the same tree whether or not its optional body tag is written.
+        is_plain_body = tag == "tbody" and not attributes
+        if is_plain_body or is_seen_inline and not self._stands_apart(attributes):
+            if self._open_counts[tag]:
+                self._nested_counts[tag] += 1
             if tag == "a":
                 self._in_link = "href" in attributes
             return
@@ -131,11 +137,13 @@ class _TreeBuilder:
         self._open_counts[tag] += 1
 
     def end_element(self, tag: str) -> None:
-        if self._open_counts[tag]:
+        if tag == "a":
+            self._in_link = False
+        if self._nested_counts[tag] and self._unseen_from is None:
+            self._nested_counts[tag] -= 1
+        elif self._open_counts[tag]:
             while self._close_innermost() != tag:
                 pass
-        elif tag == "a":
-            self._in_link = False
         elif tag in ("p", "br"):
             self.add_text(" ")
 
@@ -164,6 +172,8 @@ class _TreeBuilder:
             self._end_block()
         tag, _ = self._open.pop()
         self._open_counts[tag] -= 1
+        if not self._open_counts[tag]:
+            self._nested_counts[tag] = 0
         del self._numbers[len(self._open) :]
         if self._unseen_from == len(self._open):
             self._unseen_from = None

@@ -49,6 +49,8 @@ LAYOUTS = {
         <div>{TITLE}<br>{FIRST}<br><br>{SECOND}<br><br>{THIRD}</div><div>Copyright</div>""",
     "inline adverts": f"""<article><h1>{TITLE}</h1><span class="ad">Sale ends on Sunday.</span>
         {BODY}<ins class="sponsored">Cheap flights to anywhere.</ins></article>""",
+    "nested inline advert": f"""<article><h1>{TITLE}</h1>{BODY}
+        <span class="sponsored"><span>Advert</span> Cheap flights to anywhere.</span></article>""",
     "flat": f"<nav>{MENU}</nav><h1>{TITLE}</h1>{BODY}<footer>Copyright The Gazette</footer>",
 }
 
@@ -66,6 +68,8 @@ def texts(html: str) -> list[str]:
         ("<div>a<div>b</div>c</div></div></body>d", ["a", "b", "c", "d"]),
         ("<p>a <svg><path/><text>b</text></svg>c 1 < 2", ["a c 1 < 2"]),
         ("<p hidden>a<p>b<![odd]>", ["b"]),
+        ("<span class=ad><span>a<span hidden>x</span></span> b</span>c", ["a b", "c"]),
+        ("<div><span class=ad><span>a</div><span class=ad>b</span>c", ["a", "b", "c"]),
         ("<P title='1 > 0'>a<script src=x />b<!-- never closed <p>c", ["ab"]),
         pytest.param("&#" + "9" * 5_000 + "<a " * 50_000, ["\ufffd"], id="hostile"),
     ],
@@ -74,6 +78,14 @@ def test_blocks_of_visible_text(html, expected):
     assert texts(html) == expected
 
 
+def test_a_table_has_one_shape_with_or_without_its_body_tag():
+    def shape(rows: str) -> list[tuple]:
+        page = f"<table><tbody id=page><tr><td><table>{rows}</table>b</tbody></table>"
+        return [(node.tag, node.parent, node.text) for node in parse_page(page)]
+
+    assert shape("<tbody><tr><td>a</tbody>") == shape("<tr><td>a")
+
+
 def test_message_passing_equals_a_sum_over_all_labellings():
     draws = np.random.default_rng(1)
     parents, kinds = [-1, 0, 0, 1, 1, 3, -1, 6, -1], [0, 0, 1, 0, 1, 1, 0, 1, 0]
