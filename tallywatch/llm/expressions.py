@@ -20,7 +20,10 @@ def whole_text(name: str = "text") -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``, found by splitting at one character, which needs no regex engine."""
+    for separator in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def word_count(text: Column) -> Column:

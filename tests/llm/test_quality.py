@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallywatch.llm import quality
+from tallywatch.llm import expressions, quality
 from tallywatch.llm.quality import DEFAULT_RULES, Rule, Step
 from tests.llm.corpus import bag, documents, odd_documents, prose, runs_python, words_of
 from tests.support import values
@@ -36,6 +36,13 @@ def test_measures_of_odd_and_random_texts(spark):
     assert not runs_python(report)
 
 
+def test_only_ascii_white_space_divides_words(spark):
+    marks = [*map(chr, range(0xA1)), "\u2028", "\u3000"]
+    rows = [(at, f"{mark}a{mark}b{mark}{mark}c{mark}", None) for at, mark in enumerate(marks)]
+    found = documents(spark, rows).select("text", expressions.words(F.col("text")))
+    assert dict(found.collect()) == {text: words_of(text) for _, text, _ in rows}
+
+
 def test_each_rule_rejects_its_kind_in_any_order(spark):
     texts = {
         None: prose(1, 50),
