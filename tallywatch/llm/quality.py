@@ -22,6 +22,7 @@ BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_
 
 # The least cost that a rule is given, as a share of the time to read and split the sample.
 _TIMER_NOISE = 0.02
+_SAMPLE_ROWS_PER_TASK = 500
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ def plan_cascade(
 ) -> list[Step]:
     """Order the rules by rejection per cost, as measured on at most ``sample_rows`` documents."""
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sample = materialize(seeded_sample(texts, F.struct("doc_id", "text"), sample_rows, seed))
+    drawn = seeded_sample(texts, F.struct("doc_id", "text"), sample_rows, seed)
+    sample = materialize(drawn.repartition(max(sample_rows // _SAMPLE_ROWS_PER_TASK, 1)))
     tests = [_on_text(lambda doc, rule=rule: holds(rule.rejects(doc))) for rule in rules]
     # One row per combination of verdicts. This pass also warms the rules up for their timing.
     outcomes = sample.groupBy(F.array(*tests)).count().collect()
