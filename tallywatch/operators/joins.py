@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 16_000_000
 
+# A broadcast passes through the driver. Unless the keys are few, each has to sift this many rows.
+_FEW_KEYS, _ROWS_PER_KEY = 50_000, 100
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
@@ -36,8 +39,9 @@ def rows_matching(
     """The rows of a large table that agree with one of comparatively few keys in all its columns.
 
     The range of each key column goes to the scan, which skips the row groups outside it. If the
-    keys are counted at no more than ``max_broadcast``, their 64-bit hashes then discard the other
-    rows before any shuffle. The keys are read several times; materialise them if they are costly.
+    keys are few, or far fewer than the rows in range, and no more than ``max_broadcast``, their
+    64-bit hashes then discard the other rows before any shuffle. Otherwise a shuffled join does
+    the work. The keys are read several times; materialise them if they are costly.
     """
     names = keys.columns
     keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in names))
@@ -53,10 +57,12 @@ def rows_matching(
         bounds = (F.lit(bound).cast(rows.schema[name].dataType) for bound in (lowest, highest))
         in_range = F.col(name).between(*bounds)
         rows = rows.where(in_range if filled == count else in_range | F.col(name).isNull())
-    if count <= max_broadcast:
+    if count <= max_broadcast and (count <= _FEW_KEYS or count * _ROWS_PER_KEY <= rows.count()):
         hashes = F.broadcast(keys.select(F.xxhash64(*names).alias("_key_hash")))
         rows = rows.join(hashes, F.xxhash64(*names) == F.col("_key_hash"), "left_semi")
-    return lookup(rows, keys.distinct(), names, "left_semi")
+        return lookup(rows, keys.distinct(), names, "left_semi")
+    # Stored keys compress so well that Spark would otherwise broadcast them by their file size.
+    return lookup(rows, keys.distinct().hint("merge"), names, "left_semi")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -67,6 +67,14 @@ def test_too_many_keys_are_not_broadcast(spark, as_if_large):
     assert values(matching, "id") == [10, 20, 30] and "Broadcast" not in plan_of(matching)
 
 
+def test_many_keys_are_broadcast_only_against_far_more_rows(spark):
+    keys = spark.range(0, 12_000_000, 200)
+    among_few = rows_matching(spark.range(0, 12_000_000, 40), keys)
+    among_many = rows_matching(spark.range(12_000_000), keys)
+    assert "Broadcast" not in plan_of(among_few) and "Broadcast" in plan_of(among_many)
+    assert values(among_few, "id") == values(among_many, "id") == list(range(0, 12_000_000, 200))
+
+
 def test_pace_flags_spread_a_hot_account(as_if_large, lopsided):
     assert activity_slots(lopsided, "account_id", 60, 60).where("account_id = 0").count() == 1
     rapid = with_pace(lopsided, "account_id", 60, count_fractions=False).where("is_rapid")
