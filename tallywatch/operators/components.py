@@ -24,17 +24,23 @@ from tallywatch.operators.joins import lookup
 from tallywatch.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
+BYTES_PER_TASK = 24 * 2**20
 MAX_PASSES = 100
 
 
 def component_roots(
-    links: DataFrame, links_per_task: int = LINKS_PER_TASK, max_passes: int = MAX_PASSES
+    links: DataFrame,
+    links_per_task: int = LINKS_PER_TASK,
+    max_passes: int = MAX_PASSES,
+    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
     """Give every ``node`` a ``root``, some member that is the same for its whole component.
 
     Args:
         links: two columns of one atomic type. Direction and repeats do not matter, and a row with
             a null end is ignored.
+        bytes_per_task: about how much node text one task is given. Its memory is a multiple of
+            this, however large the graph and however long the names.
 
     Raises:
         RuntimeError: if the components are not complete after ``max_passes``.
@@ -43,13 +49,13 @@ def component_roots(
     ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
     links = materialize(links.select(*ends).distinct())
     cores = links.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(links.count() / links_per_task), cores)
+    tasks = max(_tasks_for(links, links_per_task, bytes_per_task), cores)
     levels = []
     for seed in range(max_passes):
         level = materialize(_contract(links, tasks, seed))
         levels.append(level.select("node", "root"))
         links = level.selectExpr("root AS src", "explode(others) AS dst", "node")
-        tasks = 0 if tasks == 1 else math.ceil(links.count() / links_per_task)
+        tasks = 0 if tasks == 1 else _tasks_for(links, links_per_task, bytes_per_task)
         if tasks == 0:
             return _follow_levels(levels)
     raise RuntimeError(f"connected components are unfinished after {max_passes} passes")
@@ -64,6 +70,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, groups, ["root"], "inner").drop("root")
 
 
+def _tasks_for(links: DataFrame, links_per_task: int, bytes_per_task: int) -> int:
+    """Enough tasks to keep each within both limits; 0 without links."""
+    is_text = dict(links.dtypes)["src"] in ("string", "binary")
+    width = F.octet_length("src") + F.octet_length("dst") if is_text else F.lit(0)
+    count, size = links.agg(F.count("*"), F.sum(width)).first()
+    return math.ceil(max(count / links_per_task, (size or 0) / bytes_per_task))
+
+
 def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Per node: the leading ``root`` among its groups, and the ``others``, at most one per task."""
     node_type = links.schema["src"].dataType.simpleString()

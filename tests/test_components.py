@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from tallywatch.operators import components
 from tallywatch.operators.components import component_roots, connected_components
 from tests.support import frame, values
 
@@ -51,6 +52,20 @@ def test_labels_loops_nulls_and_repeats(spark):
     ]
 
 
+def test_long_names_are_spread_over_more_tasks(spark, monkeypatch):
+    contract, shares = components._contract, []
+
+    def watched_contract(links, tasks, seed):
+        shares.append(links.count() * 400 / tasks)
+        return contract(links, tasks, seed)
+
+    monkeypatch.setattr(components, "_contract", watched_contract)
+    chain = spark.range(600).selectExpr("lpad(id, 200, '0') AS a", "lpad(id + 1, 200, '0') AS b")
+    roots = values(component_roots(chain, bytes_per_task=20_000), "root")
+    assert len(roots) == 601 and len(set(roots)) == 1
+    assert max(shares) <= 20_000
+
+
 def test_unfinished_labels_are_never_returned(spark):
     with pytest.raises(RuntimeError, match="unfinished"):
         component_roots(spark.range(500).selectExpr("id", "id + 1"), 100, max_passes=1)
